@@ -1,0 +1,124 @@
+"""The numerical fit of one daily series; Spark calls it once per country.
+
+The model is the piecewise-linear trend with Fourier seasonality of Taylor and Letham, "Forecasting at
+Scale", The American Statistician 72(1), 2018, fitted by maximum a posteriori.
+"""
+
+from typing import Any
+
+import numpy as np
+
+YEAR_DAYS = 365.25
+HARMONICS = 10
+CHANGEPOINTS = 25
+
+# Prior scales, for a series divided by its largest magnitude and a time that runs from 0 to 1.
+BEND_PRIOR = 0.05
+TREND_PRIOR = 5.0
+SEASON_PRIOR = 10.0
+NOISE_PRIOR = 0.5
+MIN_SIGMA = 1e-6
+
+# Days of the year that a series has never seen leave the season free to swing wildly there. With a stretch
+# longer than this, the prior is tightened to the size of a typical yearly swing.
+_MAX_UNSEEN_DAYS = 30
+_TYPICAL_SWING = 0.05
+_TWO_YEARS = 730
+
+_MAX_ITERATIONS = 500
+
+
+def fit_seasonal_line(days: np.ndarray, values: np.ndarray) -> dict[str, Any]:
+    """Least squares of a straight line plus the yearly harmonics. ``days`` count from 1970-01-01."""
+    design = np.column_stack([np.ones(len(days)), (days - days.mean()) / YEAR_DAYS, _harmonics(days)])
+    weights = np.linalg.lstsq(design, values, rcond=None)[0]
+    amplitudes = np.hypot(weights[2 : 2 + HARMONICS], weights[2 + HARMONICS :])
+    return {
+        "date_count": len(days),
+        "slope_per_year": weights[1],
+        "yearly_amplitude": amplitudes[0],
+        "half_yearly_amplitude": amplitudes[1],
+        "rmse": np.sqrt(np.mean((values - design @ weights) ** 2)),
+    }
+
+
+def fit_bending_trend(days: np.ndarray, values: np.ndarray, bend_prior: float = BEND_PRIOR) -> dict[str, Any]:
+    """Fit trend, bends, season and noise to distinct, ascending ``days``.
+
+    For a given noise level the weights are a small lasso problem, and for given weights the noise level has a
+    closed form. The two are solved in turn, which never raises the objective, until the noise level settles.
+    """
+    count, y_scale = len(days), np.abs(values).max() or 1.0
+    target = values / y_scale
+    time = (days - days[0]) / max(days[-1] - days[0], 1)
+    places = np.arange(1, CHANGEPOINTS + 1) * max(count * 4 // 5 - 1, 0) / CHANGEPOINTS
+    changepoints = time[np.rint(places).astype(int)]
+    smooth = np.column_stack([np.ones(count), time, _harmonics(days) * (count > 1)])
+    hinges = np.maximum(time[:, None] - changepoints, 0)
+    precision = np.concatenate([[TREND_PRIOR] * 2, _season_priors(days)]) ** -2.0
+
+    free = np.column_stack([hinges, target])
+    smooth_gram, cross_gram, free_gram = smooth.T @ smooth, smooth.T @ free, free.T @ free
+    bends, sigma = np.zeros(CHANGEPOINTS), max(target.std(), MIN_SIGMA)
+    for _ in range(_MAX_ITERATIONS):
+        # Solving for the smooth weights in terms of the bends leaves a problem in the bends alone.
+        absorbed = np.linalg.solve(smooth_gram + np.diag(precision * sigma**2), cross_gram)
+        reduced = free_gram - cross_gram.T @ absorbed
+        bends = _lasso(reduced[:-1, :-1], reduced[:-1, -1], sigma**2 / bend_prior, bends)
+        weights = absorbed[:, -1] - absorbed[:, :-1] @ bends
+        squared_error = np.sum((target - smooth @ weights - hinges @ bends) ** 2)
+        variance = 2 * squared_error / (count + np.sqrt(count**2 + 4 * squared_error / NOISE_PRIOR**2))
+        previous, sigma = sigma, max(np.sqrt(variance), MIN_SIGMA)
+        if abs(sigma - previous) <= 1e-7 * sigma:
+            break
+
+    misfit = count * np.log(sigma) + squared_error / (2 * sigma**2)
+    penalty = (sigma / NOISE_PRIOR) ** 2 / 2 + np.abs(bends).sum() / bend_prior + precision @ weights**2 / 2
+    return {
+        "date_count": count,
+        "y_scale": y_scale,
+        "intercept": weights[0],
+        "slope": weights[1],
+        "slope_changes": bends,
+        "seasonal": weights[2:],
+        "sigma": sigma,
+        "objective": misfit + penalty,
+        "changepoints": changepoints,
+        "observed_days": days,
+    }
+
+
+def _harmonics(days: np.ndarray) -> np.ndarray:
+    angles = np.outer(days * (2 * np.pi / YEAR_DAYS), np.arange(1, HARMONICS + 1))
+    return np.hstack([np.sin(angles), np.cos(angles)])
+
+
+def _season_priors(days: np.ndarray) -> np.ndarray:
+    seen = np.sort(days % YEAR_DAYS)
+    if len(days) >= _TWO_YEARS or np.diff(seen, append=seen[0] + YEAR_DAYS).max() <= _MAX_UNSEEN_DAYS:
+        return np.full(2 * HARMONICS, SEASON_PRIOR)
+    return np.tile(_TYPICAL_SWING / np.arange(1, HARMONICS + 1) ** 2, 2)
+
+
+def _lasso(gram: np.ndarray, moment: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
+    """Minimise ``x @ gram @ x / 2 - moment @ x + penalty * sum(abs(x))`` with an active set."""
+    gram = gram + np.eye(len(start)) * 1e-11
+    solution, signs = start.copy(), np.sign(start)
+    for _ in range(_MAX_ITERATIONS):
+        active = np.flatnonzero(signs)
+        goal = np.zeros_like(solution)
+        goal[active] = np.linalg.solve(gram[np.ix_(active, active)], (moment - penalty * signs)[active])
+        crossing = np.flatnonzero(goal * signs < 0)
+        if crossing.size:
+            # Go only as far as the first weight that would change its sign, and drop that one.
+            shares = solution[crossing] / (solution - goal)[crossing]
+            solution += shares.min() * (goal - solution)
+            solution[crossing[shares.argmin()]] = signs[crossing[shares.argmin()]] = 0
+            continue
+        solution = goal
+        pull = np.where(signs == 0, moment - gram @ solution, 0)
+        strongest = np.abs(pull).argmax()
+        if abs(pull[strongest]) <= penalty * (1 + 1e-9):
+            break
+        signs[strongest] = np.sign(pull[strongest])
+    return solution
