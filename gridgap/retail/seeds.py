@@ -1,0 +1,17 @@
+"""Loading the retail CSV exports as typed raw tables."""
+
+from pyspark.sql import DataFrame
+
+from gridgap.sources.csv_files import read_csv
+from gridgap.sources.schemas import SCHEMAS
+from gridgap.sources.tables import RETAIL_TABLES
+from gridgap.sources.warehouse import Warehouse
+
+
+def load_seeds(csv_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the six raw tables from the files or folders ``<table>.csv`` and return them as stored.
+
+    A table whose file has a wrong header or an ill-typed value keeps its earlier content, and the job fails.
+    """
+    spark = warehouse.spark
+    return warehouse.publish({name: read_csv(spark, f"{csv_dir}/{name}.csv", SCHEMAS[name]) for name in RETAIL_TABLES})
