@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridgap.functions.parsing import to_count, to_day, to_number, to_year
+from gridgap.operators.skew import use_all_cores
 from gridgap.sources.json_documents import with_json_document
 from gridgap.sources.schemas import DISPLACED_GROUPS
 
@@ -119,7 +120,7 @@ def was_answered() -> Column:
 
 def with_document(payloads: DataFrame) -> DataFrame:
     """Add ``document``: the parsed body of an answered attempt. Null if it failed or is not valid JSON."""
-    return with_json_document(payloads, "document", F.when(was_answered(), F.col("body")))
+    return with_json_document(use_all_cores(payloads), "document", F.when(was_answered(), F.col("body")))
 
 
 def read_responses(payloads: DataFrame, feed: Feed) -> DataFrame:

@@ -7,8 +7,8 @@ from gridgap.feeds.audit import load_audit
 from gridgap.feeds.decode import DISPLACEMENT, INDICATOR, WEATHER, decode
 from gridgap.feeds.ingest import DISPLACEMENT_LOAD, INDICATOR_LOAD, WEATHER_LOAD, Load, ingest
 from gridgap.feeds.revisions import merge_revisions
-from gridgap.sources.schemas import LOAD_ORDER, SCHEMAS
-from gridgap.sources.tables import read_table, table_path
+from gridgap.sources.schemas import LOAD_ORDER
+from gridgap.sources.tables import attach_tables, read_table
 from gridgap.sources.warehouse import Warehouse
 
 
@@ -71,5 +71,5 @@ def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, data_dir: str, load: Load) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    warehouse.create(load.table, SCHEMAS[load.table], table_path(data_dir, load.table))
+    attach_tables(warehouse, data_dir, [load.table])
     return ingest(_payloads(spark, data_dir), load, warehouse).drop(*LOAD_ORDER)

@@ -1,9 +1,14 @@
 """Connected components by randomised contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020. The
-graph shrinks by a constant share in each pass, so even a long chain needs only a logarithmic number of them.
+The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020: each
+node merges into the node of least hash that it is known to reach. The graph shrinks by a constant share in
+each pass, so even a long chain needs only a logarithmic number of them.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,30 +22,44 @@ def connected_components(links: DataFrame) -> DataFrame:
     A component is named by one of its nodes, so a node without links can keep its own id as its name.
     """
     merges = []
-    edges = scratch_table(_simple(links))
-    while not edges.isEmpty():
+    edges = links
+    while not merges or not edges.isEmpty():
         leaders = scratch_table(_choose_leaders(edges, seed=len(merges)))
         merges.append(leaders)
-        edges = scratch_table(_simple(_rename(_rename(edges, "left", leaders), "right", leaders)))
-    components = merges.pop() if merges else edges.toDF("node", "component")
+        contracted = _rename(_rename(edges, "left", leaders), "right", leaders)
+        edges = scratch_table(contracted.where(F.col("left") != F.col("right")).distinct())
+    components = merges.pop()
     for leaders in reversed(merges):
         components = _rename(leaders, "component", components)
     return components
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node follows whichever of itself and its neighbours has the least hash."""
-    left_hash, right_hash = (F.xxhash64(end, F.lit(seed)) for end in ("left", "right"))
-    better_end = F.when(left_hash < right_hash, F.col("left")).otherwise(F.col("right"))
-    ends = edges.withColumn("node", F.explode(F.array("left", "right")))
-    return ends.groupBy("node").agg(F.min_by(better_end, F.least(left_hash, right_hash)).alias("component"))
+    hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")}
+    id_type = dict(edges.dtypes)["left"]
+    proposals = (
+        edges.sortWithinPartitions("left")
+        .withColumns(hashes)
+        .mapInPandas(_propose_leaders, f"node {id_type}, leader {id_type}, leader_hash bigint")
+    )
+    return proposals.groupBy("node").agg(F.min_by("leader", "leader_hash").alias("component"))
+
+
+def _propose_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node in a batch of edges, the node of least hash that it reaches within that batch."""
+    for edges in batches:
+        ends = pd.concat([edges["left"], edges["right"]])
+        hashes = pd.Series(np.concatenate([edges["left_hash"], edges["right_hash"]]), ends)
+        nodes = hashes[~hashes.index.duplicated()].sort_values()
+        left, right = nodes.index.get_indexer(ends).reshape(2, -1)
+        leader = np.arange(len(nodes))
+        while (leader[left] != leader[right]).any():
+            lower, higher = np.sort([leader[left], leader[right]], axis=0)
+            np.minimum.at(leader, higher, lower)
+            leader = leader[leader]
+        yield pd.DataFrame({"node": nodes.index, "leader": nodes.index[leader], "leader_hash": nodes.values[leader]})
 
 
 def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     renamed = lookup(rows, names.toDF(column, "_name"), [column])
     return renamed.withColumn(column, F.coalesce("_name", column)).drop("_name")
-
-
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-    return ordered.where(F.col("left") != F.col("right")).distinct()

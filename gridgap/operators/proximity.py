@@ -33,7 +33,7 @@ def proximity_groups(places: DataFrame, step_km: float) -> DataFrame:
     lat, lon = F.radians("lat"), F.radians("lon")
     directions = (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))
     points = places.withColumns({axis: radius * part for axis, part in zip(_AXES, directions)})
-    components = connected_components(_linked_cells(points))
+    components = connected_components(scratch_table(_linked_cells(points)))
     labelled = lookup(points.withColumn("node", _box_id(0)), components, ["node"])
     return labelled.select(*places.columns, F.coalesce("component", "node").alias("group"))
 
@@ -43,15 +43,15 @@ def _linked_cells(points: DataFrame) -> DataFrame:
     candidates = _neighbours(_boxes(points, 0))
     for level in count(1):
         pairs = scratch_table(_within_reach(candidates))
-        links.append(pairs.where("is_certain").select("left", "right").distinct())
-        undecided = pairs.join(links[-1], ["left", "right"], "left_anti")
+        links.append(pairs.where("is_certain").select("left", "right"))
+        undecided = pairs.where("NOT is_certain").join(links[-1], ["left", "right"], "left_anti")
         if undecided.isEmpty():
             break
         parts = _boxes(points, level)
         candidates = undecided.join(parts.toDF("a"), F.col("a.parent") == F.col("left_box")).join(
             parts.toDF("b"), F.col("b.parent") == F.col("right_box")
         )
-    return reduce(DataFrame.union, links)
+    return reduce(DataFrame.union, links).distinct()
 
 
 def _box_id(level: int) -> Column:

@@ -1,4 +1,4 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Noticing when work would crowd into a few tasks."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +24,9 @@ def hot_key_test(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> Col
         return None
     listed = F.col(key).isin([value for value in values if value is not None])
     return F.when(F.col(key).isNull(), None in values).otherwise(listed)
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores, ahead of costly work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

@@ -10,13 +10,13 @@ from gridgap.operators.checks import run_checks
 from gridgap.operators.profile import freshness, row_counts
 from gridgap.plans.dashboard_refresh import refresh_dashboard
 from gridgap.plans.energy_models import build_energy_models
-from gridgap.plans.energy_run import EnergyRun, run_summary, start_raw_tables, usable_raw_tables
+from gridgap.plans.energy_run import EnergyRun, run_summary, usable_raw_tables
 from gridgap.plans.restart_drill import rehearse_restarts
 from gridgap.plans.retail_models import STAGING_VIEWS, build_retail_models
 from gridgap.retail.quality import RETAIL_CHECKS
 from gridgap.scoring.checks import ENERGY_CHECKS
 from gridgap.scoring.recommendations import RECOMMENDATIONS_TABLE
-from gridgap.sources.tables import ENERGY_TABLES, EnergyTables, RetailTables, read_table
+from gridgap.sources.tables import ENERGY_TABLES, EnergyTables, RetailTables, attach_tables, read_table
 from gridgap.sources.warehouse import Warehouse
 
 # The column that tells when a row of each source table arrived.
@@ -83,5 +83,5 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = datet
 
 def _energy_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    start_raw_tables(warehouse, data_dir)
+    attach_tables(warehouse, data_dir, ENERGY_TABLES)
     return warehouse

@@ -1,7 +1,12 @@
 """Strict reading of CSV files with a header row."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from gridgap.sources.schemas import SCHEMAS
+from gridgap.sources.warehouse import Warehouse
+
 _OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
@@ -12,6 +17,11 @@ _OPTIONS = {
 }
 
 
+def csv_path(csv_dir: str, name: str) -> str:
+    """The file or folder that holds the table ``name`` in a folder of CSV exports."""
+    return f"{csv_dir}/{name}.csv"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
     """Read a CSV file, or a folder of them, without altering any value. Empty fields become null.
 
@@ -19,3 +29,15 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = Tr
     ``line_breaks`` cannot be split between tasks, so a large table of that kind should come as many files.
     """
     return spark.read.schema(schema).options(**_OPTIONS, multiLine=line_breaks).csv(path)
+
+
+def load_csv_tables(
+    csv_dir: str, names: Iterable[str], warehouse: Warehouse, line_breaks: bool = True
+) -> dict[str, DataFrame]:
+    """Replace raw tables from the files or folders ``<table>.csv`` and return them as stored.
+
+    A table whose file has a wrong header or an ill-typed value keeps its earlier content, and the job fails.
+    """
+    return warehouse.publish(
+        {name: read_csv(warehouse.spark, csv_path(csv_dir, name), SCHEMAS[name], line_breaks) for name in names}
+    )

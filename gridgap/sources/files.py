@@ -22,6 +22,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def exists(self) -> bool:
+        """Whether a file or a folder lies here."""
+        return self._file_system.exists(self._hadoop_path)
+
     def is_file(self) -> bool:
         """Whether a file, rather than a folder or nothing, lies here."""
         return self._file_system.isFile(self._hadoop_path)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridgap.sources.files import Location
 from gridgap.sources.schemas import SCHEMAS
+from gridgap.sources.warehouse import Warehouse
 
 ENERGY_TABLES = ("raw_indicators", "raw_climate", "raw_displacement")
 RETAIL_TABLES = ("raw_customers", "raw_orders", "raw_items", "raw_stores", "raw_products", "raw_supplies")
@@ -32,6 +34,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
     return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
+def attach_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:
+    """Start raw tables that the warehouse lacks from a data folder. The files are neither copied nor changed."""
+    for name in names:
+        warehouse.create(name, SCHEMAS[name], table_path(data_dir, name))
+
+
 class EnergyTables(NamedTuple):
     """The three raw tables that the scores are built from."""
 

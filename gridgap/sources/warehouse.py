@@ -26,12 +26,17 @@ from gridgap.sources.scratch import scratch_path
 MAX_UNMERGED_UPSERTS = 16
 
 
+class MissingTableError(LookupError):
+    """A job needs a table that has not been stored yet."""
+
+
 class _Version(NamedTuple):
     number: int
     schema: str
     folders: Sequence[str] = ()
     keys: Sequence[str] = ()
     newest_by: Sequence[str] = ()
+    batch_id: int | None = None
 
 
 class Warehouse:
@@ -54,7 +59,7 @@ class Warehouse:
         """The table as it is now. Later writes do not change the returned rows."""
         version = self._current(name)
         if version is None:
-            raise LookupError(f"There is no table {name} in {self.root.path}")
+            raise MissingTableError(f"There is no table {name} in {self.root.path}")
         if not version.keys or len(version.folders) < 2:
             return self._scan(version.schema, *version.folders)
         writes = [
@@ -85,9 +90,14 @@ class Warehouse:
             rows.createOrReplaceTempView(name)
         return stored
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, creating it if absent, and return just them as stored."""
-        version = self._extend(name, rows)
+    def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add ``rows`` to the table, creating it if absent, and return just them as stored.
+
+        A stream passes its ``batch_id``, so that a batch which is replayed after a crash is not added twice.
+        """
+        version = self._current(name)
+        if batch_id is None or version is None or version.batch_id != batch_id:
+            version = self._extend(name, rows, batch_id=batch_id)
         return self._scan(version.schema, version.folders[-1])
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
@@ -99,7 +109,12 @@ class Warehouse:
             self.replace(name, self.read(name))
 
     def _extend(
-        self, name: str, rows: DataFrame, keys: Sequence[str] = (), newest_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        keys: Sequence[str] = (),
+        newest_by: Sequence[str] = (),
+        batch_id: int | None = None,
     ) -> _Version:
         schema = _ddl(rows.schema)
         previous = self._current(name) or _Version(-1, schema)
@@ -108,7 +123,7 @@ class Warehouse:
         if previous.keys and list(previous.keys) != list(keys):
             raise ValueError(f"{name} takes only upserts by {', '.join(previous.keys)}")
         folders = [*previous.folders, self._write(name, rows)]
-        version = _Version(previous.number + 1, schema, folders, keys, newest_by)
+        version = _Version(previous.number + 1, schema, folders, keys, newest_by, batch_id)
         self._commit(name, version)
         return version
 

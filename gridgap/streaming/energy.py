@@ -24,12 +24,12 @@ def keep_daily_weather(payloads: DataFrame, sink: TableSink) -> StreamingQuery:
     Records without a city or date go to ``<table>_quarantine``.
     """
     warehouse, quarantine = sink.warehouse, f"{sink.table}_quarantine"
-    decoded, is_whole = decode(payloads, WEATHER), WEATHER_LOAD.has_whole_key()
+    is_whole, schema = WEATHER_LOAD.has_whole_key(), decode(payloads, WEATHER).schema.toDDL()
     for table in (sink.table, quarantine):
-        warehouse.create(table, decoded.schema.toDDL())
+        warehouse.create(table, schema)
 
-    def store(batch: DataFrame) -> None:
-        records = checkpoint(batch)
+    def store(batch: DataFrame, _: int) -> None:
+        records = checkpoint(decode(batch, WEATHER))
         days = last_per_key(records.where(is_whole), SITE_DAY, ARRIVAL_ORDER)
         run_together(
             warehouse.spark,
@@ -37,7 +37,7 @@ def keep_daily_weather(payloads: DataFrame, sink: TableSink) -> StreamingQuery:
             partial(warehouse.upsert, quarantine, records.where(~is_whole), ["payload_id", "record_index"]),
         )
 
-    return sink.for_each_batch(decoded, store)
+    return sink.for_each_batch(payloads.where(F.col("feed") == WEATHER.name), store)
 
 
 def keep_monthly_climate(climate: DataFrame, sink: TableSink) -> StreamingQuery:
@@ -76,7 +76,7 @@ def keep_deployment_targets(
     def scored(yearly: DataFrame) -> DataFrame:
         return score_panel(staging.assemble_panel(yearly, *context)).drop("annual_avg_wind")
 
-    def store(changed: DataFrame) -> None:
+    def store(changed: DataFrame, _: int) -> None:
         stored = sink.read().drop(RANK, TIER).withColumn("is_fresh", F.lit(False))
         candidates = stored.union(scored(checkpoint(changed)).withColumn("is_fresh", F.lit(True)))
         latest = last_per_key(candidates, ["country_code"], ["year", "is_fresh"]).drop("is_fresh")

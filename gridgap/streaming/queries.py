@@ -1,63 +1,54 @@
 """Each stream run over the files in a data folder until it has caught up, with the table that it leaves."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from gridgap.feeds.decode import WEATHER
 from gridgap.scoring.scores import COMPONENTS, SCORE
 from gridgap.scoring.targets import RANK, TIER
 from gridgap.sources.schemas import WEATHER_MEASURES
-from gridgap.sources.tables import read_table, stream_table
 from gridgap.sources.warehouse import Warehouse
-from gridgap.streaming import energy, retail
+from gridgap.streaming.folder import start_stream
 from gridgap.streaming.sinks import TableSink
 
 
 def stream_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest fetched weather of every site and day."""
-    days = _caught_up("daily_weather", energy.keep_daily_weather, stream_table(spark, data_dir, "feed_payloads"))
-    return days.select("country_code", "country_name", "city", "date", *WEATHER_MEASURES, "payload_id", "fetched_at")
+    days = _caught_up(spark, data_dir, "live_weather")
+    return days.select(*WEATHER.labels, "date", *WEATHER_MEASURES, "payload_id", "fetched_at")
 
 
 def stream_monthly_climate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly climate figures, built up from the stream of daily rows."""
-    return _caught_up("monthly_climate", energy.keep_monthly_climate, stream_table(spark, data_dir, "raw_climate"))
+    return _caught_up(spark, data_dir, "live_monthly_climate")
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts, timeouts, error statuses and broken bodies per feed and hour."""
-    return _caught_up("feed_health", energy.keep_feed_health, stream_table(spark, data_dir, "feed_payloads"))
+    return _caught_up(spark, data_dir, "live_feed_health")
 
 
 def stream_deployment_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranking of the countries, built up from the stream of indicator rows."""
-    indicators = stream_table(spark, data_dir, "raw_indicators")
-    at_rest = (read_table(spark, data_dir, name) for name in ("raw_climate", "raw_displacement"))
-    targets = _caught_up("live_targets", energy.keep_deployment_targets, indicators, *at_rest)
+    targets = _caught_up(spark, data_dir, "live_targets")
     return targets.select("country_code", "country_name", "year", *COMPONENTS, SCORE, RANK, TIER)
 
 
 def stream_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines paired with their orders from two streams, with product details."""
-    streams = (stream_table(spark, data_dir, name) for name in ("raw_items", "raw_orders"))
-    at_rest = (read_table(spark, data_dir, name) for name in ("raw_products", "raw_supplies"))
-    return _caught_up("live_order_items", retail.keep_order_items, *streams, *at_rest)
+    return _caught_up(spark, data_dir, "live_order_items")
 
 
 def stream_customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's lifetime orders and spend, built up from the stream of orders."""
-    orders = stream_table(spark, data_dir, "raw_orders")
-    return _caught_up("customer_lifetime", retail.keep_customer_lifetime, orders)
+    return _caught_up(spark, data_dir, "live_customers")
 
 
 def stream_store_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, revenue and tax per store and day, built up from the stream of orders."""
-    orders, stores = stream_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_stores")
-    return _caught_up("store_daily_revenue", retail.keep_store_daily_revenue, orders, stores)
+    return _caught_up(spark, data_dir, "live_store_revenue")
 
 
-def _caught_up(table: str, keep: Callable[..., StreamingQuery], *inputs: DataFrame) -> DataFrame:
-    sink = TableSink(Warehouse.scratch(inputs[0].sparkSession), table)
-    keep(*inputs, sink).awaitTermination()
+def _caught_up(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    sink = TableSink(Warehouse.scratch(spark), name)
+    start_stream(name, data_dir, sink).awaitTermination()
     return sink.read()

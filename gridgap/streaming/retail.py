@@ -9,20 +9,37 @@ from gridgap.streaming.sinks import TableSink
 
 
 def keep_order_items(
-    items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame, sink: TableSink, salts: int = 4
+    items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame, sink: TableSink
 ) -> StreamingQuery:
     """Append each pair of a line and its order once both have arrived; the catalogues are at rest.
 
-    Adaptive execution cannot split the state of a stream join. So the lines of an order are spread over
-    ``salts`` partitions, each with its own copy of the order; raise it if single orders are huge.
+    A partner may come any time later, so nothing can ever be forgotten. The past is therefore kept as Parquet
+    in ``<table>_arrivals`` and joined batch by batch. A stream-stream join would keep it in the state store,
+    which is far slower per row and cannot split the lines of a huge order between tasks.
     """
-    salt = F.pmod(F.hash("order_item_id", "product_id"), F.lit(salts))
-    lines = staging.stage_order_items(items).withColumn("salt", salt)
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt")
-    dates = staging.stage_orders(orders).select("order_id", "order_date", every_salt)
+    warehouse, history = sink.warehouse, f"{sink.table}_arrivals"
     catalogues = staging.stage_products(products), staging.stage_supplies(supplies)
-    pairs = marts.with_product_details(lines.join(dates, ["order_id", "salt"]), *catalogues)
-    return sink.append(pairs.select(*marts.ORDER_ITEM_COLUMNS))
+    lines = staging.stage_order_items(items).withColumn("is_line", F.lit(True))
+    heads = staging.stage_orders(orders).select("order_id", "order_date", F.lit(False).alias("is_line"))
+    arrivals = lines.unionByName(heads, allowMissingColumns=True).where(F.col("order_id").isNotNull())
+
+    def pairs(for_lines: DataFrame, for_orders: DataFrame) -> DataFrame:
+        dates = for_orders.where("NOT is_line").select("order_id", "order_date")
+        return for_lines.where("is_line").drop("order_date").join(dates, "order_id")
+
+    def enriched(paired: DataFrame) -> DataFrame:
+        return marts.with_product_details(paired, *catalogues).select(*marts.ORDER_ITEM_COLUMNS)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = warehouse.append(history, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        seen = warehouse.read(history)
+        earlier = seen.where(F.col("batch_id") < batch_id)
+        warehouse.append(sink.table, enriched(pairs(new, seen).union(pairs(earlier, new))), batch_id)
+
+    warehouse.create(history, f"{arrivals.schema.toDDL()}, batch_id bigint")
+    stored = warehouse.read(history)
+    warehouse.create(sink.table, enriched(pairs(stored, stored)).schema.toDDL())
+    return sink.for_each_batch(arrivals, store)
 
 
 def keep_customer_lifetime(orders: DataFrame, sink: TableSink) -> StreamingQuery:

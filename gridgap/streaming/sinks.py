@@ -4,16 +4,23 @@ No stream here has a watermark: feeds correct days that are months old and such
 therefore grows with the number of keys, and is kept on disk in RocksDB unless the session chooses otherwise.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from gridgap.sources.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Used for each of these settings that the session leaves unset.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -34,28 +41,25 @@ class TableSink:
     def upsert(self, aggregates: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Store the rows of a streaming aggregate that each batch changes."""
         self.warehouse.create(self.table, aggregates.schema.toDDL())
-        return self.for_each_batch(aggregates, lambda rows: self.warehouse.upsert(self.table, rows, keys))
+        return self.for_each_batch(aggregates, lambda rows, _: self.warehouse.upsert(self.table, rows, keys))
 
-    def append(self, rows: DataFrame) -> StreamingQuery:
-        """Store each row exactly once, through Spark's own file sink."""
-        path = (self.warehouse.root / self.table / "stream").path
-        query = self._start(rows.writeStream.format("parquet").option("path", path))
-        self.warehouse.create(self.table, rows.schema.toDDL(), path)
-        return query
-
-    def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame], object]) -> StreamingQuery:
-        """Pass new and changed rows to ``store``. After a crash it gets its last batch again."""
-        return self._start(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: store(batch)))
-
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        writer = writer.option("checkpointLocation", (self.warehouse.root / self.table / "progress").path)
+    def for_each_batch(self, rows: DataFrame, store: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Pass new and changed rows and the batch id to ``store``. After a crash it gets its last batch again."""
+        progress = (self.warehouse.root / self.table / "progress").path
+        writer = rows.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", progress)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        settings = self.warehouse.spark.conf
-        if settings.get(_STATE_STORE, None):
-            return writer.start()
         # A stream copies the session's settings when it starts.
-        settings.set(_STATE_STORE, _ROCKSDB)
-        try:
+        with _defaults(self.warehouse.spark, _STATE_DEFAULTS):
             return writer.start()
-        finally:
-            settings.unset(_STATE_STORE)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
