@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridgap.dashboard import datasets
 from gridgap.forecasting import queries as forecasting
-from gridgap.forecasting.forecast import demand_forecast
+from gridgap.forecasting.forecast import project
+from gridgap.forecasting.models import fit_models
+from gridgap.forecasting.series import demand_series
 from gridgap.scoring.queries import backfilled_targets, resilience_scores
 from gridgap.scoring.targets import deployment_targets
 from gridgap.sources.tables import read_table
@@ -48,8 +50,8 @@ def country_forecast_lookup(spark: SparkSession, data_dir: str, country_code: st
 
 def forecast_interval_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outline of every country's 95% forecast band."""
-    forecast = demand_forecast(read_table(spark, data_dir, "raw_climate"))
-    return datasets.interval_band(forecast.where("NOT is_historical"))
+    models = fit_models(demand_series(read_table(spark, data_dir, "raw_climate")))
+    return datasets.interval_band(project(models, with_history=False))
 
 
 def _targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
-"""The numerical fit of one daily series; Spark calls it once per country.
+"""The arithmetic of one daily series; Spark calls it once per country.
 
 The model is the piecewise-linear trend with Fourier seasonality of Taylor and Letham, "Forecasting at
 Scale", The American Statistician 72(1), 2018, fitted by maximum a posteriori.
 """
 
+from collections.abc import Mapping
 from typing import Any
 
 import numpy as np
@@ -12,6 +13,9 @@ YEAR_DAYS = 365.25
 HARMONICS = 10
 CHANGEPOINTS = 25
 
+# Trend and season can be told apart from two yearly cycles on.
+RELIABLE_DATE_COUNT = 730
+
 # Prior scales, for a series divided by its largest magnitude and a time that runs from 0 to 1.
 BEND_PRIOR = 0.05
 TREND_PRIOR = 5.0
@@ -19,11 +23,10 @@ SEASON_PRIOR = 10.0
 NOISE_PRIOR = 0.5
 MIN_SIGMA = 1e-6
 
-# Days of the year that a series has never seen leave the season free to swing wildly there. With a stretch
-# longer than this, the prior is tightened to the size of a typical yearly swing.
-_MAX_UNSEEN_DAYS = 30
-_TYPICAL_SWING = 0.05
-_TWO_YEARS = 730
+# Under those wide priors a short series takes any slope and season that fit, and two years on is off by many
+# times its own level. Its priors are therefore the size of a usual yearly change and a usual yearly swing.
+_USUAL_YEARLY_CHANGE = 0.02
+_USUAL_SWING = 0.1
 
 _MAX_ITERATIONS = 500
 
@@ -49,13 +52,18 @@ def fit_bending_trend(days: np.ndarray, values: np.ndarray, bend_prior: float =
     closed form. The two are solved in turn, which never raises the objective, until the noise level settles.
     """
     count, y_scale = len(days), np.abs(values).max() or 1.0
-    target = values / y_scale
-    time = (days - days[0]) / max(days[-1] - days[0], 1)
+    span = max(days[-1] - days[0], 1)
+    time, target = (days - days[0]) / span, values / y_scale
     places = np.arange(1, CHANGEPOINTS + 1) * max(count * 4 // 5 - 1, 0) / CHANGEPOINTS
     changepoints = time[np.rint(places).astype(int)]
     smooth = np.column_stack([np.ones(count), time, _harmonics(days) * (count > 1)])
     hinges = np.maximum(time[:, None] - changepoints, 0)
-    precision = np.concatenate([[TREND_PRIOR] * 2, _season_priors(days)]) ** -2.0
+    priors = np.array([TREND_PRIOR] * 2 + [SEASON_PRIOR] * 2 * HARMONICS)
+    if count < RELIABLE_DATE_COUNT:
+        priors[1] = _USUAL_YEARLY_CHANGE * span / YEAR_DAYS
+        priors[2:] = np.tile(_USUAL_SWING / np.arange(1, HARMONICS + 1) ** 2, 2)
+        bend_prior = min(bend_prior, priors[1])
+    precision = priors**-2
 
     free = np.column_stack([hinges, target])
     smooth_gram, cross_gram, free_gram = smooth.T @ smooth, smooth.T @ free, free.T @ free
@@ -84,20 +92,31 @@ def fit_bending_trend(days: np.ndarray, values: np.ndarray, bend_prior: float =
         "sigma": sigma,
         "objective": misfit + penalty,
         "changepoints": changepoints,
+        "mean_value": values.mean(),
+        "first_day": days[0],
+        "last_day": days[-1],
         "observed_days": days,
     }
 
 
-def _harmonics(days: np.ndarray) -> np.ndarray:
-    angles = np.outer(days * (2 * np.pi / YEAR_DAYS), np.arange(1, HARMONICS + 1))
-    return np.hstack([np.sin(angles), np.cos(angles)])
+def evaluate(model: Mapping[str, Any], days: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of a :func:`fit_bending_trend` model on ``days``, and the standard deviation around it.
 
+    That covers the noise and, beyond the history, further bends as frequent and as large as the fitted ones.
+    Bends that come at rate r with Laplace sizes of mean b add a variance of 2 r b² h³ / 3 after a time h.
+    """
+    time = (days - model["first_day"]) / max(model["last_day"] - model["first_day"], 1)
+    bends = model["slope_changes"]
+    bent = np.maximum(time[:, None] - model["changepoints"][bends != 0], 0) @ bends[bends != 0]
+    level = model["intercept"] + model["slope"] * time + bent + _harmonics(days) @ model["seasonal"]
+    drift = 2 * CHANGEPOINTS * np.abs(bends).mean() ** 2 * np.maximum(time - 1, 0) ** 3 / 3
+    return level * model["y_scale"], np.sqrt(model["sigma"] ** 2 + drift) * model["y_scale"]
 
-def _season_priors(days: np.ndarray) -> np.ndarray:
-    seen = np.sort(days % YEAR_DAYS)
-    if len(days) >= _TWO_YEARS or np.diff(seen, append=seen[0] + YEAR_DAYS).max() <= _MAX_UNSEEN_DAYS:
-        return np.full(2 * HARMONICS, SEASON_PRIOR)
-    return np.tile(_TYPICAL_SWING / np.arange(1, HARMONICS + 1) ** 2, 2)
+
+def _harmonics(days: np.ndarray) -> np.ndarray:
+    """The sines and then the cosines of the first multiples of each day's angle in the year."""
+    powers = np.vander(np.exp(2j * np.pi / YEAR_DAYS * days), HARMONICS + 1, increasing=True)[:, 1:]
+    return np.hstack([powers.imag, powers.real])
 
 
 def _lasso(gram: np.ndarray, moment: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:

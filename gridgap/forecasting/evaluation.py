@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridgap.forecasting.forecast import PREDICTION, predict
-from gridgap.forecasting.models import RELIABLE_DATE_COUNT, fit_models
+from gridgap.forecasting.curve import RELIABLE_DATE_COUNT
+from gridgap.forecasting.forecast import PREDICTION, compare
+from gridgap.forecasting.models import fit_models
 from gridgap.sources.scratch import checkpoint
 
 
@@ -13,14 +14,12 @@ def backtest(series: DataFrame, holdout_days: int = 365) -> DataFrame:
 
     Countries with less than two years to train on are left out.
     """
-    country = Window.partitionBy("country_code")
-    is_training = F.col("date") <= F.date_sub(F.max("date").over(country), holdout_days)
-    training_index = F.when(F.col("is_training"), F.col("demand_index"))
-    figures = {"baseline": F.avg(training_index).over(country), "dates": F.count(training_index).over(country)}
-    marked = series.withColumn("is_training", is_training).withColumns(figures)
-    split = checkpoint(marked.where(F.col("dates") >= RELIABLE_DATE_COUNT).drop("dates"))
-    held_out = _as_actuals(split.where("NOT is_training")).drop("is_training")
-    return predict(fit_models(split.where("is_training")), held_out).drop("is_historical")
+    last_date = F.max("date").over(Window.partitionBy("country_code"))
+    split = checkpoint(series.withColumn("is_training", F.col("date") <= F.date_sub(last_date, holdout_days)))
+    models = fit_models(split.where("is_training")).where(F.col("date_count") >= RELIABLE_DATE_COUNT)
+    return compare(models, split.where("NOT is_training")).select(
+        "country_code", "forecast_date", "actual", F.col("mean_value").alias("baseline"), *PREDICTION
+    )
 
 
 def drift(models: DataFrame, new_series: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def drift(models: DataFrame, new_series: DataFrame) -> DataFrame:
 
     A country whose ``outside_share`` is far above 0.05 needs a new fit.
     """
-    predicted = predict(models, _as_actuals(new_series)).where("NOT is_historical")
+    predicted = compare(models, new_series).where("NOT is_historical")
     is_outside = ~F.col("actual").between(F.col("lower_bound"), F.col("upper_bound"))
     share = F.avg(is_outside.cast("int")).over(Window.partitionBy("country_code"))
     return predicted.select(
@@ -39,7 +38,3 @@ def drift(models: DataFrame, new_series: DataFrame) -> DataFrame:
         is_outside.alias("is_outside"),
         share.alias("outside_share"),
     )
-
-
-def _as_actuals(series: DataFrame) -> DataFrame:
-    return series.withColumnsRenamed({"date": "forecast_date", "demand_index": "actual"})

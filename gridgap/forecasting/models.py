@@ -11,10 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gridgap.forecasting.solver import BEND_PRIOR, YEAR_DAYS, fit_bending_trend, fit_seasonal_line
+from gridgap.forecasting.curve import (
+    BEND_PRIOR,
+    RELIABLE_DATE_COUNT,
+    YEAR_DAYS,
+    fit_bending_trend,
+    fit_seasonal_line,
+)
 
-# Trend and season can be told apart from two yearly cycles on.
-RELIABLE_DATE_COUNT = 730
+MODEL_PARAMETERS = (
+    "date_count int, y_scale double, intercept double, slope double, slope_changes array<double>, "
+    "seasonal array<double>, sigma double, objective double"
+)
+# What a model keeps of its series. Days count from 1970-01-01.
+_MODEL_HISTORY = "changepoints array<double>, mean_value double, first_day int, last_day int, observed_days array<int>"
 
 
 def fit_lines(series: DataFrame) -> DataFrame:
@@ -45,12 +55,8 @@ def fit_models(series: DataFrame, bend_prior: float = BEND_PRIOR) -> DataFrame:
 
     A larger ``bend_prior`` lets the trend change direction more readily.
     """
-    columns = (
-        "date_count int, y_scale double, intercept double, slope double, slope_changes array<double>, "
-        "seasonal array<double>, sigma double, objective double, changepoints array<double>, "
-        "observed_days array<int>"
-    )
-    return _fit_each(series, partial(fit_bending_trend, bend_prior=bend_prior), columns)
+    fit = partial(fit_bending_trend, bend_prior=bend_prior)
+    return _fit_each(series, fit, f"{MODEL_PARAMETERS}, {_MODEL_HISTORY}")
 
 
 def _fit_each(

@@ -1,13 +1,15 @@
 """Demand datasets, each computed from the raw tables in a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridgap.feeds.decode import WEATHER, decode
 from gridgap.feeds.ingest import WEATHER_LOAD, missing_records
 from gridgap.forecasting import series
+from gridgap.forecasting.curve import RELIABLE_DATE_COUNT
 from gridgap.forecasting.evaluation import backtest, drift
 from gridgap.forecasting.forecast import store_forecast
-from gridgap.forecasting.models import RELIABLE_DATE_COUNT, fit_lines, fit_models, fit_seasonal_lines
+from gridgap.forecasting.models import MODEL_PARAMETERS, fit_lines, fit_models, fit_seasonal_lines
 from gridgap.sources.tables import read_table
 from gridgap.sources.warehouse import Warehouse
 
@@ -37,7 +39,8 @@ def demand_changepoint_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every country's forecasting model, and show the parameters of those with two years of data."""
     models = fit_models(series.demand_series(_climate(spark, data_dir)))
     stored = Warehouse.scratch(spark).replace("demand_models", models)
-    return stored.where(stored.date_count >= RELIABLE_DATE_COUNT).drop("changepoints", "observed_days")
+    reliable = stored.where(stored.date_count >= RELIABLE_DATE_COUNT)
+    return reliable.select("country_code", *StructType.fromDDL(MODEL_PARAMETERS).names)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
