@@ -9,8 +9,9 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridgap.climate.cleaning import coverage_gaps
 from gridgap.feeds.fetch import PAYLOADS_TABLE, fetch_responses
-from gridgap.feeds.manifest import Endpoints, pending_requests, request_manifest
+from gridgap.feeds.manifest import Endpoints, gap_requests, pending_requests, request_manifest
 from gridgap.operators.checks import DataQualityError, require_passed, run_checks
 from gridgap.plans.dashboard_refresh import refresh_dashboard
 from gridgap.plans.energy_run import STEPS, EnergyRun, usable_raw_tables
@@ -69,7 +70,11 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
     """Request the three feeds for the listed countries and sites, and store the responses."""
     warehouse = Warehouse(spark, args.warehouse)
     endpoints = Endpoints(args.indicator_url, args.weather_url, args.displacement_url, args.start, args.end)
-    requests = request_manifest(warehouse.read("countries"), warehouse.read("weather_sites"), endpoints)
+    sites = warehouse.read("weather_sites")
+    if args.gaps:
+        requests = gap_requests(coverage_gaps(warehouse.read("raw_climate")), sites, endpoints)
+    else:
+        requests = request_manifest(warehouse.read("countries"), sites, endpoints)
     if args.pending and warehouse.exists(PAYLOADS_TABLE):
         requests = pending_requests(requests, warehouse.read(PAYLOADS_TABLE))
     fetch_responses(requests, warehouse, tasks=args.tasks).groupBy("feed", "status").count().show()
@@ -151,7 +156,9 @@ def _parser() -> ArgumentParser:
         fetch.add_argument(f"--{feed}-url", default=getattr(Endpoints, feed), metavar="TEMPLATE")
     fetch.add_argument("--start", type=date.fromisoformat, default=Endpoints.weather_from, help="of the weather")
     fetch.add_argument("--end", type=date.fromisoformat, default=Endpoints.weather_to, help="of the weather")
-    fetch.add_argument("--pending", action="store_true", help="send only requests without a usable answer")
+    only = fetch.add_mutually_exclusive_group()
+    only.add_argument("--pending", action="store_true", help="send only requests without a usable answer")
+    only.add_argument("--gaps", action="store_true", help="ask only for days missing from the stored weather")
     fetch.add_argument("--tasks", type=int, default=8, help="how many tasks send at once")
 
     energy = command("energy", _energy, "warehouse")

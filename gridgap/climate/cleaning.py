@@ -9,6 +9,11 @@ from gridgap.operators.presence import gaps
 from gridgap.sources.schemas import LOAD_ORDER, SITE, SITE_DAY
 from gridgap.sources.warehouse import Warehouse
 
+# One megajoule a day, as a mean power in watts.
+WATTS_PER_DAILY_MEGAJOULE = 1e6 / 86_400
+# No place on Earth receives more sunshine than this in a day, in MJ/m².
+MAX_DAILY_MEGAJOULES = 50
+
 
 def current_days(climate: DataFrame) -> DataFrame:
     """The newest row of each site and date, as a whole, with the number of ``copies`` that it stands for."""
@@ -51,3 +56,17 @@ def temperature_anomalies(climate: DataFrame, z_limit: float = 4.0, min_peers: i
     compared = lookup(by_month, norms.where(suspect), [*SITE, "month"], "inner")
     scored = compared.select(*readings.columns, "usual_temp_c", z_score("max_temp_c").alias("z_score"))
     return scored.where(F.abs("z_score") > z_limit)
+
+
+def solar_unit_suspects(climate: DataFrame, min_readings: int = 30) -> DataFrame:
+    """Sites whose sun figures look like daily sums in MJ/m² rather than mean W/m², with the converted mean.
+
+    The provider reports daily sums and they are stored as they come. Read as watts they are less than a tenth
+    of the truth, which adds to the country's urgency and keeps it from being advised to rely on solar power.
+    """
+    solar = F.col("solar_irradiance_wm2")
+    sites = climate.groupBy(*SITE).agg(
+        F.count(solar).alias("readings"), F.max(solar).alias("max_solar"), F.avg(solar).alias("mean_solar")
+    )
+    suspects = sites.where((F.col("readings") >= min_readings) & (F.col("max_solar") <= MAX_DAILY_MEGAJOULES))
+    return suspects.withColumn("converted_mean_solar", F.col("mean_solar") * WATTS_PER_DAILY_MEGAJOULE)

@@ -24,6 +24,11 @@ def climate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.temperature_anomalies(_climate(spark, data_dir))
 
 
+def solar_unit_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites whose sunshine seems to be stored in the wrong unit, which distorts their country's score."""
+    return cleaning.solar_unit_suspects(_climate(spark, data_dir))
+
+
 def heat_and_dry_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hot and dry days and their longest runs for each site and year."""
     return exposure.heat_and_dry_spells(_climate(spark, data_dir))

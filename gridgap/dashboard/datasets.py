@@ -1,6 +1,6 @@
 """Headline figures, map points, score bars, forecast curves, climate trends and advice cards."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridgap.forecasting.forecast import PREDICTION, demand_forecast
@@ -45,10 +45,16 @@ def map_points(targets: DataFrame, countries: DataFrame) -> DataFrame:
         SCORE,
         RANK,
         TIER,
-        mapped(TIER, TIER_COLORS, OTHER_TIER_COLOR).alias("tier_color"),
+        _tier_color(),
     )
 
 
+def ranking_list(targets: DataFrame) -> DataFrame:
+    """The list beside the map, most urgent first. Unlike the cards it shows access as scored, not backfilled."""
+    entries = targets.select("country_code", "country_name", RANK, TIER, _tier_color(), *_figure_labels())
+    return by_priority(entries)
+
+
 def score_breakdown(targets: DataFrame) -> DataFrame:
     """One labelled row per target and component score, unweighted."""
     bars = targets.unpivot(["country_code", "country_name"], list(COMPONENTS), "component", "score")
@@ -71,8 +77,7 @@ def recommendation_cards(backfilled: DataFrame) -> DataFrame:
     return backfilled.select(
         "country_code",
         title.alias("title"),
-        or_not_available(percent(F.col("electricity_access_pct"))).alias("access_label"),
-        F.col(SCORE).cast("string").alias("score_label"),
+        *_figure_labels(),
         or_not_available(grouped(F.nullifzero("total_displaced"))).alias("displaced_label"),
     )
 
@@ -106,3 +111,12 @@ def interval_band(future: DataFrame) -> DataFrame:
     corners = "stack(2, step, 'upper', upper_bound, int(2 * steps + 1 - step), 'lower', lower_bound)"
     outline = numbered.selectExpr("*", f"{corners} AS (seq, side, band_value)")
     return outline.select("country_code", "seq", "forecast_date", "side", "band_value")
+
+
+def _tier_color() -> Column:
+    return mapped(TIER, TIER_COLORS, OTHER_TIER_COLOR).alias("tier_color")
+
+
+def _figure_labels() -> list[Column]:
+    access = or_not_available(percent(F.col("electricity_access_pct")))
+    return [access.alias("access_label"), F.col(SCORE).cast("string").alias("score_label")]

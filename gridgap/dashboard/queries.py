@@ -23,6 +23,11 @@ def priority_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.map_points(_targets(spark, data_dir), read_table(spark, data_dir, "countries"))
 
 
+def priority_ranking_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The formatted entries of the ranking that stands beside the map."""
+    return datasets.ranking_list(_targets(spark, data_dir))
+
+
 def score_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four component scores of each target as labelled rows."""
     return datasets.score_breakdown(_targets(spark, data_dir))

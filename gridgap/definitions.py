@@ -12,6 +12,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def defined_datasets() -> list[str]:
+    """The names of all datasets that have a definition."""
+    return sorted(_FILES)
+
+
 def definition(name: str) -> str:
     """One self-contained query for the dataset ``name`` over the raw tables."""
     steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in _build_order(name))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridgap.climate.cleaning import coverage_gaps
 from gridgap.feeds import manifest
 from gridgap.feeds.audit import load_audit
 from gridgap.feeds.decode import DISPLACEMENT, INDICATOR, WEATHER, decode
@@ -24,6 +25,12 @@ def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending.drop("country_name", "url")
 
 
+def weather_gap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would fetch just the days missing from the stored weather."""
+    gaps = coverage_gaps(read_table(spark, data_dir, "raw_climate"))
+    return manifest.gap_requests(gaps, read_table(spark, data_dir, "weather_sites"))
+
+
 def decode_indicator_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per yearly value reported in the indicator responses."""
     return decode(_payloads(spark, data_dir), INDICATOR).drop("fetched_at")

@@ -1,6 +1,6 @@
 """Holding forecasts against days that their models have not seen."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridgap.forecasting.curve import RELIABLE_DATE_COUNT
@@ -22,13 +22,26 @@ def backtest(series: DataFrame, holdout_days: int = 365) -> DataFrame:
     )
 
 
+def accuracy(backtested: DataFrame) -> DataFrame:
+    """Each country's :func:`backtest` in one row. An ``error_ratio`` below 1 beats the constant baseline."""
+    actual = F.col("actual")
+    error = F.col("predicted_demand_index") - actual
+    return backtested.groupBy("country_code").agg(
+        F.count("*").alias("tested_days"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mean_absolute_error"),
+        F.try_divide(F.avg(F.abs(error)), F.avg(F.abs(F.col("baseline") - actual))).alias("error_ratio"),
+        F.avg(_is_within_bounds().cast("int")).alias("share_within_bounds"),
+    )
+
+
 def drift(models: DataFrame, new_series: DataFrame) -> DataFrame:
     """Compare days after each model's history with its bounds.
 
     A country whose ``outside_share`` is far above 0.05 needs a new fit.
     """
     predicted = compare(models, new_series).where("NOT is_historical")
-    is_outside = ~F.col("actual").between(F.col("lower_bound"), F.col("upper_bound"))
+    is_outside = ~_is_within_bounds()
     share = F.avg(is_outside.cast("int")).over(Window.partitionBy("country_code"))
     return predicted.select(
         "country_code",
@@ -38,3 +51,7 @@ def drift(models: DataFrame, new_series: DataFrame) -> DataFrame:
         is_outside.alias("is_outside"),
         share.alias("outside_share"),
     )
+
+
+def _is_within_bounds() -> Column:
+    return F.col("actual").between(F.col("lower_bound"), F.col("upper_bound"))

@@ -7,7 +7,7 @@ from gridgap.feeds.decode import WEATHER, decode
 from gridgap.feeds.ingest import WEATHER_LOAD, missing_records
 from gridgap.forecasting import series
 from gridgap.forecasting.curve import RELIABLE_DATE_COUNT
-from gridgap.forecasting.evaluation import backtest, drift
+from gridgap.forecasting.evaluation import accuracy, backtest, drift
 from gridgap.forecasting.forecast import store_forecast
 from gridgap.forecasting.models import MODEL_PARAMETERS, fit_lines, fit_models, fit_seasonal_lines
 from gridgap.sources.tables import read_table
@@ -53,6 +53,11 @@ def demand_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest(series.demand_series(_climate(spark, data_dir)))
 
 
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each country's last year was predicted, to tell which forecasts can be planned on."""
+    return accuracy(demand_forecast_backtest(spark, data_dir))
+
+
 def forecast_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly fetched weather against the forecast from the stored weather, to find models that have gone stale."""
     climate = _climate(spark, data_dir)
