@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridgap.climate.cleaning import current_days
@@ -41,13 +41,12 @@ def climate_zones(climate: DataFrame, zones: int = 6, restarts: int = 4) -> Data
     """
     means = climate.groupBy(*SITE).agg(*(F.avg(measure).alias(name) for name, measure in _PROFILE.items()))
     profiles = checkpoint(means.dropna(subset=list(_PROFILE)))
-    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _PROFILE)).first()
-    if not any(spread for _, spread in moments):
+    zones = profiles.select(*_PROFILE).distinct().limit(zones).count()
+    if zones < 2:
         return profiles.withColumn("zone", F.lit(0))
-    scaled = ((F.col(name) - centre) / (spread or 1.0) for name, (centre, spread) in zip(_PROFILE, moments))
-    points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
-    attempts = (KMeans(k=zones, seed=seed, maxIter=200, tol=1e-3, predictionCol="zone") for seed in range(restarts))
-    models = run_together(climate.sparkSession, *(partial(attempt.fit, points) for attempt in attempts))
+    points = profiles.withColumn("features", array_to_vector(F.array(*_standardised(profiles))))
+    kmeans = partial(KMeans, k=zones, maxIter=200, tol=1e-3, solver="row", predictionCol="zone")
+    models = run_together(climate.sparkSession, *(partial(kmeans(seed=seed).fit, points) for seed in range(restarts)))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
@@ -63,3 +62,12 @@ def nearby_site_groups(sites: DataFrame, step_km: float = 10.0) -> DataFrame:
         F.count("*").alias("country_count"),
     )
     return lookup(members, groups, ["group"]).drop("group")
+
+
+def _standardised(profiles: DataFrame) -> list[Column]:
+    """Each mean in standard deviations from its centre. One that varies only by rounding errors counts as 0."""
+    moments = profiles.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in _PROFILE)).first()
+    return [
+        (F.col(name) - centre) / spread if spread > abs(centre) * 1e-12 else F.lit(0.0)
+        for name, (centre, spread) in zip(_PROFILE, moments)
+    ]

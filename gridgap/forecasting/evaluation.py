@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridgap.forecasting.curve import RELIABLE_DATE_COUNT
 from gridgap.forecasting.forecast import PREDICTION, compare
 from gridgap.forecasting.models import fit_models
+from gridgap.forecasting.series import HORIZON_DAYS
 from gridgap.sources.scratch import checkpoint
 
 
@@ -35,12 +36,12 @@ def accuracy(backtested: DataFrame) -> DataFrame:
     )
 
 
-def drift(models: DataFrame, new_series: DataFrame) -> DataFrame:
-    """Compare days after each model's history with its bounds.
+def drift(models: DataFrame, new_series: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+    """Compare the new days that fall within each model's forecast horizon with its bounds.
 
     A country whose ``outside_share`` is far above 0.05 needs a new fit.
     """
-    predicted = compare(models, new_series).where("NOT is_historical")
+    predicted = compare(models, new_series).where((F.col("day") - F.col("last_day")).between(1, horizon_days))
     is_outside = ~_is_within_bounds()
     share = F.avg(is_outside.cast("int")).over(Window.partitionBy("country_code"))
     return predicted.select(

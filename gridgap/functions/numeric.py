@@ -41,7 +41,7 @@ def exact_sum(value: Column) -> Column:
     hundredths and two groups of eight further digits. Only values that have such digits are converted.
     """
     hundredths = F.rint(value * 100).cast("bigint")
-    rest = (as_printed(value) - hundredths * _CENT).cast("decimal(18,18)")
+    rest = (as_printed(value) - as_printed(hundredths * _CENT)).cast("decimal(18,18)")
     digits = F.when(hundredths / 100 != value, (rest * 10**18).cast("bigint")).otherwise(0)
     coarse = F.sum(hundredths) * _CENT
     fine = F.sum(whole_quotient(digits, _DIGIT_GROUP)) * Decimal("1e-10")

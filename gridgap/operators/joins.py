@@ -29,6 +29,7 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot_rows: int
     Adaptive execution can split only the left side of a left join. So the right side's rows of a hot key
     are dealt out to many tasks here, and the matching left rows are sent to each of those.
     """
+    right = right.where(F.col(key).isNotNull())
     is_hot = hot_key_test(right, key, hot_rows)
     if is_hot is None:
         return left.join(right, key, "left")
