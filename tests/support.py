@@ -33,7 +33,9 @@ def write_data_folder(folder: Path, tables: Mapping[str, Sequence], part: int =
     for name in SCHEMAS:
         path = Path(table_path(str(folder), name))
         path.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, tables.get(name, ())), path / f"part-{part}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(arrow_table(name, tables.get(name, ())), path / "_incoming")
+        (path / "_incoming").rename(path / f"part-{part}.parquet")
     return str(folder)
 
 
