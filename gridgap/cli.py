@@ -108,7 +108,7 @@ def _retail(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that arrive in a data folder."""
     sink = TableSink(Warehouse(spark, args.warehouse), args.table, args.every)
-    start_stream(args.table, args.data_dir, sink).awaitTermination()
+    start_stream(args.table, args.data_dir, sink, args.files_per_batch).awaitTermination()
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
@@ -171,6 +171,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "warehouse", "data_dir")
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
 
     query = command("query", _query, "data_dir")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")

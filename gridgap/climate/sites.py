@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridgap.climate.cleaning import current_days
 from gridgap.functions.numeric import exact_mean
-from gridgap.operators.joins import lookup
+from gridgap.operators.joins import lookup, prefilter
 from gridgap.operators.proximity import proximity_groups
 from gridgap.scoring.targets import TIER, URGENT_TIERS
 from gridgap.session import run_together
@@ -21,16 +21,14 @@ _PROFILE = dict(zip(("mean_solar", "mean_temp", "mean_rain", "mean_wind"), WEATH
 
 def best_solar_sites(climate: DataFrame, targets: DataFrame, count: int = 3, min_days: int = 365) -> DataFrame:
     """The ``count`` sunniest sites of each urgent country, among those measured on ``min_days`` days."""
-    solar = F.col("solar_irradiance_wm2")
-    urgent = targets.where(F.col(TIER).isin(*URGENT_TIERS)).select("country_code", TIER)
-    readings = lookup(climate.select(*SITE_DAY, *LOAD_ORDER, solar), urgent, ["country_code"], "inner")
-    sites = current_days(readings).groupBy(*SITE, TIER).agg(
-        exact_mean(solar, 2).alias("mean_solar"), F.count(solar).alias("day_count")
-    )
+    solar = "solar_irradiance_wm2"
+    urgent = checkpoint(targets.where(F.col(TIER).isin(*URGENT_TIERS)).select("country_code", TIER))
+    days = current_days(prefilter(climate.select(*SITE_DAY, *LOAD_ORDER, solar), urgent.select("country_code")))
+    sites = days.groupBy(*SITE).agg(exact_mean(solar, 2).alias("mean_solar"), F.count(solar).alias("day_count"))
     # With the filter on the number, each task forwards only its own best sites of a country.
     place = F.row_number().over(Window.partitionBy("country_code").orderBy(F.desc("mean_solar"), "city"))
     ranked = sites.where(F.col("day_count") >= min_days).withColumn("site_rank", place)
-    shortlist = ranked.where(F.col("site_rank") <= count)
+    shortlist = ranked.where(F.col("site_rank") <= count).join(urgent, "country_code")
     return shortlist.select("country_code", TIER, "site_rank", "city", "mean_solar", "day_count")
 
 

@@ -9,7 +9,7 @@ from gridgap.feeds.decode import DISPLACEMENT, INDICATOR, WEATHER, decode
 from gridgap.feeds.ingest import DISPLACEMENT_LOAD, INDICATOR_LOAD, WEATHER_LOAD, Load, ingest
 from gridgap.feeds.revisions import merge_revisions
 from gridgap.sources.schemas import LOAD_ORDER
-from gridgap.sources.tables import attach_tables, read_table
+from gridgap.sources.tables import attach_tables, read_payloads, read_table
 from gridgap.sources.warehouse import Warehouse
 
 
@@ -21,7 +21,7 @@ def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pending_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that still have to be sent after a stopped or patchy fetch."""
-    pending = manifest.pending_requests(request_manifest(spark, data_dir), _payloads(spark, data_dir))
+    pending = manifest.pending_requests(request_manifest(spark, data_dir), read_payloads(spark, data_dir))
     return pending.drop("country_name", "url")
 
 
@@ -33,22 +33,22 @@ def weather_gap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_indicator_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per yearly value reported in the indicator responses."""
-    return decode(_payloads(spark, data_dir), INDICATOR).drop("fetched_at")
+    return decode(read_payloads(spark, data_dir), INDICATOR).drop("fetched_at")
 
 
 def decode_weather_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per day listed in the weather responses."""
-    return decode(_payloads(spark, data_dir), WEATHER).drop("fetched_at")
+    return decode(read_payloads(spark, data_dir), WEATHER).drop("fetched_at")
 
 
 def decode_displacement_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per year listed in the displacement responses, with its four counts and their total."""
-    return decode(_payloads(spark, data_dir), DISPLACEMENT).drop("fetched_at")
+    return decode(read_payloads(spark, data_dir), DISPLACEMENT).drop("fetched_at")
 
 
 def feed_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response was loaded, empty, malformed or failed, and how many rows it gave."""
-    return load_audit(_payloads(spark, data_dir))
+    return load_audit(read_payloads(spark, data_dir))
 
 
 def ingest_indicator_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,14 +69,10 @@ def ingest_displacement_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def indicator_revisions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every indicator once the fetched revisions are merged in."""
     indicators = read_table(spark, data_dir, "raw_indicators")
-    return merge_revisions(_payloads(spark, data_dir), indicators, Warehouse.scratch(spark))
-
-
-def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "feed_payloads")
+    return merge_revisions(read_payloads(spark, data_dir), indicators, Warehouse.scratch(spark))
 
 
 def _ingest(spark: SparkSession, data_dir: str, load: Load) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     attach_tables(warehouse, data_dir, [load.table])
-    return ingest(_payloads(spark, data_dir), load, warehouse).drop(*LOAD_ORDER)
+    return ingest(read_payloads(spark, data_dir), load, warehouse).drop(*LOAD_ORDER)

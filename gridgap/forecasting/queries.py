@@ -10,7 +10,7 @@ from gridgap.forecasting.curve import RELIABLE_DATE_COUNT
 from gridgap.forecasting.evaluation import accuracy, backtest, drift
 from gridgap.forecasting.forecast import store_forecast
 from gridgap.forecasting.models import MODEL_PARAMETERS, fit_lines, fit_models, fit_seasonal_lines
-from gridgap.sources.tables import read_table
+from gridgap.sources.tables import read_payloads, read_table
 from gridgap.sources.warehouse import Warehouse
 
 
@@ -61,7 +61,7 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly fetched weather against the forecast from the stored weather, to find models that have gone stale."""
     climate = _climate(spark, data_dir)
-    fetched = decode(read_table(spark, data_dir, "feed_payloads"), WEATHER)
+    fetched = decode(read_payloads(spark, data_dir), WEATHER)
     new_series = series.demand_series(missing_records(fetched, climate, WEATHER_LOAD), history=climate)
     return drift(fit_models(series.demand_series(climate)), new_series)
 

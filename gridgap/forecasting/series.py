@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridgap.functions.numeric import clamp
@@ -35,24 +35,25 @@ def demand_series(climate: DataFrame, history: DataFrame | None = None) -> DataF
 
 
 def series_names(climate: DataFrame) -> DataFrame:
-    """The name of each country on its first dated row, so that a renaming does not split its series."""
+    """Each country's name on its first dated row, so that a renaming does not split it, and its ``last_date``."""
     # Date and id as one number rather than a struct, which would make Spark sort the whole table.
-    earliest = F.min(F.unix_date("date") * Decimal(2**64) + F.col("id"))
-    names = climate.groupBy("country_code", "country_name").agg(earliest.alias("earliest"))
-    return names.groupBy("country_code").agg(F.min_by("country_name", "earliest").alias("country_name"))
+    earliest = F.min(F.unix_date("date") * Decimal(2**64) + F.col("id")).alias("earliest")
+    dated = climate.where(F.col("date").isNotNull())
+    names = dated.groupBy("country_code", "country_name").agg(earliest, F.max("date").alias("date"))
+    return names.groupBy("country_code").agg(
+        F.min_by("country_name", "earliest").alias("country_name"), F.max("date").alias("last_date")
+    )
 
 
 def forecast_calendar(climate: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each country's observed dates with their index, followed by the days after its own last date."""
-    observed = F.col("date")
-    is_last = observed == F.max("date").over(Window.partitionBy("country_code"))
-    series = demand_series(climate).withColumn("is_last", is_last).join(series_names(climate), "country_code")
-    ahead = F.explode(F.sequence(F.lit(0), F.when(F.col("is_last"), horizon_days).otherwise(0)))
+    series = demand_series(climate).join(series_names(climate), "country_code")
+    days_to_add = F.when(F.col("date") == F.col("last_date"), horizon_days).otherwise(0)
     is_historical = F.col("ahead") == 0
-    return series.withColumn("ahead", ahead).select(
+    return series.withColumn("ahead", F.explode(F.sequence(F.lit(0), days_to_add))).select(
         "country_code",
         "country_name",
-        F.date_add(observed, F.col("ahead")).alias("forecast_date"),
+        F.date_add("date", "ahead").alias("forecast_date"),
         is_historical.alias("is_historical"),
         F.when(is_historical, F.col("demand_index")).alias("observed_demand_index"),
     )

@@ -9,13 +9,12 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CENT = Decimal("0.01")
-_DIGIT_GROUP = 10**8
+_PRINTED = "decimal(34,18)"
 
 
 def as_printed(value: Column) -> Column:
     """The decimal number that a double prints as, to 18 places."""
-    return value.cast("decimal(34,18)")
+    return value.cast(_PRINTED)
 
 
 def round_decimal(value: Column, places: int) -> Column:
@@ -34,24 +33,26 @@ def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
     return round_decimal(whole_quotient(dividend * shift, F.nullifzero(divisor)) * (1 / shift), places)
 
 
-def exact_sum(value: Column) -> Column:
-    """Aggregate: the sum of doubles as printed, to 18 places, whatever the order of the rows.
+def exact_sum(column: str) -> Column:
+    """Aggregate: the sum of a column of doubles as printed, to 18 places, whatever the order of the rows.
 
     Wide decimal sums are four times slower than integer ones, so the total is kept in three integers: whole
     hundredths and two groups of eight further digits. Only values that have such digits are converted.
     """
-    hundredths = F.rint(value * 100).cast("bigint")
-    rest = (as_printed(value) - as_printed(hundredths * _CENT)).cast("decimal(18,18)")
-    digits = F.when(hundredths / 100 != value, (rest * 10**18).cast("bigint")).otherwise(0)
-    coarse = F.sum(hundredths) * _CENT
-    fine = F.sum(whole_quotient(digits, _DIGIT_GROUP)) * Decimal("1e-10")
-    finest = F.sum(digits % _DIGIT_GROUP).cast("decimal(19,0)") * Decimal("1e-18")
-    return as_printed(as_printed(coarse) + as_printed(fine) + as_printed(finest))
-
-
-def exact_mean(value: Column, places: int) -> Column:
+    hundredths = f"bigint(rint(`{column}` * 100))"
+    rest = f"(`{column}`::{_PRINTED} - ({hundredths} * 0.01)::{_PRINTED})::decimal(18,18)"
+    digits = f"if({hundredths} / 100 != `{column}`, bigint({rest} * 1e18BD), 0)"
+    parts = (
+        f"sum({hundredths}) * 1e-2BD",
+        f"sum({digits} div 100000000) * 1e-10BD",
+        f"sum({digits} % 100000000) * 1e-18BD",
+    )
+    return as_printed(F.expr(" + ".join(f"({part})::{_PRINTED}" for part in parts)))
+
+
+def exact_mean(column: str, places: int) -> Column:
     """Aggregate: the mean of the non-null doubles as printed, rounded once, halves away from zero."""
-    return rounded_ratio(exact_sum(value), F.count(value), places)
+    return rounded_ratio(exact_sum(column), F.count(column), places)
 
 
 def percent_of(count: Column, base: Column, places: int = 4) -> Column:
@@ -66,4 +67,4 @@ def clamp(value: Column, low: float, high: float) -> Column:
 
 def cents_to_dollars(cents: Column, precision: int = 16) -> Column:
     """An integer amount of cents as an exact amount of dollars."""
-    return (cents * _CENT).cast(f"decimal({precision},2)")
+    return (cents * Decimal("0.01")).cast(f"decimal({precision},2)")

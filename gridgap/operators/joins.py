@@ -1,4 +1,4 @@
-"""Equi-joins that survive a hot key. Neither forces a broadcast: Spark decides that from the sizes."""
+"""Equi-joins that survive a hot key."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridgap.operators.skew import HOT_KEY_ROWS, hot_key_test
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, which may crowd on one key, to a ``table`` that holds each key once.
@@ -39,3 +41,12 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot_rows: int
     sent = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     joined = sent.join(dealt, [key, "_salt"], "left")
     return joined.where(~is_hot | F.col("_matched")).drop("_salt", "_matched")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
+    """Drop the rows whose key is not ``wanted``, but only if the keys are few enough to broadcast.
+
+    With more keys all rows pass, because shuffling a large table just to filter it costs more than it saves.
+    Callers therefore apply ``wanted`` again once they have aggregated the rows.
+    """
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi") if wanted.count() <= max_keys else rows

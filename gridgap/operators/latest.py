@@ -12,22 +12,22 @@ from pyspark.sql import functions as F
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:
     """Keep each key's greatest row by the ``order`` columns. ``extra`` adds aggregates over all its rows."""
-    return _pick(F.max_by, rows, keys, order, extra)
+    return _pick(F.max, rows, keys, order, extra)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extra: Column) -> DataFrame:
     """Keep each key's least row by the ``order`` columns. ``extra`` adds aggregates over all its rows."""
-    return _pick(F.min_by, rows, keys, order, extra)
+    return _pick(F.min, rows, keys, order, extra)
 
 
 def _pick(
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     extra: dict[str, Column],
 ) -> DataFrame:
-    others = [column for column in rows.columns if column not in keys]
-    winner = choose(F.struct(*others), F.struct(*order)).alias("_winner")
+    others = [column for column in rows.columns if column not in (*keys, *order)]
+    winner = choose(F.struct(*order, *others)).alias("_winner")
     grouped = rows.groupBy(*keys).agg(winner, *(value.alias(name) for name, value in extra.items()))
     return grouped.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns), *extra)

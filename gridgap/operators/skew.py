@@ -1,5 +1,8 @@
-"""Noticing when work would crowd into a few tasks."""
+"""Keeping work from crowding into a few tasks."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,4 +32,18 @@ def hot_key_test(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> Col
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores, ahead of costly work on each row."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.isStreaming or scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    On a stream ``dropDuplicates`` shuffles every row, which would send all copies of one row to one task. So each
+    task first drops the copies within its own batches.
+    """
+
+    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates()

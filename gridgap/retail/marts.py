@@ -38,13 +38,33 @@ def order_items(staged: RetailTables) -> DataFrame:
     return with_product_details(dated, staged.products, staged.supplies).select(*ORDER_ITEM_COLUMNS)
 
 
+def with_line_sums(rows: DataFrame, staged: RetailTables) -> DataFrame:
+    """Add each order's sums over :func:`order_items`, found by multiplying rather than by pairing repeats."""
+    lines = with_product_details(staged.items, staged.products, staged.supplies)
+    amounts = {"order_cost": F.sum("supply_cost"), "order_items_subtotal": F.sum("product_price")}
+    counts = {
+        "count_food_items": F.count_if("is_food_item"),
+        "count_drink_items": F.count_if("is_drink_item"),
+        "count_order_items": F.count("order_item_id"),
+    }
+    once = lines.groupBy("order_id").agg(*(total.alias(name) for name, total in (amounts | counts).items()))
+    copies = staged.orders.groupBy("order_id").agg(F.count("*").alias("copies"))
+    sums = once.join(copies, "order_id").select(
+        "order_id",
+        *((F.col(name) * F.col("copies")).cast(TOTAL_TYPE).alias(name) for name in amounts),
+        *((F.col(name) * F.col("copies")).alias(name) for name in counts),
+        (F.col("count_food_items") > 0).alias("is_food_order"),
+        (F.col("count_drink_items") > 0).alias("is_drink_order"),
+    )
+    return lookup(rows, sums, ["order_id"])
+
+
 def orders(staged: RetailTables) -> DataFrame:
     """Every order with the sums over its lines, null without lines, and its number among the customer's."""
     sequence = [F.asc_nulls_last(column) for column in _ORDER_SEQUENCE]
     numbered = number_rows(staged.orders, "customer_id", sequence, "customer_order_number")
-    summary = _line_summary(staged)
-    joined = lookup(numbered, summary, ["order_id"])
-    return joined.select(*staged.orders.columns, *summary.drop("order_id").columns, "customer_order_number")
+    summed = with_line_sums(numbered, staged)
+    return summed.select(*summed.drop("customer_order_number").columns, "customer_order_number")
 
 
 def lifetime_figures(order_count: Column) -> list[Column]:
@@ -69,23 +89,3 @@ def customers(staged: RetailTables) -> DataFrame:
     """Every customer with their lifetime orders and spend, null without orders."""
     lifetimes = staged.orders.groupBy("customer_id").agg(*lifetime_figures(F.count_distinct("order_id")))
     return with_customer_type(lookup(staged.customers, lifetimes, ["customer_id"]))
-
-
-def _line_summary(staged: RetailTables) -> DataFrame:
-    """The per-order sums over :func:`order_items`, found by multiplying rather than by pairing repeats."""
-    lines = with_product_details(staged.items, staged.products, staged.supplies)
-    amounts = {"order_cost": F.sum("supply_cost"), "order_items_subtotal": F.sum("product_price")}
-    counts = {
-        "count_food_items": F.count_if("is_food_item"),
-        "count_drink_items": F.count_if("is_drink_item"),
-        "count_order_items": F.count("order_item_id"),
-    }
-    once = lines.groupBy("order_id").agg(*(total.alias(name) for name, total in (amounts | counts).items()))
-    copies = staged.orders.groupBy("order_id").agg(F.count("*").alias("copies"))
-    return once.join(copies, "order_id").select(
-        "order_id",
-        *((F.col(name) * F.col("copies")).cast(TOTAL_TYPE).alias(name) for name in amounts),
-        *((F.col(name) * F.col("copies")).alias(name) for name in counts),
-        (F.col("count_food_items") > 0).alias("is_food_order"),
-        (F.col("count_drink_items") > 0).alias("is_drink_order"),
-    )

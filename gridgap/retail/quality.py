@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridgap.operators.checks import AcceptedValues, Equals, NotNull, Relationship, Unique
 from gridgap.operators.joins import lookup
-from gridgap.retail.marts import TOTAL_TYPE
+from gridgap.retail.marts import TOTAL_TYPE, with_line_sums
 from gridgap.retail.staging import DRINK_TYPE, FOOD_TYPE
 from gridgap.sources.scratch import checkpoint
 from gridgap.sources.tables import RetailTables
@@ -78,8 +78,8 @@ def orphans(raw: RetailTables) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
-def amount_violations(orders: DataFrame) -> DataFrame:
-    """Mart orders whose total is not subtotal plus tax, or whose subtotal is not the sum of their lines."""
+def amount_violations(staged: RetailTables) -> DataFrame:
+    """Orders whose total is not subtotal plus tax, or whose subtotal is not the sum of their lines."""
     rules = {
         "total": (F.col("order_total"), F.col("subtotal") + F.col("tax_paid")),
         "lines": (F.col("subtotal"), F.col("order_items_subtotal")),
@@ -92,6 +92,7 @@ def amount_violations(orders: DataFrame) -> DataFrame:
         )
         for name, (stated, computed) in rules.items()
     )
+    orders = with_line_sums(staged.orders, staged)
     broken = orders.select("order_id", "order_date", F.inline(F.array(*sides))).where("stated != computed")
     difference = (F.col("stated") - F.col("computed")).cast(TOTAL_TYPE).alias("difference")
     return broken.select("rule_name", "order_id", "order_date", "stated", "computed", difference)

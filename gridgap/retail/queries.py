@@ -69,7 +69,7 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_amount_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose amounts do not add up, and by how much."""
-    return quality.amount_violations(marts.orders(_staged(spark, data_dir)))
+    return quality.amount_violations(_staged(spark, data_dir))
 
 
 def order_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

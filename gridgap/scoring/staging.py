@@ -25,10 +25,10 @@ def monthly_climate(climate: DataFrame) -> DataFrame:
     """Mean sun, heat and wind and total rain per country and month, over all sites and repeated days."""
     month = [F.year("date").alias("year"), F.month("date").alias("month")]
     return climate.groupBy("country_code", "country_name", *month).agg(
-        exact_mean(F.col("solar_irradiance_wm2"), 2).alias("avg_solar_irradiance"),
-        exact_mean(F.col("max_temp_c"), 2).alias("avg_max_temp_c"),
-        round_decimal(exact_sum(F.col("precipitation_mm")), 2).alias("total_precipitation_mm"),
-        exact_mean(F.col("wind_speed_ms"), 2).alias("avg_wind_speed_ms"),
+        exact_mean("solar_irradiance_wm2", 2).alias("avg_solar_irradiance"),
+        exact_mean("max_temp_c", 2).alias("avg_max_temp_c"),
+        round_decimal(exact_sum("precipitation_mm"), 2).alias("total_precipitation_mm"),
+        exact_mean("wind_speed_ms", 2).alias("avg_wind_speed_ms"),
         F.count("*").alias("days_recorded"),
     )
 

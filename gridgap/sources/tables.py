@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from gridgap.operators.skew import use_all_cores
 from gridgap.sources.files import Location
 from gridgap.sources.schemas import SCHEMAS
 from gridgap.sources.warehouse import Warehouse
@@ -25,13 +26,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = 2**30) -> DataFrame:
-    """Read a raw table's present and future files as a stream, about ``batch_bytes`` of them at a time."""
+def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read ``feed_payloads`` for decoding. JSON compresses so well that a small file is a lot of work."""
+    return use_all_cores(read_table(spark, data_dir, "feed_payloads"))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read a raw table's present and future files as a stream. By default a batch takes all that are new."""
     path = table_path(data_dir, name)
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it fits.
         path = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def attach_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:

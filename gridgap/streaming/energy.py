@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridgap.feeds.decode import ARRIVAL_ORDER, WEATHER, decode, was_answered, with_document
 from gridgap.feeds.ingest import WEATHER_LOAD
 from gridgap.operators.latest import last_per_key
+from gridgap.operators.skew import use_all_cores
 from gridgap.scoring import staging
 from gridgap.scoring.scores import score_panel
 from gridgap.scoring.targets import RANK, TIER, rank_targets
@@ -29,7 +30,7 @@ def keep_daily_weather(payloads: DataFrame, sink: TableSink) -> StreamingQuery:
         warehouse.create(table, schema)
 
     def store(batch: DataFrame, _: int) -> None:
-        records = checkpoint(decode(batch, WEATHER))
+        records = checkpoint(decode(use_all_cores(batch), WEATHER))
         days = last_per_key(records.where(is_whole), SITE_DAY, ARRIVAL_ORDER)
         run_together(
             warehouse.spark,

@@ -33,9 +33,9 @@ STREAMS = {
 }
 
 
-def start_stream(name: str, data_dir: str, sink: TableSink) -> StreamingQuery:
+def start_stream(name: str, data_dir: str, sink: TableSink, files_per_batch: int | None = None) -> StreamingQuery:
     """Start the named stream, or resume it if ``sink`` has been written to before."""
     spark, stream = sink.warehouse.spark, STREAMS[name]
-    arriving = (stream_table(spark, data_dir, table) for table in stream.arriving)
+    arriving = (stream_table(spark, data_dir, table, files_per_batch) for table in stream.arriving)
     at_rest = (read_table(spark, data_dir, table) for table in stream.at_rest)
     return stream.keep(*arriving, *at_rest, sink)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from gridgap.operators.skew import first_sightings
 from gridgap.retail import marts, staging
 from gridgap.streaming.sinks import TableSink
 
@@ -49,9 +50,9 @@ def keep_customer_lifetime(orders: DataFrame, sink: TableSink) -> StreamingQuery
     walk-in account. Instead each first sighting of an order id enters the sum as a row of its own.
     """
     attributed = orders.where(F.col("customer").isNotNull())
-    amounts = staging.stage_orders(attributed.dropDuplicates())
-    sightings = staging.stage_orders(attributed).select("customer_id", "order_id").dropna().dropDuplicates()
-    both = amounts.unionByName(sightings.withColumn("new_order", F.lit(True)), allowMissingColumns=True)
+    amounts = staging.stage_orders(first_sightings(attributed))
+    new_ids = first_sightings(staging.stage_orders(attributed).select("customer_id", "order_id").dropna())
+    both = amounts.unionByName(new_ids.withColumn("new_order", F.lit(True)), allowMissingColumns=True)
     lifetimes = both.groupBy("customer_id").agg(*marts.lifetime_figures(F.count("new_order")))
     return sink.upsert(marts.with_customer_type(lifetimes), ["customer_id"])
 
@@ -59,7 +60,7 @@ def keep_customer_lifetime(orders: DataFrame, sink: TableSink) -> StreamingQuery
 def keep_store_daily_revenue(orders: DataFrame, stores: DataFrame, sink: TableSink) -> StreamingQuery:
     """Keep orders, revenue and tax per store and day. Resent rows count once and late rows on their own day."""
     keys = ["location_id", "order_date"]
-    distinct = staging.stage_orders(orders.dropna(subset=["store_id", "ordered_at"]).dropDuplicates())
+    distinct = staging.stage_orders(first_sightings(orders.dropna(subset=["store_id", "ordered_at"])))
     days = distinct.groupBy(*keys).agg(
         F.count("*").alias("order_count"),
         marts.dollar_total("subtotal_cents").alias("revenue_pretax"),

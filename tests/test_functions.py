@@ -33,7 +33,7 @@ MEASURES = st.one_of(*(st.decimals(-999, 999, places=places).map(float) for plac
 @example([[1.005], [-1.005], [1.0, 1.01], [0.004999999999999999], [0.0025, 0.0025], [1e12 + 0.5, 0.01]])
 def test_exact_sums_and_means_equal_fractions(spark, groups):
     rows = frame(spark, "key int, x double", [(key, x) for key, values in enumerate(groups) for x in values])
-    figures = numeric.exact_sum(F.col("x")), numeric.exact_mean(F.col("x"), 2)
+    figures = numeric.exact_sum("x"), numeric.exact_mean("x", 2)
     for key, total, mean in rows.repartition(3).groupBy("key").agg(*figures).collect():
         exact = sum(Fraction(repr(x)) for x in groups[key])
         assert total == exact

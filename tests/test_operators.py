@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridgap.operators import presence
 from gridgap.operators.components import connected_components
-from gridgap.operators.joins import lookup, salted_left_join
+from gridgap.operators.joins import lookup, prefilter, salted_left_join
 from gridgap.operators.latest import first_per_key, last_per_key
 from gridgap.operators.profile import column_profile
 from gridgap.operators.proximity import EARTH_RADIUS_KM, proximity_groups
@@ -98,6 +98,12 @@ def test_a_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark,
     assert "skew=true" in final_plan(lookup(rows, totals, ["key"]))
 
 
+def test_a_prefilter_steps_aside_when_its_keys_are_too_many_to_broadcast(spark, crowded):
+    wanted = frame(spark, "key string", [("hot",), ("absent",)])
+    assert prefilter(crowded, wanted).count() == 300
+    assert prefilter(crowded, wanted, max_keys=1) is crowded
+
+
 def test_a_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError, match="same types"):
         lookup(frame(spark, "key int"), frame(spark, "key bigint"), ["key"])
