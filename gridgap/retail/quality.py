@@ -102,15 +102,15 @@ def screen_orders(raw: RetailTables) -> DataFrame:
     """Each distinct order row with its ``copies`` and the ``reasons``, if any, not to trust it."""
     distinct = _distinct_with_copies(raw.orders)
     conflicts = distinct.groupBy("id").agg(F.count("copies").alias("versions")).where("versions > 1")
-    known = raw.customers.select(F.col("id").alias("customer"), F.lit(True).alias("is_known")).distinct()
+    unknown = _RAW_LINKS["order_customer"].violations(raw._asdict()).select("customer", F.lit(True).alias("is_unknown"))
     faults = {
         "null_id": F.col("id").isNull(),
         "conflicting_id": F.col("versions").isNotNull(),
-        "unknown_customer": F.col("customer").isNotNull() & F.col("is_known").isNull(),
+        "unknown_customer": F.col("is_unknown"),
         "total_mismatch": F.col("order_total") != F.col("subtotal") + F.col("tax_paid"),
     }
     reasons = F.nullif(F.concat_ws(",", *(F.when(found, name) for name, found in faults.items())), F.lit(""))
-    screened = lookup(lookup(distinct, conflicts, ["id"]), known, ["customer"]).withColumn("reasons", reasons)
+    screened = lookup(lookup(distinct, conflicts, ["id"]), unknown, ["customer"]).withColumn("reasons", reasons)
     return screened.select(*distinct.columns, "reasons", F.col("reasons").isNotNull().alias("is_quarantined"))
 
 

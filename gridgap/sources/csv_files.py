@@ -11,7 +11,8 @@ _OPTIONS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    # Compare the header with the schema, ignoring case, instead of trusting the order of the columns.
+    # Compare the header with the schema instead of trusting the order of the columns. As everywhere in Spark, the
+    # case of names matters only under spark.sql.caseSensitive.
     "enforceSchema": False,
     "mode": "FAILFAST",
 }
