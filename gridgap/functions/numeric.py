@@ -45,7 +45,7 @@ def exact_sum(column: str) -> Column:
     parts = (
         f"sum({hundredths}) * 1e-2BD",
         f"sum({digits} div 100000000) * 1e-10BD",
-        f"sum({digits} % 100000000) * 1e-18BD",
+        f"sum({digits} % 100000000)::decimal(19,0) * 1e-18BD",
     )
     return as_printed(F.expr(" + ".join(f"({part})::{_PRINTED}" for part in parts)))
 

@@ -48,11 +48,12 @@ def with_line_sums(rows: DataFrame, staged: RetailTables) -> DataFrame:
         "count_order_items": F.count("order_item_id"),
     }
     once = lines.groupBy("order_id").agg(*(total.alias(name) for name, total in (amounts | counts).items()))
-    copies = staged.orders.groupBy("order_id").agg(F.count("*").alias("copies"))
-    sums = once.join(copies, "order_id").select(
+    repeated = staged.orders.groupBy("order_id").agg(F.count("*").alias("copies")).where("copies > 1")
+    copies = F.coalesce("copies", F.lit(1))
+    sums = once.join(repeated, "order_id", "left").select(
         "order_id",
-        *((F.col(name) * F.col("copies")).cast(TOTAL_TYPE).alias(name) for name in amounts),
-        *((F.col(name) * F.col("copies")).alias(name) for name in counts),
+        *((F.col(name) * copies).cast(TOTAL_TYPE).alias(name) for name in amounts),
+        *((F.col(name) * copies).alias(name) for name in counts),
         (F.col("count_food_items") > 0).alias("is_food_order"),
         (F.col("count_drink_items") > 0).alias("is_drink_order"),
     )

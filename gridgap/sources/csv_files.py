@@ -29,7 +29,10 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = Tr
     A wrong header or a value that does not fit its type fails the job. A file whose quoted fields may hold
     ``line_breaks`` cannot be split between tasks, so a large table of that kind should come as many files.
     """
-    return spark.read.schema(schema).options(**_OPTIONS, multiLine=line_breaks).csv(path)
+    # Left to detect the line ending itself, the parser would also rewrite it inside quoted fields.
+    header = spark.read.text(path, lineSep="\n").first()
+    ending = "\r\n" if header and header.value.endswith("\r") else "\n"
+    return spark.read.schema(schema).options(**_OPTIONS, multiLine=line_breaks, lineSep=ending).csv(path)
 
 
 def load_csv_tables(

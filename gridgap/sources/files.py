@@ -22,6 +22,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The full address, which means the same from any working directory."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether a file or a folder lies here."""
         return self._file_system.exists(self._hadoop_path)

@@ -1,5 +1,8 @@
 """Declared schemas of the raw tables. Nothing is inferred from the files."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 SCHEMAS = {
     "countries": "code string, iso3 string, name string, lat double, lon double",
     "weather_sites": "code string, name string, city string, lat double, lon double",
@@ -49,3 +52,9 @@ INDICATOR_CODES = {
     "population": "SP.POP.TOTL",
     "gdp_per_capita": "NY.GDP.PCAP.CD",
 }
+
+
+def with_declared_columns(scan: DataFrame, schema: str) -> DataFrame:
+    """Just the schema's columns in its order. Reading a partitioned folder moves or adds the partition columns."""
+    names = StructType.fromDDL(schema).names
+    return scan if scan.columns == names else scan.select(*names)

@@ -1,11 +1,12 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import re
 import tempfile
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridgap.session import is_single_machine
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -15,7 +16,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not shared and not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="gridgap-"))
     return context.getCheckpointDir()

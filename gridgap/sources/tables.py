@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridgap.operators.skew import use_all_cores
 from gridgap.sources.files import Location
-from gridgap.sources.schemas import SCHEMAS
+from gridgap.sources.schemas import SCHEMAS, with_declared_columns
 from gridgap.sources.warehouse import Warehouse
 
 ENERGY_TABLES = ("raw_indicators", "raw_climate", "raw_displacement")
@@ -23,7 +23,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return with_declared_columns(spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name)), SCHEMAS[name])
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it fits.
         path = table_path(data_dir, "{" + name + "}")
     reader = spark.readStream.schema(SCHEMAS[name])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return with_declared_columns(reader.parquet(path), SCHEMAS[name])
 
 
 def attach_tables(warehouse: Warehouse, data_dir: str, names: Iterable[str]) -> None:

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 from gridgap.operators.latest import last_per_key
 from gridgap.session import run_together
 from gridgap.sources.files import Location
+from gridgap.sources.schemas import with_declared_columns
 from gridgap.sources.scratch import scratch_path
 
 # Upserts are merged when the table is read, until there are this many; then it is written anew.
@@ -33,6 +34,7 @@ class MissingTableError(LookupError):
 class _Version(NamedTuple):
     number: int
     schema: str
+    initial_files: str | None = None
     folders: Sequence[str] = ()
     keys: Sequence[str] = ()
     newest_by: Sequence[str] = ()
@@ -60,27 +62,28 @@ class Warehouse:
         version = self._current(name)
         if version is None:
             raise MissingTableError(f"There is no table {name} in {self.root.path}")
-        if not version.keys or len(version.folders) < 2:
-            return self._scan(version.schema, *version.folders)
-        writes = [
-            self._scan(version.schema, folder).withColumn("_write", F.lit(position))
-            for position, folder in enumerate(version.folders)
-        ]
+        initial = [self._scan(version, [version.initial_files])] if version.initial_files else []
+        paths = [self._path(name, folder) for folder in version.folders]
+        if not version.keys or len(initial) + len(paths) < 2:
+            return reduce(DataFrame.union, [*initial, self._scan(version, paths)])
+        parts = [*initial, *(self._scan(version, [path]) for path in paths)]
+        writes = (part.withColumn("_write", F.lit(position)) for position, part in enumerate(parts))
         order = [*version.newest_by, "_write"]
         return last_per_key(reduce(DataFrame.union, writes), version.keys, order).drop("_write")
 
     def create(self, name: str, schema: str, initial_files: str | None = None) -> None:
         """Create a table if it is absent: empty, or starting from Parquet files that stay where they are."""
         if not self.exists(name):
-            folders = [initial_files] if initial_files else []
-            self._commit(name, _Version(0, _ddl(StructType.fromDDL(schema)), folders))
+            address = initial_files and Location(self.spark, initial_files).uri()
+            self._commit(name, _Version(0, _ddl(StructType.fromDDL(schema)), address))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
         previous = self._current(name)
-        schema, folder = _ddl(rows.schema), self._write(name, rows)
-        self._commit(name, _Version(previous.number + 1 if previous else 0, schema, [folder]))
-        return self._scan(schema, folder)
+        number = previous.number + 1 if previous else 0
+        version = _Version(number, _ddl(rows.schema), folders=[self._write(name, rows)])
+        self._commit(name, version)
+        return self._last_written(name, version)
 
     def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Replace independent tables side by side, and make each available to SQL under its name."""
@@ -98,7 +101,7 @@ class Warehouse:
         version = self._current(name)
         if batch_id is None or version is None or version.batch_id != batch_id:
             version = self._extend(name, rows, batch_id=batch_id)
-        return self._scan(version.schema, version.folders[-1])
+        return self._last_written(name, version)
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
         """Insert or update ``rows``, which hold each key once, without rewriting the other rows.
@@ -123,13 +126,13 @@ class Warehouse:
         if previous.keys and list(previous.keys) != list(keys):
             raise ValueError(f"{name} takes only upserts by {', '.join(previous.keys)}")
         folders = [*previous.folders, self._write(name, rows)]
-        version = _Version(previous.number + 1, schema, folders, keys, newest_by, batch_id)
+        version = _Version(previous.number + 1, schema, previous.initial_files, folders, keys, newest_by, batch_id)
         self._commit(name, version)
         return version
 
     def _write(self, name: str, rows: DataFrame) -> str:
-        folder = (self.root / name / "data" / uuid4().hex).path
-        rows.write.parquet(folder)
+        folder = uuid4().hex
+        rows.write.parquet(self._path(name, folder))
         return folder
 
     def _commit(self, name: str, version: _Version) -> None:
@@ -139,8 +142,14 @@ class Warehouse:
         newest = (self.root / name).last_match("[0-9]*.json")
         return _Version(**(self.root / name / newest).read_json()) if newest else None
 
-    def _scan(self, schema: str, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders)
+    def _path(self, name: str, folder: str) -> str:
+        return (self.root / name / "data" / folder).path
+
+    def _last_written(self, name: str, version: _Version) -> DataFrame:
+        return self._scan(version, [self._path(name, version.folders[-1])])
+
+    def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
+        return with_declared_columns(self.spark.read.schema(version.schema).parquet(*paths), version.schema)
 
 
 def _ddl(schema: StructType) -> str:

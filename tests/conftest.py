@@ -17,6 +17,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.crossJoin.enabled": "false",
         # Half an hour off the full hours and with summer time, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

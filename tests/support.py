@@ -62,16 +62,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
     assert len(actual_rows) == len(expected_rows)
     for row, wanted in zip(actual_rows, expected_rows):
-        assert row == wanted or all(_agree(*pair, tolerance) for pair in zip(row, wanted, strict=True)), (
-            f"{row} != {wanted}"
-        )
+        if not all(_agree(*pair, tolerance) for pair in zip(row, wanted, strict=True)):
+            assert row == wanted
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str):
     """The same columns, types and rows as the SQL definition of the dataset gives."""
     actual, expected = result.toArrow(), run_sql(definition(name), data_dir)
-    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
-    assert actual.schema.types == expected.schema.types, f"{actual.schema.types} != {expected.schema.types}"
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 

@@ -1,9 +1,12 @@
 """Every dataset that plain SQL can state is compared with that SQL."""
 
+from functools import partial
+
 import pytest
 
 from gridgap.cli import named_queries
 from gridgap.definitions import defined_datasets
+from gridgap.session import run_together
 from tests.support import assert_matches_definition
 
 QUERIES = named_queries()
@@ -11,10 +14,11 @@ DEFINED = [name for name in defined_datasets() if name in QUERIES]
 
 
 @pytest.mark.parametrize("name", DEFINED)
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_dataset_matches_its_definition(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+def test_dataset_matches_its_definition(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir):
+        assert_matches_definition(QUERIES[name](spark, data_dir), name, data_dir)
+
+    run_together(spark, *(partial(compare, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)))
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))

@@ -3,6 +3,7 @@
 import io
 from datetime import datetime
 from email.message import Message
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.response import addinfourl
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridgap.sources import warehouse as warehouse_module
 from gridgap.sources import web
-from gridgap.sources.csv_files import load_csv_tables
+from gridgap.sources.csv_files import load_csv_tables, read_csv
 from gridgap.sources.scratch import checkpoint_folder
 from gridgap.sources.warehouse import MissingTableError, Warehouse
 from tests.support import frame, rows_of
@@ -54,6 +55,20 @@ def test_initial_files_are_left_as_they_are(spark, warehouse, tmp_path):
     assert sorted((tmp_path / "given").iterdir()) == before
 
 
+def test_a_warehouse_can_be_moved(spark, warehouse, tmp_path):
+    warehouse.replace("pairs", frame(spark, PAIRS, [("a", 1)]))
+    moved = Path(warehouse.root.path).rename(tmp_path / "new place")
+    assert rows_of(Warehouse(spark, str(moved)).read("pairs")) == [("a", 1)]
+
+
+def test_partitioned_initial_files_can_be_appended_to(spark, warehouse, tmp_path):
+    frame(spark, PAIRS, [("a", 1), ("b", 2)]).write.partitionBy("key").parquet(str(tmp_path / "given"))
+    warehouse.create("pairs", PAIRS, str(tmp_path / "given"))
+    assert rows_of(warehouse.read("pairs")) == [("a", 1), ("b", 2)]
+    warehouse.append("pairs", frame(spark, PAIRS, [("c", 3)]))
+    assert rows_of(warehouse.read("pairs")) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_a_replayed_batch_is_appended_once(spark, warehouse):
     for batch_id in (0, 0, 1, 1):
         added = warehouse.append("pairs", frame(spark, PAIRS, [("a", batch_id)]), batch_id)
@@ -101,7 +116,7 @@ def test_csv_values_arrive_unaltered(warehouse, tmp_path):
     files = {
         "raw_customers": 'ID,NAME\nc1, padded \nc1, padded \n,\nc2,"a, ""b""\\"\n#3,"two\nlines"\nc4,""\nc5,名前\n',
         "raw_stores": "id,name,opened_at,tax_rate\ns1,null,2025-03-09T02:30:59.9999,0.075\n",
-        "raw_supplies": "id,name,cost,perishable,sku\r\nm1,x,-3,True,A\r\nm2,x,,False,A\r\n",
+        "raw_supplies": 'id,name,cost,perishable,sku\r\nm1,x,-3,True,A\r\nm2,"x\r\ny",,False,A\r\n',
     }
     for name, content in files.items():
         (tmp_path / f"{name}.csv").write_bytes(content.encode())
@@ -116,7 +131,15 @@ def test_csv_values_arrive_unaltered(warehouse, tmp_path):
         (None, None),
     ]
     assert rows_of(tables["raw_stores"]) == [("s1", "null", datetime(2025, 3, 9, 2, 30, 59, 999900), 0.075)]
-    assert rows_of(tables["raw_supplies"]) == [("m1", "x", -3, True, "A"), ("m2", "x", None, False, "A")]
+    assert rows_of(tables["raw_supplies"]) == [("m1", "x", -3, True, "A"), ("m2", "x\r\ny", None, False, "A")]
+
+
+def test_a_file_with_one_line_per_row_is_split_between_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "pairs.csv").write_bytes(b"key,value\r\n" + b"".join(b"k,%d\r\n" % n for n in range(500)))
+    rows = read_csv(spark, str(tmp_path / "pairs.csv"), PAIRS, line_breaks=False)
+    assert rows.rdd.getNumPartitions() > 1
+    assert rows_of(rows) == [("k", n) for n in range(500)]
 
 
 # These files are broken on purpose.

@@ -10,7 +10,7 @@ from gridgap.sources.warehouse import Warehouse
 from gridgap.streaming.folder import STREAMS, start_stream
 from gridgap.streaming.sinks import TableSink
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_rows, run_sql, write_data_folder
+from tests.support import assert_matches_definition, assert_same_rows, run_sql, write_data_folder
 
 DEFINITIONS = {
     "live_weather": "stream_weather_ingest",
@@ -50,6 +50,17 @@ def test_a_stream_is_current_after_each_batch_and_survives_a_crash(spark, wareho
         assert_same_rows(sink.read().select(*expected.column_names), expected)
 
 
+def test_a_backlog_can_be_worked_off_file_by_file(warehouse, tmp_path):
+    climate = awkward_tables(seed=9)["raw_climate"]
+    for part in range(4):
+        data_dir = write_data_folder(tmp_path / "data", {"raw_climate": climate[part::4]}, part)
+    sink = TableSink(warehouse, "months")
+    query = start_stream("live_monthly_climate", data_dir, sink, files_per_batch=1)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 4
+    assert_matches_definition(sink.read(), "stream_monthly_climate", data_dir)
+
+
 def test_weather_without_a_whole_key_is_quarantined(warehouse, awkward_dir):
     start_stream("live_weather", awkward_dir, TableSink(warehouse, "days")).awaitTermination()
     expected = f"FROM ({definition('decode_weather_payloads')}) WHERE city IS NULL OR date IS NULL"
