@@ -47,7 +47,7 @@ def series_names(climate: DataFrame) -> DataFrame:
 
 def forecast_calendar(climate: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each country's observed dates with their index, followed by the days after its own last date."""
-    series = demand_series(climate).join(series_names(climate), "country_code")
+    series = demand_series(climate).join(series_names(climate), "country_code", "left")
     days_to_add = F.when(F.col("date") == F.col("last_date"), horizon_days).otherwise(0)
     is_historical = F.col("ahead") == 0
     return series.withColumn("ahead", F.explode(F.sequence(F.lit(0), days_to_add))).select(

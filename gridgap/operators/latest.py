@@ -5,6 +5,7 @@ billions of copies sends one row per task.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,24 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **
     return _pick(F.min, rows, keys, order, extra)
 
 
+def apply_changes(
+    base: DataFrame, changes: Sequence[DataFrame], keys: Sequence[str], newest_by: Sequence[str] = ()
+) -> DataFrame:
+    """Insert or update successive ``changes`` in ``base``; all of them hold each key, null included, once.
+
+    The row that is greatest in ``newest_by`` wins, and among equals the last. While the changes are small enough
+    to broadcast, the base is not shuffled.
+    """
+    if not changes:
+        return base
+    key = F.struct(*keys).alias("_key")
+    first, *later = (rows.select("*", key, F.lit(n).alias("_turn")) for n, rows in enumerate([base, *changes]))
+    changed = reduce(DataFrame.union, later)
+    rivals = changed.unionByName(first.join(changed, "_key", "left_semi")) if newest_by else changed
+    winners = last_per_key(rivals, ["_key"], [*newest_by, "_turn"])
+    return winners.unionByName(first.join(changed, "_key", "left_anti")).select(*base.columns)
+
+
 def _pick(
     choose: Callable[[Column], Column],
     rows: DataFrame,

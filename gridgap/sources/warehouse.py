@@ -14,10 +14,9 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridgap.operators.latest import last_per_key
+from gridgap.operators.latest import apply_changes
 from gridgap.session import run_together
 from gridgap.sources.files import Location
 from gridgap.sources.schemas import with_declared_columns
@@ -64,12 +63,10 @@ class Warehouse:
             raise MissingTableError(f"There is no table {name} in {self.root.path}")
         initial = [self._scan(version, [version.initial_files])] if version.initial_files else []
         paths = [self._path(name, folder) for folder in version.folders]
-        if not version.keys or len(initial) + len(paths) < 2:
+        if not version.keys:
             return reduce(DataFrame.union, [*initial, self._scan(version, paths)])
-        parts = [*initial, *(self._scan(version, [path]) for path in paths)]
-        writes = (part.withColumn("_write", F.lit(position)) for position, part in enumerate(parts))
-        order = [*version.newest_by, "_write"]
-        return last_per_key(reduce(DataFrame.union, writes), version.keys, order).drop("_write")
+        base, *upserts = [*initial, *(self._scan(version, [path]) for path in paths)]
+        return apply_changes(base, upserts, version.keys, version.newest_by)
 
     def create(self, name: str, schema: str, initial_files: str | None = None) -> None:
         """Create a table if it is absent: empty, or starting from Parquet files that stay where they are."""
