@@ -2,7 +2,7 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from importlib import import_module
@@ -174,7 +174,9 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
 
     query = command("query", _query, "data_dir")
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="one of %(choices)s")
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of the datasets below")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {compute.__doc__}" for name, compute in named_queries().items())
     for printing in (query, command("show", _show, "warehouse", "table")):
         printing.add_argument("--rows", type=int, default=20, help="how many rows to print")
         printing.add_argument("--output", help="write all rows as Parquet to this new folder instead")

@@ -29,18 +29,18 @@ _MODEL_HISTORY = "changepoints array<double>, mean_value double, first_day int,
 
 def fit_lines(series: DataFrame) -> DataFrame:
     """The least-squares line through each series, from running sums alone; ``intercept`` is its first value."""
-    years, index = F.unix_date("date") / YEAR_DAYS, F.col("demand_index")
-    slope = F.zeroifnull(F.regr_slope(index, years))
-    squared_error = F.regr_syy(index, years) - slope * F.regr_sxy(index, years)
-    dates = F.count("demand_index")
+    years, index, dates = F.unix_date("date") / YEAR_DAYS, F.col("demand_index"), F.count("*")
+    slope = F.when(dates > 1, F.regr_slope(index, years)).otherwise(0.0)
+    # For a perfect line, rounding can leave this difference just below zero.
+    squared_error = F.abs(F.regr_syy(index, years) - slope * F.regr_sxy(index, years))
     return series.groupBy("country_code").agg(
         dates.cast("int").alias("date_count"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         slope.alias("slope_per_year"),
         (F.avg(index) - slope * (F.avg(years) - F.min(years))).alias("intercept"),
-        F.when((dates > 2) & (squared_error > 0), F.sqrt(squared_error / dates)).otherwise(0.0).alias("rmse"),
-    ).where("date_count > 0")
+        F.when(dates > 2, F.sqrt(squared_error / dates)).otherwise(0.0).alias("rmse"),
+    )
 
 
 def fit_seasonal_lines(series: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridgap.operators.skew import HOT_KEY_ROWS, hot_key_test
+from gridgap.operators.skew import HOT_KEY_ROWS, hot_key_condition, shuffle_partitions
 
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -32,10 +32,10 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, hot_rows: int
     are dealt out to many tasks here, and the matching left rows are sent to each of those.
     """
     right = right.where(F.col(key).isNotNull())
-    is_hot = hot_key_test(right, key, hot_rows)
+    is_hot = hot_key_condition(right, key, hot_rows)
     if is_hot is None:
         return left.join(right, key, "left")
-    salts = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(left)
     salt = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(salts))
     dealt = right.withColumns({"_salt": F.when(is_hot, salt).otherwise(0), "_matched": F.lit(True)})
     sent = left.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridgap.operators.joins import lookup
-from gridgap.operators.skew import HOT_KEY_ROWS, hot_key_test
+from gridgap.operators.skew import HOT_KEY_ROWS, hot_key_condition, shuffle_partitions
 from gridgap.sources.scratch import scratch_table
 
 
@@ -27,7 +27,7 @@ def number_rows(
 ) -> DataFrame:
     """Add ``name``, which numbers the rows of each ``key``, null included, from 1 in the given order."""
     position = F.row_number().over(Window.partitionBy(key).orderBy(*order))
-    is_hot = hot_key_test(rows, key, hot_rows)
+    is_hot = hot_key_condition(rows, key, hot_rows)
     if is_hot is None:
         return rows.withColumn(name, position)
     ordinary = rows.where(~is_hot).withColumn(name, position)
@@ -36,10 +36,9 @@ def number_rows(
 
 def _number_in_slices(rows: DataFrame, key: str, order: Sequence[Column], name: str) -> DataFrame:
     """Cut the sorted rows into even slices, number each slice, and add the sizes of the slices before it."""
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The extra sort column lets a cut fall between rows that are exact copies.
     ranged = rows.withColumn("_copy", F.monotonically_increasing_id()).repartitionByRange(
-        slices, F.col(key), *order, F.col("_copy")
+        shuffle_partitions(rows), F.col(key), *order, F.col("_copy")
     )
     # Cuts come from a sample and could move if the plan ran again, so they are stored.
     sliced = scratch_table(ranged.select(*rows.columns, F.spark_partition_id().alias("_slice")))

@@ -13,7 +13,12 @@ _MAX_HOT_KEYS = 1000
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
 
-def hot_key_test(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> Column | None:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many ways the session splits a shuffle before adaptive execution merges small parts."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_condition(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> Column | None:
     """A condition that holds for values of ``key`` with about ``hot_rows`` rows or more; None without any.
 
     Null counts as a value. Sizes are estimated from a sample of the key column, so use the answer to decide

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridgap.functions.numeric import round_decimal
 from gridgap.functions.times import timestamp_literal
 from gridgap.operators.ranking import rank_descending
+from gridgap.operators.skew import shuffle_partitions
 from gridgap.scoring.scores import (
     COMPONENTS,
     SCORE,
@@ -65,7 +66,9 @@ def weight_sensitivity(targets: DataFrame) -> DataFrame:
     tenths = [list(shares) for shares in product(range(1, 10), repeat=len(COMPONENTS)) if sum(shares) == 10]
     weightings = F.from_json(F.lit(str(tenths)), "array<array<decimal(1,0)>>")
     weights = Weights(*(F.col("tenths")[place] * Decimal("0.1") for place in range(len(COMPONENTS))))
-    rescored = targets.select("*", F.posexplode(weightings).alias("weighting", "tenths")).select(
+    # Spark sizes partitions for the targets and does not know that each is about to become 84 rows.
+    spread = targets.repartition(shuffle_partitions(targets), "country_code")
+    rescored = spread.select("*", F.posexplode(weightings).alias("weighting", "tenths")).select(
         "country_code", RANK, "weighting", priority_score(weights).alias("score")
     )
     urgent_from = min(TIER_FLOORS[name] for name in URGENT_TIERS)

@@ -21,25 +21,30 @@ COMPONENTS = (
     "solar_opportunity_score",
 )
 
-COMFORTABLE_TEMP_C = 20
-ASSUMED_TEMP_C = 25
-SUFFICIENT_RAIN_MM = 500
-POINTS_PER_DEGREE = 3
-MISSING_RAIN_MM_PER_POINT = 10
-POINTS_PER_PERCENT_DISPLACED = 10
-IRRADIANCE_PER_POINT = 3
-
 
 class Weights(NamedTuple):
     """How much each component counts; constants, or columns for weights that vary by row."""
 
-    energy: Decimal | Column
-    climate: Decimal | Column
-    displacement: Decimal | Column
-    solar: Decimal | Column
+    energy: Decimal | Column = Decimal("0.4")
+    climate: Decimal | Column = Decimal("0.3")
+    displacement: Decimal | Column = Decimal("0.2")
+    solar: Decimal | Column = Decimal("0.1")
+
+
+class Scales(NamedTuple):
+    """How the measured inputs turn into points."""
+
+    comfortable_temp_c: int | Decimal = 20
+    assumed_temp_c: int | Decimal = 25
+    points_per_degree: int | Decimal = 3
+    sufficient_rain_mm: int | Decimal = 500
+    missing_rain_mm_per_point: int | Decimal = 10
+    points_per_percent_displaced: int | Decimal = 10
+    irradiance_per_point: int | Decimal = 3
 
 
-DEFAULT_WEIGHTS = Weights(Decimal("0.4"), Decimal("0.3"), Decimal("0.2"), Decimal("0.1"))
+DEFAULT_WEIGHTS = Weights()
+DEFAULT_SCALES = Scales()
 
 
 def energy_vulnerability(access_pct: Column) -> Column:
@@ -47,21 +52,22 @@ def energy_vulnerability(access_pct: Column) -> Column:
     return round_decimal(100 - as_printed(F.zeroifnull(access_pct)), 2)
 
 
-def climate_stress(temp_c: Column, rain_mm: Column) -> Column:
+def climate_stress(temp_c: Column, rain_mm: Column, scales: Scales = DEFAULT_SCALES) -> Column:
     """Points for yearly heat above comfort and for rain short of enough. Unknown rain adds none."""
-    heat = (F.coalesce(temp_c, F.lit(ASSUMED_TEMP_C)) - COMFORTABLE_TEMP_C) * POINTS_PER_DEGREE
-    drought = F.greatest(SUFFICIENT_RAIN_MM - rain_mm, F.lit(0)) / MISSING_RAIN_MM_PER_POINT
-    return round_decimal(clamp(heat + drought, 0, 100), 2)
+    excess_heat = F.coalesce(temp_c, F.lit(scales.assumed_temp_c)) - scales.comfortable_temp_c
+    missing_rain = F.greatest(F.lit(scales.sufficient_rain_mm) - rain_mm, F.lit(0))
+    points = excess_heat * scales.points_per_degree + missing_rain / scales.missing_rain_mm_per_point
+    return round_decimal(clamp(points, 0, 100), 2)
 
 
-def displacement_pressure(rate_pct: Column) -> Column:
-    """Rises with the displaced share of the population and is full at a tenth."""
-    return round_decimal(F.least(F.zeroifnull(rate_pct) * POINTS_PER_PERCENT_DISPLACED, F.lit(100)), 2)
+def displacement_pressure(rate_pct: Column, scales: Scales = DEFAULT_SCALES) -> Column:
+    """Rises with the displaced share of the population; by default it is full at a tenth."""
+    return round_decimal(F.least(F.zeroifnull(rate_pct) * scales.points_per_percent_displaced, F.lit(100)), 2)
 
 
-def solar_opportunity(irradiance: Column) -> Column:
-    """Rises with mean irradiance and is full at 300 W/m²."""
-    return round_decimal(F.least(F.zeroifnull(irradiance) / IRRADIANCE_PER_POINT, F.lit(100)), 2)
+def solar_opportunity(irradiance: Column, scales: Scales = DEFAULT_SCALES) -> Column:
+    """Rises with mean irradiance; by default it is full at 300 W/m²."""
+    return round_decimal(F.least(F.zeroifnull(irradiance) / scales.irradiance_per_point, F.lit(100)), 2)
 
 
 def priority_score(weights: Weights = DEFAULT_WEIGHTS) -> Column:
@@ -71,17 +77,19 @@ def priority_score(weights: Weights = DEFAULT_WEIGHTS) -> Column:
     return round_decimal(need + (100 - solar) * weights.solar, 2)
 
 
-def score_panel(panel: DataFrame, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+def score_panel(panel: DataFrame, weights: Weights = DEFAULT_WEIGHTS, scales: Scales = DEFAULT_SCALES) -> DataFrame:
     """Add the four components and the priority score, none of them ever null, to a country-year panel."""
     components = (
         energy_vulnerability(F.col("electricity_access_pct")),
-        climate_stress(F.col("annual_avg_temp"), F.col("annual_precipitation")),
-        displacement_pressure(F.col("displacement_rate_pct")),
-        solar_opportunity(F.col("annual_avg_solar")),
+        climate_stress(F.col("annual_avg_temp"), F.col("annual_precipitation"), scales),
+        displacement_pressure(F.col("displacement_rate_pct"), scales),
+        solar_opportunity(F.col("annual_avg_solar"), scales),
     )
     return panel.withColumns(dict(zip(COMPONENTS, components))).withColumn(SCORE, priority_score(weights))
 
 
-def resilience_scores(raw: EnergyTables, weights: Weights = DEFAULT_WEIGHTS) -> DataFrame:
+def resilience_scores(
+    raw: EnergyTables, weights: Weights = DEFAULT_WEIGHTS, scales: Scales = DEFAULT_SCALES
+) -> DataFrame:
     """Score every country-year of the raw tables."""
-    return score_panel(country_year_panel(raw), weights)
+    return score_panel(country_year_panel(raw), weights, scales)

@@ -24,6 +24,8 @@ from gridgap.sources.scratch import scratch_path
 
 # Upserts are merged when the table is read, until there are this many; then it is written anew.
 MAX_UNMERGED_UPSERTS = 16
+# Likewise for the small batches that a stream appends.
+MAX_UNMERGED_BATCHES = 256
 
 
 class MissingTableError(LookupError):
@@ -96,9 +98,12 @@ class Warehouse:
         A stream passes its ``batch_id``, so that a batch which is replayed after a crash is not added twice.
         """
         version = self._current(name)
-        if batch_id is None or version is None or version.batch_id != batch_id:
-            version = self._extend(name, rows, batch_id=batch_id)
-        return self._last_written(name, version)
+        if version and batch_id is not None:
+            if version.batch_id == batch_id:
+                return self._last_written(name, version)
+            if len(version.folders) >= MAX_UNMERGED_BATCHES:
+                self.replace(name, self.read(name))
+        return self._last_written(name, self._extend(name, rows, batch_id=batch_id))
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
         """Insert or update ``rows``, which hold each key once, without rewriting the other rows.

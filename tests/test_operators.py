@@ -16,7 +16,7 @@ from gridgap.operators.latest import first_per_key, last_per_key
 from gridgap.operators.profile import column_profile
 from gridgap.operators.proximity import EARTH_RADIUS_KM, proximity_groups
 from gridgap.operators.ranking import number_rows, rank_descending
-from gridgap.operators.skew import hot_key_test
+from gridgap.operators.skew import hot_key_condition
 from tests.support import assert_same_rows, final_plan, frame, rows_of
 
 
@@ -53,8 +53,9 @@ def test_the_winning_row_is_kept_whole(spark):
 
 
 def test_only_crowded_keys_are_hot(crowded):
-    assert rows_of(crowded.where(hot_key_test(crowded, "key", 100)).select("key").distinct()) == [("hot",), (None,)]
-    assert hot_key_test(crowded, "key") is None
+    hot = crowded.where(hot_key_condition(crowded, "key", 100))
+    assert set(rows_of(hot, "key")) == {("hot",), (None,)}
+    assert hot_key_condition(crowded, "key") is None
 
 
 @pytest.mark.parametrize("within", [(), ("key",)])

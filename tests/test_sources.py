@@ -69,11 +69,12 @@ def test_partitioned_initial_files_can_be_appended_to(spark, warehouse, tmp_path
     assert rows_of(warehouse.read("pairs")) == [("a", 1), ("b", 2), ("c", 3)]
 
 
-def test_a_replayed_batch_is_appended_once(spark, warehouse):
-    for batch_id in (0, 0, 1, 1):
+def test_a_replayed_batch_is_appended_once_also_across_a_merge(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_UNMERGED_BATCHES", 2)
+    for batch_id in (0, 0, 1, 1, 2, 2):
         added = warehouse.append("pairs", frame(spark, PAIRS, [("a", batch_id)]), batch_id)
         assert rows_of(added) == [("a", batch_id)]
-    assert rows_of(warehouse.read("pairs")) == [("a", 0), ("a", 1)]
+    assert rows_of(warehouse.read("pairs")) == [("a", 0), ("a", 1), ("a", 2)]
 
 
 def test_rows_with_other_columns_are_refused(spark, warehouse):
