@@ -123,7 +123,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
     if args.output:
-        rows.write.parquet(args.output)
+        rows.write.save(args.output, args.format, header=True, escape='"')
     else:
         rows.show(args.rows, truncate=False)
 
@@ -179,5 +179,6 @@ def _parser() -> ArgumentParser:
     query.epilog = "\n".join(f"{name}\n    {compute.__doc__}" for name, compute in named_queries().items())
     for printing in (query, command("show", _show, "warehouse", "table")):
         printing.add_argument("--rows", type=int, default=20, help="how many rows to print")
-        printing.add_argument("--output", help="write all rows as Parquet to this new folder instead")
+        printing.add_argument("--output", help="write all rows to this new folder instead")
+        printing.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="of the output")
     return parser

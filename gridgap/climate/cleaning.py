@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridgap.operators.joins import lookup
+from gridgap.operators.joins import lookup, prefilter
 from gridgap.operators.latest import last_per_key
 from gridgap.operators.presence import gaps
+from gridgap.scratch import checkpoint
 from gridgap.sources.schemas import LOAD_ORDER, SITE, SITE_DAY
 from gridgap.sources.warehouse import Warehouse
 
@@ -44,7 +45,8 @@ def temperature_anomalies(climate: DataFrame, z_limit: float = 4.0, min_peers: i
 
     readings = climate.select("id", *SITE_DAY, "max_temp_c").dropna(subset=["date", "max_temp_c"])
     by_month = readings.withColumn("month", F.month("date"))
-    norms = by_month.groupBy(*SITE, "month").agg(
+    peer_group = [*SITE, "month"]
+    norms = by_month.groupBy(*peer_group).agg(
         F.count("*").alias("peers"),
         F.avg("max_temp_c").alias("usual_temp_c"),
         F.stddev_samp("max_temp_c").alias("spread"),
@@ -52,8 +54,9 @@ def temperature_anomalies(climate: DataFrame, z_limit: float = 4.0, min_peers: i
         F.max("max_temp_c").alias("hottest"),
     )
     # Only a month whose extreme is an anomaly can hold any, which leaves few norms to join.
-    suspect = (F.col("peers") >= min_peers) & ((z_score("hottest") > z_limit) | (z_score("coldest") < -z_limit))
-    compared = lookup(by_month, norms.where(suspect), [*SITE, "month"], "inner")
+    is_suspect = (F.col("peers") >= min_peers) & ((z_score("hottest") > z_limit) | (z_score("coldest") < -z_limit))
+    suspects = checkpoint(norms.where(is_suspect))
+    compared = lookup(prefilter(by_month, suspects.select(*peer_group)), suspects, peer_group, "inner")
     scored = compared.select(*readings.columns, "usual_temp_c", z_score("max_temp_c").alias("z_score"))
     return scored.where(F.abs("z_score") > z_limit)
 

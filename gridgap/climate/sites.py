@@ -12,9 +12,9 @@ from gridgap.functions.numeric import exact_mean
 from gridgap.operators.joins import lookup, prefilter
 from gridgap.operators.proximity import proximity_groups
 from gridgap.scoring.targets import TIER, URGENT_TIERS
+from gridgap.scratch import checkpoint
 from gridgap.session import run_together
 from gridgap.sources.schemas import LOAD_ORDER, SITE, SITE_DAY, WEATHER_MEASURES
-from gridgap.sources.scratch import checkpoint
 
 _PROFILE = dict(zip(("mean_solar", "mean_temp", "mean_rain", "mean_wind"), WEATHER_MEASURES))
 

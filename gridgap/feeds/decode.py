@@ -44,7 +44,8 @@ class Feed(NamedTuple):
 
 def _indicator_records(entries: Column) -> Column:
     def record(entry: Column, index: Column) -> Column:
-        year, value = to_year(entry["date"]), to_number(entry["value"])
+        year = to_year(entry["date"])
+        value = to_number(entry["value"])
         return F.struct(index.alias("record_index"), year.alias("year"), value.alias("value"))
 
     return F.filter(F.transform(entries, record), lambda reported: reported["value"].isNotNull())

@@ -1,8 +1,8 @@
 """Sending requests and storing every attempt as it came back."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from gridgap.functions.keys import fresh_ids
 from gridgap.functions.mapping import mapped
 from gridgap.sources.schemas import INDICATOR_CODES, SCHEMAS
 from gridgap.sources.warehouse import Warehouse
@@ -33,8 +33,3 @@ def fetch_responses(
         "indicator_name": mapped("indicator_code", INDICATOR_NAMES),
     }
     return warehouse.append(PAYLOADS_TABLE, attempts.withColumns(labels).select(*stored.columns))
-
-
-def fresh_ids(stored: DataFrame, column: str) -> Column:
-    """Unique ids above all stored ones. They rise within a partition and have gaps between partitions."""
-    return F.zeroifnull(stored.agg(F.max(column)).scalar()) + 1 + F.monotonically_increasing_id()

@@ -15,7 +15,8 @@ from gridgap.sources.warehouse import Warehouse
 
 def request_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request of a full fetch, with its address."""
-    countries, sites = read_table(spark, data_dir, "countries"), read_table(spark, data_dir, "weather_sites")
+    countries = read_table(spark, data_dir, "countries")
+    sites = read_table(spark, data_dir, "weather_sites")
     return manifest.request_manifest(countries, sites)
 
 

@@ -51,23 +51,21 @@ def fit_bending_trend(days: np.ndarray, values: np.ndarray, bend_prior: float =
     For a given noise level the weights are a small lasso problem, and for given weights the noise level has a
     closed form. The two are solved in turn, which never raises the objective, until the noise level settles.
     """
-    count, y_scale = len(days), np.abs(values).max() or 1.0
+    count = len(days)
+    y_scale = np.abs(values).max() or 1.0
     span = max(days[-1] - days[0], 1)
     time, target = (days - days[0]) / span, values / y_scale
-    places = np.arange(1, CHANGEPOINTS + 1) * max(count * 4 // 5 - 1, 0) / CHANGEPOINTS
-    changepoints = time[np.rint(places).astype(int)]
+    changepoints = _changepoints(time)
     smooth = np.column_stack([np.ones(count), time, _harmonics(days) * (count > 1)])
     hinges = np.maximum(time[:, None] - changepoints, 0)
-    priors = np.array([TREND_PRIOR] * 2 + [SEASON_PRIOR] * 2 * HARMONICS)
-    if count < RELIABLE_DATE_COUNT:
-        priors[1] = _USUAL_YEARLY_CHANGE * span / YEAR_DAYS
-        priors[2:] = np.tile(_USUAL_SWING / np.arange(1, HARMONICS + 1) ** 2, 2)
-        bend_prior = min(bend_prior, priors[1])
-    precision = priors**-2
+    precision = _smooth_priors(count, span) ** -2
 
     free = np.column_stack([hinges, target])
-    smooth_gram, cross_gram, free_gram = smooth.T @ smooth, smooth.T @ free, free.T @ free
-    bends, sigma = np.zeros(CHANGEPOINTS), max(target.std(), MIN_SIGMA)
+    smooth_gram = smooth.T @ smooth
+    cross_gram = smooth.T @ free
+    free_gram = free.T @ free
+    bends = np.zeros(CHANGEPOINTS)
+    sigma = max(target.std(), MIN_SIGMA)
     for _ in range(_MAX_ITERATIONS):
         # Solving for the smooth weights in terms of the bends leaves a problem in the bends alone.
         absorbed = np.linalg.solve(smooth_gram + np.diag(precision * sigma**2), cross_gram)
@@ -119,6 +117,24 @@ def _harmonics(days: np.ndarray) -> np.ndarray:
     return np.hstack([powers.imag, powers.real])
 
 
+def _changepoints(time: np.ndarray) -> np.ndarray:
+    """Evenly spaced observations in the first four fifths of a series.
+
+    A very short series would have some on its first day, where a bend only repeats the slope. Those move to its
+    last day, where they can have no effect.
+    """
+    places = np.rint(np.arange(1, CHANGEPOINTS + 1) * (len(time) * 4 // 5 - 1) / CHANGEPOINTS).astype(int)
+    return time[np.where(places > 0, places, -1)]
+
+
+def _smooth_priors(count: int, span_days: int) -> np.ndarray:
+    """The prior scales of intercept, slope and harmonics."""
+    if count >= RELIABLE_DATE_COUNT:
+        return np.array([TREND_PRIOR] * 2 + [SEASON_PRIOR] * 2 * HARMONICS)
+    swings = _USUAL_SWING / np.arange(1, HARMONICS + 1) ** 2
+    return np.array([TREND_PRIOR, _USUAL_YEARLY_CHANGE * span_days / YEAR_DAYS, *swings, *swings])
+
+
 def _lasso(gram: np.ndarray, moment: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
     """Minimise ``x @ gram @ x / 2 - moment @ x + penalty * sum(abs(x))`` with an active set."""
     gram = gram + np.eye(len(start)) * 1e-11

@@ -7,7 +7,7 @@ from gridgap.forecasting.curve import RELIABLE_DATE_COUNT
 from gridgap.forecasting.forecast import PREDICTION, compare
 from gridgap.forecasting.models import fit_models
 from gridgap.forecasting.series import HORIZON_DAYS
-from gridgap.sources.scratch import checkpoint
+from gridgap.scratch import checkpoint
 
 
 def backtest(series: DataFrame, holdout_days: int = 365) -> DataFrame:

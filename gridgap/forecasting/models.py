@@ -29,7 +29,9 @@ _MODEL_HISTORY = "changepoints array<double>, mean_value double, first_day int,
 
 def fit_lines(series: DataFrame) -> DataFrame:
     """The least-squares line through each series, from running sums alone; ``intercept`` is its first value."""
-    years, index, dates = F.unix_date("date") / YEAR_DAYS, F.col("demand_index"), F.count("*")
+    years = F.unix_date("date") / YEAR_DAYS
+    index = F.col("demand_index")
+    dates = F.count("*")
     slope = F.when(dates > 1, F.regr_slope(index, years)).otherwise(0.0)
     # For a perfect line, rounding can leave this difference just below zero.
     squared_error = F.abs(F.regr_syy(index, years) - slope * F.regr_sxy(index, years))
@@ -67,7 +69,8 @@ def _fit_each(
     arrow_schema = to_arrow_schema(schema)
 
     def fit_country(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        days, values = rows["day"].to_numpy(), rows["demand_index"].to_numpy()
+        days = rows["day"].to_numpy()
+        values = rows["demand_index"].to_numpy()
         order = np.argsort(days)
         model = {"country_code": key[0].as_py(), **fit(days[order], values[order])}
         return pa.Table.from_pylist([model], arrow_schema)

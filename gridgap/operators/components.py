@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridgap.operators.joins import lookup
-from gridgap.sources.scratch import scratch_table
+from gridgap.scratch import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:

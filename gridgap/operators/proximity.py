@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridgap.operators.components import connected_components
 from gridgap.operators.joins import lookup
-from gridgap.sources.scratch import scratch_table
+from gridgap.scratch import scratch_table
 
 EARTH_RADIUS_KM = 6371.0
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridgap.operators.joins import lookup
 from gridgap.operators.skew import HOT_KEY_ROWS, hot_key_condition, shuffle_partitions
-from gridgap.sources.scratch import scratch_table
+from gridgap.scratch import scratch_table
 
 
 def rank_descending(rows: DataFrame, score: str, name: str, within: Sequence[str] = ()) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from gridgap.dashboard import datasets
 from gridgap.scoring.scores import resilience_scores
 from gridgap.scoring.targets import backfilled_targets, deployment_targets
-from gridgap.sources.scratch import checkpoint
+from gridgap.scratch import checkpoint
 from gridgap.sources.tables import EnergyTables
 from gridgap.sources.warehouse import Warehouse
 

@@ -58,7 +58,8 @@ def energy_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the seven dashboard datasets, and give the size of each."""
-    raw, countries = EnergyTables.read(spark, data_dir), read_table(spark, data_dir, "countries")
+    raw = EnergyTables.read(spark, data_dir)
+    countries = read_table(spark, data_dir, "countries")
     return row_counts(refresh_dashboard(raw, countries, Warehouse.scratch(spark)), "dataset")
 
 

@@ -9,7 +9,7 @@ from gridgap.operators.checks import AcceptedValues, Equals, NotNull, Relationsh
 from gridgap.operators.joins import lookup
 from gridgap.retail.marts import TOTAL_TYPE, with_line_sums
 from gridgap.retail.staging import DRINK_TYPE, FOOD_TYPE
-from gridgap.sources.scratch import checkpoint
+from gridgap.scratch import checkpoint
 from gridgap.sources.tables import RetailTables
 from gridgap.sources.warehouse import Warehouse
 

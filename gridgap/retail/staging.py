@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridgap.functions.keys import surrogate_key
 from gridgap.functions.numeric import cents_to_dollars
-from gridgap.functions.text import surrogate_key
 from gridgap.sources.tables import RetailTables
 
 # The product types that the catalogue uses for food and for drink.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from gridgap.functions.numeric import clamp
 from gridgap.scoring.staging import yearly_indicators
+from gridgap.scratch import checkpoint
 from gridgap.sources.schemas import COUNTRY_YEAR
-from gridgap.sources.scratch import checkpoint
 
 ACCESS = "electricity_access_pct"
 
@@ -44,7 +44,9 @@ def estimate_access(indicators: DataFrame, train_before: int) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     """Model inputs that are never null. Income and poverty each count for more when the other is unknown."""
-    income, poverty, size = F.log("gdp_per_capita"), F.col("poverty_rate"), F.log("population")
+    income = F.log("gdp_per_capita")
+    poverty = F.col("poverty_rate")
+    size = F.log("population")
     features = {
         "years_since_2020": F.col("year") - 2020.0,
         "income": income,

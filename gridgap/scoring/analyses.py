@@ -28,9 +28,9 @@ from gridgap.scoring.targets import (
     deployment_targets,
     tier,
 )
+from gridgap.scratch import checkpoint
 from gridgap.session import run_together
 from gridgap.sources.schemas import COUNTRY_YEAR
-from gridgap.sources.scratch import checkpoint
 from gridgap.sources.tables import EnergyTables
 
 

@@ -11,7 +11,7 @@ from gridgap.scoring.access_model import estimate_access
 from gridgap.scoring.checks import ACCESS_REPORTED
 from gridgap.scoring.recommendations import store_recommendations
 from gridgap.scoring.refresh import SCORES_TABLE, refresh_scores, score_changes
-from gridgap.sources.scratch import checkpoint
+from gridgap.scratch import checkpoint
 from gridgap.sources.tables import EnergyTables, read_table
 from gridgap.sources.warehouse import Warehouse
 
@@ -73,7 +73,8 @@ def incremental_score_refresh(
     spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2026, 1, 1)
 ) -> DataFrame:
     """Store the scores as of ``cutoff``, merge in the rows loaded since, and show what that changed."""
-    raw, warehouse = EnergyTables.read(spark, data_dir), Warehouse.scratch(spark)
+    raw = EnergyTables.read(spark, data_dir)
+    warehouse = Warehouse.scratch(spark)
     is_earlier = F.col("ingested_at") < timestamp_literal(cutoff)
     before = warehouse.replace(SCORES_TABLE, scores.resilience_scores(raw.where(is_earlier)))
     refresh_scores(raw, raw.where(~is_earlier), warehouse)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from gridgap.operators.latest import last_per_key
 from gridgap.operators.ranking import rank_descending
 from gridgap.scoring.scores import SCORE
+from gridgap.scratch import checkpoint
 from gridgap.sources.schemas import INDICATOR_CODES
-from gridgap.sources.scratch import checkpoint
 
 RANK = "deployment_priority_rank"
 TIER = "priority_tier"

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from gridgap.operators.latest import apply_changes
+from gridgap.scratch import scratch_path
 from gridgap.session import run_together
 from gridgap.sources.files import Location
 from gridgap.sources.schemas import with_declared_columns
-from gridgap.sources.scratch import scratch_path
 
 # Upserts are merged when the table is read, until there are this many; then it is written anew.
 MAX_UNMERGED_UPSERTS = 16

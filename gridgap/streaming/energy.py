@@ -13,9 +13,9 @@ from gridgap.operators.skew import use_all_cores
 from gridgap.scoring import staging
 from gridgap.scoring.scores import score_panel
 from gridgap.scoring.targets import RANK, TIER, rank_targets
+from gridgap.scratch import checkpoint, scratch_table
 from gridgap.session import run_together
 from gridgap.sources.schemas import SITE_DAY
-from gridgap.sources.scratch import checkpoint, scratch_table
 from gridgap.streaming.sinks import TableSink
 
 
@@ -25,7 +25,8 @@ def keep_daily_weather(payloads: DataFrame, sink: TableSink) -> StreamingQuery:
     Records without a city or date go to ``<table>_quarantine``.
     """
     warehouse, quarantine = sink.warehouse, f"{sink.table}_quarantine"
-    is_whole, schema = WEATHER_LOAD.has_whole_key(), decode(payloads, WEATHER).schema.toDDL()
+    is_whole = WEATHER_LOAD.has_whole_key()
+    schema = decode(payloads, WEATHER).schema.toDDL()
     for table in (sink.table, quarantine):
         warehouse.create(table, schema)
 

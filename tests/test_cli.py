@@ -1,6 +1,9 @@
 """The commands, run as a user would chain them."""
 
+import pytest
+
 from gridgap.cli import main
+from gridgap.retail.queries import staged_orders
 from tests.support import assert_matches_definition, rows_of
 
 
@@ -42,9 +45,11 @@ def test_a_stream_runs_until_it_has_caught_up(warehouse, small_dir):
     assert_matches_definition(warehouse.read("live_feed_health"), "stream_feed_health", small_dir)
 
 
-def test_a_dataset_can_be_exported(spark, small_dir, tmp_path):
-    assert main(["query", small_dir, "staged_orders", "--output", str(tmp_path / "out")]) == 0
-    assert_matches_definition(spark.read.parquet(str(tmp_path / "out")), "staged_orders", small_dir)
+@pytest.mark.parametrize("kind", ["parquet", "csv", "json"])
+def test_a_dataset_can_be_exported(spark, small_dir, tmp_path, kind):
+    assert main(["query", small_dir, "staged_orders", "--output", str(tmp_path / "out"), "--format", kind]) == 0
+    exported = spark.read.load(str(tmp_path / "out"), kind, staged_orders(spark, small_dir).schema, header=True)
+    assert_matches_definition(exported, "staged_orders", small_dir)
 
 
 def test_missing_tables_are_reported_without_a_traceback(warehouse, tmp_path, caplog):

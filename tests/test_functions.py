@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridgap.functions import numeric, parsing, text
+from gridgap.functions.keys import NULL_KEY_PART, surrogate_key
 from gridgap.functions.mapping import mapped
 from gridgap.functions.times import timestamp_literal, utc_now
 from tests.support import frame
@@ -72,8 +73,8 @@ def test_templates_treat_signs_in_text_and_values_literally(spark):
 
 
 def test_surrogate_keys_tell_null_from_empty(spark):
-    keys = evaluate(spark, "string", ["é", "", None], lambda _: text.surrogate_key("x", "x"))
-    assert keys == [hashlib.md5(f"{part}-{part}".encode()).hexdigest() for part in ("é", "", text.NULL_KEY_PART)]
+    keys = evaluate(spark, "string", ["é", "", None], lambda _: surrogate_key("x", "x"))
+    assert keys == [hashlib.md5(f"{part}-{part}".encode()).hexdigest() for part in ("é", "", NULL_KEY_PART)]
 
 
 def test_unlisted_values_map_to_the_default(spark):

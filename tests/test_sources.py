@@ -11,10 +11,10 @@ from urllib.response import addinfourl
 import pytest
 from pyspark.sql import functions as F
 
+from gridgap.scratch import checkpoint_folder
 from gridgap.sources import warehouse as warehouse_module
 from gridgap.sources import web
 from gridgap.sources.csv_files import load_csv_tables, read_csv
-from gridgap.sources.scratch import checkpoint_folder
 from gridgap.sources.warehouse import MissingTableError, Warehouse
 from tests.support import frame, rows_of
 
