@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridgap.functions.numeric import round_decimal
 from gridgap.functions.times import timestamp_literal
 from gridgap.operators.ranking import rank_descending
-from gridgap.operators.skew import shuffle_partitions
+from gridgap.operators.skew import use_all_cores
 from gridgap.scoring.scores import (
     COMPONENTS,
     SCORE,
@@ -67,7 +67,7 @@ def weight_sensitivity(targets: DataFrame) -> DataFrame:
     weightings = F.from_json(F.lit(str(tenths)), "array<array<decimal(1,0)>>")
     weights = Weights(*(F.col("tenths")[place] * Decimal("0.1") for place in range(len(COMPONENTS))))
     # Spark sizes partitions for the targets and does not know that each is about to become 84 rows.
-    spread = targets.repartition(shuffle_partitions(targets), "country_code")
+    spread = use_all_cores(checkpoint(targets.select("country_code", RANK, *COMPONENTS)))
     rescored = spread.select("*", F.posexplode(weightings).alias("weighting", "tenths")).select(
         "country_code", RANK, "weighting", priority_score(weights).alias("score")
     )

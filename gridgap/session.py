@@ -29,11 +29,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without ``master``, the one chosen by ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("gridgap").config(map={**SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if is_single_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    set_if_unset(spark, local_defaults(spark))
     return spark
 
 
+def local_defaults(spark: SparkSession) -> dict[str, str]:
+    """Settings that suit a single machine better than Spark's own defaults; none on a cluster."""
+    if not is_single_machine(spark):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves unset, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode rather than on a cluster."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -4,13 +4,14 @@ No stream here has a watermark: feeds correct days that are months old and such
 therefore grows with the number of keys, and is kept on disk in RocksDB unless the session chooses otherwise.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gridgap.session import local_defaults, set_if_unset
 from gridgap.sources.warehouse import Warehouse
 
 # Used for each of these settings that the session leaves unset.
@@ -21,6 +22,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -48,18 +50,15 @@ class TableSink:
         progress = (self.warehouse.root / self.table / "progress").path
         writer = rows.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", progress)
         writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
-        # A stream copies the session's settings when it starts.
-        with _defaults(self.warehouse.spark, _STATE_DEFAULTS):
-            return writer.start()
+        return _start(writer, self.warehouse.spark)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _start(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """A stream copies the session's settings when it starts, so the defaults are needed only for that moment."""
+    with _STARTING:
+        borrowed = set_if_unset(spark, _STATE_DEFAULTS | local_defaults(spark))
+        try:
+            return writer.start()
+        finally:
+            for name in borrowed:
+                spark.conf.unset(name)
