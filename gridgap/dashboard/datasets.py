@@ -61,14 +61,15 @@ def score_breakdown(targets: DataFrame) -> DataFrame:
     return bars.withColumn("component", humanize(F.col("component")))
 
 
-def climate_trend(climate: DataFrame) -> DataFrame:
-    """Unrounded monthly temperature, sun and rain by country name. A month without rain figures shows 0."""
-    dated = climate.where(F.col("date").isNotNull())
-    return dated.groupBy("country_name", F.trunc("date", "month").alias("month")).agg(
-        F.avg("max_temp_c").alias("avg_temp"),
-        F.avg("solar_irradiance_wm2").alias("avg_solar"),
-        F.zeroifnull(F.sum("precipitation_mm")).alias("total_rain"),
-    )
+def climate_trend(climate: DataFrame, *metrics: str) -> DataFrame:
+    """Unrounded monthly figures by country name: the named ``metrics``, or all three. Missing rain shows as 0."""
+    figures = {
+        "avg_temp": F.avg("max_temp_c"),
+        "avg_solar": F.avg("solar_irradiance_wm2"),
+        "total_rain": F.zeroifnull(F.sum("precipitation_mm")),
+    }
+    months = climate.where(F.col("date").isNotNull()).groupBy("country_name", F.trunc("date", "month").alias("month"))
+    return months.agg(*(figures[name].alias(name) for name in metrics or figures))
 
 
 def recommendation_cards(backfilled: DataFrame) -> DataFrame:

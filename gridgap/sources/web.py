@@ -17,13 +17,13 @@ _RESPONSES_IN_MEMORY = 256
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
-    """The default transport. An error status is an answer like any other."""
+    """The default transport. An error status is an answer like any other; a ``file:`` address reads a saved one."""
     try:
         response = urlopen(Request(url, headers={"Accept": "application/json"}), timeout=timeout)
     except HTTPError as refusal:
         response = refusal
     with response:
-        return response.status, response.read().decode("utf-8", errors="replace")
+        return response.status or 200, response.read().decode("utf-8", errors="replace")
 
 
 def fetch(requests: DataFrame, transport: Transport = http_get, tasks: int = 8, threads: int = 4) -> DataFrame:

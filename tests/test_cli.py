@@ -26,18 +26,34 @@ def test_failed_retail_checks_set_the_exit_status_but_leave_the_marts(warehouse,
     assert_matches_definition(warehouse.read("orders"), "orders_mart", awkward_dir)
 
 
-def test_responses_are_fetched_and_loaded_for_countries_given_as_csv(warehouse, tmp_path):
-    (tmp_path / "countries.csv").write_text("code,iso3,name,lat,lon\nAA,AAA,Aa,1,2\nBB,BBB,Bb,3,4\n")
-    (tmp_path / "weather_sites.csv").write_text("code,name,city,lat,lon\n")
+def test_from_a_list_of_countries_and_saved_responses_to_advice(warehouse, tmp_path):
+    # The responses are made up. Country BB has none, so all of its requests fail.
+    files = {
+        "countries.csv": "code,iso3,name,lat,lon\nAA,AAA,Aa,1,2\nBB,BBB,Bb,3,4\n",
+        "weather_sites.csv": "code,name,city,lat,lon\nAA,Aa,Ayo,1,2\n",
+        "AA-EG.ELC.ACCS.ZS.json": '[{}, [{"date": "2024", "value": 20}]]',
+        "AA-SP.POP.TOTL.json": '[{}, [{"date": "2024", "value": 1000000}]]',
+        "AAA.json": '{"items": [{"year": 2024, "refugees": 125000}]}',
+        "Ayo-2022-01-01.json": '{"daily": {"time": ["2024-03-01", "2024-03-03"], "temperature_2m_max": [34, 36]}}',
+        "Ayo-2024-03-02.json": '{"daily": {"time": ["2024-03-02"], "temperature_2m_max": [35]}}',
+    }
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
     root = warehouse.root.path
-    assert main(["load-csv", root, str(tmp_path)]) == 0
-    assert main(["fetch", root, "--indicator-url", "none:{code}", "--displacement-url", "none:{iso3}"]) == 0
-    assert rows_of(warehouse.read("feed_payloads").where("error IS NOT NULL").groupBy("feed").count()) == [
-        ("displacement", 2),
-        ("indicator", 8),
+    saved = {"indicator": "{code}-{indicator_code}", "weather": "{city}-{start}", "displacement": "{iso3}"}
+    fetch = ["fetch", root, *(f"--{feed}-url={tmp_path.as_uri()}/{name}.json" for feed, name in saved.items())]
+
+    assert [main(command) for command in (["load-csv", root, str(tmp_path)], fetch, ["energy", root])] == [0, 0, 0]
+    advice = warehouse.read("deployment_recommendations")
+    assert rows_of(advice, "country_code", "resilience_priority_score", "advice_codes") == [
+        ("AA", 75.5, "deploy_now,solar_hybrid,gap_critical,camps_included,cooling_demand")
     ]
-    assert main(["energy", root, "--step", "ingest_displacement"]) == 0
-    assert rows_of(warehouse.read("raw_displacement_load_audit"), "outcome") == [("failed",)] * 2
+
+    assert main([*fetch, "--pending"]) == 0
+    assert warehouse.read("feed_payloads").count() == 11 + 7
+
+    assert [main([*fetch, "--gaps"]), main(["energy", root, "--step", "ingest_weather"])] == [0, 0]
+    assert rows_of(warehouse.read("raw_climate"), "max_temp_c") == [(34,), (35,), (36,)]
 
 
 def test_a_stream_runs_until_it_has_caught_up(warehouse, small_dir):

@@ -59,6 +59,11 @@ def test_bands_are_the_bounds_of_the_stored_forecast(spark, awkward_dir, forecas
     assert_same_rows(queries.forecast_interval_band(spark, awkward_dir), expected, tolerance=1e-3)
 
 
+def test_one_climate_metric_can_be_chosen(spark):
+    climate = frame(spark, "raw_climate", [{"country_name": "Aa", "date": date(2024, 2, 29), "max_temp_c": 30.0}])
+    assert rows_of(datasets.climate_trend(climate, "total_rain")) == [("Aa", date(2024, 2, 1), 0)]
+
+
 def test_cards_show_zero_access_but_not_zero_displaced(spark):
     columns = (
         f"country_code string, country_name string, {RANK} int, {TIER} string, electricity_access_pct double, "
