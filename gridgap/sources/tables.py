@@ -37,7 +37,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if Location(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern that only it fits.
         path = table_path(data_dir, "{" + name + "}")
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark would skip a file that is restored or copied in with a modification time over a week old.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return with_declared_columns(reader.parquet(path), SCHEMAS[name])

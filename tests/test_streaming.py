@@ -1,5 +1,6 @@
 """Streams end with the same rows whatever the order of arrival, the batches and the crashes."""
 
+import os
 from random import Random
 
 import pytest
@@ -61,6 +62,16 @@ def test_a_backlog_can_be_worked_off_file_by_file(warehouse, tmp_path):
     assert_matches_definition(sink.read(), "stream_monthly_climate", data_dir)
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_still_counts(warehouse, tmp_path):
+    payloads, sink = awkward_tables(seed=9)["feed_payloads"], TableSink(warehouse, "health")
+    for part in range(2):
+        data_dir = write_data_folder(tmp_path / "data", {"feed_payloads": payloads[part::2]}, part)
+        for restored in tmp_path.glob("data/*/part-1.parquet"):
+            os.utime(restored, (1e9, 1e9))
+        start_stream("live_feed_health", data_dir, sink).awaitTermination()
+    assert_matches_definition(sink.read(), "stream_feed_health", data_dir)
+
+
 def test_weather_without_a_whole_key_is_quarantined(warehouse, awkward_dir):
     start_stream("live_weather", awkward_dir, TableSink(warehouse, "days")).awaitTermination()
     expected = f"FROM ({definition('decode_weather_payloads')}) WHERE city IS NULL OR date IS NULL"
