@@ -9,8 +9,9 @@ from gridgap.functions.text import fill_template, grouped, humanize, millions, o
 from gridgap.scoring.scores import COMPONENTS, SCORE
 from gridgap.scoring.targets import RANK, TIER, URGENT_TIERS, by_priority
 
+# The colour in which each tier is drawn.
 TIER_COLORS = {"CRITICAL": "#d62728", "HIGH": "#ff7f0e", "MEDIUM": "#2ca02c", "LOW": "#1f77b4"}
-OTHER_TIER_COLOR = "#999999"
+OTHER_TIER_COLOR = "#999"
 
 
 def regional_kpis(targets: DataFrame, scores: DataFrame) -> DataFrame:

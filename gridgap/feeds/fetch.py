@@ -9,7 +9,11 @@ from gridgap.sources.warehouse import Warehouse
 from gridgap.sources.web import Transport, fetch, http_get
 
 PAYLOADS_TABLE = "feed_payloads"
+
+# How long each provider is given to answer.
 TIMEOUT_SECONDS = {"indicator": 15.0, "weather": 30.0, "displacement": 20.0}
+
+# The label that is stored with the rows of each indicator.
 INDICATOR_NAMES = {
     INDICATOR_CODES["electricity_access_pct"]: "People with electric power, percent",
     INDICATOR_CODES["poverty_rate"]: "People under the poverty line, percent",

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from gridgap.functions.numeric import clamp
 
+# How far past its last date each series is forecast.
 HORIZON_DAYS = 730
 
+# What heat, and each unit of sun or rain short of enough, adds to the index.
 POINTS_PER_DEGREE = 1.5
 SUFFICIENT_SUN, POINTS_PER_MISSING_SUN = 100, 0.3
 SUFFICIENT_RAIN_MM, POINTS_PER_MISSING_MM = 50, 0.2

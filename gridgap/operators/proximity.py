@@ -22,6 +22,7 @@ EARTH_RADIUS_KM = 6371.0
 _AXES = ("x", "y", "z")
 # Coordinates are in cell widths, in which one step is the diagonal of a cell.
 _SQUARED_STEP = 3
+# Undecided boxes are cut into this many parts along each axis.
 _SPLIT = 4
 
 

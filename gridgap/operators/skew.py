@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# One task sorts or joins this many rows in a few seconds.
 HOT_KEY_ROWS = 500_000
 
 # A key that is not among this many heaviest ones holds less than a thousandth of the table.

@@ -11,7 +11,8 @@ from random import Random
 from gridgap.feeds.decode import DISPLACEMENT_LISTS, WEATHER_FIELDS
 from gridgap.sources.schemas import DISPLACED_GROUPS, INDICATOR_CODES
 
-CODES = ("XAA0000", "xaa0000", "XAA0000 ", "O'B", "É", "\U0001f30d", "￮", "")
+# U+1F30D and U+FFEE sort differently by code point than by UTF-16 unit.
+CODES = ("XAA0000", "xaa0000", "XAA0000 ", "O'B", "É", "\U0001f30d", "\uffee", "")
 CITIES = ("Ayo", "ayo", "Ñ, \"old\" town")
 INDICATORS = (*INDICATOR_CODES.values(), "UNUSED")
 LOAD_TIMES = (datetime(2025, 3, 9, 2, 30), datetime(2025, 7, 1), datetime(2026, 1, 1), datetime(2031, 1, 1, 0, 0, 0, 5))
@@ -121,8 +122,8 @@ def _retail(random: Random) -> dict[str, list[tuple]]:
     def with_repeats(rows):
         return rows + random.choices(rows, k=len(rows) // 4)
 
-    customers, skus = ["c1", "C1", "c1 ", "é", "é", "", "c2"], ["A", "a", "B", "C", "D", "E"]
-    orders = [f"o{number}" for number in range(25)] + ["\U0001f30d", "￮"]
+    customers, skus = ["c1", "C1", "c1 ", "é", "e\u0301", "", "c2"], ["A", "a", "B", "C", "D", "E"]
+    orders = [f"o{number}" for number in range(25)] + ["\U0001f30d", "\uffee"]
     times = [datetime(2024, 12, 31, 23, 59, 59, 999999), datetime(2025, 3, 9, 2, 30), datetime(2026, 6, 10, 0, 0, 1, 7)]
     texts = ["", " padded ", 'a, "b"\\', "two\nlines", "名前"]
     kinds = ["jaffle", "beverage", "Beverage", "", None]

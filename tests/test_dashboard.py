@@ -21,11 +21,11 @@ def forecast(spark, awkward_dir):
 
 
 def test_selecting_the_top_targets_does_not_change_their_forecasts(spark, awkward_dir, forecast):
-    ranks = [("no weather", 1), ("\U0001f30d", 2), ("￮", 2), ("O'B", 2), ("", 5)]
+    ranks = [("no weather", 1), ("\U0001f30d", 2), ("\uffee", 2), ("O'B", 2), ("", 5)]
     targets = frame(spark, f"country_code string, {RANK} int", ranks)
     top = datasets.top_target_forecasts(targets, read_table(spark, awkward_dir, "raw_climate"))
     shared = ["country_code", "country_name", "forecast_date", *PREDICTION]
-    expected = forecast.where(F.col("country_code").isin("O'B", "￮"))
+    expected = forecast.where(F.col("country_code").isin("O'B", "\uffee"))
     assert_same_rows(top.select(*shared), expected.select(*shared), tolerance=1e-3)
     assert rows_of(top.where("segment = 'forecast'").groupBy(RANK).count()) == [(2, 2 * 730)]
 
