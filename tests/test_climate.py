@@ -4,9 +4,10 @@ from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from gridgap.climate import queries
-from gridgap.climate.exposure import QUANTILES, heat_and_dry_spells
+from gridgap.climate.exposure import QUANTILES, heat_and_dry_spells, measure_quantiles
 from gridgap.climate.sites import climate_zones, nearby_site_groups
 from gridgap.sources.schemas import WEATHER_MEASURES
 from tests.support import assert_same_rows, frame, rows_of, run_sql
@@ -38,6 +39,14 @@ def test_quantiles_are_within_one_percent_of_their_rank(spark, request, data):
             assert (values <= row[name]).sum() >= (level - 0.01) * len(values) - 1
 
 
+def test_quantiles_keep_their_accuracy_when_many_sketches_are_merged(spark):
+    shuffled = (F.col("id") * 7919 % 200_000).cast("double")
+    columns = {"country_code": F.lit("AA"), **dict.fromkeys(WEATHER_MEASURES, shuffled)}
+    climate = spark.range(200_000, numPartitions=300).withColumns(columns)
+    for estimates in rows_of(measure_quantiles(climate), *QUANTILES):
+        assert estimates == pytest.approx((20_000, 100_000, 180_000), abs=2_000)
+
+
 def test_zones_are_about_as_tight_as_the_best_of_many_local_runs(spark, sample_dir):
     zoned = queries.climate_zones(spark, sample_dir)
     means = ", ".join(f"avg({measure})" for measure in WEATHER_MEASURES)
