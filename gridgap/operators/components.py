@@ -34,6 +34,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return components
 
 
+def least_reachable(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For a graph that fits in memory, with nodes numbered from 0, the least node that each node reaches."""
+    leader = np.arange(n_nodes)
+    while (leader[left] != leader[right]).any():
+        lower, higher = np.sort([leader[left], leader[right]], axis=0)
+        np.minimum.at(leader, higher, lower)
+        leader = leader[leader]
+    return leader
+
+
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     hashes = {f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("left", "right")}
     id_type = dict(edges.dtypes)["left"]
@@ -51,12 +61,7 @@ def _propose_leaders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ends = pd.concat([edges["left"], edges["right"]])
         hashes = pd.Series(np.concatenate([edges["left_hash"], edges["right_hash"]]), ends)
         nodes = hashes[~hashes.index.duplicated()].sort_values()
-        left, right = nodes.index.get_indexer(ends).reshape(2, -1)
-        leader = np.arange(len(nodes))
-        while (leader[left] != leader[right]).any():
-            lower, higher = np.sort([leader[left], leader[right]], axis=0)
-            np.minimum.at(leader, higher, lower)
-            leader = leader[leader]
+        leader = least_reachable(len(nodes), *nodes.index.get_indexer(ends).reshape(2, -1))
         yield pd.DataFrame({"node": nodes.index, "leader": nodes.index[leader], "leader_hash": nodes.values[leader]})
 
 
