@@ -1,11 +1,12 @@
 """Steps that the operators share: running a kernel over texts, and joining a corpus to lists of ids."""
 
+import json
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,3 +61,9 @@ def join_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not among ``ids``, with their columns in the same order."""
     return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
+
+
+def literal_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
+    """A small constant table that is part of the plan, so that reading it takes no Python worker."""
+    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))

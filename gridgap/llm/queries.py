@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from gridgap.llm import byte_bpe
 from gridgap.llm.decontamination import contamination_report
+from gridgap.llm.jaccard_join import near_duplicate_groups
 from gridgap.llm.quality import fit_quality, score_quality
+from gridgap.llm.secret_examples import starter_findings
+from gridgap.llm.secret_scan import find_secrets, fit_secret_forest
 from gridgap.llm.sharding import write_shards
 from gridgap.llm.token_files import read_token_files, write_token_files
 from gridgap.llm.token_ids import tokenizer_encoder, vocabulary_path
+from gridgap.llm.top_k import exact_top_k
+from gridgap.llm.toxicity import TOXIC_FROM, fit_toxicity, score_toxicity
 from gridgap.llm.training import in_fold
 from gridgap.scratch import scratch_path
 from gridgap.sources.tables import table_path
@@ -53,11 +58,36 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles, and the least id among its near copies and theirs."""
+    return near_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and its longest one."""
     return contamination_report(read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products among all embeddings, for each one whose id is divisible by 50."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return exact_top_k(embeddings.where(F.col("vec_id") % 50 == 0), embeddings, k=5)
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every candidate for a secret with its verdict. A fingerprint stands for the value, so the report leaks none."""
+    findings = find_secrets(read_corpus_table(spark, data_dir), fit_secret_forest(starter_findings(spark)), "source")
+    length, fingerprint = F.length("candidate").alias("length"), F.sha2("candidate", 256).alias("fingerprint")
+    return findings.select("doc_id", "start", length, fingerprint, "score", "is_secret")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, by a model that has not seen the labels of a fifth of them."""
+    docs, held_out = read_corpus_table(spark, data_dir), in_fold(5, 0)
+    model = fit_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(score_toxicity(docs, model), held_out, TOXIC_FROM)
+
+
 def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridgap.llm.words import shingle_sets
 from gridgap.scratch import scratch_table
 
 
@@ -26,8 +27,8 @@ def in_fold(folds: int, fold: int) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> tuple[pa.Array, np.ndarray]:
     """Whole texts and their labels, 0 or 1, drawn in the order of a hash so that partitioning does not matter.
 
-    Null labels, null ids and empty texts are left out, as is a text that no longer fits the bound. Labels that
-    disagree are settled by majority, with ties going to 1. Copies of a text count once.
+    Null labels, null ids and texts without words are left out, as is a text that no longer fits the bound. Labels
+    that disagree are settled by majority, with ties going to 1. Copies of a text count once, as do most near copies.
     """
     votes = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.avg(label).alias("vote"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("draw"), F.octet_length("text").alias("size"))
@@ -43,4 +44,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
                 chosen[draw], room = value, room - size
     wanted = docs.sparkSession.createDataFrame(pa.table({"draw": pa.array(list(chosen), pa.int64())}))
     sample = texts.join(F.broadcast(wanted), "draw").select("draw", "text").distinct().toArrow().sort_by("draw")
-    return sample["text"].combine_chunks(), np.array([chosen[draw] for draw in sample["draw"].to_pylist()], np.int64)
+    targets = np.array([chosen[draw] for draw in sample["draw"].to_pylist()], np.int64)
+    return _without_near_copies(sample["text"].combine_chunks(), targets)
+
+
+def _without_near_copies(texts: pa.Array, targets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """One text for each label and least shingle, so that the wording of a much-copied text is not learnt as a signal."""
+    sets = shingle_sets(texts, width=5)
+    by_least = {(shingles[0], targets[row]): row for row, shingles in enumerate(sets) if len(shingles)}
+    rows = np.fromiter(by_least.values(), np.int64)
+    return texts.take(rows), targets[rows]

@@ -63,6 +63,24 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return mix(run_sums(mix(ranges(0, lengths) << 21 | points), lengths))
 
 
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """For each text, the sorted and distinct 64-bit hashes of its runs of ``width`` words, with A to Z in lower case.
+
+    A text with fewer words is one shingle, and a text without words has none.
+    """
+    words = split_words(pc.ascii_lower(texts))
+    starts = run_starts(words.counts + width)
+    padded = np.zeros(len(words.ids) + (len(texts) + 1) * width, np.uint64)
+    padded[ranges(starts, words.counts)] = word_hashes(words.vocabulary)[words.ids]
+    rolling = np.zeros(len(padded) - width, np.uint64)
+    for offset in range(width):
+        rolling += padded[offset:][: len(rolling)]
+        rolling *= GOLDEN
+    sizes = np.maximum(words.counts - width + 1, np.minimum(words.counts, 1))
+    ordered = (np.sort(rolling[start : start + size]) for start, size in zip(starts.tolist(), sizes.tolist()))
+    return [np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]]) for hashes in ordered]
+
+
 def character_ngrams(words: pa.Array, sizes: Sequence[int], bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed n-grams of ``<word>``, word after word, and how many each word has.
 
