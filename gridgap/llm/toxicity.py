@@ -26,6 +26,8 @@ TOXIC_FROM = 0.5
 _PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡¿«»‘’“”„…"
 _HASH_BITS, _SLOT_BITS = 31, 20
 _MAX_FEATURES = 20_000
+# It takes several n-grams of a known word to weigh as much as the word.
+_NGRAM_WEIGHT = 0.2
 _WINDOWS_PER_PASS = 512
 
 
@@ -77,13 +79,13 @@ class _Inputs:
 
     def vectors(self, words: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
         """For each word, its own embedding followed by the squashed sum of its n-grams' embeddings."""
-        spelling = np.tanh(run_sums(embeddings.take(self._ngrams_of(words), axis=0), self._counts[words]))
-        return np.hstack([embeddings.take(self._word_rows[words], axis=0), spelling])
+        spelling = run_sums(embeddings.take(self._ngrams_of(words), axis=0), self._counts[words])
+        return np.hstack([embeddings.take(self._word_rows[words], axis=0), np.tanh(spelling * _NGRAM_WEIGHT)])
 
     def descend(self, words: np.ndarray, embeddings: np.ndarray, by_vector: np.ndarray) -> None:
         """Take one step against a gradient by the vectors of these words."""
         own, spelling = np.hsplit(by_vector, 2)
-        spelling = spelling * (1 - np.hsplit(self.vectors(words, embeddings), 2)[1] ** 2)
+        spelling = spelling * _NGRAM_WEIGHT * (1 - np.hsplit(self.vectors(words, embeddings), 2)[1] ** 2)
         np.subtract.at(embeddings, self._word_rows[words], own)
         np.subtract.at(embeddings, self._ngrams_of(words), np.repeat(spelling, self._counts[words], axis=0))
         embeddings[0] = 0
@@ -135,7 +137,8 @@ def train_toxicity(
         errors = (sigmoid(run.logits) - targets[drawn]).astype(np.float32) / len(drawn)
         by_weights, by_inputs = run.gradients(errors)
         optimiser.step(by_weights, rate * (1 - step / steps))
-        inputs.descend(windows[:, worst].ravel(), embeddings, rate * by_inputs.swapaxes(1, 2).reshape(-1, 2 * dimensions))
+        by_vector = by_inputs.swapaxes(1, 2).reshape(-1, 2 * dimensions)
+        inputs.descend(windows[:, worst].ravel(), embeddings, rate * by_vector)
     return ToxicityModel(features, embeddings, weights)
 
 
