@@ -177,7 +177,7 @@ def _buckets(shared: DataFrame) -> DataFrame:
     totals = shared.groupBy("signature").agg(F.count("*").alias("holders"), F.min("doc_id").alias("bucket"))
     signature = F.col("signature")
     in_band = Window.partitionBy("doc_id", signature.bitwiseAND(1), "spare")
-    place = F.row_number().over(in_band.orderBy(signature >= 0, F.desc("holders"), signature))
+    place = F.row_number().over(in_band.orderBy(F.desc("holders"), signature))
     ranked = lookup(shared, totals, ["signature"]).withColumn("place", place)
     kept = scratch_table(ranked.where(F.col("place") > F.col("spare")).select("doc_id", "bucket").distinct())
     return _renamed(kept, "bucket", kept.groupBy("doc_id").agg(F.min("bucket"))).distinct()

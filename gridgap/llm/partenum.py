@@ -22,8 +22,8 @@ _FEATURES_PER_PRODUCT = 4096
 class Signatures(NamedTuple):
     """Signatures and the sets that own them.
 
-    The lowest bit of a ``signature`` tells a set's two bands apart, and a negative one is an empty projection. A set
-    may give up any ``spare`` of its signatures in a band and still shares one of the others with each similar set.
+    The lowest bit of a ``signature`` tells a set's two bands apart. A set may give up any ``spare`` of its signatures
+    in a band and still shares one of the others with each similar set.
     """
 
     owner: np.ndarray
@@ -61,11 +61,11 @@ class PartEnum:
         # projections are shared by unrelated sets, so a set uses them only if k differences could spoil all others.
         resistance = run_sums(np.minimum(sum((filling > 0).T), 2), groups)
         needs_empty = resistance <= distance
-        spare = np.where(needs_empty, 2 * groups, resistance) - distance - 1
+        spare = np.maximum(resistance - distance - 1, 0)
 
         signer = np.repeat(np.arange(len(owner)), slots)
         hashes = mix(projections + mix(band[signer] << 32 | ranges(0, slots)))
-        signature = (hashes >> 2).astype(np.int64) << 1 | band[signer] & 1 | is_empty.astype(np.int64) << 63
+        signature = (hashes >> 2).astype(np.int64) << 1 | band[signer] & 1
         used = ~is_empty | needs_empty[signer]
         return Signatures(owner[signer[used]], signature[used], spare[signer[used]].astype(np.int32))
 
