@@ -93,17 +93,29 @@ class DualTreeSearch:
         self._offer(askers, rows, products)
         gain = np.outer(queries.radius[groups], data.norms[rows] + data.radius[nodes])
         gain += np.outer(queries.norms[askers], data.radius[nodes])
-        worst = np.array([self.scores[queries.members[group], -1].min() for group in groups])
-        live = products + gain + _ROUNDING * self._largest >= worst[:, None]
+        margin = products + gain + _ROUNDING * self._largest - self._worst_kth(groups)[:, None]
+        live = margin >= 0
 
+        # Single queries go on together. The most promising nodes are opened first, and the others tested again later.
         single, final = queries.n_children[groups] == 0, data.n_children[nodes] == 0
         open_pairs = live[single] & ~final
-        below = [(groups[single][open_pairs.any(axis=1)], data.children(nodes[open_pairs.any(axis=0)]))]
+        by_promise = np.argsort(-margin[single].max(axis=0, initial=0), kind="stable")
+        waiting, opened = groups[single][open_pairs.any(axis=1)], nodes[by_promise[open_pairs.any(axis=0)[by_promise]]]
+        now, later = np.split(opened, [ceil(len(opened) / 4)])
+        below = [(waiting, later), (waiting, data.children(now))]
         for group, kept in zip(groups[~single], live[~single]):
-            deeper = np.concatenate([nodes[kept & final], data.children(nodes[kept])])
+            wider = kept & (data.radius[nodes] > queries.radius[group])
+            deeper = np.concatenate([nodes[kept & ~wider], data.children(nodes[wider])])
             below.append((queries.children(np.array([group])), deeper))
         return below
 
+    def _worst_kth(self, groups: np.ndarray) -> np.ndarray:
+        """For each query node, a score that all its queries reach k times, if only with the best rows of its centre."""
+        queries, centres = self._queries, self._queries.centre[groups]
+        reached = [self.scores[queries.members[group], -1].min() for group in groups]
+        losses = queries.radius[groups, None] * self._data.norms.take(self.rows[centres], mode="clip")
+        return np.maximum(reached, (self.scores[centres] - losses).min(axis=1))
+
     def _products(self, askers: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """Exact inner products: in doubles while those hold every partial sum, and in slower integers beyond."""
         self.n_products += len(askers) * len(rows)
