@@ -39,10 +39,10 @@ def write_data_folder(folder: Path, tables: Mapping[str, Sequence], part: int =
     return str(folder)
 
 
-def run_sql(query: str, data_dir: str) -> pa.Table:
+def run_sql(query: str, data_dir: str, tables: Iterable[str] = SCHEMAS) -> pa.Table:
     """Run DuckDB SQL over the raw tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in tables:
             path = Path(table_path(data_dir, name))
             connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return pa.table(connection.sql(query))
