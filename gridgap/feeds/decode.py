@@ -6,7 +6,7 @@ null by itself, so one bad value never costs the rest of a response.
 
 from collections.abc import Callable
 from functools import reduce
-from operator import add, or_
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +72,7 @@ def _displacement_records(lists: Column) -> Column:
             index.alias("record_index"),
             entry["year"].alias("year"),
             *(count.alias(group) for group, count in counts.items()),
-            reduce(add, counts.values()).alias("total_displaced"),
+            reduce(F.try_add, counts.values()).alias("total_displaced"),
             reduce(or_, (entry[group].isNull() for group in DISPLACED_GROUPS)).alias("has_unreadable_count"),
         )
 
@@ -108,7 +108,9 @@ DISPLACEMENT = Feed(
     path="$",
     shape=f"struct<{_fields(DISPLACEMENT_LISTS, _YEARLY_COUNTS)}>",
     records=_displacement_records,
-    is_flawed=lambda record: record["year"].isNull() | record["has_unreadable_count"],
+    is_flawed=lambda record: (
+        record["year"].isNull() | record["has_unreadable_count"] | record["total_displaced"].isNull()
+    ),
 )
 FEEDS = (INDICATOR, WEATHER, DISPLACEMENT)
 

@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
 _ISO_DATE = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 
-# Counts stay below this so that adding a few of them cannot overflow.
-_COUNT_LIMIT = 10**18
-
 
 def to_number(text: Column) -> Column:
     """The finite number that a text holds."""
@@ -30,6 +27,8 @@ def to_day(text: Column) -> Column:
 def to_count(value: Column) -> Column:
     """A head count from a variant: a number less its fraction, or integer text. Absent or empty is 0."""
     text = value.try_cast("string")
-    truncated = F.when(F.schema_of_variant(value) != "STRING", text.try_cast("double").try_cast("bigint"))
-    count = F.coalesce(text.try_cast("bigint"), truncated)
-    return F.when(text.isNull() | (text == ""), 0).when(count.between(-_COUNT_LIMIT, _COUNT_LIMIT), count)
+    # A double would round many digits up to the next integer, so only numbers with an exponent go through one.
+    whole_digits = F.regexp_extract(text, r"^(-?\d+)\.\d+$", 1).try_cast("bigint")
+    truncated = F.when(text.contains("E"), text.try_cast("double").try_cast("bigint")).otherwise(whole_digits)
+    count = F.coalesce(text.try_cast("bigint"), F.when(F.schema_of_variant(value) != "STRING", truncated))
+    return F.when(text.isNull() | (text == ""), 0).otherwise(count)

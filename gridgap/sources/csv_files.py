@@ -2,20 +2,14 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gridgap.sources.schemas import SCHEMAS
 from gridgap.sources.warehouse import Warehouse
 
-_OPTIONS = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    # Compare the header with the schema instead of trusting the order of the columns. As everywhere in Spark, the
-    # case of names matters only under spark.sql.caseSensitive.
-    "enforceSchema": False,
-    "mode": "FAILFAST",
-}
+_DIALECT = {"escape": '"'}
 
 
 def csv_path(csv_dir: str, name: str) -> str:
@@ -26,13 +20,21 @@ def csv_path(csv_dir: str, name: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
     """Read a CSV file, or a folder of them, without altering any value. Empty fields become null.
 
-    A wrong header or a value that does not fit its type fails the job. A file whose quoted fields may hold
-    ``line_breaks`` cannot be split between tasks, so a large table of that kind should come as many files.
+    Each record may end in LF or CRLF. A wrong header or a value that does not fit its type fails the job. A file whose
+    quoted fields may hold ``line_breaks`` cannot be split between tasks, so a large table of that kind should come as
+    many files.
     """
-    # Left to detect the line ending itself, the parser would also rewrite it inside quoted fields.
-    header = spark.read.text(path, lineSep="\n").first()
-    ending = "\r\n" if header and header.value.endswith("\r") else "\n"
-    return spark.read.schema(schema).options(**_OPTIONS, multiLine=line_breaks, lineSep=ending).csv(path)
+    if not line_breaks:
+        return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+
+    names = StructType.fromDDL(schema).names
+    text, is_header = F.col("text"), F.col("number") == 1
+    fields = F.from_csv(text, f"{schema}, _unfit string", {**_DIALECT, "columnNameOfCorruptRecord": "_unfit"})
+    has_the_names = F.lower(F.replace(text, F.lit('"'))) == ",".join(names).lower()
+    fits = F.when(is_header, has_the_names).otherwise(F.col("fields._unfit").isNull())
+    refusal = F.raise_error(F.format_string(f"Record %d of %s does not fit ({schema}): %s", "number", "file", text))
+    parsed = _records(spark, path).withColumn("fields", F.explode(F.array(fields)))
+    return parsed.where(F.when(fits, ~is_header).otherwise(refusal)).select(*(f"fields.{name}" for name in names))
 
 
 def load_csv_tables(
@@ -40,8 +42,24 @@ def load_csv_tables(
 ) -> dict[str, DataFrame]:
     """Replace raw tables from the files or folders ``<table>.csv`` and return them as stored.
 
-    A table whose file has a wrong header or an ill-typed value keeps its earlier content, and the job fails.
+    If a file has a wrong header or an ill-typed value, the job fails and all tables keep their earlier content.
     """
     return warehouse.publish(
         {name: read_csv(warehouse.spark, csv_path(csv_dir, name), SCHEMAS[name], line_breaks) for name in names}
     )
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` and ``number`` of each non-blank record of each ``file``.
+
+    Spark's multi-line parser takes one line ending for a whole file or table, and may rewrite it inside quotes. So
+    lines are joined here instead: a line begins a record if the file has an even number of quotes before it.
+    """
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    lines = spark.read.text(path, lineSep="\n").select("value", F.col("_metadata.file_path").alias("file"), place)
+    so_far = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    quotes = F.regexp_count("value", F.lit('"'))
+    marked = lines.withColumn("begins", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
+    numbered = marked.withColumn("number", F.count_if("begins").over(so_far))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    return numbered.groupBy("file", "number").agg(F.regexp_replace(joined, r"\r\z", "").alias("text")).where("text != ''")

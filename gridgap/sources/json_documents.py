@@ -1,18 +1,28 @@
 """Parsing a text column as JSON, strictly."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END = "end of document"
+# Spark limits a parsed value to 128 MiB, and parsing makes a text at most four times as large.
+SURELY_PARSED_BYTES = 32 << 20
 
 
 def with_json_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """Add the variant column ``name``: the parsed ``text``, or null unless that is one complete JSON value.
 
-    Spark's parser stops at the end of the first value and ignores what follows. Parsing the text inside a
-    list, ahead of an end mark, catches that without a second pass.
+    Of repeated keys the last counts. Spark allows that only through a setting, which is turned on here for the session.
+    A text that may have failed for its size alone fails the job, rather than passing as malformed.
+
+    Spark's parser stops at the end of the first value and ignores what follows. Parsing the text inside a list, ahead
+    of a random end mark that no text can know, catches that without a second pass.
     """
-    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
-    is_whole = F.try_variant_get("_enclosed", "$[1]", "string") == _END
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    end = f"end {uuid4().hex}"
+    enclosed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{end}"]')))
+    is_whole = F.try_variant_get("_enclosed", "$[1]", "string") == end
+    too_large = F.raise_error(f"A JSON text of over {SURELY_PARSED_BYTES} bytes is malformed or too large to parse")
     document = F.when(is_whole, F.try_variant_get("_enclosed", "$[0]", "variant"))
+    document = document.when(F.octet_length(text) > SURELY_PARSED_BYTES, too_large)
     return rows.withColumn("_enclosed", enclosed).withColumn(name, document).drop("_enclosed")

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from urllib.error import HTTPError
+from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 import pandas as pd
@@ -14,12 +15,14 @@ from pyspark.sql.types import StructType
 Transport = Callable[[str, float], tuple[int, str]]
 
 _RESPONSES_IN_MEMORY = 256
+# Characters that have a meaning in an address, the sign of an escape among them. All others are escaped for sending.
+_RESERVED = "%:/?#[]@!$&'()*+,;="
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """The default transport. An error status is an answer like any other; a ``file:`` address reads a saved one."""
     try:
-        response = urlopen(Request(url, headers={"Accept": "application/json"}), timeout=timeout)
+        response = urlopen(Request(quote(url, _RESERVED), headers={"Accept": "application/json"}), timeout=timeout)
     except HTTPError as refusal:
         response = refusal
     with response:
