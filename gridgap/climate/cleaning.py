@@ -61,15 +61,19 @@ def temperature_anomalies(climate: DataFrame, z_limit: float = 4.0, min_peers: i
     return scored.where(F.abs("z_score") > z_limit)
 
 
-def solar_unit_suspects(climate: DataFrame, min_readings: int = 30) -> DataFrame:
+def solar_unit_suspects(climate: DataFrame, min_share: float = 0.9) -> DataFrame:
     """Sites whose sun figures look like daily sums in MJ/m² rather than mean W/m², with the converted mean.
 
     The provider reports daily sums and they are stored as they come. Read as watts they are less than a tenth
     of the truth, which adds to the country's urgency and keeps it from being advised to rely on solar power.
+    A site is listed if at least ``min_share`` of its ``readings``, however few, are low enough to be daily sums.
     """
     solar = F.col("solar_irradiance_wm2")
     sites = climate.groupBy(*SITE).agg(
-        F.count(solar).alias("readings"), F.max(solar).alias("max_solar"), F.avg(solar).alias("mean_solar")
+        F.count(solar).alias("readings"),
+        F.avg((solar <= MAX_DAILY_MEGAJOULES).cast("int")).alias("low_share"),
+        F.max(solar).alias("max_solar"),
+        F.avg(solar).alias("mean_solar"),
     )
-    suspects = sites.where((F.col("readings") >= min_readings) & (F.col("max_solar") <= MAX_DAILY_MEGAJOULES))
+    suspects = sites.where(F.col("low_share") >= min_share)
     return suspects.withColumn("converted_mean_solar", F.col("mean_solar") * WATTS_PER_DAILY_MEGAJOULE)
