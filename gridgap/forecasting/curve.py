@@ -23,11 +23,6 @@ SEASON_PRIOR = 10.0
 NOISE_PRIOR = 0.5
 MIN_SIGMA = 1e-6
 
-# Under those wide priors a short series takes any slope and season that fit, and two years on is off by many
-# times its own level. Its priors are therefore the size of a usual yearly change and a usual yearly swing.
-_USUAL_YEARLY_CHANGE = 0.02
-_USUAL_SWING = 0.1
-
 _MAX_ITERATIONS = 500
 
 
@@ -49,7 +44,8 @@ def fit_bending_trend(days: np.ndarray, values: np.ndarray, bend_prior: float =
     """Fit trend, bends, season and noise to distinct, ascending ``days``.
 
     For a given noise level the weights are a small lasso problem, and for given weights the noise level has a
-    closed form. The two are solved in turn, which never raises the objective, until the noise level settles.
+    closed form. The two are solved in turn, which never raises the objective, until the noise level settles. The
+    priors are the same for a series of any length; one of a single date stays flat.
     """
     count = len(days)
     y_scale = np.abs(values).max() or 1.0
@@ -58,20 +54,22 @@ def fit_bending_trend(days: np.ndarray, values: np.ndarray, bend_prior: float =
     changepoints = _changepoints(time)
     smooth = np.column_stack([np.ones(count), time, _harmonics(days) * (count > 1)])
     hinges = np.maximum(time[:, None] - changepoints, 0)
-    precision = _smooth_priors(count, span) ** -2
+    priors = np.array([TREND_PRIOR] * 2 + [SEASON_PRIOR] * 2 * HARMONICS)
 
+    # Within less than a year the harmonics are nearly dependent, which normal equations could not resolve.
+    basis, singular, directions = np.linalg.svd(smooth * priors, full_matrices=False)
     free = np.column_stack([hinges, target])
-    smooth_gram = smooth.T @ smooth
-    cross_gram = smooth.T @ free
-    free_gram = free.T @ free
+    within = basis.T @ free
+    beyond = free - basis @ within
+    beyond_gram = beyond.T @ beyond
     bends = np.zeros(CHANGEPOINTS)
     sigma = max(target.std(), MIN_SIGMA)
     for _ in range(_MAX_ITERATIONS):
         # Solving for the smooth weights in terms of the bends leaves a problem in the bends alone.
-        absorbed = np.linalg.solve(smooth_gram + np.diag(precision * sigma**2), cross_gram)
-        reduced = free_gram - cross_gram.T @ absorbed
+        damping = 1 / (singular**2 + sigma**2)
+        reduced = beyond_gram + (within.T * damping * sigma**2) @ within
         bends = _lasso(reduced[:-1, :-1], reduced[:-1, -1], sigma**2 / bend_prior, bends)
-        weights = absorbed[:, -1] - absorbed[:, :-1] @ bends
+        weights = priors * (directions.T @ (singular * damping * (within[:, -1] - within[:, :-1] @ bends)))
         squared_error = np.sum((target - smooth @ weights - hinges @ bends) ** 2)
         variance = 2 * squared_error / (count + np.sqrt(count**2 + 4 * squared_error / NOISE_PRIOR**2))
         previous, sigma = sigma, max(np.sqrt(variance), MIN_SIGMA)
@@ -79,7 +77,7 @@ def fit_bending_trend(days: np.ndarray, values: np.ndarray, bend_prior: float =
             break
 
     misfit = count * np.log(sigma) + squared_error / (2 * sigma**2)
-    penalty = (sigma / NOISE_PRIOR) ** 2 / 2 + np.abs(bends).sum() / bend_prior + precision @ weights**2 / 2
+    penalty = (sigma / NOISE_PRIOR) ** 2 / 2 + np.abs(bends).sum() / bend_prior + np.sum((weights / priors) ** 2) / 2
     return {
         "date_count": count,
         "y_scale": y_scale,
@@ -127,14 +125,6 @@ def _changepoints(time: np.ndarray) -> np.ndarray:
     return time[np.where(places > 0, places, -1)]
 
 
-def _smooth_priors(count: int, span_days: int) -> np.ndarray:
-    """The prior scales of intercept, slope and harmonics."""
-    if count >= RELIABLE_DATE_COUNT:
-        return np.array([TREND_PRIOR] * 2 + [SEASON_PRIOR] * 2 * HARMONICS)
-    swings = _USUAL_SWING / np.arange(1, HARMONICS + 1) ** 2
-    return np.array([TREND_PRIOR, _USUAL_YEARLY_CHANGE * span_days / YEAR_DAYS, *swings, *swings])
-
-
 def _lasso(gram: np.ndarray, moment: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
     """Minimise ``x @ gram @ x / 2 - moment @ x + penalty * sum(abs(x))`` with an active set."""
     gram = gram + np.eye(len(start)) * 1e-11

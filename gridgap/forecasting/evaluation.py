@@ -54,5 +54,28 @@ def drift(models: DataFrame, new_series: DataFrame, horizon_days: int = HORIZON_
     )
 
 
+def reliability(forecast: DataFrame) -> DataFrame:
+    """Per country of a forecast with its ``observed_demand_index``: how far to trust the future part.
+
+    That is the history it rests on, the range and band width of its predictions, and their ``overshoot`` beyond
+    anything observed. Short series extrapolate badly, and show it here.
+    """
+    past, day, observed = F.col("is_historical"), F.col("forecast_date"), F.col("observed_demand_index")
+    predicted = F.when(~past, F.col("predicted_demand_index"))
+    width = F.when(~past, F.col("upper_bound") - F.col("lower_bound"))
+    return forecast.groupBy("country_code").agg(
+        F.count_if(past).cast("int").alias("date_count"),
+        F.min(day).alias("first_date"),
+        F.max(F.when(past, day)).alias("last_date"),
+        F.min(observed).alias("observed_min"),
+        F.max(observed).alias("observed_max"),
+        F.min(predicted).alias("forecast_min"),
+        F.max(predicted).alias("forecast_max"),
+        F.avg(width).alias("mean_band_width"),
+        F.max_by(width, day).alias("last_band_width"),
+        F.greatest(F.lit(0.0), F.max(predicted) - F.max(observed), F.min(observed) - F.min(predicted)).alias("overshoot"),
+    )
+
+
 def _is_within_bounds() -> Column:
     return F.col("actual").between(F.col("lower_bound"), F.col("upper_bound"))

@@ -7,8 +7,8 @@ from gridgap.feeds.decode import WEATHER, decode
 from gridgap.feeds.ingest import WEATHER_LOAD, missing_records
 from gridgap.forecasting import series
 from gridgap.forecasting.curve import RELIABLE_DATE_COUNT
-from gridgap.forecasting.evaluation import accuracy, backtest, drift
-from gridgap.forecasting.forecast import store_forecast
+from gridgap.forecasting.evaluation import accuracy, backtest, drift, reliability
+from gridgap.forecasting.forecast import observed_and_forecast, store_forecast
 from gridgap.forecasting.models import MODEL_PARAMETERS, fit_lines, fit_models, fit_seasonal_lines
 from gridgap.sources.tables import read_payloads, read_table
 from gridgap.sources.warehouse import Warehouse
@@ -58,6 +58,11 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return accuracy(demand_forecast_backtest(spark, data_dir))
 
 
+def forecast_reliability_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much history each country's forecast rests on, how wide its band gets and how far it strays."""
+    return reliability(observed_and_forecast(_climate(spark, data_dir)))
+
+
 def forecast_drift_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly fetched weather against the forecast from the stored weather, to find models that have gone stale."""
     climate = _climate(spark, data_dir)

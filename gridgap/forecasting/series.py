@@ -18,11 +18,27 @@ SUFFICIENT_RAIN_MM, POINTS_PER_MISSING_MM = 50, 0.2
 
 def demand_index(history: DataFrame) -> Column:
     """The index of a daily weather row. A missing temperature takes the mean of all of ``history``."""
-    temperature = F.coalesce("max_temp_c", history.agg(F.avg("max_temp_c")).scalar())
-    missing_sun = SUFFICIENT_SUN - clamp(F.col("solar_irradiance_wm2"), 0, SUFFICIENT_SUN)
-    missing_rain = SUFFICIENT_RAIN_MM - clamp(F.col("precipitation_mm"), 0, SUFFICIENT_RAIN_MM)
-    heat = temperature * POINTS_PER_DEGREE
-    return heat + missing_sun * POINTS_PER_MISSING_SUN + missing_rain * POINTS_PER_MISSING_MM
+    return F.coalesce("max_temp_c", mean_temperature(history)) * POINTS_PER_DEGREE + _shortfall_points()
+
+
+def mean_temperature(climate: DataFrame) -> Column:
+    """The mean over all rows, dated or not."""
+    return climate.agg(F.avg("max_temp_c")).scalar()
+
+
+def daily_totals(climate: DataFrame) -> DataFrame:
+    """Per country, name and date, null included: all that a forecast needs from the weather, gathered in one scan.
+
+    ``points`` is the summed index of the ``rows``, less the heat of the ``missing_temps`` that have no temperature.
+    """
+    temperature = F.col("max_temp_c")
+    return climate.groupBy("country_code", "country_name", "date").agg(
+        F.count("*").alias("rows"),
+        F.count_if(temperature.isNull()).alias("missing_temps"),
+        F.sum(temperature).alias("temp_sum"),
+        F.sum(F.zeroifnull(temperature) * POINTS_PER_DEGREE + _shortfall_points()).alias("points"),
+        F.min("id").alias("first_id"),
+    )
 
 
 def demand_series(climate: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -59,3 +75,9 @@ def forecast_calendar(climate: DataFrame, horizon_days: int = HORIZON_DAYS) -> D
         is_historical.alias("is_historical"),
         F.when(is_historical, F.col("demand_index")).alias("observed_demand_index"),
     )
+
+
+def _shortfall_points() -> Column:
+    missing_sun = SUFFICIENT_SUN - clamp(F.col("solar_irradiance_wm2"), 0, SUFFICIENT_SUN)
+    missing_rain = SUFFICIENT_RAIN_MM - clamp(F.col("precipitation_mm"), 0, SUFFICIENT_RAIN_MM)
+    return missing_sun * POINTS_PER_MISSING_SUN + missing_rain * POINTS_PER_MISSING_MM

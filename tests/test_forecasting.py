@@ -9,8 +9,8 @@ import pytest
 from gridgap.definitions import definition
 from gridgap.forecasting import queries
 from gridgap.forecasting.curve import evaluate, fit_bending_trend
-from gridgap.forecasting.evaluation import accuracy, backtest
-from gridgap.forecasting.forecast import PREDICTION, demand_forecast, project
+from gridgap.forecasting.evaluation import accuracy, backtest, reliability
+from gridgap.forecasting.forecast import PREDICTION, demand_forecast, observed_and_forecast, project, store_forecast
 from gridgap.forecasting.models import fit_models
 from gridgap.forecasting.series import demand_index, demand_series, forecast_calendar
 from gridgap.sources.tables import read_table
@@ -60,14 +60,15 @@ def test_the_calendar_leaves_gaps_open_and_continues_from_the_last_date(spark):
 
 @pytest.mark.parametrize(
     "values",
-    [true_curve(DAYS) + NOISE, true_curve(DAYS), NOISE, 50.0 + 9 * (DAYS > 19_700), 0.0 * DAYS, 0.0 * DAYS - 7],
-    ids=["noisy", "noiseless", "only noise", "step", "zero", "constant"],
+    [true_curve(DAYS) + NOISE, true_curve(DAYS), NOISE, 50.0 + 9 * (DAYS > 19_700), 0.0 * DAYS, 0.0 * DAYS - 7]
+    + [(true_curve(DAYS) + NOISE)[:count] for count in (60, 365, 729)],
+    ids=["noisy", "noiseless", "only noise", "step", "zero", "constant", "60 dates", "365 dates", "729 dates"],
 )
 def test_the_fit_reaches_the_least_objective_that_reweighted_ridge_finds(values):
-    model, count = fit_bending_trend(DAYS, values), len(DAYS)
-    target, time = values / (np.abs(values).max() or 1), np.linspace(0, 1, count)
+    days, count = DAYS[: len(values)], len(values)
+    model, target, time = fit_bending_trend(days, values), values / (np.abs(values).max() or 1), np.linspace(0, 1, count)
     knots = time[[round(j * (4 * count // 5 - 1) / 25) for j in range(1, 26)]]
-    design = np.column_stack([np.ones(count), time, np.maximum(time[:, None] - knots, 0), *waves(DAYS)])
+    design = np.column_stack([np.ones(count), time, np.maximum(time[:, None] - knots, 0), *waves(days)])
 
     def objective(weights, sigma):
         misfit = count * np.log(sigma) + np.sum((target - design @ weights) ** 2) / (2 * sigma**2)
@@ -102,13 +103,67 @@ def test_the_spread_equals_that_of_simulated_future_bends():
     assert evaluate(model, DAYS[-1:] + 730)[1][0] == pytest.approx(simulated, rel=0.03)
 
 
-def test_short_series_get_tame_forecasts(spark):
-    first = date(2024, 1, 1)
-    climate = weather(spark, ("one", first, 30), ("two", first, 30), ("two", first + timedelta(1), 34), ("no", None, 1))
-    rows = demand_forecast(climate).toPandas().set_index("country_code")
+def test_one_more_date_barely_moves_a_forecast():
+    future = DAYS[729] + np.arange(1, 731)
+    models = (fit_bending_trend(DAYS[:count], (true_curve(DAYS) + NOISE)[:count]) for count in (729, 730))
+    shorter, longer = (evaluate(model, future)[0] for model in models)
+    assert np.abs(shorter - longer).max() < 0.3
+
+
+@pytest.mark.parametrize("count", [2, 5, 13, 30])
+def test_rounding_errors_do_not_move_the_forecast_of_a_short_series(count):
+    values, future = (true_curve(DAYS) + NOISE)[:count], DAYS[count] + np.arange(730)
+    first, second = (evaluate(fit_bending_trend(DAYS[:count], values + noise), future) for noise in (0, 1e-14 * NOISE[:count]))
+    assert np.abs(np.subtract(first, second)).max() < 1e-4
+
+
+def test_short_series_are_forecast_and_the_report_shows_what_they_rest_on(spark):
+    first, second = date(2024, 1, 1), date(2024, 1, 2)
+    climate = weather(spark, ("one", first, 30), ("two", first, 30), ("two", second, 34), ("no", None, 1))
+    forecast = observed_and_forecast(climate)
+    rows, report = forecast.toPandas().set_index("country_code"), rows_of(reliability(forecast))
     assert rows.index.value_counts().to_dict() == {"one": 731, "two": 732}
     assert (rows.predicted_demand_index["one"] == 85).all()
-    assert rows.predicted_demand_index["two"].between(80, 96).all()
+    assert report[0][:8] == ("one", 1, first, first, 85, 85, 85, 85) and report[0][-1] == 0
+
+    future = rows[~rows.is_historical].loc["two"].sort_values("forecast_date")
+    (low, high), widths = future.predicted_demand_index.agg(["min", "max"]), future.upper_bound - future.lower_bound
+    assert report[1][:6] == ("two", 2, first, second, 85, 91)
+    assert report[1][6:] == pytest.approx((low, high, widths.mean(), widths.iloc[-1], max(high - 91, 85 - low)))
+
+
+def test_a_forecast_reads_each_weather_row_once(spark, small_dir):
+    climate, rows_read = read_table(spark, small_dir, "raw_climate"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    demand_forecast(climate.mapInArrow(counted, climate.schema)).count()
+    assert rows_read.value == climate.count()
+
+
+def test_weather_without_any_temperature_leaves_the_stored_forecast_alone(spark, warehouse):
+    store_forecast(weather(spark, ("A", date(2024, 1, 1), 30)), warehouse)
+    with pytest.raises(Exception, match="no temperature"):
+        store_forecast(weather(spark, ("A", date(2024, 1, 1))), warehouse)
+    assert warehouse.read("demand_forecast").count() == 731
+
+
+def test_returned_model_parameters_yield_the_returned_objective(spark, sample_dir, forecast):
+    fits, history = queries.demand_changepoint_fit(spark, sample_dir).collect(), forecast[forecast.is_historical]
+    sizes = history.groupby("country_code").size()
+    assert {fit.country_code: fit.date_count for fit in fits} == sizes[sizes >= 730].to_dict()
+    for code, count, y_scale, intercept, slope, bends, season, sigma, objective in fits:
+        rows = history[history.country_code == code].sort_values("forecast_date")
+        days = day_numbers(rows.forecast_date)
+        time = (days - days[0]) / (days[-1] - days[0])
+        knots = time[[round(j * (4 * count // 5 - 1) / 25) for j in range(1, 26)]]
+        level = intercept + slope * time + np.maximum(time[:, None] - knots, 0) @ bends + np.dot(season, waves(days))
+        misfit = count * np.log(sigma) + np.sum((rows.observed_demand_index / y_scale - level) ** 2) / (2 * sigma**2)
+        priors = 2 * sigma**2 + np.abs(bends).sum() / 0.05 + (intercept**2 + slope**2) / 50 + np.dot(season, season) / 200
+        assert misfit + priors == pytest.approx(objective, abs=1e-5)
 
 
 def test_awkward_weather_gives_finite_ordered_bounds(spark, awkward_dir):
@@ -160,6 +215,12 @@ def test_the_backtest_beats_a_constant_and_its_bounds_hold(spark, sample_dir):
     assert dict(rows_of(accuracy(tested), "country_code", "error_ratio")) == pytest.approx(ratios.to_dict())
 
 
+def test_accuracy_sums_up_a_backtest(spark):
+    columns = ", ".join(["country_code string", *(f"{name} double" for name in ("actual", "baseline", *PREDICTION))])
+    tested = frame(spark, columns, [("A", 10, 15, 13, 11, 15), ("A", 20, 15, 19, 17, 20)])
+    assert rows_of(accuracy(tested)) == [("A", 2, 1, 2, 0.4, 0.5)]
+
+
 def test_held_out_values_never_reach_the_model(spark):
     def series(code, length, jump):
         values = (true_curve(DAYS) + NOISE)[:length] + jump * (np.arange(length) >= length - 365)
