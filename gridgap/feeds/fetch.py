@@ -1,15 +1,21 @@
 """Sending requests and storing every attempt as it came back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from gridgap.functions.keys import fresh_ids
 from gridgap.functions.mapping import mapped
-from gridgap.sources.schemas import INDICATOR_CODES, SCHEMAS
+from gridgap.sources.recordings import replay
+from gridgap.sources.schemas import INDICATOR_CODES, SCHEMAS, with_declared_columns
 from gridgap.sources.warehouse import Warehouse
 from gridgap.sources.web import Transport, fetch, http_get
 
 PAYLOADS_TABLE = "feed_payloads"
 
+# Takes requests with a url and a timeout, and the number of the attempt. Adds fetched_at, status, body and error.
+Sender = Callable[[DataFrame, int], DataFrame]
+
 # How long each provider is given to answer.
 TIMEOUT_SECONDS = {"indicator": 15.0, "weather": 30.0, "displacement": 20.0}
 
@@ -22,18 +28,26 @@ INDICATOR_NAMES = {
 }
 
 
-def fetch_responses(
-    manifest: DataFrame, warehouse: Warehouse, transport: Transport = http_get, tasks: int = 8
-) -> DataFrame:
+def over_network(transport: Transport = http_get, tasks: int = 8) -> Sender:
+    """Sends requests from this many tasks at once."""
+    return lambda requests, _: fetch(requests, transport, tasks)
+
+
+def from_recordings(recordings: DataFrame) -> Sender:
+    """Answers requests from recorded calls."""
+    return lambda requests, attempt: replay(requests, recordings, attempt)
+
+
+def store_attempts(manifest: DataFrame, warehouse: Warehouse, send: Sender, attempt: int = 1) -> DataFrame:
     """Send the manifest's requests, append the attempts to ``feed_payloads`` and return them as stored.
 
     Bodies are kept undecoded, so a load can be repeated or corrected without asking the providers again.
     """
     warehouse.create(PAYLOADS_TABLE, SCHEMAS[PAYLOADS_TABLE])
-    stored = warehouse.read(PAYLOADS_TABLE)
-    attempts = fetch(manifest.withColumn("timeout", mapped("feed", TIMEOUT_SECONDS)), transport, tasks)
+    attempts = send(manifest.withColumn("timeout", mapped("feed", TIMEOUT_SECONDS)), attempt)
     labels = {
-        "payload_id": fresh_ids(stored, "payload_id"),
+        "payload_id": fresh_ids(warehouse.greatest(PAYLOADS_TABLE, "payload_id")),
         "indicator_name": mapped("indicator_code", INDICATOR_NAMES),
     }
-    return warehouse.append(PAYLOADS_TABLE, attempts.withColumns(labels).select(*stored.columns))
+    rows = with_declared_columns(attempts.withColumns(labels), SCHEMAS[PAYLOADS_TABLE])
+    return warehouse.append(PAYLOADS_TABLE, rows, rising=["payload_id"])

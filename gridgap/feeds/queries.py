@@ -6,6 +6,7 @@ from gridgap.climate.cleaning import coverage_gaps
 from gridgap.feeds import manifest
 from gridgap.feeds.audit import load_audit
 from gridgap.feeds.decode import DISPLACEMENT, INDICATOR, WEATHER, decode
+from gridgap.feeds.fetch import from_recordings, store_attempts
 from gridgap.feeds.ingest import DISPLACEMENT_LOAD, INDICATOR_LOAD, WEATHER_LOAD, Load, ingest
 from gridgap.feeds.revisions import merge_revisions
 from gridgap.sources.schemas import LOAD_ORDER
@@ -32,6 +33,13 @@ def weather_gap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.gap_requests(gaps, read_table(spark, data_dir, "weather_sites"))
 
 
+def fetch_feed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request of a full fetch, answered by its first recorded call, stored and read back."""
+    send = from_recordings(read_table(spark, data_dir, "feed_recordings"))
+    stored = store_attempts(request_manifest(spark, data_dir), Warehouse.scratch(spark), send)
+    return stored.drop("payload_id", "fetched_at")
+
+
 def decode_indicator_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per yearly value reported in the indicator responses."""
     return decode(read_payloads(spark, data_dir), INDICATOR).drop("fetched_at")

@@ -1,6 +1,6 @@
 """Generated keys."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Stands for null inside a surrogate key. Keys already stored in SQL warehouses were made with this text.
@@ -9,10 +9,15 @@ NULL_KEY_PART = "_dbt_utils_surrogate_key_null_"
 
 def surrogate_key(*columns: str) -> Column:
     """A key that is never null and equal for rows that agree in ``columns``."""
-    parts = [F.coalesce(F.col(column).cast("string"), F.lit(NULL_KEY_PART)) for column in columns]
-    return F.md5(F.concat_ws("-", *parts))
+    return F.expr(surrogate_key_sql(*columns))
 
 
-def fresh_ids(stored: DataFrame, column: str) -> Column:
-    """Unique ids above all stored ones. They rise within a partition and have gaps between partitions."""
-    return F.zeroifnull(stored.agg(F.max(column)).scalar()) + 1 + F.monotonically_increasing_id()
+def surrogate_key_sql(*columns: str) -> str:
+    """:func:`surrogate_key` as SQL."""
+    parts = ", ".join(f"coalesce(string(`{column}`), '{NULL_KEY_PART}')" for column in columns)
+    return f"md5(concat_ws('-', {parts}))"
+
+
+def fresh_ids(greatest: Column) -> Column:
+    """Unique ids above the ``greatest`` stored one, if any. They rise through the partitions, with gaps between those."""
+    return F.zeroifnull(greatest) + 1 + F.monotonically_increasing_id()

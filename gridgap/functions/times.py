@@ -1,5 +1,6 @@
-"""Timestamps without a zone, which is how all tables keep them."""
+"""Dates, and timestamps without a zone, which is how all tables keep them."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -14,3 +15,11 @@ def timestamp_literal(moment: datetime) -> Column:
 def utc_now() -> Column:
     """The start of the running query in UTC, the same in all rows."""
     return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+
+
+def in_years(column: str, years: Collection[int]) -> Column:
+    """Whether a date lies in one of these years from 1 to 9999, as ranges by which a Parquet reader can skip data."""
+    firsts = sorted(year for year in years if year - 1 not in years)
+    lasts = sorted(year for year in years if year + 1 not in years)
+    spans = (f"`{column}` BETWEEN DATE'{first:04}-01-01' AND DATE'{last:04}-12-31'" for first, last in zip(firsts, lasts))
+    return F.expr(" OR ".join(spans) or "false")

@@ -21,8 +21,8 @@ def yearly_indicators(indicators: DataFrame) -> DataFrame:
     return merged.select("country_code", "country_name", "year", *INDICATOR_CODES)
 
 
-def monthly_climate(climate: DataFrame) -> DataFrame:
-    """Mean sun, heat and wind and total rain per country and month, over all sites and repeated days."""
+def monthly_climate(climate: DataFrame, *extra: Column) -> DataFrame:
+    """Mean sun, heat and wind, total rain and any ``extra`` aggregates per country and month, over all rows."""
     month = [F.year("date").alias("year"), F.month("date").alias("month")]
     return climate.groupBy("country_code", "country_name", *month).agg(
         exact_mean("solar_irradiance_wm2", 2).alias("avg_solar_irradiance"),
@@ -30,6 +30,7 @@ def monthly_climate(climate: DataFrame) -> DataFrame:
         round_decimal(exact_sum("precipitation_mm"), 2).alias("total_precipitation_mm"),
         exact_mean("wind_speed_ms", 2).alias("avg_wind_speed_ms"),
         F.count("*").alias("days_recorded"),
+        *extra,
     )
 
 

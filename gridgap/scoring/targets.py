@@ -11,6 +11,7 @@ from gridgap.scoring.scores import SCORE
 from gridgap.scratch import checkpoint
 from gridgap.sources.schemas import INDICATOR_CODES
 
+TARGETS_TABLE = "deployment_targets"
 RANK = "deployment_priority_rank"
 TIER = "priority_tier"
 
@@ -44,13 +45,24 @@ def backfilled_targets(scores: DataFrame, floors: Mapping[str, float] = TIER_FLO
     All four come from that one year, so that they describe the same moment. Scores and ranks stay as they
     are: a filled-in access can stand beside a vulnerability of 100.
     """
-    year_with_access = F.when(F.col("electricity_access_pct").isNotNull(), F.col("year"))
-    donor = F.max_by(F.struct("year", *INDICATOR_CODES), year_with_access)
-    targets = rank_targets(last_per_key(scores, ["country_code"], ["year"], donor=donor), floors)
-    filled = {name: F.coalesce(name, f"donor.{name}") for name in INDICATOR_CODES}
-    return targets.withColumns({**filled, "donor_year": F.col("donor.year")}).drop("donor")
+    return _filled(rank_targets(last_per_key(scores, ["country_code"], ["year"], donor=_donor()), floors))
+
+
+def backfill(targets: DataFrame, scores: DataFrame) -> DataFrame:
+    """Like :func:`backfilled_targets`, for targets that are ranked already."""
+    return _filled(targets.join(scores.groupBy("country_code").agg(_donor().alias("donor")), "country_code"))
 
 
 def by_priority(targets: DataFrame) -> DataFrame:
     """Sort targets with the most urgent first, and ties by country code."""
     return targets.orderBy(RANK, "country_code")
+
+
+def _donor() -> Column:
+    year_with_access = F.when(F.col("electricity_access_pct").isNotNull(), F.col("year"))
+    return F.max_by(F.struct("year", *INDICATOR_CODES), year_with_access)
+
+
+def _filled(targets: DataFrame) -> DataFrame:
+    filled = {name: F.coalesce(name, f"donor.{name}") for name in INDICATOR_CODES}
+    return targets.withColumns({**filled, "donor_year": F.col("donor.year")}).drop("donor")

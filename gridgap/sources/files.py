@@ -34,10 +34,15 @@ class Location:
         """Whether a file, rather than a folder or nothing, lies here."""
         return self._file_system.isFile(self._hadoop_path)
 
-    def last_match(self, pattern: str) -> str | None:
-        """The name that sorts last among this folder's entries that fit a glob pattern."""
-        matches = self._file_system.globStatus((self / pattern)._hadoop_path)
-        return matches[-1].getPath().getName() if matches else None
+    def matches(self, pattern: str) -> list[str]:
+        """The sorted paths, from this folder on, that fit a glob pattern."""
+        found = self._file_system.globStatus((self / pattern)._hadoop_path) or ()
+        depth = 1 + pattern.count("/")
+        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+
+    def remove(self) -> None:
+        """Delete this file or folder."""
+        self._file_system.delete(self._hadoop_path, True)
 
     def read_json(self) -> Any:
         """The content of this JSON file."""

@@ -11,6 +11,10 @@ SCHEMAS = {
         "indicator_code string, indicator_name string, fetched_at timestamp_ntz, status int, "
         "body string, error string"
     ),
+    "feed_recordings": (
+        "recording_id bigint, url string, recorded_at timestamp_ntz, elapsed_ms bigint, status int, body string, "
+        "error string"
+    ),
     "raw_indicators": (
         "id bigint, country_code string, country_name string, indicator_code string, "
         "indicator_name string, year int, value double, ingested_at timestamp_ntz"
@@ -36,6 +40,9 @@ SCHEMAS = {
     "raw_supplies": "id string, name string, cost bigint, perishable boolean, sku string",
 }
 
+# What a warehouse partitions a table of this name by, unless it is created otherwise.
+PARTITIONS = {"raw_climate": "year(date)"}
+
 COUNTRY_YEAR = ("country_code", "year")
 SITE = ("country_code", "city")
 SITE_DAY = (*SITE, "date")

@@ -2,44 +2,62 @@
 
 Overwriting a Parquet folder in place shows readers a half-written table and loses the old one if the job
 dies. Here every write goes to a new folder, and a small version file, created last, lists the folders that
-make up the table. Nothing is deleted, so a reader keeps the version that it started on. A table takes one
-writer at a time.
+make up the table. A reader keeps the version that it started on. A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import partial, reduce
+from itertools import zip_longest
+from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridgap.operators.latest import apply_changes
 from gridgap.scratch import scratch_path
-from gridgap.session import run_together
+from gridgap.session import local_defaults, run_together, set_if_unset
 from gridgap.sources.files import Location
-from gridgap.sources.schemas import with_declared_columns
+from gridgap.sources.schemas import PARTITIONS, with_declared_columns
 
-# Upserts are merged when the table is read, until there are this many; then it is written anew.
+# Upserts are merged when the table is read, until a partition has this many; then that partition is written anew.
 MAX_UNMERGED_UPSERTS = 16
 # Likewise for the small batches that a stream appends.
 MAX_UNMERGED_BATCHES = 256
+ROWS_PER_FILE = 1_000_000
 
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been stored yet."""
 
 
+class View(NamedTuple):
+    """SQL expressions over the rows of the table ``source`` that meet a condition."""
+
+    source: str
+    select: Sequence[str] = ("*",)
+    where: str = "true"
+
+
 class _Version(NamedTuple):
-    number: int
     schema: str
     initial_files: str | None = None
+    partition_by: str | None = None
+    # Oldest first, each as <table>/data/<write> or <table>/data/<write>/part=<partition>.
     folders: Sequence[str] = ()
+    last_written: Sequence[str] = ()
     keys: Sequence[str] = ()
     newest_by: Sequence[str] = ()
     batch_id: int | None = None
+    greatest: Mapping[str, str] | None = None
+    view: View | None = None
+    release: str | None = None
 
 
 class Warehouse:
@@ -48,110 +66,269 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root)
+        self._own_writes: set[str] = set()
+        self._known_versions: dict[str, int] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared checkpoint folder, for one-off runs."""
         return cls(spark, scratch_path(spark))
 
+    def reopened(self) -> Warehouse:
+        """This warehouse as a new session finds it, which knows nothing but its place."""
+        session = self.spark.newSession()
+        set_if_unset(session, local_defaults(session))
+        return Warehouse(session, self.root.path)
+
+    def names(self) -> list[str]:
+        """All tables and views."""
+        return [name for name in self.root.matches("[^_]*") if self.exists(name)]
+
     def exists(self, name: str) -> bool:
         """Whether a write to this table has ever been completed."""
         return self._current(name) is not None
 
-    def read(self, name: str) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        version = self._current(name)
-        if version is None:
-            raise MissingTableError(f"There is no table {name} in {self.root.path}")
-        initial = [self._scan(version, [version.initial_files])] if version.initial_files else []
-        paths = [self._path(name, folder) for folder in version.folders]
-        if not version.keys:
-            return reduce(DataFrame.union, [*initial, self._scan(version, paths)])
-        base, *upserts = [*initial, *(self._scan(version, [path]) for path in paths)]
-        return apply_changes(base, upserts, version.keys, version.newest_by)
-
-    def create(self, name: str, schema: str, initial_files: str | None = None) -> None:
-        """Create a table if it is absent: empty, or starting from Parquet files that stay where they are."""
+    def read(self, name: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table or view as it is now. Later writes do not change the returned rows.
+
+        Naming ``partitions`` skips the folders of all others. It is no filter: initial files are read regardless.
+        """
+        return self._rows(self._required(name), partitions)
+
+    def register(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """Make these tables and views, by default all, available to the session's SQL under their names."""
+        return _registered({name: self.read(name) for name in (self.names() if names is None else names)})
+
+    def greatest(self, name: str, column: str) -> Column:
+        """A column's largest value. It takes no scan if the last write was an append in which the column was rising."""
+        version = self._required(name)
+        if column in (version.greatest or ()):
+            return F.lit(version.greatest[column]).cast(StructType.fromDDL(version.schema)[column].dataType)
+        return self._rows(version).agg(F.max(column)).scalar()
+
+    def create(self, name: str, schema: str, initial_files: str | None = None, partition_by: str | None = None) -> None:
+        """Create a table if it is absent: empty, or starting from Parquet files that stay where they are.
+
+        All that is written to it later is kept apart by the value of ``partition_by``, an integer SQL expression.
+        """
         if not self.exists(name):
             address = initial_files and Location(self.spark, initial_files).uri()
-            self._commit(name, _Version(0, _ddl(StructType.fromDDL(schema)), address))
+            self._commit(name, _Version(_ddl(StructType.fromDDL(schema)), address, partition_by or PARTITIONS.get(name)))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        previous = self._current(name)
-        number = previous.number + 1 if previous else 0
-        version = _Version(number, _ddl(rows.schema), folders=[self._write(name, rows)])
+        version = self._replacement(name, rows)
         self._commit(name, version)
-        return self._last_written(name, version)
-
-    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace independent tables side by side, and make each available to SQL under its name."""
-        writes = (partial(self.replace, name, rows) for name, rows in tables.items())
-        stored = dict(zip(tables, run_together(self.spark, *writes)))
-        for name, rows in stored.items():
-            rows.createOrReplaceTempView(name)
-        return stored
-
-    def append(self, name: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        return self._rows(version)
+
+    @contextmanager
+    def release(self) -> Iterator[Release]:
+        """Replace several tables and views. All change at once when the block ends, and none does if it fails."""
+        release, token = Release(self), uuid4().hex
+        yield release
+        for name, version in release.versions.items():
+            self._commit(name, version, token)
+        self._release_file(token).create_json(list(release.versions))
+        _registered(release.contents)
+
+    def publish(self, tables: Mapping[str, DataFrame | View]) -> dict[str, DataFrame]:
+        """Replace independent tables and views in one release, and make each available to SQL under its name."""
+        with self.release() as release:
+            return release.add(tables)
+
+    def append(self, name: str, rows: DataFrame, batch_id: int | None = None, rising: Sequence[str] = ()) -> DataFrame:
         """Add ``rows`` to the table, creating it if absent, and return just them as stored.
 
-        A stream passes its ``batch_id``, so that a batch which is replayed after a crash is not added twice.
+        A stream passes its ``batch_id``, so that a batch which is replayed after a crash is not added twice. In the
+        ``rising`` columns all new values must exceed the stored ones; see :meth:`greatest`.
         """
-        version = self._current(name)
-        if version and batch_id is not None:
+        if batch_id is not None and (version := self._current(name)):
             if version.batch_id == batch_id:
-                return self._last_written(name, version)
-            if len(version.folders) >= MAX_UNMERGED_BATCHES:
-                self.replace(name, self.read(name))
-        return self._last_written(name, self._extend(name, rows, batch_id=batch_id))
+                return self._scan(version, version.last_written)
+            self._merge_crowded(name, version, MAX_UNMERGED_BATCHES - 1)
+        version = self._extended(name, rows, keys=())
+        added, greatest = self._scan(version, version.last_written), None
+        if rising:
+            found = added.agg(*(F.max(column).cast("string").alias(column) for column in rising)).first().asDict()
+            greatest = version.greatest if None in found.values() else found
+        self._commit(name, version._replace(batch_id=batch_id, greatest=greatest))
+        return added
 
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], newest_by: Sequence[str] = ()) -> None:
         """Insert or update ``rows``, which hold each key once, without rewriting the other rows.
 
-        A stored row stays if it is greater in the ``newest_by`` columns. Repeating an upsert changes nothing.
+        A stored row stays if it is greater in the ``newest_by`` columns. Repeating an upsert changes nothing. In a
+        partitioned table, the keys must decide the partition.
         """
-        if len(self._extend(name, rows, keys, newest_by).folders) > MAX_UNMERGED_UPSERTS:
-            self.replace(name, self.read(name))
-
-    def _extend(
-        self,
-        name: str,
-        rows: DataFrame,
-        keys: Sequence[str] = (),
-        newest_by: Sequence[str] = (),
-        batch_id: int | None = None,
-    ) -> _Version:
+        version = self._extended(name, rows, keys)._replace(keys=keys, newest_by=newest_by, greatest=None)
+        self._commit(name, version)
+        self._merge_crowded(name, version, MAX_UNMERGED_UPSERTS)
+
+    def compact(self, name: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+        """Rewrite the partitions that have more files than their rows need. No row changes; initial files stay."""
+        version = self._required(name)
+        self._merge(name, version, list(_by_partition(version.folders).values()), rows_per_file)
+
+    def superseded(self, name: str) -> list[str]:
+        """A table's data folders, from the root on, that no table or view uses: old versions and unfinished writes."""
+        versions = [self._required(other) for other in self.names()]
+        used = {folder for version in versions for folder in version.folders}
+        # A stream may still have to replay its last batch.
+        used |= {folder for version in versions if version.batch_id is not None for folder in version.last_written}
+        partly_used = {folder.partition("/part=")[0] for folder in used}
+        writes, partitions = (set(self.root.matches(f"{name}/data/{pattern}")) for pattern in ("*", "*/part=*"))
+        stale = {folder for folder in partitions - used if folder.partition("/part=")[0] in partly_used}
+        return sorted(writes - partly_used | stale)
+
+    def discard_own_superseded(self, name: str) -> None:
+        """Remove the :meth:`superseded` folders that this very object wrote. What other runs wrote is never removed."""
+        for folder in self.superseded(name):
+            if folder.partition("/part=")[0] in self._own_writes:
+                (self.root / folder).remove()
+
+    def _replacement(self, name: str, rows: DataFrame) -> _Version:
+        previous = self._current(name)
+        partition_by = previous.partition_by if previous and not previous.view else PARTITIONS.get(name)
+        return _Version(_ddl(rows.schema), None, partition_by, self._write(name, rows, partition_by))
+
+    def _extended(self, name: str, rows: DataFrame, keys: Sequence[str]) -> _Version:
         schema = _ddl(rows.schema)
-        previous = self._current(name) or _Version(-1, schema)
+        previous = self._current(name) or _Version(schema, partition_by=PARTITIONS.get(name))
+        if previous.view:
+            raise ValueError(f"{name} is a view")
         if schema != previous.schema:
             raise ValueError(f"{name} has the columns ({previous.schema}), not ({schema})")
         if previous.keys and list(previous.keys) != list(keys):
             raise ValueError(f"{name} takes only upserts by {', '.join(previous.keys)}")
-        folders = [*previous.folders, self._write(name, rows)]
-        version = _Version(previous.number + 1, schema, previous.initial_files, folders, keys, newest_by, batch_id)
-        self._commit(name, version)
-        return version
+        written = self._write(name, rows, previous.partition_by)
+        return previous._replace(folders=[*previous.folders, *written], last_written=written, batch_id=None)
+
+    def _merge_crowded(self, name: str, version: _Version, max_folders: int) -> None:
+        crowded = [folders for folders in _by_partition(version.folders).values() if len(folders) > max_folders]
+        self._merge(name, version, crowded, ROWS_PER_FILE)
+
+    def _merge(self, name: str, version: _Version, partitions: list[list[str]], rows_per_file: int) -> None:
+        def merged(folders: list[str]) -> list[str]:
+            rows = self._rows(version._replace(initial_files=None, folders=folders, view=None))
+            files = max(ceil(rows.count() / rows_per_file), 1)
+            if len(rows.inputFiles()) <= files and (len(folders) == 1 or not version.keys):
+                return folders
+            return self._write(name, rows.repartition(files), version.partition_by)
+
+        before = {folder for folders in partitions for folder in folders}
+        results = run_together(self.spark, *(partial(merged, folders) for folders in partitions))
+        after = [folder for folders in results for folder in folders]
+        if set(after) != before:
+            untouched = [folder for folder in version.folders if folder not in before]
+            self._commit(name, version._replace(folders=[*untouched, *after]))
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+        folder = f"{name}/data/{uuid4().hex}"
+        self._own_writes.add(folder)
+        target = self.root / folder
+        if not partition_by:
+            rows.write.parquet(target.path)
+            return [folder]
+        rows.withColumn("part", F.expr(partition_by)).write.partitionBy("part").parquet(target.path)
+        return [f"{folder}/{partition}" for partition in target.matches("part=*")]
+
+    def _commit(self, name: str, version: _Version, release: str | None = None) -> None:
+        self._version_file(name, self._count_versions(name)).create_json(version._replace(release=release)._asdict())
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = uuid4().hex
-        rows.write.parquet(self._path(name, folder))
-        return folder
+    def _current(self, name: str) -> _Version | None:
+        for number in reversed(range(self._count_versions(name))):
+            version = _Version(**self._version_file(name, number).read_json())
+            if not version.release or self._release_file(version.release).exists():
+                return version
+        return None
+
+    def _required(self, name: str) -> _Version:
+        if version := self._current(name):
+            return version
+        raise MissingTableError(f"There is no table {name} in {self.root.path}")
+
+    def _count_versions(self, name: str) -> int:
+        """Versions are numbered without gaps, so growing strides from the last known one find the end without a listing."""
+        count, stride = self._known_versions.get(name, 0), 1
+        while stride:
+            if self._version_file(name, count + stride - 1).exists():
+                count, stride = count + stride, stride * 2
+            else:
+                stride //= 2
+        self._known_versions[name] = count
+        return count
+
+    def _version_file(self, name: str, number: int) -> Location:
+        return self.root / name / f"{number:012d}.json"
+
+    def _release_file(self, token: str) -> Location:
+        return self.root / "_releases" / f"{token}.json"
+
+    def _rows(self, version: _Version, partitions: Collection[int] | None = None) -> DataFrame:
+        folders = _by_partition(version.folders)
+        if version.partition_by and partitions is not None:
+            folders = {partition: folders[str(partition)] for partition in partitions}
+        initial = [self._read(version, [version.initial_files])] if version.initial_files else []
+        if version.keys and any(folders.values()):
+            layers = (self._scan(version, [*filter(None, layer)]) for layer in zip_longest(*folders.values()))
+            base, *upserts = [*initial, *layers]
+            rows = apply_changes(base, upserts, version.keys, version.newest_by)
+        else:
+            own = [folder for of_partition in folders.values() for folder in of_partition]
+            rows = reduce(DataFrame.union, [*initial, self._scan(version, own)] if own or not initial else initial)
+        if not version.view:
+            return rows
+        view = View(*version.view)
+        return rows.where(view.where).selectExpr(*view.select)
+
+    def _scan(self, version: _Version, folders: Sequence[str]) -> DataFrame:
+        return self._read(version, [(self.root / folder).path for folder in folders])
+
+    def _read(self, version: _Version, paths: Sequence[str]) -> DataFrame:
+        return with_declared_columns(self.spark.read.schema(version.schema).parquet(*paths), version.schema)
 
-    def _commit(self, name: str, version: _Version) -> None:
-        (self.root / name / f"{version.number:012d}.json").create_json(version._asdict())
 
-    def _current(self, name: str) -> _Version | None:
-        newest = (self.root / name).last_match("[0-9]*.json")
-        return _Version(**(self.root / name / newest).read_json()) if newest else None
+class Release:
+    """Tables and views that are written but not yet visible; see :meth:`Warehouse.release`."""
 
-    def _path(self, name: str, folder: str) -> str:
-        return (self.root / name / "data" / folder).path
+    def __init__(self, warehouse: Warehouse) -> None:
+        self._warehouse = warehouse
+        self.versions: dict[str, _Version] = {}
+        self.contents: dict[str, DataFrame] = {}
 
-    def _last_written(self, name: str, version: _Version) -> DataFrame:
-        return self._scan(version, [self._path(name, version.folders[-1])])
+    def add(self, tables: Mapping[str, DataFrame | View]) -> dict[str, DataFrame]:
+        """Write independent tables side by side, and return them as stored for later ones to build on.
 
-    def _scan(self, version: _Version, paths: Sequence[str]) -> DataFrame:
-        return with_declared_columns(self.spark.read.schema(version.schema).parquet(*paths), version.schema)
+        A view copies nothing. It keeps showing its source as that is now, or as it has been added to this release.
+        """
+        warehouse = self._warehouse
+
+        def version_of(name: str, content: DataFrame | View) -> _Version:
+            if not isinstance(content, View):
+                return warehouse._replacement(name, content)
+            source = self.versions.get(content.source) or warehouse._required(content.source)
+            if source.view:
+                raise ValueError(f"{content.source} is a view itself")
+            return source._replace(view=content)
+
+        versions = run_together(warehouse.spark, *(partial(version_of, *table) for table in tables.items()))
+        added = dict(zip(tables, map(warehouse._rows, versions)))
+        self.versions |= dict(zip(tables, versions))
+        self.contents |= added
+        return added
+
+
+def _by_partition(folders: Sequence[str]) -> dict[str, list[str]]:
+    grouped = defaultdict(list)
+    for folder in folders:
+        grouped[folder.partition("/part=")[2]].append(folder)
+    return grouped
+
+
+def _registered(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    return tables
 
 
 def _ddl(schema: StructType) -> str:

@@ -22,13 +22,13 @@ from gridgap.streaming.sinks import TableSink
 def keep_daily_weather(payloads: DataFrame, sink: TableSink) -> StreamingQuery:
     """Keep one row per site and day from the latest fetch that reported it, in whatever order they arrive.
 
-    Records without a city or date go to ``<table>_quarantine``.
+    Records without a city or date go to ``<table>_quarantine``. Years that no batch touches are never rewritten.
     """
     warehouse, quarantine = sink.warehouse, f"{sink.table}_quarantine"
     is_whole = WEATHER_LOAD.has_whole_key()
     schema = decode(payloads, WEATHER).schema.toDDL()
-    for table in (sink.table, quarantine):
-        warehouse.create(table, schema)
+    warehouse.create(sink.table, schema, partition_by="year(date)")
+    warehouse.create(quarantine, schema)
 
     def store(batch: DataFrame, _: int) -> None:
         records = checkpoint(decode(use_all_cores(batch), WEATHER))

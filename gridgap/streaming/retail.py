@@ -1,46 +1,58 @@
 """Streams over raw orders and order lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridgap.operators.skew import first_sightings
 from gridgap.retail import marts, staging
+from gridgap.session import run_together
 from gridgap.streaming.sinks import TableSink
 
+_ORDER_PARTITION = "pmod(xxhash64(order_id), 32)"
+
 
 def keep_order_items(
     items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame, sink: TableSink
 ) -> StreamingQuery:
     """Append each pair of a line and its order once both have arrived; the catalogues are at rest.
 
-    A partner may come any time later, so nothing can ever be forgotten. The past is therefore kept as Parquet
-    in ``<table>_arrivals`` and joined batch by batch. A stream-stream join would keep it in the state store,
-    which is far slower per row and cannot split the lines of a huge order between tasks.
+    A partner may come any time later, so nothing can ever be forgotten. The past is therefore kept as Parquet, in
+    ``<table>_lines`` and ``<table>_orders``. Both are partitioned by a hash of the order id, and a batch reads only the
+    partitions in which it can find partners. A stream-stream join would keep the past in the state store, which is
+    far slower per row and cannot split the lines of a huge order between tasks.
     """
-    warehouse, history = sink.warehouse, f"{sink.table}_arrivals"
+    warehouse = sink.warehouse
     catalogues = staging.stage_products(products), staging.stage_supplies(supplies)
-    lines = staging.stage_order_items(items).withColumn("is_line", F.lit(True))
-    heads = staging.stage_orders(orders).select("order_id", "order_date", F.lit(False).alias("is_line"))
-    arrivals = lines.unionByName(heads, allowMissingColumns=True).where(F.col("order_id").isNotNull())
-
-    def pairs(for_lines: DataFrame, for_orders: DataFrame) -> DataFrame:
-        dates = for_orders.where("NOT is_line").select("order_id", "order_date")
-        return for_lines.where("is_line").drop("order_date").join(dates, "order_id")
+    lines, heads = f"{sink.table}_lines", f"{sink.table}_orders"
+    dates = staging.stage_orders(orders).select("order_id", "order_date")
+    sides = {lines: staging.stage_order_items(items), heads: dates}
+    for table, rows in sides.items():
+        warehouse.create(table, f"{rows.schema.toDDL()}, batch_id bigint", partition_by=_ORDER_PARTITION)
 
-    def enriched(paired: DataFrame) -> DataFrame:
-        return marts.with_product_details(paired, *catalogues).select(*marts.ORDER_ITEM_COLUMNS)
+    def paired(some_lines: DataFrame, some_orders: DataFrame) -> DataFrame:
+        dated = some_lines.join(some_orders.drop("batch_id"), "order_id")
+        return marts.with_product_details(dated, *catalogues).select(*marts.ORDER_ITEM_COLUMNS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        new = warehouse.append(history, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        seen = warehouse.read(history)
-        earlier = seen.where(F.col("batch_id") < batch_id)
-        warehouse.append(sink.table, enriched(pairs(new, seen).union(pairs(earlier, new))), batch_id)
-
-    warehouse.create(history, f"{arrivals.schema.toDDL()}, batch_id bigint")
-    stored = warehouse.read(history)
-    warehouse.create(sink.table, enriched(pairs(stored, stored)).schema.toDDL())
-    return sink.for_each_batch(arrivals, store)
+        def remember(table: str) -> tuple[DataFrame, list[int]]:
+            rows = batch.where(F.col("side") == table).select(*sides[table].columns)
+            gathered = rows.withColumn("place", F.expr(_ORDER_PARTITION)).hint("rebalance", "place").drop("place")
+            new = warehouse.append(table, gathered.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+            return new, new.agg(F.collect_set(F.expr(_ORDER_PARTITION))).first()[0]
+
+        (new_lines, of_lines), (new_orders, of_orders) = run_together(
+            warehouse.spark, partial(remember, lines), partial(remember, heads)
+        )
+        earlier_lines = warehouse.read(lines, partitions=of_orders).where(F.col("batch_id") < batch_id)
+        pairs = paired(new_lines, warehouse.read(heads, partitions=of_lines)).union(paired(earlier_lines, new_orders))
+        warehouse.append(sink.table, pairs, batch_id)
+
+    warehouse.create(sink.table, paired(warehouse.read(lines), warehouse.read(heads)).schema.toDDL())
+    first, second = (rows.withColumn("side", F.lit(table)) for table, rows in sides.items())
+    return sink.for_each_batch(first.unionByName(second, allowMissingColumns=True).dropna(subset="order_id"), store)
 
 
 def keep_customer_lifetime(orders: DataFrame, sink: TableSink) -> StreamingQuery:

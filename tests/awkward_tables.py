@@ -9,6 +9,7 @@ from itertools import product
 from random import Random
 
 from gridgap.feeds.decode import DISPLACEMENT_LISTS, WEATHER_FIELDS
+from gridgap.feeds.manifest import Endpoints
 from gridgap.sources.schemas import DISPLACED_GROUPS, INDICATOR_CODES
 
 # U+1F30D and U+FFEE sort differently by code point than by UTF-16 unit.
@@ -21,7 +22,7 @@ LOAD_TIMES = (datetime(2025, 3, 9, 2, 30), datetime(2025, 7, 1), datetime(2026,
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """The rows of all raw tables, by table name."""
     random = Random(seed)
-    return {
+    tables = {
         "countries": [(code, f"Z{code}", "Same name", 1.5, -2.5) for code in CODES[:-2]],
         "weather_sites": [
             (code, "Same name", city, random.choice([-0.5, 0.0001, 89.9999]), random.choice([179.9999, -180.0]))
@@ -33,6 +34,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         "raw_displacement": _numbered(random, [_displacement(random) for _ in range(40)]),
         **_retail(random),
     }
+    return tables | {"feed_recordings": _numbered(random, _recordings(random, tables))}
 
 
 def _numbered(random: Random, rows: list[tuple]) -> list[tuple]:
@@ -79,8 +81,8 @@ def _weather(random: Random) -> list[tuple]:
     return rows
 
 
-def _payload(random: Random) -> tuple:
-    feed = random.choice(["indicator", "indicator", "weather", "weather", "displacement", "Weather"])
+def _payload(random: Random, feed: str | None = None) -> tuple:
+    feed = feed or random.choice(["indicator", "indicator", "weather", "weather", "displacement", "Weather"])
     city = _maybe(random, random.choice(CITIES)) if feed == "weather" else None
     indicator = _maybe(random, random.choice(INDICATORS)) if feed == "indicator" else None
     text = json.dumps(_content(random, feed), indent=random.choice([None, 1]))
@@ -90,6 +92,20 @@ def _payload(random: Random) -> tuple:
     return feed, random.choice(CODES), "Fetched name", city, indicator, None, fetched_at, status, body, None
 
 
+def _recordings(random: Random, tables: dict[str, list[tuple]]) -> list[tuple]:
+    period = {"start": Endpoints.weather_from, "end": Endpoints.weather_to}
+    feeds = {
+        Endpoints.weather.format(lat=f"{lat:.4f}", lon=f"{lon:.4f}", **period): "weather"
+        for *_, lat, lon in tables["weather_sites"]
+    }
+    for code, iso3, *_ in tables["countries"]:
+        feeds[Endpoints.displacement.format(iso3=iso3)] = "displacement"
+        feeds |= {Endpoints.indicator.format(code=code, indicator_code=name): "indicator" for name in INDICATORS}
+    durations = [None, 80, 80, 80, 15_000, 15_001, 20_000, 20_001, 30_000, 30_001]
+    calls = [(url, _payload(random, feed)) for url, feed in feeds.items() for _ in range(random.randint(0, 3))]
+    return [(url, call[-4], random.choice(durations), *call[-3:]) for url, call in calls]
+
+
 def _content(random: Random, feed: str):
     def some(make):
         return [make() for _ in range(random.randint(0, 5))]

@@ -11,11 +11,12 @@ from urllib.response import addinfourl
 import pytest
 from pyspark.sql import functions as F
 
+from gridgap.plans.weather_store import maintain
 from gridgap.scratch import checkpoint_folder
 from gridgap.sources import warehouse as warehouse_module
 from gridgap.sources import web
 from gridgap.sources.csv_files import load_csv_tables, read_csv
-from gridgap.sources.warehouse import MissingTableError, Warehouse
+from gridgap.sources.warehouse import MissingTableError, View, Warehouse
 from tests.support import frame, rows_of
 
 PAIRS = "key string, value int"
@@ -95,6 +96,56 @@ def test_upserts_give_the_same_rows_before_and_after_merging(spark, warehouse, m
         assert sorted(rows_of(warehouse.read("greatest")), key=str) == sorted(greatest.items(), key=str)
 
 
+def test_tables_of_one_release_change_together_or_not_at_all(spark, warehouse):
+    class DiesBetweenTables(Warehouse):
+        def _commit(self, name, version, release=None):
+            if name == "second":
+                raise RuntimeError("lost")
+            super()._commit(name, version, release)
+
+    warehouse.publish({"first": spark.range(1), "second": spark.range(1)})
+    with pytest.raises(Exception, match="lost"):
+        warehouse.publish({"first": spark.range(2), "second": spark.range(2).where("raise_error('lost') IS NULL")})
+    with pytest.raises(RuntimeError, match="lost"):
+        DiesBetweenTables(spark, warehouse.root.path).publish({"first": spark.range(3), "second": spark.range(3)})
+    assert [rows.count() for rows in warehouse.reopened().register().values()] == [1, 1]
+    warehouse.publish({"first": spark.range(4), "second": spark.range(4)})
+    assert [rows.count() for rows in warehouse.reopened().register().values()] == [4, 4]
+
+
+def test_a_view_outlasts_its_session_and_keeps_the_rows_that_it_was_published_on(spark, warehouse):
+    warehouse.replace("pairs", frame(spark, PAIRS, [("a", 1), ("b", 2)]))
+    warehouse.publish({"doubled": View("pairs", ["value * 2 AS twice"], "key = 'b'")})
+    warehouse.replace("pairs", frame(spark, PAIRS))
+    warehouse.discard_own_superseded("pairs")
+    assert rows_of(warehouse.reopened().read("doubled")) == [(4,)]
+
+
+def test_only_the_crowded_partition_is_merged(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_UNMERGED_UPSERTS", 2)
+    warehouse.create("pairs", PAIRS, partition_by="length(key)")
+    warehouse.upsert("pairs", frame(spark, PAIRS, [("a", 0), ("bb", 0), (None, 0)]), ["key"])
+    quiet = warehouse.read("pairs", partitions=[2]).inputFiles()
+    for value in (1, 2):
+        warehouse.upsert("pairs", frame(spark, PAIRS, [("a", value)]), ["key"])
+        assert rows_of(warehouse.read("pairs")) == [("a", value), ("bb", 0), (None, 0)]
+    assert warehouse.read("pairs", partitions=[2]).inputFiles() == quiet
+    assert len(warehouse.read("pairs", partitions=[1, 7]).inputFiles()) == 1
+
+
+def test_maintenance_removes_only_what_its_own_run_wrote_and_is_repeatable(spark, warehouse):
+    warehouse.create("pairs", PAIRS, partition_by="value")
+    warehouse.append("pairs", frame(spark, PAIRS, [("a", 1), ("b", 2)]))
+    later = Warehouse(spark, warehouse.root.path)
+    later.append("pairs", frame(spark, PAIRS, [("c", 1)]))
+    (left,) = maintain(later, "pairs")
+    files = sorted(Path(warehouse.root.path).rglob("*"))
+    assert rows_of(spark.read.parquet((warehouse.root / left).path)) == [("a", 1)]
+    assert sum(file.suffix == ".parquet" for file in files) == 3
+    assert rows_of(warehouse.read("pairs")) == [("a", 1), ("b", 2), ("c", 1)]
+    assert maintain(later, "pairs") == [left] and sorted(Path(warehouse.root.path).rglob("*")) == files
+
+
 def test_a_control_file_is_never_overwritten(warehouse):
     (warehouse.root / "note.json").create_json({"by": "first"})
     with pytest.raises(FileExistsError):
@@ -135,6 +186,14 @@ def test_csv_values_arrive_unaltered(warehouse, tmp_path):
     assert rows_of(tables["raw_supplies"]) == [("m1", "x", -3, True, "A"), ("m2", "x\r\ny", None, False, "A")]
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_line_endings_may_differ_between_files_and_within_one(spark, tmp_path, line_breaks):
+    files = [b"value,key\n1,a\n", b'value,key\r\n2,b\r\n3,"c"\r\n', b"value,key\n4,d\r\n5,e\n", b"value,key\r\n6,f\n7,g"]
+    for number, content in enumerate(files):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    assert rows_of(read_csv(spark, str(tmp_path), "value int, key string", line_breaks)) == list(enumerate("abcdefg", 1))
+
+
 def test_a_file_with_one_line_per_row_is_split_between_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     (tmp_path / "pairs.csv").write_bytes(b"key,value\r\n" + b"".join(b"k,%d\r\n" % n for n in range(500)))
@@ -168,3 +227,12 @@ def test_the_default_transport_returns_error_statuses_as_answers(monkeypatch):
     monkeypatch.setattr(web, "urlopen", urlopen)
     assert web.http_get("https://feed.invalid/there", 15) == (200, "é 15")
     assert web.http_get("https://feed.invalid/missing", 15) == (404, "gone")
+
+
+def test_addresses_are_escaped_for_sending_but_not_twice(monkeypatch):
+    def echo(request, timeout):
+        return addinfourl(io.BytesIO(request.full_url.encode()), Message(), request.full_url, 200)
+
+    monkeypatch.setattr(web, "urlopen", echo)
+    sent = web.http_get("https://feed.invalid/A B/É?zone=a%2Fb&list=x,y", 15)[1]
+    assert sent == "https://feed.invalid/A%20B/%C3%89?zone=a%2Fb&list=x,y"

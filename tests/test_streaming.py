@@ -1,6 +1,7 @@
 """Streams end with the same rows whatever the order of arrival, the batches and the crashes."""
 
 import os
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -11,7 +12,7 @@ from gridgap.sources.warehouse import Warehouse
 from gridgap.streaming.folder import STREAMS, start_stream
 from gridgap.streaming.sinks import TableSink
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_matches_definition, assert_same_rows, run_sql, write_data_folder
+from tests.support import assert_matches_definition, assert_same_rows, rows_of, run_sql, write_data_folder
 
 DEFINITIONS = {
     "live_weather": "stream_weather_ingest",
@@ -27,8 +28,8 @@ DEFINITIONS = {
 class DiesAfterStoring(Warehouse):
     """Stores a batch in the stream's table and dies before Spark can record the batch as done."""
 
-    def _commit(self, name, version):
-        super()._commit(name, version)
+    def _commit(self, name, version, release=None):
+        super()._commit(name, version, release)
         if name in STREAMS:
             raise RuntimeError("power cut")
 
@@ -51,6 +52,33 @@ def test_a_stream_is_current_after_each_batch_and_survives_a_crash(spark, wareho
         assert_same_rows(sink.read().select(*expected.column_names), expected)
 
 
+def test_a_small_batch_reads_only_the_partitions_of_its_own_orders(warehouse, tmp_path):
+    sink = TableSink(warehouse, "pairs")
+
+    def arrive(part, tables):
+        start_stream("live_order_items", write_data_folder(tmp_path / "data", tables, part), sink).awaitTermination()
+
+    arrive(0, {"raw_orders": [{"id": "old"}], "raw_items": [("i0", "lost", "A")]})
+    # What is stored so far is corrupted on purpose, so that reading it would fail.
+    earlier = list(Path(warehouse.root.path).glob("pairs_*/data/*/part=*/*.parquet"))
+    for file in earlier:
+        file.write_bytes(b"corrupted")
+    arrive(1, {"raw_orders": [{"id": "new"}], "raw_items": [("i1", "new", "A")]})
+    assert len(earlier) == 2 and rows_of(sink.read(), "order_item_id") == [("i1",)]
+
+
+@pytest.mark.parametrize("name, column", [("live_feed_health", "malformed"), ("live_weather", "payload_id")])
+def test_feed_streams_accept_repeated_keys_and_refuse_a_forged_end(warehouse, tmp_path, configure, name, column):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
+    # Both bodies are made up.
+    body = '{"unit": 1, "unit": 1, "daily": {"time": ["2026-05-01"]}}'
+    bodies = enumerate([body, f'{body}, "end of document"] <html>'], 1)
+    payloads = [{"payload_id": n, "feed": "weather", "country_code": "A", "city": "a", "status": 200, "body": text} for n, text in bodies]
+    sink = TableSink(warehouse, name)
+    start_stream(name, write_data_folder(tmp_path / "data", {"feed_payloads": payloads}), sink).awaitTermination()
+    assert rows_of(sink.read(), column) == [(1,)]
+
+
 def test_a_backlog_can_be_worked_off_file_by_file(warehouse, tmp_path):
     climate = awkward_tables(seed=9)["raw_climate"]
     for part in range(4):
