@@ -10,24 +10,38 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from gridgap.climate.cleaning import coverage_gaps
-from gridgap.feeds.fetch import PAYLOADS_TABLE, fetch_responses
+from gridgap.dashboard.datasets import chosen_forecasts, forecast_lookup
+from gridgap.feeds.decode import FEEDS
+from gridgap.feeds.fetch import PAYLOADS_TABLE, from_recordings, over_network, store_attempts
 from gridgap.feeds.manifest import Endpoints, gap_requests, pending_requests, request_manifest
-from gridgap.operators.checks import DataQualityError, require_passed, run_checks
-from gridgap.plans.dashboard_refresh import refresh_dashboard
-from gridgap.plans.energy_run import STEPS, EnergyRun, usable_raw_tables
-from gridgap.plans.retail_models import build_retail_models
-from gridgap.retail.quality import RETAIL_CHECKS
+from gridgap.forecasting.forecast import FORECAST_TABLE
+from gridgap.operators.checks import DataQualityError
+from gridgap.plans.dashboard_refresh import serve_dashboard
+from gridgap.plans.energy_run import STEPS, EnergyRun
+from gridgap.plans.feed_run import ROW_COUNTS, fetch_and_load
+from gridgap.plans.retail_models import build_retail_models, check_retail_models, run_retail
+from gridgap.plans.weather_store import maintain
+from gridgap.scoring.targets import TARGETS_TABLE, TIERS
 from gridgap.session import build_session
 from gridgap.sources.csv_files import csv_path, load_csv_tables
 from gridgap.sources.files import Location
 from gridgap.sources.schemas import SCHEMAS
-from gridgap.sources.tables import RETAIL_TABLES, RetailTables, attach_tables, table_path
+from gridgap.sources.tables import attach_tables, table_path
 from gridgap.sources.warehouse import MissingTableError, Warehouse
 from gridgap.streaming.folder import STREAMS, start_stream
 from gridgap.streaming.sinks import TableSink
 
 _QUERY_PACKAGES = ("plans", "feeds", "scoring", "forecasting", "dashboard", "climate", "retail", "streaming")
 
+# Options that are passed on to the datasets which have a parameter of that name.
+_PARAMETERS = {
+    "codes": {"nargs": "*", "metavar": "CODE", "help": "of the countries to serve; all if none is given"},
+    "names": {"nargs": "*", "metavar": "NAME", "help": "of the targets to serve"},
+    "tiers": {"nargs": "*", "choices": TIERS, "help": "whose targets are served as well"},
+    "as_of": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "the moment to look back from"},
+    "cutoff": {"type": datetime.fromisoformat, "metavar": "TIME", "help": "from which loaded rows count as new"},
+}
+
 _log = logging.getLogger("gridgap")
 
 
@@ -37,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     _log.setLevel(logging.INFO)
     try:
-        args.run(build_session(), args)
+        args.run(build_session(settings=args.scratch and {"spark.checkpoint.dir": args.scratch}), args)
     except (DataQualityError, MissingTableError) as problem:
         _log.error("%s", problem)
         return 1
@@ -77,7 +91,14 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
         requests = request_manifest(warehouse.read("countries"), sites, endpoints)
     if args.pending and warehouse.exists(PAYLOADS_TABLE):
         requests = pending_requests(requests, warehouse.read(PAYLOADS_TABLE))
-    fetch_responses(requests, warehouse, tasks=args.tasks).groupBy("feed", "status").count().show()
+    if args.feed:
+        requests = requests.where(requests.feed == args.feed)
+    send = from_recordings(warehouse.read("feed_recordings")) if args.replay else over_network(tasks=args.tasks)
+    if args.load:
+        report = warehouse.replace("fetch_report", fetch_and_load(requests, warehouse, send))
+        report.groupBy("feed").sum(*ROW_COUNTS).show()
+    else:
+        store_attempts(requests, warehouse, send).groupBy("feed", "status").count().show()
 
 
 def _energy(spark: SparkSession, args: Namespace) -> None:
@@ -93,16 +114,33 @@ def _energy(spark: SparkSession, args: Namespace) -> None:
 
 
 def _dashboard(spark: SparkSession, args: Namespace) -> None:
-    """Refresh the dashboard's datasets."""
+    """Refresh the dashboard's datasets from the last energy run that passed its checks and finished."""
+    serve_dashboard(Warehouse(spark, args.warehouse))
+
+
+def _forecast(spark: SparkSession, args: Namespace) -> None:
+    """Look up stored forecasts by country code, or by the names and tiers of targets."""
     warehouse = Warehouse(spark, args.warehouse)
-    refresh_dashboard(usable_raw_tables(warehouse), warehouse.read("countries"), warehouse)
+    forecast = forecast_lookup(warehouse.read(FORECAST_TABLE), *args.codes or ())
+    if args.names is not None or args.tiers is not None:
+        forecast = chosen_forecasts(warehouse.read(TARGETS_TABLE), forecast, args.names or (), args.tiers or ())
+    _deliver(forecast, args)
 
 
 def _retail(spark: SparkSession, args: Namespace) -> None:
     """Build the retail models and store the report of their checks."""
     warehouse = Warehouse(spark, args.warehouse)
-    models = build_retail_models(RetailTables(*map(warehouse.read, RETAIL_TABLES)), warehouse)
-    require_passed(warehouse.replace("retail_quality_report", run_checks(models, RETAIL_CHECKS)))
+    if args.quarantine:
+        run_retail(warehouse)
+    else:
+        check_retail_models(build_retail_models(warehouse), warehouse)
+
+
+def _maintain(spark: SparkSession, args: Namespace) -> None:
+    """Merge a table's small files, and list its superseded folders, which are yours to delete."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for folder in maintain(warehouse, args.table):
+        print((warehouse.root / folder).path)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -116,9 +154,19 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     _deliver(Warehouse(spark, args.warehouse).read(args.table), args)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> None:
+    """Run SQL over the warehouse's tables and views; SHOW TABLES lists them."""
+    Warehouse(spark, args.warehouse).register()
+    _deliver(spark.sql(args.statement), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Compute one dataset straight from a data folder."""
-    _deliver(named_queries()[args.name](spark, args.data_dir), args)
+    compute = named_queries()[args.name]
+    given = {name: getattr(args, name) for name in _PARAMETERS if getattr(args, name) is not None}
+    if unknown := given.keys() - inspect.signature(compute).parameters.keys():
+        raise SystemExit(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
+    _deliver(compute(spark, args.data_dir, **given), args)
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:
@@ -138,6 +186,7 @@ def _tables_in(spark: SparkSession, folder: str, path_of: Callable[[str, str], s
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="gridgap", description=__doc__)
+    parser.add_argument("--scratch", metavar="FOLDER", help="for intermediate results; sets spark.checkpoint.dir")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable[[SparkSession, Namespace], None], *positionals: str) -> ArgumentParser:
@@ -159,6 +208,9 @@ def _parser() -> ArgumentParser:
     only = fetch.add_mutually_exclusive_group()
     only.add_argument("--pending", action="store_true", help="send only requests without a usable answer")
     only.add_argument("--gaps", action="store_true", help="ask only for days missing from the stored weather")
+    only.add_argument("--load", action="store_true", help="resend what fails, then load and store fetch_report")
+    fetch.add_argument("--feed", choices=[feed.name for feed in FEEDS], help="request only this feed")
+    fetch.add_argument("--replay", action="store_true", help="take the answers from the table feed_recordings")
     fetch.add_argument("--tasks", type=int, default=8, help="how many tasks send at once")
 
     energy = command("energy", _energy, "warehouse")
@@ -166,7 +218,9 @@ def _parser() -> ArgumentParser:
     energy.add_argument("--step", choices=STEPS, help="run only this step")
 
     command("dashboard", _dashboard, "warehouse")
-    command("retail", _retail, "warehouse")
+    retail = command("retail", _retail, "warehouse")
+    retail.add_argument("--quarantine", action="store_true", help="set bad rows aside; publish only if all checks pass")
+    command("maintain", _maintain, "warehouse", "table")
 
     stream = command("stream", _stream, "warehouse", "data_dir")
     stream.add_argument("table", choices=STREAMS)
@@ -177,7 +231,12 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="one of the datasets below")
     query.formatter_class = RawDescriptionHelpFormatter
     query.epilog = "\n".join(f"{name}\n    {compute.__doc__}" for name, compute in named_queries().items())
-    for printing in (query, command("show", _show, "warehouse", "table")):
+    forecast = command("forecast", _forecast, "warehouse")
+    for taking, names in ((query, _PARAMETERS), (forecast, ("codes", "names", "tiers"))):
+        for name in names:
+            taking.add_argument(f"--{name.replace('_', '-')}", **_PARAMETERS[name])
+    show, sql = command("show", _show, "warehouse", "table"), command("sql", _sql, "warehouse", "statement")
+    for printing in (query, forecast, show, sql):
         printing.add_argument("--rows", type=int, default=20, help="how many rows to print")
         printing.add_argument("--output", help="write all rows to this new folder instead")
         printing.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet", help="of the output")

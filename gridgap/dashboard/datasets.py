@@ -1,9 +1,12 @@
 """Headline figures, map points, score bars, forecast curves, climate trends and advice cards."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridgap.forecasting.forecast import PREDICTION, demand_forecast
+from gridgap.forecasting.series import mean_temperature
 from gridgap.functions.mapping import mapped
 from gridgap.functions.text import fill_template, grouped, humanize, millions, or_not_available, percent
 from gridgap.scoring.scores import COMPONENTS, SCORE
@@ -64,38 +67,70 @@ def score_breakdown(targets: DataFrame) -> DataFrame:
 
 def climate_trend(climate: DataFrame, *metrics: str) -> DataFrame:
     """Unrounded monthly figures by country name: the named ``metrics``, or all three. Missing rain shows as 0."""
+    months = climate.groupBy("country_name", F.year("date").alias("year"), F.month("date").alias("month"))
+    return trend_of_months(months.agg(*trend_totals()), *metrics)
+
+
+def trend_totals() -> list[Column]:
+    """Aggregates over daily weather from which :func:`trend_of_months` can work."""
+    measures = {"temp": "max_temp_c", "solar": "solar_irradiance_wm2", "rain": "precipitation_mm"}
+    sums = [F.sum(column).alias(f"{name}_sum") for name, column in measures.items()]
+    return [*sums, *(F.count(measures[name]).alias(f"{name}_count") for name in ("temp", "solar"))]
+
+
+def trend_of_months(totals: DataFrame, *metrics: str) -> DataFrame:
+    """:func:`climate_trend` from :func:`trend_totals` by ``country_name``, ``year``, ``month`` or anything finer."""
     figures = {
-        "avg_temp": F.avg("max_temp_c"),
-        "avg_solar": F.avg("solar_irradiance_wm2"),
-        "total_rain": F.zeroifnull(F.sum("precipitation_mm")),
+        "avg_temp": F.try_divide(F.sum("temp_sum"), F.sum("temp_count")),
+        "avg_solar": F.try_divide(F.sum("solar_sum"), F.sum("solar_count")),
+        "total_rain": F.zeroifnull(F.sum("rain_sum")),
     }
-    months = climate.where(F.col("date").isNotNull()).groupBy("country_name", F.trunc("date", "month").alias("month"))
-    return months.agg(*(figures[name].alias(name) for name in metrics or figures))
+    months = totals.where(F.col("year").isNotNull()).groupBy("country_name", "year", "month")
+    trend = months.agg(*(figures[name].alias(name) for name in metrics or figures))
+    return trend.withColumn("month", F.make_date("year", "month", F.lit(1))).drop("year")
 
 
-def recommendation_cards(backfilled: DataFrame) -> DataFrame:
-    """The heading and key figures of each country's advice, formatted for display."""
+def recommendation_cards(backfilled: DataFrame, *extra: str) -> DataFrame:
+    """The heading and key figures of each country's advice, formatted for display, and any ``extra`` columns."""
     title = fill_template("#{rank} {name} — {tier}", rank=F.col(RANK), name=F.col("country_name"), tier=F.col(TIER))
     return backfilled.select(
         "country_code",
         title.alias("title"),
         *_figure_labels(),
         or_not_available(grouped(F.nullifzero("total_displaced"))).alias("displaced_label"),
+        *extra,
     )
 
 
-def top_target_forecasts(targets: DataFrame, climate: DataFrame, count: int = 3) -> DataFrame:
-    """Fitted history and forecast of the ``count`` most urgent countries. Only their models are fitted."""
-    ranks = dict(by_priority(targets).select("country_code", RANK).take(count))
-    forecast = demand_forecast(climate.where(F.col("country_code").isin(*ranks)), history=climate)
-    return forecast.select(
-        "country_code",
-        "country_name",
-        mapped("country_code", ranks).cast("int").alias(RANK),
-        "forecast_date",
-        F.when(F.col("is_historical"), "historical").otherwise("forecast").alias("segment"),
-        *PREDICTION,
-    )
+def top_target_forecasts(
+    targets: DataFrame, climate: DataFrame, count: int = 3, mean_temp: Column | None = None
+) -> DataFrame:
+    """Fitted history and forecast of the ``count`` most urgent countries. Only their models are fitted.
+
+    Passing the mean temperature of all of ``climate`` saves a scan.
+    """
+    ranks = _top_ranks(targets, count)
+    selected = climate.where(F.col("country_code").isin(*ranks))
+    return _compared(demand_forecast(selected, mean_temperature(climate) if mean_temp is None else mean_temp), ranks)
+
+
+def stored_top_forecasts(targets: DataFrame, forecast: DataFrame, count: int = 3) -> DataFrame:
+    """Like :func:`top_target_forecasts`, but picked from a stored forecast."""
+    ranks = _top_ranks(targets, count)
+    return _compared(forecast.where(F.col("country_code").isin(*ranks)), ranks)
+
+
+def chosen_forecasts(targets: DataFrame, forecast: DataFrame, names: Sequence[str], tiers: Sequence[str] = ()) -> DataFrame:
+    """The stored forecasts of the targets with exactly these names, or with the name of any target in these tiers.
+
+    Rows come in order of rank, code and date, each with the label of its curve.
+    """
+    listed = targets.where(F.col("country_name").isin(*names) | F.col(TIER).isin(*tiers)).select("country_name")
+    chosen = targets.join(listed.distinct(), "country_name", "left_semi")
+    curves = forecast.join(chosen.select("country_code", F.col("country_name").alias("chosen_name"), RANK), "country_code")
+    label = F.concat("country_name", F.when(F.col("is_historical"), " (historical)").otherwise(" (forecast)"))
+    rows = curves.select("country_code", "chosen_name", RANK, "forecast_date", label.alias("series_label"), *PREDICTION)
+    return rows.orderBy(RANK, "country_code", "forecast_date")
 
 
 def forecast_lookup(forecast: DataFrame, *country_codes: str | None) -> DataFrame:
@@ -115,6 +150,21 @@ def interval_band(future: DataFrame) -> DataFrame:
     return outline.select("country_code", "seq", "forecast_date", "side", "band_value")
 
 
+def _top_ranks(targets: DataFrame, count: int) -> dict[str, int]:
+    return dict(by_priority(targets).select("country_code", RANK).take(count))
+
+
+def _compared(forecast: DataFrame, ranks: dict[str, int]) -> DataFrame:
+    return forecast.select(
+        "country_code",
+        "country_name",
+        mapped("country_code", ranks).cast("int").alias(RANK),
+        "forecast_date",
+        F.when(F.col("is_historical"), "historical").otherwise("forecast").alias("segment"),
+        *PREDICTION,
+    )
+
+
 def _tier_color() -> Column:
     return mapped(TIER, TIER_COLORS, OTHER_TIER_COLOR).alias("tier_color")
 

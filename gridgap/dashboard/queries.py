@@ -1,15 +1,19 @@
 """Dashboard datasets, each computed from the raw tables in a data folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridgap.dashboard import datasets
 from gridgap.forecasting import queries as forecasting
-from gridgap.forecasting.forecast import project
+from gridgap.forecasting.forecast import FORECAST_TABLE, project, store_forecast
 from gridgap.forecasting.models import fit_models
 from gridgap.forecasting.series import demand_series
 from gridgap.scoring.queries import backfilled_targets, resilience_scores
-from gridgap.scoring.targets import deployment_targets
+from gridgap.scoring.targets import TARGETS_TABLE, deployment_targets
+from gridgap.session import run_together
 from gridgap.sources.tables import read_table
+from gridgap.sources.warehouse import Warehouse
 
 
 def regional_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +52,23 @@ def top_target_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.top_target_forecasts(_targets(spark, data_dir), read_table(spark, data_dir, "raw_climate"))
 
 
-def country_forecast_lookup(spark: SparkSession, data_dir: str, country_code: str | None = "XAA0000") -> DataFrame:
-    """Store the forecast of all countries and serve one of them from it; all without a code."""
-    return datasets.forecast_lookup(forecasting.demand_forecast(spark, data_dir), country_code)
+def country_forecast_lookup(spark: SparkSession, data_dir: str, codes: Sequence[str] = ("XAA0000",)) -> DataFrame:
+    """Store the forecast of all countries and serve those with the given codes from it; all without a code."""
+    return datasets.forecast_lookup(forecasting.demand_forecast(spark, data_dir), *codes)
+
+
+def serve_chosen_forecasts(
+    spark: SparkSession, data_dir: str, names: Sequence[str] = ("Ombrevian Union",), tiers: Sequence[str] = ("CRITICAL",)
+) -> DataFrame:
+    """Store targets and forecasts, and let a new session serve the forecasts of the countries picked by name."""
+    warehouse = Warehouse.scratch(spark)
+    run_together(
+        spark,
+        lambda: warehouse.replace(TARGETS_TABLE, _targets(spark, data_dir)),
+        lambda: store_forecast(read_table(spark, data_dir, "raw_climate"), warehouse),
+    )
+    stored = warehouse.reopened()
+    return datasets.chosen_forecasts(stored.read(TARGETS_TABLE), stored.read(FORECAST_TABLE), names, tiers)
 
 
 def forecast_interval_band(spark: SparkSession, data_dir: str) -> DataFrame:

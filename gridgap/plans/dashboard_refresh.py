@@ -1,20 +1,82 @@
-"""Storing everything that the dashboard shows."""
+"""Storing everything that the dashboard shows. The seven datasets always change together."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridgap.dashboard import datasets
-from gridgap.scoring.scores import resilience_scores
-from gridgap.scoring.targets import backfilled_targets, deployment_targets
-from gridgap.scratch import checkpoint
+from gridgap.forecasting.forecast import FORECAST_TABLE
+from gridgap.functions.numeric import round_decimal
+from gridgap.operators.joins import lookup
+from gridgap.plans.energy_run import checked_tables
+from gridgap.scoring.recommendations import RECOMMENDATIONS_TABLE
+from gridgap.scoring.refresh import SCORES_TABLE
+from gridgap.scoring.scores import SCORE, score_panel
+from gridgap.scoring.staging import country_year_panel, monthly_climate
+from gridgap.scoring.targets import RANK, TARGETS_TABLE, backfill, by_priority, deployment_targets
+from gridgap.scratch import checkpoint, scratch_table
 from gridgap.sources.tables import EnergyTables
 from gridgap.sources.warehouse import Warehouse
 
+_ADVICE = ("advice_codes", "recommendation")
+
+
+def serve_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the datasets with the figures, advice and forecasts of the last finished run. Nothing is scored or fitted."""
+    stored = checked_tables(warehouse)
+    targets = stored[TARGETS_TABLE]
+    advised = stored[RECOMMENDATIONS_TABLE].withColumn(SCORE, round_decimal(F.col(SCORE), 2))
+    return _publish(
+        warehouse,
+        stored[SCORES_TABLE],
+        targets,
+        warehouse.read("countries"),
+        forecasts=datasets.stored_top_forecasts(targets, stored[FORECAST_TABLE]),
+        trend=datasets.climate_trend(stored["raw_climate"]),
+        cards=datasets.recommendation_cards(advised, *_ADVICE),
+    )
+
 
 def refresh_dashboard(raw: EnergyTables, countries: DataFrame, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the seven datasets. Scores and forecasts are computed once, so the datasets agree."""
-    scores = checkpoint(resilience_scores(raw))
+    """Replace the datasets straight from raw tables, unchecked.
+
+    One monthly rollup of the weather serves the scores, the trend and the mean temperature. Only the days of the top
+    targets are read a second time.
+    """
+    months = scratch_table(monthly_climate(raw.climate, *datasets.trend_totals()))
+    scores = checkpoint(score_panel(country_year_panel(raw, months)))
     targets = checkpoint(deployment_targets(scores))
-    forecasts = checkpoint(datasets.top_target_forecasts(targets, raw.climate))
+    mean_temp = months.agg(F.try_divide(F.sum("temp_sum"), F.sum("temp_count"))).scalar()
+    return _publish(
+        warehouse,
+        scores,
+        targets,
+        countries,
+        forecasts=checkpoint(datasets.top_target_forecasts(targets, raw.climate, mean_temp=mean_temp)),
+        trend=datasets.trend_of_months(months),
+        cards=datasets.recommendation_cards(backfill(targets, scores)),
+    )
+
+
+def dashboard_overview(stored: dict[str, DataFrame]) -> DataFrame:
+    """What :func:`serve_dashboard` stored about each country, in order of rank."""
+    points = stored["priority_map_points"].select("country_code", "country_name", RANK, "iso3", "tier_color")
+    compared = stored["top_target_forecasts"].groupBy("country_code").agg(F.count("*").alias("compared_rows"))
+    months = stored["monthly_climate_trend"].groupBy("country_name").agg(F.count("*").alias("trend_months"))
+    cards = points.join(stored["recommendation_cards"], "country_code")
+    cards = cards.withColumn("urgent_label", stored["regional_kpis"].select("urgent_label").scalar())
+    counted = lookup(lookup(cards, compared, ["country_code"]), months, ["country_name"])
+    return by_priority(counted.fillna(0, ["compared_rows", "trend_months"]))
+
+
+def _publish(
+    warehouse: Warehouse,
+    scores: DataFrame,
+    targets: DataFrame,
+    countries: DataFrame,
+    forecasts: DataFrame,
+    trend: DataFrame,
+    cards: DataFrame,
+) -> dict[str, DataFrame]:
     return warehouse.publish(
         {
             "regional_kpis": datasets.regional_kpis(targets, scores),
@@ -22,7 +84,7 @@ def refresh_dashboard(raw: EnergyTables, countries: DataFrame, warehouse: Wareho
             "score_breakdown": datasets.score_breakdown(targets),
             "top_target_forecasts": forecasts,
             "forecast_interval_band": datasets.interval_band(forecasts.where("segment = 'forecast'")),
-            "monthly_climate_trend": datasets.climate_trend(raw.climate),
-            "recommendation_cards": datasets.recommendation_cards(backfilled_targets(scores)),
+            "monthly_climate_trend": trend,
+            "recommendation_cards": cards,
         }
     )

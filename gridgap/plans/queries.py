@@ -1,22 +1,30 @@
 """Whole jobs run on the raw tables in a data folder, each summed up in one table."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridgap.feeds.fetch import from_recordings
+from gridgap.feeds.queries import request_manifest
 from gridgap.forecasting.forecast import FORECAST_TABLE
 from gridgap.operators.checks import run_checks
-from gridgap.operators.profile import freshness, row_counts
-from gridgap.plans.dashboard_refresh import refresh_dashboard
+from gridgap.operators.joins import lookup
+from gridgap.operators.profile import freshness, row_counts, typed_profile
+from gridgap.plans.dashboard_refresh import dashboard_overview, refresh_dashboard, serve_dashboard
 from gridgap.plans.energy_models import build_energy_models
 from gridgap.plans.energy_run import EnergyRun, run_summary, usable_raw_tables
+from gridgap.plans.feed_run import fetch_and_load
 from gridgap.plans.restart_drill import rehearse_restarts
-from gridgap.plans.retail_models import STAGING_VIEWS, build_retail_models
+from gridgap.plans.retail_models import build_retail_models, run_retail
+from gridgap.plans.weather_store import maintain, replay_loads, yearly_inventory
 from gridgap.retail.quality import RETAIL_CHECKS
+from gridgap.retail.staging import STAGING_VIEWS
 from gridgap.scoring.checks import ENERGY_CHECKS
 from gridgap.scoring.recommendations import RECOMMENDATIONS_TABLE
-from gridgap.sources.tables import ENERGY_TABLES, EnergyTables, RetailTables, attach_tables, read_table
+from gridgap.session import run_together
+from gridgap.sources.tables import ENERGY_TABLES, RETAIL_TABLES, EnergyTables, attach_tables, read_table
 from gridgap.sources.warehouse import Warehouse
 
 # The column that tells when a row of each source table arrived.
@@ -27,16 +35,22 @@ LOAD_TIME_COLUMNS = {
 }
 
 
+def fetch_and_load_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch all feeds from their recorded calls, resend what failed, load the answers; one row per request."""
+    send = from_recordings(read_table(spark, data_dir, "feed_recordings"))
+    return fetch_and_load(request_manifest(spark, data_dir), _warehouse_on(spark, data_dir, ENERGY_TABLES), send)
+
+
 def energy_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feeds, build and check the models, store advice and forecasts; one row per advised country."""
-    warehouse = _energy_warehouse(spark, data_dir)
+    warehouse = _warehouse_on(spark, data_dir, ENERGY_TABLES)
     EnergyRun(read_table(spark, data_dir, "feed_payloads"), warehouse, "full").run()
     return run_summary(warehouse)
 
 
 def energy_run_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the tables that the whole run leaves after being killed and restarted twice."""
-    warehouse = _energy_warehouse(spark, data_dir)
+    warehouse = _warehouse_on(spark, data_dir, ENERGY_TABLES)
     rehearse_restarts(read_table(spark, data_dir, "feed_payloads"), warehouse, "drill")
     results = ("resilience_scores", "deployment_targets", RECOMMENDATIONS_TABLE, FORECAST_TABLE)
     tables = dict(zip(ENERGY_TABLES, usable_raw_tables(warehouse))) | {name: warehouse.read(name) for name in results}
@@ -63,16 +77,52 @@ def dashboard_datasets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts(refresh_dashboard(raw, countries, Warehouse.scratch(spark)), "dataset")
 
 
+def serve_stored_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finish an energy run and let a new session build the dashboard from its tables; one row per advised country."""
+    warehouse = _warehouse_on(spark, data_dir, [*ENERGY_TABLES, "countries"])
+    EnergyRun(read_table(spark, data_dir, "feed_payloads"), warehouse, "full").run()
+    return dashboard_overview(serve_dashboard(warehouse.reopened()))
+
+
+def publish_model_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all energy and retail models, and profile each of their columns from a new session."""
+    warehouse = _warehouse_on(spark, data_dir, RETAIL_TABLES)
+    run_together(
+        spark,
+        lambda: build_energy_models(EnergyTables.read(spark, data_dir), warehouse),
+        lambda: build_retail_models(warehouse),
+    )
+    found = warehouse.reopened()
+    models = found.register([name for name in found.names() if name not in RETAIL_TABLES])
+    return typed_profile({name: found.spark.table(name) for name in models}).withColumnRenamed("table_name", "model")
+
+
+def weather_store_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the weather load by load as it arrived, merge the small files, and describe each year that is left."""
+    warehouse = Warehouse.scratch(spark)
+    replay_loads(read_table(spark, data_dir, "raw_climate"), warehouse)
+    maintain(warehouse, "raw_climate")
+    return yearly_inventory(warehouse.read("raw_climate"))
+
+
+def retail_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine bad retail rows, then build, check and publish the models; one row per order with its customer."""
+    models = run_retail(_warehouse_on(spark, data_dir, RETAIL_TABLES))
+    figures = ("order_total", "order_cost", "order_items_subtotal", "count_order_items", "customer_order_number")
+    orders = models["orders"].select("order_id", "customer_id", "location_id", "order_date", *figures)
+    return lookup(orders, models["customers"].select("customer_id", "lifetime_spend", "customer_type"), ["customer_id"])
+
+
 def retail_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the twelve retail models, and give the kind and size of each."""
-    models = build_retail_models(RetailTables.read(spark, data_dir), Warehouse.scratch(spark))
+    models = build_retail_models(_warehouse_on(spark, data_dir, RETAIL_TABLES))
     kind = F.when(F.col("model").isin(*STAGING_VIEWS), "view").otherwise("table")
     return row_counts(models, "model").select("model", kind.alias("kind"), "row_count")
 
 
 def retail_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key, link, value and money checks on the retail models, with their failures."""
-    models = build_retail_models(RetailTables.read(spark, data_dir), Warehouse.scratch(spark))
+    models = build_retail_models(_warehouse_on(spark, data_dir, RETAIL_TABLES))
     return run_checks(models, RETAIL_CHECKS).drop("severity", "run_blocked")
 
 
@@ -82,7 +132,7 @@ def source_freshness(spark: SparkSession, data_dir: str, as_of: datetime = datet
     return freshness(tables, LOAD_TIME_COLUMNS, as_of)
 
 
-def _energy_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+def _warehouse_on(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    attach_tables(warehouse, data_dir, ENERGY_TABLES)
+    attach_tables(warehouse, data_dir, tables)
     return warehouse

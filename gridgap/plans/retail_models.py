@@ -1,30 +1,55 @@
 """The retail warehouse: six staging views and six stored marts."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
+from gridgap.operators.checks import require_passed, run_checks
 from gridgap.retail import marts
-from gridgap.retail.staging import stage
-from gridgap.sources.tables import RetailTables
-from gridgap.sources.warehouse import Warehouse
+from gridgap.retail.quality import RETAIL_CHECKS
+from gridgap.retail.screening import kept, screen_tables
+from gridgap.retail.staging import STAGING_VIEWS
+from gridgap.sources.tables import RETAIL_TABLES, RetailTables
+from gridgap.sources.warehouse import Release, Warehouse
+
+RETAIL_MODELS = (*STAGING_VIEWS, "locations", "products", "supplies", "order_items", "orders", "customers")
+REPORT_TABLE = "retail_quality_report"
+
+
+def build_retail_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Rebuild all twelve models from the warehouse's raw tables as they are, and publish them together."""
+    with warehouse.release() as release:
+        return _add_models(release, sources={})
+
+
+def check_retail_models(models: Mapping[str, DataFrame], warehouse: Warehouse) -> None:
+    """Store the report of the retail checks, and raise an error if one of them fails."""
+    require_passed(warehouse.replace(REPORT_TABLE, run_checks(models, RETAIL_CHECKS)))
+
+
+def run_retail(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Build the models from the raw rows that break no rule, and publish them only if they pass all checks.
 
-STAGING_VIEWS = ("stg_customers", "stg_orders", "stg_order_items", "stg_locations", "stg_products", "stg_supplies")
+    The rows of a screened table go to ``<table>_kept`` or, with their reason, to ``<table>_quarantine``.
+    """
+    screened = screen_tables(RetailTables(*map(warehouse.read, RETAIL_TABLES)))
+    with warehouse.release() as release:
+        quarantines = {f"{name}_quarantine": rows.dropna(subset="reason") for name, rows in screened.items()}
+        release.add({f"{name}_kept": kept(rows) for name, rows in screened.items()} | quarantines)
+        models = _add_models(release, sources={name: f"{name}_kept" for name in screened})
+        check_retail_models(models, warehouse)
+    return models
 
 
-def build_retail_models(raw: RetailTables, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Rebuild and publish all twelve models. The catalogues come first, as the other marts read them."""
-    staged = stage(raw)
-    views = dict(zip(STAGING_VIEWS, staged))
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    catalogues = warehouse.publish(
-        {"locations": staged.stores, "products": staged.products, "supplies": staged.supplies}
+def _add_models(release: Release, sources: Mapping[str, str]) -> dict[str, DataFrame]:
+    """``sources`` names the tables that stand in for raw ones. The catalogues come first, as other marts read them."""
+    views = release.add(
+        {name: view._replace(source=sources.get(view.source, view.source)) for name, view in STAGING_VIEWS.items()}
     )
+    staged = RetailTables(*views.values())
+    catalogues = release.add({"locations": staged.stores, "products": staged.products, "supplies": staged.supplies})
     inputs = staged._replace(products=catalogues["products"], supplies=catalogues["supplies"])
-    facts = warehouse.publish(
-        {
-            "order_items": marts.order_items(inputs),
-            "orders": marts.orders(inputs),
-            "customers": marts.customers(inputs),
-        }
+    facts = release.add(
+        {"order_items": marts.order_items(inputs), "orders": marts.orders(inputs), "customers": marts.customers(inputs)}
     )
     return views | catalogues | facts

@@ -1,11 +1,13 @@
-"""The raw retail tables under consistent names, in dollars and dates. Every row is kept."""
+"""The raw retail tables under consistent names, in dollars and dates. Every row is kept.
+
+The staging models are views, written as SQL so that a warehouse can store them for other sessions.
+"""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridgap.functions.keys import surrogate_key
-from gridgap.functions.numeric import cents_to_dollars
+from gridgap.functions.keys import surrogate_key_sql
 from gridgap.sources.tables import RetailTables
+from gridgap.sources.warehouse import View
 
 # The product types that the catalogue uses for food and for drink.
 FOOD_TYPE = "jaffle"
@@ -13,65 +15,83 @@ DRINK_TYPE = "beverage"
 
 ORDER_AMOUNTS = ("subtotal", "tax_paid", "order_total")
 
+_DOLLARS = "CAST({} * 0.01 AS DECIMAL(16, 2)) AS {}"
+
+STAGING_VIEWS = {
+    "stg_customers": View("raw_customers", ["id AS customer_id", "name AS customer_name"]),
+    "stg_orders": View(
+        "raw_orders",
+        [
+            "id AS order_id",
+            "store_id AS location_id",
+            "customer AS customer_id",
+            *(f"{amount} AS {amount}_cents" for amount in ORDER_AMOUNTS),
+            *(_DOLLARS.format(amount, amount) for amount in ORDER_AMOUNTS),
+            "to_date(ordered_at) AS order_date",
+        ],
+    ),
+    "stg_order_items": View("raw_items", ["id AS order_item_id", "order_id", "sku AS product_id"]),
+    "stg_locations": View(
+        "raw_stores", ["id AS location_id", "name AS location_name", "tax_rate", "to_date(opened_at) AS opened_date"]
+    ),
+    "stg_products": View(
+        "raw_products",
+        [
+            "sku AS product_id",
+            *(f"{text} AS product_{text}" for text in ("name", "type", "description")),
+            _DOLLARS.format("price", "product_price"),
+            f"type <=> '{FOOD_TYPE}' AS is_food_item",
+            f"type <=> '{DRINK_TYPE}' AS is_drink_item",
+        ],
+    ),
+    "stg_supplies": View(
+        "raw_supplies",
+        [
+            f"{surrogate_key_sql('id', 'sku')} AS supply_uuid",
+            "id AS supply_id",
+            "sku AS product_id",
+            "name AS supply_name",
+            _DOLLARS.format("cost", "supply_cost"),
+            "perishable AS is_perishable_supply",
+        ],
+    ),
+}
+
 
 def stage_customers(customers: DataFrame) -> DataFrame:
     """Customers with their id and name."""
-    return customers.withColumnsRenamed({"id": "customer_id", "name": "customer_name"})
+    return _staged("stg_customers", customers)
 
 
 def stage_orders(orders: DataFrame) -> DataFrame:
     """Orders with each amount in cents and in dollars, and the day on which they were placed."""
-    return orders.select(
-        F.col("id").alias("order_id"),
-        F.col("store_id").alias("location_id"),
-        F.col("customer").alias("customer_id"),
-        *(F.col(amount).alias(f"{amount}_cents") for amount in ORDER_AMOUNTS),
-        *(cents_to_dollars(F.col(amount)).alias(amount) for amount in ORDER_AMOUNTS),
-        F.to_date("ordered_at").alias("order_date"),
-    )
+    return _staged("stg_orders", orders)
 
 
 def stage_order_items(items: DataFrame) -> DataFrame:
     """Order lines, one per unit sold."""
-    return items.withColumnsRenamed({"id": "order_item_id", "sku": "product_id"})
+    return _staged("stg_order_items", items)
 
 
 def stage_locations(stores: DataFrame) -> DataFrame:
     """Stores with their tax rate and opening day."""
-    named = stores.withColumnsRenamed({"id": "location_id", "name": "location_name"})
-    return named.select("location_id", "location_name", "tax_rate", F.to_date("opened_at").alias("opened_date"))
+    return _staged("stg_locations", stores)
 
 
 def stage_products(products: DataFrame) -> DataFrame:
     """Products with their price in dollars, and food and drink flags that are never null."""
-    return products.select(
-        F.col("sku").alias("product_id"),
-        *(F.col(text).alias(f"product_{text}") for text in ("name", "type", "description")),
-        cents_to_dollars(F.col("price")).alias("product_price"),
-        F.col("type").eqNullSafe(FOOD_TYPE).alias("is_food_item"),
-        F.col("type").eqNullSafe(DRINK_TYPE).alias("is_drink_item"),
-    )
+    return _staged("stg_products", products)
 
 
 def stage_supplies(supplies: DataFrame) -> DataFrame:
     """What goes into each product. A supply recurs across products, so the key is made from both ids."""
-    return supplies.select(
-        surrogate_key("id", "sku").alias("supply_uuid"),
-        F.col("id").alias("supply_id"),
-        F.col("sku").alias("product_id"),
-        F.col("name").alias("supply_name"),
-        cents_to_dollars(F.col("cost")).alias("supply_cost"),
-        F.col("perishable").alias("is_perishable_supply"),
-    )
+    return _staged("stg_supplies", supplies)
 
 
 def stage(raw: RetailTables) -> RetailTables:
     """All six tables, staged."""
-    return RetailTables(
-        stage_customers(raw.customers),
-        stage_orders(raw.orders),
-        stage_order_items(raw.items),
-        stage_locations(raw.stores),
-        stage_products(raw.products),
-        stage_supplies(raw.supplies),
-    )
+    return RetailTables(*map(_staged, STAGING_VIEWS, raw))
+
+
+def _staged(view: str, raw: DataFrame) -> DataFrame:
+    return raw.selectExpr(*STAGING_VIEWS[view].select)

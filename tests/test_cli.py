@@ -1,22 +1,25 @@
 """The commands, run as a user would chain them."""
 
+from datetime import datetime
+
 import pytest
 
+from gridgap import cli
 from gridgap.cli import main
 from gridgap.retail.queries import staged_orders
 from tests.support import assert_matches_definition, rows_of
 
 
-def test_from_a_data_folder_to_the_dashboard(warehouse, small_dir, capsys):
+def test_unchecked_models_can_be_queried_but_not_served(warehouse, small_dir, capsys):
     root = warehouse.root.path
     assert main(["attach", root, small_dir]) == 0
     assert main(["energy", root, "--step", "build_models"]) == 0
     assert_matches_definition(warehouse.read("deployment_targets"), "deployment_targets", small_dir)
     assert not warehouse.exists("deployment_recommendations")
 
-    assert main(["dashboard", root]) == 0
-    assert main(["show", root, "regional_kpis"]) == 0
-    assert "urgent_label" in capsys.readouterr().out
+    assert main(["dashboard", root]) == 1
+    assert main(["sql", root, "SELECT min(deployment_priority_rank) AS first FROM deployment_targets"]) == 0
+    assert "|1    |" in capsys.readouterr().out
 
 
 def test_failed_retail_checks_set_the_exit_status_but_leave_the_marts(warehouse, awkward_dir, caplog):
@@ -26,7 +29,7 @@ def test_failed_retail_checks_set_the_exit_status_but_leave_the_marts(warehouse,
     assert_matches_definition(warehouse.read("orders"), "orders_mart", awkward_dir)
 
 
-def test_from_a_list_of_countries_and_saved_responses_to_advice(warehouse, tmp_path):
+def test_from_a_list_of_countries_and_saved_responses_to_the_dashboard(warehouse, tmp_path, capsys):
     # The responses are made up. Country BB has none, so all of its requests fail.
     files = {
         "countries.csv": "code,iso3,name,lat,lon\nAA,AAA,Aa,1,2\nBB,BBB,Bb,3,4\n",
@@ -49,11 +52,34 @@ def test_from_a_list_of_countries_and_saved_responses_to_advice(warehouse, tmp_p
         ("AA", 75.5, "deploy_now,solar_hybrid,gap_critical,camps_included,cooling_demand")
     ]
 
+    assert [main(["dashboard", root]), main(["show", root, "recommendation_cards"])] == [0, 0]
+    assert "Start building solar microgrids now." in capsys.readouterr().out
+    for choice, shown in [("--codes=AA", True), ("--codes=BB", False), ("--names=Aa", True), ("--tiers=LOW", False)]:
+        assert main(["forecast", root, choice]) == 0
+        assert ("2024-03-04" in capsys.readouterr().out) == shown
+
     assert main([*fetch, "--pending"]) == 0
     assert warehouse.read("feed_payloads").count() == 11 + 7
 
     assert [main([*fetch, "--gaps"]), main(["energy", root, "--step", "ingest_weather"])] == [0, 0]
+    assert [main([*fetch, "--load", "--feed=weather"]), main(["maintain", root, "raw_climate"])] == [0, 0]
+    assert rows_of(warehouse.read("fetch_report"), "appended_rows", "skipped_rows") == [(0, 2)]
     assert rows_of(warehouse.read("raw_climate"), "max_temp_c") == [(34,), (35,), (36,)]
+    assert len(warehouse.read("raw_climate").inputFiles()) == 1
+
+
+def test_options_reach_the_datasets_that_take_them(small_dir, monkeypatch):
+    calls = []
+
+    def probe(spark, data_dir, codes=None, as_of=None, cutoff=None):
+        calls.append((codes, as_of, cutoff))
+        return spark.range(0)
+
+    monkeypatch.setattr(cli, "named_queries", lambda: {"probe": probe})
+    assert main(["query", small_dir, "probe", "--codes", "A", "B", "--as-of=2025-02-03", "--cutoff=2025-04-05"]) == 0
+    assert calls == [(["A", "B"], datetime(2025, 2, 3), datetime(2025, 4, 5))]
+    with pytest.raises(SystemExit, match="no parameter names"):
+        main(["query", small_dir, "probe", "--names=Aa"])
 
 
 def test_a_stream_runs_until_it_has_caught_up(warehouse, small_dir):
@@ -71,4 +97,4 @@ def test_a_dataset_can_be_exported(spark, small_dir, tmp_path, kind):
 def test_missing_tables_are_reported_without_a_traceback(warehouse, tmp_path, caplog):
     assert main(["attach", warehouse.root.path, str(tmp_path / "mistyped")]) == 1
     assert main(["dashboard", warehouse.root.path]) == 1
-    assert "no raw table" in caplog.text and "no table raw_indicators" in caplog.text
+    assert "no raw table" in caplog.text and "No energy run has passed" in caplog.text

@@ -42,6 +42,18 @@ def test_without_a_code_all_countries_are_served(forecast, no_code):
     assert datasets.forecast_lookup(forecast, no_code).count() == forecast.count()
 
 
+def test_a_name_or_a_tier_chooses_every_target_of_that_exact_name(spark, forecast):
+    rows = [("O'B", "A, 'b'", 2, "LOW"), ("É", "Twin", 1, "CRITICAL"), ("", "Twin", 3, "LOW"), ("\uffee", "twin", 4, "LOW")]
+    targets = frame(spark, f"country_code string, country_name string, {RANK} int, {TIER} string", rows)
+    served = datasets.chosen_forecasts(targets, forecast, ["A, 'b'", "A, 'b'", "unknown"], ["CRITICAL"]).toArrow()
+    assert served["country_code"].unique().to_pylist() == ["É", "O'B", ""]
+    label = F.expr("country_name || if(is_historical, ' (historical)', ' (forecast)') AS series_label")
+    expected = forecast.where(F.col("country_code").isin("É", "O'B", ""))
+    expected = expected.select("country_code", "forecast_date", label, *PREDICTION)
+    assert_same_rows(served.select(expected.columns), expected, tolerance=0)
+    assert datasets.chosen_forecasts(targets, forecast, []).isEmpty()
+
+
 def test_the_band_runs_out_along_the_top_and_back_along_the_bottom(spark):
     first, second = date(2027, 1, 1), date(2027, 1, 2)
     columns = "country_code string, forecast_date date, lower_bound double, upper_bound double"

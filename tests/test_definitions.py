@@ -21,6 +21,6 @@ def test_dataset_matches_its_definition(spark, sample_dir, awkward_dir, empty_di
     run_together(spark, *(partial(compare, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)))
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(DEFINED)))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - {*DEFINED, "publish_model_catalog"}))
 def test_other_datasets_are_empty_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -67,8 +67,9 @@ def test_customers_are_new_until_their_second_order(raw):
 
 
 def test_a_rebuild_replaces_the_models_and_clean_data_passes_every_check(spark, raw, warehouse):
-    build_retail_models(RetailTables(*(table.union(table) for table in raw)), warehouse)
-    models = build_retail_models(raw, warehouse)
+    for tables in ([table.union(table) for table in raw], raw):
+        warehouse.publish(dict(zip(RETAIL_TABLES, tables)))
+        models = build_retail_models(warehouse)
     assert rows_of(run_checks(models, RETAIL_CHECKS), "status") == [("pass",)] * 27
     assert spark.sql("SELECT * FROM orders JOIN stg_customers USING (customer_id)").count() == 3
     assert warehouse.read("order_items").count() == 3
