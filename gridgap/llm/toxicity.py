@@ -28,6 +28,7 @@ _HASH_BITS, _SLOT_BITS = 31, 20
 _MAX_FEATURES = 20_000
 # It takes several n-grams of a known word to weigh as much as the word.
 _NGRAM_WEIGHT = 0.2
+_MISLABELLED = 0.1
 _WINDOWS_PER_PASS = 512
 
 
@@ -134,8 +135,7 @@ def train_toxicity(
         worst = [start + logits[start : start + size].argmax() for start, size in zip(run_starts(n_windows), n_windows)]
 
         run = ForwardPass(weights, vectors[local[:, worst]].swapaxes(1, 2), windows[:, worst] >= 0, for_training=True)
-        errors = (sigmoid(run.logits) - targets[drawn]).astype(np.float32) / len(drawn)
-        by_weights, by_inputs = run.gradients(errors)
+        by_weights, by_inputs = run.gradients(_by_logit(sigmoid(run.logits), targets[drawn]) / len(drawn))
         optimiser.step(by_weights, rate * (1 - step / steps))
         by_vector = by_inputs.swapaxes(1, 2).reshape(-1, 2 * dimensions)
         inputs.descend(windows[:, worst].ravel(), embeddings, rate * by_vector)
@@ -174,6 +174,15 @@ def text_scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     return scores
 
 
+def _by_logit(scores: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """The gradient of the log loss if any text may be labelled toxic by mistake.
+
+    A toxic label that nothing in its text bears out then stops pulling, instead of blaming harmless words.
+    """
+    explained = (1 - _MISLABELLED) * scores
+    return np.where(targets == 1, (scores - 1) * explained / (explained + _MISLABELLED), scores)
+
+
 def _window_logits(weights: Weights, vectors: np.ndarray, windows: np.ndarray, present: np.ndarray) -> np.ndarray:
     logits = []
     for start in range(0, windows.shape[1], _WINDOWS_PER_PASS):
