@@ -124,11 +124,12 @@ def _candidates(docs: DataFrame, classes: DataFrame, similarity: Similarity) ->
 
     def to_sets(batch: pa.Array) -> list[pa.Array]:
         found = shingle_sets(batch, similarity.words)
-        shares = [max(1 / similarity.block_sets, min(len(shingles) / similarity.block_shingles, 1)) for shingles in found]
-        return [pa.array(shares, pa.float64()), pa.array([shingles.tobytes() for shingles in found], pa.binary())]
+        sizes = np.array([len(shingles) for shingles in found])
+        shares = np.clip(sizes / similarity.block_shingles, 1 / similarity.block_sets, 1)
+        return [pa.array(shares), pa.array([shingles.tobytes() for shingles in found], pa.binary())]
 
-    sets = scratch_table(map_texts(texts.join(buckets, "doc_id", "left_semi"), to_sets, "share double, shingles binary"))
-    sets = sets.where(F.length("shingles") > 0)
+    sets = map_texts(texts.join(buckets, "doc_id", "left_semi"), to_sets, "share double, shingles binary")
+    sets = scratch_table(sets.where(F.length("shingles") > 0))
     members = sets.select("doc_id", "share").join(buckets, "doc_id")
     sizes = members.groupBy("bucket").agg(F.ceil(F.sum("share")).alias("blocks"), F.count("*").alias("size"))
     return scratch_table(lookup(members, sizes.where(F.col("size") > 1).drop("size"), ["bucket"], "inner")), sets

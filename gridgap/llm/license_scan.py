@@ -124,5 +124,6 @@ def _inherited(files: DataFrame, governing: DataFrame) -> DataFrame:
     """For each ``directory`` of the files, the rule of the deepest ``ancestor`` that has one, itself included."""
     directories = files.select("directory").dropna().distinct()
     lineage = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("directory"))))
-    ruled = lookup(lineage.withColumn("ancestor", F.slice("directory", 1, F.col("depth"))), governing, ["ancestor"], "inner")
+    ancestors = lineage.withColumn("ancestor", F.slice("directory", 1, F.col("depth")))
+    ruled = lookup(ancestors, governing, ["ancestor"], "inner")
     return ruled.groupBy("directory").agg(F.max_by("rule", "depth").alias("inherited"))

@@ -94,10 +94,10 @@ def _values(kind: str, random: Random) -> list[str]:
                 "-----BEGIN {0}-----\n{1}\n-----END {0}-----".format("PRIVATE KEY", drawn(alnum + "+/", 64, 200)),
             ]
         case "password":
-            return [drawn(ascii_letters, 3, 7) + drawn(digits, 1, 2) + drawn(ascii_letters, 1) + drawn(alnum + "!#%*", 4)]
+            return [drawn(ascii_letters, 3, 7) + drawn(digits, 1) + drawn(ascii_letters, 1) + drawn(alnum + "!#%*", 4)]
         case "placeholder":
-            setting = "_".join(words[:2])
-            wrapped = [f"YOUR_{setting.upper()}_HERE", f"<{setting}>", f"${{{setting.upper()}}}", f"[{words[0].upper()}]"]
+            name = "_".join(words[:2]).upper()
+            wrapped = [f"YOUR_{name}_HERE", f"<{name.lower()}>", f"${{{name}}}", f"[{words[0].upper()}]"]
             return [*wrapped, drawn(random.choice("xX0*"), 8, 40), "".join(words[:2])]
         case "name":
             joined = [separator.join(words) for separator in "_/-."]

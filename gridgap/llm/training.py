@@ -49,7 +49,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
 
 
 def _without_near_copies(texts: pa.Array, targets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """One text for each label and least shingle, so that the wording of a much-copied text is not learnt as a signal."""
+    """One text for each label and least shingle, so that the wording of a much-copied text is not learnt."""
     sets = shingle_sets(texts, width=5)
     by_least = {(shingles[0], targets[row]): row for row, shingles in enumerate(sets) if len(shingles)}
     rows = np.fromiter(by_least.values(), np.int64)

@@ -45,7 +45,8 @@ def test_odd_rows_match_tiktoken_and_decode_to_their_bytes(spark, ranks, ids_of)
 
 def test_unknown_ids_decode_to_null_and_null_to_nothing(spark, ranks):
     rows = [(0, pack_ids([ranks[b"\xc3"]])), (1, pack_ids([5, 2**31])), (2, None)]
-    assert rows_of(byte_bpe.decode(frame(spark, "n int, ids binary", rows), ranks)) == [(0, b"\xc3"), (1, None), (2, b"")]
+    decoded = byte_bpe.decode(frame(spark, "n int, ids binary", rows), ranks)
+    assert rows_of(decoded) == [(0, b"\xc3"), (1, None), (2, b"")]
 
 
 def test_an_empty_table_stays_empty(spark, ranks):

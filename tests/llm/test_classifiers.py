@@ -43,7 +43,7 @@ def test_held_out_documents_of_either_label_are_recognised(spark, sample_dir, qu
         assert held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold)
         assert 0 <= score <= 1 and predicted == (score >= threshold)
     for value in (0, 1):
-        hits = [predicted == value for doc_id, held_out, _, predicted in rows if held_out and truth.get(doc_id) == value]
+        hits = [predicted == value for n, held_out, _, predicted in rows if held_out and truth.get(n) == value]
         assert np.mean(hits) >= 0.8
 
 

@@ -43,7 +43,7 @@ def test_overlaps_are_located_and_odd_rows_are_judged_one_by_one(spark, benchmar
     clean = [*ODD_ROWS, (3, " ".join(changed(SHORT_ITEM, [8]))), (4, " ".join(ITEM[:12]))]
     docs = documents(spark, [*leaks, *clean])
     assert in_any_order(rows_of(contamination_report(docs, benchmark_items))) == in_any_order(
-        [(doc_id, True, *found) for (doc_id, _), found in leaks.items()] + [(n, False, 0, *[None] * 4) for n, _ in clean]
+        [(n, True, *found) for (n, _), found in leaks.items()] + [(n, False, 0, *[None] * 4) for n, _ in clean]
     )
     kept = drop_contaminated(docs, benchmark_items)
     assert kept.columns == docs.columns

@@ -64,7 +64,8 @@ def test_similar_sets_share_more_signatures_than_either_may_give_up(common, spli
     differing = common * 100 // percent - common
     features = np.random.default_rng(common).integers(0, (spread << 58) - 1, common + differing, np.uint64)
     first_own = int(split * differing)
-    found = PartEnum(percent, parts).signatures([np.sort(features[: common + first_own]), np.sort(features[first_own:])])
+    sets = [np.sort(features[: common + first_own]), np.sort(features[first_own:])]
+    found = PartEnum(percent, parts).signatures(sets)
 
     def surplus(band):
         of_set = [(found.owner == owner) & (found.signature & 1 == band) for owner in (0, 1)]

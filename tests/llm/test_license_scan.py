@@ -62,7 +62,8 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors_and_the_root_is_an_ances
         return {term: (1 + log(n)) * (1 + log(3 / (1 + frequency[term]))) for term, n in terms(text).items()}
 
     one, other = vector("a red license for all all"), vector(templates["red"])
-    cosine = sum(weight * other.get(term, 0) for term, weight in one.items()) / hypot(*one.values()) / hypot(*other.values())
+    product = sum(weight * other.get(term, 0) for term, weight in one.items())
+    cosine = product / hypot(*one.values()) / hypot(*other.values())
     files = frame(spark, FILES, [(1, "LICENSE", "a red license for all all"), (2, "/a//b/c.py", "")])
     scanned = scan_licenses(files, frame(spark, "license string, text string", templates.items()))
     assert rows_of(scanned, "license", "similarity") == [("red", pytest.approx(cosine, abs=1e-6))] * 2

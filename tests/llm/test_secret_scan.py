@@ -18,7 +18,7 @@ SECRETS = [
     ("DB_PASSWORD={}\nDEBUG=false", "vK7q#zR2mx9T"),
     ("mysql://root:{}@db.example/shop", "pW4k9ZtQ2x"),
     ("filler " * 50_000 + "api_key: '{}'", HEX.upper()),
-    ("{}\n", "-----BEGIN {0}-----\nMIIBq8ZkT3vN0wLx7RbY\n2mHc5JdF9sGa+Q7X2==\n-----END {0}-----".format("RSA PRIVATE KEY")),
+    ("{}\n", "-----BEGIN {0}-----\nMIIBq8ZkT3vN0wLx\n2mHc5JdF9sGa+Q==\n-----END {0}-----".format("RSA PRIVATE KEY")),
 ]
 HARMLESS = [
     f"fixed in commit {HEX}",
@@ -37,7 +37,8 @@ def forest(spark):
 
 def test_secrets_are_located_and_harmless_candidates_are_removed(spark, forest):
     texts = [setting.format(secret) for setting, secret in SECRETS] + HARMLESS
-    findings = rows_of(find_secrets(documents(spark, list(enumerate(texts))), forest), "doc_id", "start", "candidate", "is_secret")
+    found = find_secrets(documents(spark, list(enumerate(texts))), forest)
+    findings = rows_of(found, "doc_id", "start", "candidate", "is_secret")
     assert {doc_id for doc_id, *_ in findings} == set(range(len(texts)))
     assert all(texts[doc_id].startswith(candidate, start) for doc_id, start, candidate, _ in findings)
     assert [(n, value) for n, _, value, is_secret in findings if is_secret] == list(enumerate(dict(SECRETS).values()))
@@ -57,7 +58,8 @@ def test_redaction_changes_nothing_but_secrets_and_stays_in_the_jvm(spark, fores
 def test_held_out_findings_are_judged_right(spark, forest):
     unseen = starter_findings(spark, per_case=240).exceptAll(starter_findings(spark))
     docs = unseen.selectExpr("int(is_secret) AS doc_id", "path", "before || candidate || after AS text")
-    verdicts = rows_of(find_secrets(docs, forest, "path").selectExpr("doc_id", "int(is_secret) AS found").groupBy("doc_id").avg("found"))
+    judged = find_secrets(docs, forest, "path").selectExpr("doc_id", "int(is_secret) AS found")
+    verdicts = rows_of(judged.groupBy("doc_id").avg("found"))
     assert verdicts[0][1] < 0.05 and verdicts[1][1] > 0.95
 
 
@@ -73,7 +75,8 @@ def test_reviewed_findings_train_a_forest_that_learns_from_paths(spark, forest):
 def test_empty_tables_give_no_findings_and_a_forest_that_removes_nothing(spark, forest):
     nothing = find_secrets(documents(spark, []), forest)
     assert nothing.collect() == []
-    assert rows_of(find_secrets(documents(spark, [(1, HARMLESS[0])]), fit_secret_forest(nothing)), "is_secret") == [(True,)]
+    unfiltered = find_secrets(documents(spark, [(1, HARMLESS[0])] * 2), fit_secret_forest(nothing))
+    assert rows_of(unfiltered, "start", "is_secret") == [(16, True)] * 2
 
 
 def test_exactly_the_tokens_in_the_given_documents_are_secrets(spark, sample_dir):

@@ -66,7 +66,9 @@ def test_blocks_merge_to_the_exact_answer_and_unusable_rows_take_no_part(spark):
     assert rows_of(exact_top_k(data.where("vec_id % 10 = 0"), data, k=4, block_rows=12)) == expected
 
 
-@pytest.mark.parametrize("rows, found", [([], []), ([(0, [1.0])], []), ([(0, [1.0]), (1, [-1.0])], [(0, 1, 1, -65536)])])
+@pytest.mark.parametrize(
+    "rows, found", [([], []), ([(0, [1.0])], []), ([(0, [1.0]), (1, [-1.0])], [(0, 1, 1, -65536)])]
+)
 def test_with_few_candidates_all_are_returned(spark, rows, found):
     data = frame(spark, VECTORS, rows)
     assert rows_of(exact_top_k(data.where("vec_id = 0"), data, k=5)) == found
