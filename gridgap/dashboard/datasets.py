@@ -120,14 +120,17 @@ def stored_top_forecasts(targets: DataFrame, forecast: DataFrame, count: int = 3
     return _compared(forecast.where(F.col("country_code").isin(*ranks)), ranks)
 
 
-def chosen_forecasts(targets: DataFrame, forecast: DataFrame, names: Sequence[str], tiers: Sequence[str] = ()) -> DataFrame:
+def chosen_forecasts(
+    targets: DataFrame, forecast: DataFrame, names: Sequence[str], tiers: Sequence[str] = ()
+) -> DataFrame:
     """The stored forecasts of the targets with exactly these names, or with the name of any target in these tiers.
 
     Rows come in order of rank, code and date, each with the label of its curve.
     """
     listed = targets.where(F.col("country_name").isin(*names) | F.col(TIER).isin(*tiers)).select("country_name")
     chosen = targets.join(listed.distinct(), "country_name", "left_semi")
-    curves = forecast.join(chosen.select("country_code", F.col("country_name").alias("chosen_name"), RANK), "country_code")
+    chosen = chosen.select("country_code", F.col("country_name").alias("chosen_name"), RANK)
+    curves = forecast.join(chosen, "country_code")
     label = F.concat("country_name", F.when(F.col("is_historical"), " (historical)").otherwise(" (forecast)"))
     rows = curves.select("country_code", "chosen_name", RANK, "forecast_date", label.alias("series_label"), *PREDICTION)
     return rows.orderBy(RANK, "country_code", "forecast_date")

@@ -58,7 +58,10 @@ def country_forecast_lookup(spark: SparkSession, data_dir: str, codes: Sequence[
 
 
 def serve_chosen_forecasts(
-    spark: SparkSession, data_dir: str, names: Sequence[str] = ("Ombrevian Union",), tiers: Sequence[str] = ("CRITICAL",)
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = ("Ombrevian Union",),
+    tiers: Sequence[str] = ("CRITICAL",),
 ) -> DataFrame:
     """Store targets and forecasts, and let a new session serve the forecasts of the countries picked by name."""
     warehouse = Warehouse.scratch(spark)

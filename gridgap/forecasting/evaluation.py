@@ -63,6 +63,7 @@ def reliability(forecast: DataFrame) -> DataFrame:
     past, day, observed = F.col("is_historical"), F.col("forecast_date"), F.col("observed_demand_index")
     predicted = F.when(~past, F.col("predicted_demand_index"))
     width = F.when(~past, F.col("upper_bound") - F.col("lower_bound"))
+    overshoot = F.greatest(F.lit(0.0), F.max(predicted) - F.max(observed), F.min(observed) - F.min(predicted))
     return forecast.groupBy("country_code").agg(
         F.count_if(past).cast("int").alias("date_count"),
         F.min(day).alias("first_date"),
@@ -73,7 +74,7 @@ def reliability(forecast: DataFrame) -> DataFrame:
         F.max(predicted).alias("forecast_max"),
         F.avg(width).alias("mean_band_width"),
         F.max_by(width, day).alias("last_band_width"),
-        F.greatest(F.lit(0.0), F.max(predicted) - F.max(observed), F.min(observed) - F.min(predicted)).alias("overshoot"),
+        overshoot.alias("overshoot"),
     )
 
 

@@ -19,5 +19,5 @@ def surrogate_key_sql(*columns: str) -> str:
 
 
 def fresh_ids(greatest: Column) -> Column:
-    """Unique ids above the ``greatest`` stored one, if any. They rise through the partitions, with gaps between those."""
+    """Unique ids above the ``greatest`` stored one, if any. They rise through the partitions, with gaps."""
     return F.zeroifnull(greatest) + 1 + F.monotonically_increasing_id()

@@ -21,5 +21,5 @@ def in_years(column: str, years: Collection[int]) -> Column:
     """Whether a date lies in one of these years from 1 to 9999, as ranges by which a Parquet reader can skip data."""
     firsts = sorted(year for year in years if year - 1 not in years)
     lasts = sorted(year for year in years if year + 1 not in years)
-    spans = (f"`{column}` BETWEEN DATE'{first:04}-01-01' AND DATE'{last:04}-12-31'" for first, last in zip(firsts, lasts))
+    spans = (f"`{column}` BETWEEN DATE'{low:04}-01-01' AND DATE'{high:04}-12-31'" for low, high in zip(firsts, lasts))
     return F.expr(" OR ".join(spans) or "false")

@@ -21,7 +21,7 @@ _ADVICE = ("advice_codes", "recommendation")
 
 
 def serve_dashboard(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Replace the datasets with the figures, advice and forecasts of the last finished run. Nothing is scored or fitted."""
+    """Replace the datasets from the tables of the last finished run, advice included. Nothing is scored or fitted."""
     stored = checked_tables(warehouse)
     targets = stored[TARGETS_TABLE]
     advised = stored[RECOMMENDATIONS_TABLE].withColumn(SCORE, round_decimal(F.col(SCORE), 2))

@@ -12,7 +12,7 @@ from gridgap.sources.tables import RetailTables
 
 
 def screen_tables(raw: RetailTables) -> dict[str, DataFrame]:
-    """The distinct customers, orders, lines and supplies, by table name, with the ``reason`` to quarantine each or null.
+    """The distinct customers, orders, lines and supplies, by table name, each with a ``reason`` to go, or null.
 
     Rules apply in three stages, each to what the earlier ones left: keys must be present and unique; orders must add
     up and belong to a kept customer; lines must belong to a kept order. The first rule that a row breaks is its reason.

@@ -1,5 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import atexit
+import shutil
 import tempfile
 from uuid import uuid4
 
@@ -11,14 +13,14 @@ from gridgap.session import is_single_machine
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder until Python exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         shared = spark.conf.get("spark.checkpoint.dir", None)
         if not shared and not is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="gridgap-"))
+        context.setCheckpointDir(shared or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -38,3 +40,9 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="gridgap-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -62,4 +62,5 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     marked = lines.withColumn("begins", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
     numbered = marked.withColumn("number", F.count_if("begins").over(so_far))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
-    return numbered.groupBy("file", "number").agg(F.regexp_replace(joined, r"\r\z", "").alias("text")).where("text != ''")
+    text = F.regexp_replace(joined, r"\r\z", "").alias("text")
+    return numbered.groupBy("file", "number").agg(text).where(F.length("text") > 0)

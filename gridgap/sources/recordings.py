@@ -15,7 +15,8 @@ def replay(requests: DataFrame, recordings: DataFrame, attempt: int = 1) -> Data
     """
     turn = F.row_number().over(Window.partitionBy("url").orderBy("recorded_at", "recording_id"))
     reached = recordings.withColumn("turn", turn).where(F.col("turn") <= attempt)
-    calls = reached.groupBy("url").agg(F.max_by(F.struct("elapsed_ms", "status", "body", "error"), "turn").alias("call"))
+    call = F.struct("elapsed_ms", "status", "body", "error")
+    calls = reached.groupBy("url").agg(F.max_by(call, "turn").alias("call"))
     is_late = F.col("call.elapsed_ms") > F.col("timeout") * 1000
     failure = F.when(F.col("call").isNull(), "no recording of this address").when(is_late, "timed out")
     return lookup(requests, calls, ["url"]).select(

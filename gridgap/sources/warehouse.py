@@ -113,7 +113,8 @@ class Warehouse:
         """
         if not self.exists(name):
             address = initial_files and Location(self.spark, initial_files).uri()
-            self._commit(name, _Version(_ddl(StructType.fromDDL(schema)), address, partition_by or PARTITIONS.get(name)))
+            partition_by = partition_by or PARTITIONS.get(name)
+            self._commit(name, _Version(_ddl(StructType.fromDDL(schema)), address, partition_by))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
@@ -248,7 +249,7 @@ class Warehouse:
         raise MissingTableError(f"There is no table {name} in {self.root.path}")
 
     def _count_versions(self, name: str) -> int:
-        """Versions are numbered without gaps, so growing strides from the last known one find the end without a listing."""
+        """Versions have no gaps, so growing strides from the last known one find the end without a listing."""
         count, stride = self._known_versions.get(name, 0), 1
         while stride:
             if self._version_file(name, count + stride - 1).exists():

@@ -43,7 +43,8 @@ def test_without_a_code_all_countries_are_served(forecast, no_code):
 
 
 def test_a_name_or_a_tier_chooses_every_target_of_that_exact_name(spark, forecast):
-    rows = [("O'B", "A, 'b'", 2, "LOW"), ("É", "Twin", 1, "CRITICAL"), ("", "Twin", 3, "LOW"), ("\uffee", "twin", 4, "LOW")]
+    twins = [("É", "Twin", 1, "CRITICAL"), ("", "Twin", 3, "LOW")]
+    rows = [*twins, ("O'B", "A, 'b'", 2, "LOW"), ("\uffee", "twin", 4, "LOW")]
     targets = frame(spark, f"country_code string, country_name string, {RANK} int, {TIER} string", rows)
     served = datasets.chosen_forecasts(targets, forecast, ["A, 'b'", "A, 'b'", "unknown"], ["CRITICAL"]).toArrow()
     assert served["country_code"].unique().to_pylist() == ["É", "O'B", ""]

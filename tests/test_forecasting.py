@@ -66,7 +66,8 @@ def test_the_calendar_leaves_gaps_open_and_continues_from_the_last_date(spark):
 )
 def test_the_fit_reaches_the_least_objective_that_reweighted_ridge_finds(values):
     days, count = DAYS[: len(values)], len(values)
-    model, target, time = fit_bending_trend(days, values), values / (np.abs(values).max() or 1), np.linspace(0, 1, count)
+    model = fit_bending_trend(days, values)
+    target, time = values / (np.abs(values).max() or 1), np.linspace(0, 1, count)
     knots = time[[round(j * (4 * count // 5 - 1) / 25) for j in range(1, 26)]]
     design = np.column_stack([np.ones(count), time, np.maximum(time[:, None] - knots, 0), *waves(days)])
 
@@ -113,7 +114,7 @@ def test_one_more_date_barely_moves_a_forecast():
 @pytest.mark.parametrize("count", [2, 5, 13, 30])
 def test_rounding_errors_do_not_move_the_forecast_of_a_short_series(count):
     values, future = (true_curve(DAYS) + NOISE)[:count], DAYS[count] + np.arange(730)
-    first, second = (evaluate(fit_bending_trend(DAYS[:count], values + noise), future) for noise in (0, 1e-14 * NOISE[:count]))
+    first, second = (evaluate(fit_bending_trend(DAYS[:count], values + e * NOISE[:count]), future) for e in (0, 1e-14))
     assert np.abs(np.subtract(first, second)).max() < 1e-4
 
 
@@ -162,7 +163,8 @@ def test_returned_model_parameters_yield_the_returned_objective(spark, sample_di
         knots = time[[round(j * (4 * count // 5 - 1) / 25) for j in range(1, 26)]]
         level = intercept + slope * time + np.maximum(time[:, None] - knots, 0) @ bends + np.dot(season, waves(days))
         misfit = count * np.log(sigma) + np.sum((rows.observed_demand_index / y_scale - level) ** 2) / (2 * sigma**2)
-        priors = 2 * sigma**2 + np.abs(bends).sum() / 0.05 + (intercept**2 + slope**2) / 50 + np.dot(season, season) / 200
+        smoothness = (intercept**2 + slope**2) / 50 + np.dot(season, season) / 200
+        priors = 2 * sigma**2 + np.abs(bends).sum() / 0.05 + smoothness
         assert misfit + priors == pytest.approx(objective, abs=1e-5)
 
 

@@ -188,10 +188,10 @@ def test_csv_values_arrive_unaltered(warehouse, tmp_path):
 
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_line_endings_may_differ_between_files_and_within_one(spark, tmp_path, line_breaks):
-    files = [b"value,key\n1,a\n", b'value,key\r\n2,b\r\n3,"c"\r\n', b"value,key\n4,d\r\n5,e\n", b"value,key\r\n6,f\n7,g"]
+    files = [b"n,key\n1,a\n", b'n,key\r\n2,b\r\n\r\n3,"c"\r\n', b"n,key\n4,d\r\n5,e\n", b"n,key\r\n6,f\n7,g"]
     for number, content in enumerate(files):
         (tmp_path / f"{number}.csv").write_bytes(content)
-    assert rows_of(read_csv(spark, str(tmp_path), "value int, key string", line_breaks)) == list(enumerate("abcdefg", 1))
+    assert rows_of(read_csv(spark, str(tmp_path), "n int, key string", line_breaks)) == list(enumerate("abcdefg", 1))
 
 
 def test_a_file_with_one_line_per_row_is_split_between_tasks(spark, tmp_path, configure):

@@ -73,7 +73,8 @@ def test_feed_streams_accept_repeated_keys_and_refuse_a_forged_end(warehouse, tm
     # Both bodies are made up.
     body = '{"unit": 1, "unit": 1, "daily": {"time": ["2026-05-01"]}}'
     bodies = enumerate([body, f'{body}, "end of document"] <html>'], 1)
-    payloads = [{"payload_id": n, "feed": "weather", "country_code": "A", "city": "a", "status": 200, "body": text} for n, text in bodies]
+    labels = {"feed": "weather", "country_code": "A", "city": "a", "status": 200}
+    payloads = [{**labels, "payload_id": n, "body": text} for n, text in bodies]
     sink = TableSink(warehouse, name)
     start_stream(name, write_data_folder(tmp_path / "data", {"feed_payloads": payloads}), sink).awaitTermination()
     assert rows_of(sink.read(), column) == [(1,)]
