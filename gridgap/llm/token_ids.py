@@ -20,6 +20,7 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of this many words, in about 100 MB.
 MAX_REMEMBERED = 600_000
 _WORDS_PER_CALL = 256
+_MARK = "~"
 
 # Turns an array of texts into an array of packed ids.
 Encoder = Callable[[pa.Array], pa.Array]
@@ -58,25 +59,34 @@ def tokenizer_encoder(spark: SparkSession, path: str, by_word: bool = False) ->
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        encode = shared.value[0].encode
-        return pa.array([pack_ids(encode(text, add_special_tokens=False).ids) for text in texts.to_pylist()])
+        return pa.array([pack_ids(_encode(shared.value[0], text)) for text in texts.to_pylist()], pa.binary())
 
     def encode_words(texts: pa.Array) -> pa.Array:
         library, memo = shared.value
         trim_memo(memo)
         words = split_words(texts)
         distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        unseen = [word for word in distinct if word not in memo]
+        known = list(map(memo.get, distinct))
+        unseen = [word for word, ids in zip(distinct, known) if ids is None]
         for start in range(0, len(unseen), _WORDS_PER_CALL):
-            memo.update(_encode_each(library, unseen[start : start + _WORDS_PER_CALL]))
-        packed = pa.array([memo[word] for word in distinct], pa.binary()).take(words.ids)
+            some = unseen[start : start + _WORDS_PER_CALL]
+            memo.update(zip(some, _encode_each(library, some)))
+        packed = pa.array([ids or memo[word] for word, ids in zip(distinct, known)], pa.binary()).take(words.ids)
         return pc.binary_join(pa.LargeListArray.from_arrays(np.r_[0, np.cumsum(words.counts)], packed), b"")
 
     return encode_words if by_word else encode_texts
 
 
-def _encode_each(tokenizer: Tokenizer, words: list[str]) -> dict[str, bytes]:
-    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-    packed = pack_ids(encoding.ids)
-    cuts = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize).tolist()
-    return {word: packed[start:stop] for word, start, stop in zip(words, cuts, cuts[1:])}
+def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_each(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+    """The packed ids of each word. One call with a mark after each word is twice as fast as a call for each."""
+    mark = _encode(tokenizer, _MARK)
+    ids = np.array(_encode(tokenizer, f" {_MARK} ".join([*words, ""])), ID_TYPE)
+    stops = (np.flatnonzero(np.isin(ids, mark)) * ID_TYPE.itemsize).tolist()
+    if len(mark) != 1 or len(stops) != len(words):
+        return [pack_ids(_encode(tokenizer, word)) for word in words]
+    packed = ids.tobytes()
+    return [packed[start + ID_TYPE.itemsize : stop] for start, stop in zip([-ID_TYPE.itemsize, *stops], stops)]
