@@ -94,8 +94,8 @@ def test_only_real_iso_dates_are_days(spark):
 
 
 def test_counts_drop_the_fraction_of_numbers_but_not_of_text(spark):
-    cases = {"7": 7, '"7"': 7, "7.9": 7, "-7.9": -7, "1e3": 1000, "null": 0, '""': 0}
-    cases |= dict.fromkeys(['"7.9"', '"-"', "true", "[7]", "1e30", str(2**63 - 1)])
+    cases = {"7": 7, '"7"': 7, "7.9": 7, "-7.9": -7, "1e3": 1000, "null": 0, '""': 0, str(2**63 - 1): 2**63 - 1}
+    cases |= dict.fromkeys(['"7.9"', '"-"', "true", "[7]", "1e30", str(2**63)])
     assert evaluate(spark, "string", cases, lambda x: parsing.to_count(F.parse_json(x))) == list(cases.values())
 
 
