@@ -46,6 +46,7 @@ _CASES = [
     ("password", "credential", "sample", "", False),
     ("password", "digest other", "code sample", "", False),
     ("hex random password", "credential", "sample", " # a dummy, for example", False),
+    ("hex random password", "credential", "code", " as in the example", True),
     ("hex uuid", "digest other prose", "code sample generated", "", False),
     ("random", "digest", "code sample generated", "", False),
     ("random", "prose other", "generated", "", False),

@@ -49,7 +49,7 @@ _BEFORE = (
     r"[=:]\s*[\"']?$",
     r"://[^\s:/]+:$",
 )
-_NEARBY = (r"\b(example|dummy|fake|placeholder|sample)\b",)
+_NEARBY = (r"(?<![.@/])\b(example|dummy|fake|placeholder|sample)\b",)
 _PATH = (r"(^|[/_.])(test|fixture|example|doc)s?[/_.]", r"(lock(\.json)?|\.sum|\.svg)$", r"\.(env|ya?ml|ini)$")
 # Beginnings that providers give their keys, and those of web tokens and private keys.
 _KNOWN_PREFIX = r"^(AKIA|ASIA|AIza|gh[pousr]_|glpat-|[sr]k_live_|xox[abprs]-|eyJ|-----BEGIN)"
