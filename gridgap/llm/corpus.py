@@ -42,11 +42,12 @@ def map_texts(
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Runs of rows with about ``SLICE_BYTES`` in ``column``, and that column without nulls. No value is cut."""
     for batch in batches:
-        values = batch[column].fill_null("")
-        sizes = pc.binary_length(values).to_numpy()
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         starts = np.unique((np.cumsum(sizes) - sizes) // SLICE_BYTES, return_index=True)[1].tolist()
         for start, stop in zip(starts, [*starts[1:], len(batch)]):
-            yield batch[start:stop], values[start:stop]
+            yield batch[start:stop], batch[column][start:stop].fill_null("")
+    # Workers are reused, and Arrow would hold on to all the memory that it has ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def join_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:

@@ -72,10 +72,11 @@ class _Inputs:
             rows = slots.take(hashes >> (_HASH_BITS - _SLOT_BITS))
             return rows * (features.take(rows) == hashes)
 
-        ngram_rows = rows_of(reading.ngrams)
+        ngram_rows = np.concatenate([rows_of(part) for part in np.array_split(reading.ngrams, 16)])
+        known = np.flatnonzero(ngram_rows)
         self._word_rows = np.append(rows_of(reading.words), 0)
-        self._ngram_rows = ngram_rows[ngram_rows > 0]
-        self._counts = np.append(run_sums((ngram_rows > 0).astype(np.int32), reading.ngram_counts), 0)
+        self._ngram_rows = ngram_rows[known]
+        self._counts = np.diff(np.searchsorted(known, np.cumsum(reading.ngram_counts)), prepend=0, append=len(known))
         self._starts = run_starts(self._counts)
 
     def vectors(self, words: np.ndarray, embeddings: np.ndarray) -> np.ndarray:
@@ -201,11 +202,17 @@ def _telling_features(reading: _Reading, targets: np.ndarray) -> tuple[np.ndarra
     uses = np.zeros((2, len(reading.words)), np.int32)
     for target, ids in zip(targets, np.split(reading.ids, np.cumsum(reading.counts)[:-1])):
         uses[target, ids] += 1
-    hashes, feature = np.unique(np.concatenate([reading.words, reading.ngrams]), return_inverse=True)
-    clean, toxic = (
-        np.bincount(feature, np.concatenate([counts, np.repeat(counts, reading.ngram_counts)])) + 0.5 for counts in uses
-    )
-    ratio = np.log(toxic / clean) - np.log((uses[1].sum() + 1) / (uses[0].sum() + 1))
-    margin = 2.5 * np.sqrt(1 / toxic + 1 / clean)
-    chosen = np.argsort(np.abs(ratio) - margin, kind="stable")[-_MAX_FEATURES:]
-    return np.append(0, hashes[chosen]).astype(np.int32), np.append(0, np.maximum(ratio - margin, 0)[chosen])
+    odds = np.log((uses[1].sum() + 1) / (uses[0].sum() + 1))
+    ngram_ends = np.cumsum(reading.ngram_counts)
+
+    # Hash, ratio and margin of the best features so far. Counting one range of hashes at a time bounds the memory.
+    best, width = np.empty((3, 0)), 1 << (_HASH_BITS - 5)
+    for low in range(0, 1 << _HASH_BITS, width):
+        words, ngrams = (np.flatnonzero((low <= h) & (h <= low + width - 1)) for h in (reading.words, reading.ngrams))
+        hashes, feature = np.unique(np.append(reading.words[words], reading.ngrams[ngrams]), return_inverse=True)
+        holders = np.append(words, np.searchsorted(ngram_ends, ngrams, side="right"))
+        clean, toxic = (np.bincount(feature, counts[holders]) + 0.5 for counts in uses)
+        best = np.hstack([best, [hashes, np.log(toxic / clean) - odds, 2.5 * np.sqrt(1 / toxic + 1 / clean)]])
+        best = best[:, np.argsort(np.abs(best[1]) - best[2], kind="stable")[-_MAX_FEATURES:]]
+    hashes, ratio, margin = np.pad(best, [(0, 0), (1, 0)])
+    return hashes.astype(np.int32), np.maximum(ratio - margin, 0)

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridgap.llm.corpus import text_slices
 from gridgap.llm.words import shingle_sets
 from gridgap.scratch import scratch_table
 
@@ -50,7 +51,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
 
 def _without_near_copies(texts: pa.Array, targets: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """One text for each label and least shingle, so that the wording of a much-copied text is not learnt."""
-    sets = shingle_sets(texts, width=5)
+    slices = text_slices(iter([pa.record_batch({"text": texts})]))
+    sets = (shingles for _, some in slices for shingles in shingle_sets(some, width=5))
     by_least = {(shingles[0], targets[row]): row for row, shingles in enumerate(sets) if len(shingles)}
     rows = np.fromiter(by_least.values(), np.int64)
     return texts.take(rows), targets[rows]

@@ -1,6 +1,6 @@
 """Splitting and hashing the words of many texts at once, inside a task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _SCRAMBLE_1, _SCRAMBLE_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
+# Hashing takes dozens of bytes for each character, so a large vocabulary is hashed in parts.
+_WORDS_PER_PART = 8192
 
 
 class Words(NamedTuple):
@@ -25,8 +27,8 @@ def split_words(texts: pa.Array) -> Words:
     coded = lists.flatten().dictionary_encode()
     ids = coded.indices.to_numpy()
     is_word = (pc.binary_length(coded.dictionary).to_numpy() > 0)[ids]
-    blanks = np.bincount(pc.list_parent_indices(lists).to_numpy()[~is_word], minlength=len(texts))
-    return Words(coded.dictionary, ids[is_word], pc.list_value_length(lists).to_numpy() - blanks)
+    edges = lists.offsets.to_numpy()
+    return Words(coded.dictionary, ids[is_word], np.diff(edges - np.searchsorted(np.flatnonzero(~is_word), edges)))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -59,8 +61,8 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def word_hashes(words: pa.Array) -> np.ndarray:
     """A 64-bit hash of each word."""
-    points, lengths = _code_points(words)
-    return mix(run_sums(mix(ranges(0, lengths) << 21 | points), lengths))
+    parts = (run_sums(mix(ranges(0, lengths) << 21 | points), lengths) for points, lengths in _code_points(words))
+    return mix(np.concatenate(list(parts)))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -87,7 +89,17 @@ def character_ngrams(words: pa.Array, sizes: Sequence[int], bits: int) -> tuple[
     Hashes have ``bits`` bits. A word too short for any n-gram has none.
     """
     marks = [pa.scalar(mark, words.type) for mark in ("<", ">", "")]
-    points, lengths = _code_points(pc.binary_join_element_wise(marks[0], words, *marks[1:]))
+    marked = pc.binary_join_element_wise(marks[0], words, *marks[1:])
+    counts = sum(np.maximum(pc.utf8_length(marked).to_numpy() - size + 1, 0) for size in sizes).astype(np.int64)
+    hashes, filled = np.empty(counts.sum(), np.int32), 0
+    for points, lengths in _code_points(marked):
+        part = _ngram_hashes(points, lengths, sizes, bits)
+        hashes[filled : filled + len(part)] = part
+        filled += len(part)
+    return hashes, counts
+
+
+def _ngram_hashes(points: np.ndarray, lengths: np.ndarray, sizes: Sequence[int], bits: int) -> np.ndarray:
     room = np.repeat(np.cumsum(lengths), lengths) - np.arange(len(points))
     padded = np.pad(points, (0, max(sizes)))
     rolling = np.ones(len(points), np.uint64)
@@ -97,10 +109,12 @@ def character_ngrams(words: pa.Array, sizes: Sequence[int], bits: int) -> tuple[
         rolling *= GOLDEN
         if size in sizes:
             hashes[:, sizes.index(size)] = rolling >> (64 - bits)
-    counts = sum(np.maximum(lengths - size + 1, 0) for size in sizes)
-    return hashes[np.column_stack([room >= size for size in sizes])], counts
+    return hashes[np.column_stack([room >= size for size in sizes])]
 
 
-def _code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar("", words.type))[0].as_py()
-    return np.frombuffer(joined.encode("utf-32-le"), "<u4"), pc.utf8_length(words).to_numpy().astype(np.int64)
+def _code_points(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one part of the words after another, their characters end to end and their lengths."""
+    for start in range(0, max(len(words), 1), _WORDS_PER_PART):
+        part = words[start : start + _WORDS_PER_PART]
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(part)], part), pa.scalar("", part.type))[0].as_py()
+        yield np.frombuffer(joined.encode("utf-32-le"), "<u4"), pc.utf8_length(part).to_numpy().astype(np.int64)
