@@ -21,6 +21,8 @@ from gridgap.llm.token_ids import ID_TYPE, Encoder, pack_ids, trim_memo
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _NO_PAIR = 1 << 62
+# A worker remembers the ids of this many pieces, in about 100 MB.
+_REMEMBERED_PIECES = 600_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -85,7 +87,7 @@ def bpe_encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str =
 
     def encode_text(text: str) -> bytes:
         vocabulary, memo = shared.value
-        trim_memo(memo)
+        trim_memo(memo, _REMEMBERED_PIECES)
 
         def merge(piece: str) -> bytes:
             memo[piece] = packed = pack_ids(merge_piece(piece.encode(), vocabulary))

@@ -17,8 +17,8 @@ from gridgap.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many words, in about 100 MB.
-MAX_REMEMBERED = 600_000
+# A worker remembers the ids of this many words, in about 200 MB.
+_REMEMBERED_WORDS = 1_200_000
 _WORDS_PER_CALL = 256
 _MARK = "~"
 
@@ -39,10 +39,10 @@ def pack_ids(ids: Sequence[int]) -> bytes:
     return pack(f"<{len(ids)}I", *ids)
 
 
-def trim_memo(memo: dict) -> None:
+def trim_memo(memo: dict, limit: int) -> None:
     """Make room in a full memo. The newest entries go, because frequent words are among the first to be seen."""
-    if len(memo) > MAX_REMEMBERED:
-        while len(memo) > MAX_REMEMBERED * 3 // 4:
+    if len(memo) > limit:
+        while len(memo) > limit * 3 // 4:
             memo.popitem()
 
 
@@ -63,7 +63,7 @@ def tokenizer_encoder(spark: SparkSession, path: str, by_word: bool = False) ->
 
     def encode_words(texts: pa.Array) -> pa.Array:
         library, memo = shared.value
-        trim_memo(memo)
+        trim_memo(memo, _REMEMBERED_WORDS)
         words = split_words(texts)
         distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         known = list(map(memo.get, distinct))

@@ -7,8 +7,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gridgap.llm import byte_bpe, queries, token_ids
-from gridgap.llm.token_ids import pack_ids, vocabulary_path
+from gridgap.llm import byte_bpe, queries
+from gridgap.llm.token_ids import pack_ids, trim_memo, vocabulary_path
 from tests.llm.corpora import ODD_ROWS, documents, given_rows, in_any_order
 from tests.support import frame, rows_of
 
@@ -53,10 +53,9 @@ def test_an_empty_table_stays_empty(spark, ranks):
     assert byte_bpe.decode(byte_bpe.encode(documents(spark, []), ranks), ranks).collect() == []
 
 
-def test_a_full_memo_keeps_its_oldest_entries(monkeypatch):
-    monkeypatch.setattr(token_ids, "MAX_REMEMBERED", 4)
+def test_a_full_memo_keeps_its_oldest_entries():
     memo = dict.fromkeys("abcde")
-    token_ids.trim_memo(memo)
+    trim_memo(memo, 4)
     assert list(memo) == ["a", "b", "c"]
 
 
