@@ -26,19 +26,27 @@ def mean_temperature(climate: DataFrame) -> Column:
     return climate.agg(F.avg("max_temp_c")).scalar()
 
 
-def daily_totals(climate: DataFrame) -> DataFrame:
-    """Per country, name and date, null included: all that a forecast needs from the weather, gathered in one scan.
+def country_totals(climate: DataFrame) -> DataFrame:
+    """All that a forecast needs from the weather, gathered in one scan as one row per country.
 
-    ``points`` is the summed index of the ``rows``, less the heat of the ``missing_temps`` that have no temperature.
+    ``dates`` has an entry for each ``day`` and name, however many sites and repeats there are. Its ``points`` are the
+    summed index of its ``rows``, less the heat of the ``missing_temps`` that have no temperature. ``temp_sum`` and
+    ``temp_count`` also cover undated rows, and the name is that of the first dated row.
     """
-    temperature = F.col("max_temp_c")
-    return climate.groupBy("country_code", "country_name", "date").agg(
+    temperature, day = F.col("max_temp_c"), F.col("day")
+    daily = climate.groupBy("country_code", "country_name", F.unix_date("date").alias("day")).agg(
         F.count("*").alias("rows"),
         F.count_if(temperature.isNull()).alias("missing_temps"),
         F.sum(temperature).alias("temp_sum"),
         F.sum(F.zeroifnull(temperature) * POINTS_PER_DEGREE + _shortfall_points()).alias("points"),
         F.min("id").alias("first_id"),
     )
+    return daily.groupBy("country_code").agg(
+        F.min_by("country_name", F.when(day.isNotNull(), F.struct(day, "first_id"))).alias("country_name"),
+        F.sum("temp_sum").alias("temp_sum"),
+        F.sum(F.col("rows") - F.col("missing_temps")).alias("temp_count"),
+        F.collect_list(F.when(day.isNotNull(), F.struct(day, "rows", "missing_temps", "points"))).alias("dates"),
+    )
 
 
 def demand_series(climate: DataFrame, history: DataFrame | None = None) -> DataFrame:
