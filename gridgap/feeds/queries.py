@@ -84,4 +84,4 @@ def indicator_revisions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def _ingest(spark: SparkSession, data_dir: str, load: Load) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     attach_tables(warehouse, data_dir, [load.table])
-    return ingest(read_payloads(spark, data_dir), load, warehouse).drop(*LOAD_ORDER)
+    return ingest(read_table(spark, data_dir, "feed_payloads"), load, warehouse).drop(*LOAD_ORDER)

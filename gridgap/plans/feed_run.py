@@ -30,7 +30,7 @@ def fetch_and_load(manifest: DataFrame, warehouse: Warehouse, send: Sender) -> D
 
 
 def _load(attempts: DataFrame, load: Load, warehouse: Warehouse) -> DataFrame:
-    appended = ingest(use_all_cores(attempts), load, warehouse)
+    appended = ingest(attempts, load, warehouse)
     of_feed = attempts.where(F.col("feed") == load.feed.name).select(*REQUEST_KEY, "payload_id", "status")
     last = last_per_key(of_feed, REQUEST_KEY, ["payload_id"], attempts=F.count("*").cast("int"))
     outcomes = warehouse.read(load.audit_table).select("payload_id", "outcome", "row_count")
