@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from gridgap.llm.corpus import map_texts
-from gridgap.llm.token_ids import ID_TYPE, Encoder, pack_ids, trim_memo
+from gridgap.llm.token_ids import ID_TYPE, LONGEST_REMEMBERED, Encoder, pack_ids, trim_memo
 
 # The split pattern that belongs to the 50k rank files: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,7 +90,9 @@ def bpe_encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str =
         trim_memo(memo, _REMEMBERED_PIECES)
 
         def merge(piece: str) -> bytes:
-            memo[piece] = packed = pack_ids(merge_piece(piece.encode(), vocabulary))
+            packed = pack_ids(merge_piece(piece.encode(), vocabulary))
+            if len(piece) <= LONGEST_REMEMBERED:
+                memo[piece] = packed
             return packed
 
         return b"".join([memo.get(piece) or merge(piece) for piece in splitter.findall(text) if piece])

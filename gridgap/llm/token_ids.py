@@ -17,6 +17,8 @@ from gridgap.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 
+# Longer words seldom recur, and in a script without spaces they would fill a memo with whole paragraphs.
+LONGEST_REMEMBERED = 32
 # A worker remembers the ids of this many words, in about 200 MB.
 _REMEMBERED_WORDS = 1_200_000
 _WORDS_PER_CALL = 256
@@ -68,10 +70,11 @@ def tokenizer_encoder(spark: SparkSession, path: str, by_word: bool = False) ->
         distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         known = list(map(memo.get, distinct))
         unseen = [word for word, ids in zip(distinct, known) if ids is None]
-        for start in range(0, len(unseen), _WORDS_PER_CALL):
-            some = unseen[start : start + _WORDS_PER_CALL]
-            memo.update(zip(some, _encode_each(library, some)))
-        packed = pa.array([ids or memo[word] for word, ids in zip(distinct, known)], pa.binary()).take(words.ids)
+        calls = (unseen[start : start + _WORDS_PER_CALL] for start in range(0, len(unseen), _WORDS_PER_CALL))
+        encoded = [ids for some in calls for ids in _encode_each(library, some)]
+        memo.update((word, ids) for word, ids in zip(unseen, encoded) if len(word) <= LONGEST_REMEMBERED)
+        fresh = iter(encoded)
+        packed = pa.array([next(fresh) if ids is None else ids for ids in known], pa.binary()).take(words.ids)
         return pc.binary_join(pa.LargeListArray.from_arrays(np.r_[0, np.cumsum(words.counts)], packed), b"")
 
     return encode_words if by_word else encode_texts
