@@ -99,8 +99,7 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: tuple[int, int] |
     chunks = spark.read.schema(_CHUNKS).parquet(f"{path}/chunks")
     if doc_ids:
         chunks = chunks.where(_blocks_holding(read_chunk_index(spark, path), *doc_ids))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "ids"))).getField("ids")
-    joined = F.aggregate(in_order, F.lit(b""), lambda head, piece: F.concat(head, piece))
+    joined = F.expr("listagg(ids) WITHIN GROUP (ORDER BY position)")
     crossing = _pieces(chunks, layout, whole=False).groupBy("doc_id", "start", "n_tokens").agg(joined.alias("ids"))
     documents = _pieces(chunks, layout, whole=True).drop("position").unionByName(crossing)
     return documents.where(F.col("doc_id").between(*doc_ids)) if doc_ids else documents
