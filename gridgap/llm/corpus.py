@@ -1,7 +1,7 @@
 """Steps that the operators share: running a kernel over texts, and joining a corpus to lists of ids."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,11 @@ SLICE_BYTES = 2 << 20
 Kernel = Callable[[pa.Array], Sequence[pa.Array]]
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Column names in the form that ``select`` takes literally, whatever dots or backticks they hold."""
+    return ["`" + name.replace("`", "``") + "`" for name in names]
+
+
 def map_texts(
     docs: DataFrame, kernel: Kernel, added: str, keep: Sequence[str] = ("doc_id",), column: str = "text"
 ) -> DataFrame:
@@ -29,7 +34,7 @@ def map_texts(
     """
     fields = StructType.fromDDL(added)
     kept = [name for name in keep if name.lower() not in fields.names]
-    source = docs.select(*(f"`{name}`" for name in dict.fromkeys([*kept, column])))
+    source = docs.select(quoted(dict.fromkeys([*kept, column])))
     schema = StructType([*source.schema.fields[: len(kept)], *fields])
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +66,7 @@ def join_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
 
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is not among ``ids``, with their columns in the same order."""
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(quoted(docs.columns))
 
 
 def literal_rows(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:

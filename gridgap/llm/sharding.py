@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridgap.llm.corpus import quoted
+
 TABLE_SIZE = 65_537
 # The table is broadcast. This many slots serve ten thousand shards with a hundred slots each.
 MAX_TABLE_SIZE = 1_000_003
@@ -47,7 +49,7 @@ def assign_shards(docs: DataFrame, shards: Sequence[int], key: str = "doc_id", s
     table = pa.table({"slot": range(size), "shard": lookup_table(shards, size)})
     owners = docs.sparkSession.createDataFrame(table, "slot int, shard int")
     slot = F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(size)).cast("int")
-    others = [f"`{name}`" for name in docs.drop("slot", "shard").columns]
+    others = quoted(docs.drop("slot", "shard").columns)
     return docs.select(*others, slot.alias("slot")).join(F.broadcast(owners), "slot").select(*others, "slot", "shard")
 
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridgap.llm.corpus import map_texts
+from gridgap.llm.corpus import map_texts, quoted
 from gridgap.llm.gru import Adam, ForwardPass, Weights, initial_weights, sigmoid
 from gridgap.llm.training import SampleBound, labelled_sample
 from gridgap.llm.words import character_ngrams, ranges, run_starts, run_sums, split_words, word_hashes
@@ -157,10 +157,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
     """The rows that score below ``threshold``, with all their columns unchanged."""
-    others = F.struct(*(f"`{name}`" for name in docs.drop("text").columns)).alias("others")
+    others = F.struct(*quoted(docs.drop("text").columns)).alias("others")
     scored = score_toxicity(docs.select(others, "text"), model, keep=["others", "text"])
     kept = scored.where(F.col("score") < threshold).select("others.*", "text")
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+    return kept.select(quoted(docs.columns))
 
 
 def text_scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:

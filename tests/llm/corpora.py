@@ -11,8 +11,8 @@ from tests.support import frame
 
 DOCS = "doc_id bigint, text string"
 
-# Names that the operators use for columns of their own.
-CLASHING = ("score", "row", "slot", "shard", "ids", "tokens", "others", "n_shingles", "candidates", "a.b")
+# Names that the operators use for columns of their own, and names that need quoting.
+CLASHING = ("score", "row", "slot", "shard", "ids", "tokens", "others", "n_shingles", "candidates", "a.b", "c`d")
 
 ODD_ROWS = [
     (-1, None),
