@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridgap.llm.corpus import join_side
 from gridgap.llm.license_templates import ALL_RIGHTS_RESERVED, standard_templates
 from gridgap.operators.joins import lookup
+from gridgap.operators.skew import shuffle_partitions
 from gridgap.scratch import scratch_table
 
 MIN_SIMILARITY = 0.55
@@ -110,7 +111,9 @@ def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
         "term", "template", "license", F.col("weight").alias("template_weight"), F.col("norm").alias("template_norm")
     )
     # All of a passage's terms are counted, weighed and multiplied within the partition that the passage is sent to.
-    vectors = weighted(_term_frequencies(passages.repartition("passage"), "passage"), "passage")
+    # That is far more work than its bytes suggest, so adaptive execution must not merge these partitions.
+    spread = passages.repartition(shuffle_partitions(passages), "passage")
+    vectors = weighted(_term_frequencies(spread, "passage"), "passage")
     products = vectors.join(join_side(postings), "term").groupBy("passage", "template", "license")
     product = F.sum(F.col("weight") * F.col("template_weight"))
     cosine = product / (F.max("norm") * F.max("template_norm"))
