@@ -5,6 +5,7 @@ Ids are packed as little-endian unsigned 32-bit integers, so ``numpy.frombuffer(
 
 import os
 from collections.abc import Callable, Sequence
+from string import ascii_letters
 from struct import pack
 
 import numpy as np
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from gridgap.llm.words import split_words
 
@@ -23,6 +25,8 @@ LONGEST_REMEMBERED = 32
 _REMEMBERED_WORDS = 1_200_000
 _WORDS_PER_CALL = 256
 _MARK = "~"
+_CLOSING_PUNCTUATION = ".,;:!?"
+_TRIAL_SENTENCE = "Well,  it's 20 DEGREES;\nunseasonably warm... Très bien!?"
 
 # Turns an array of texts into an array of packed ids.
 Encoder = Callable[[pa.Array], pa.Array]
@@ -51,33 +55,65 @@ def trim_memo(memo: dict, limit: int) -> None:
 def tokenizer_encoder(spark: SparkSession, path: str, by_word: bool = False) -> Encoder:
     """An encoder for a file of the ``tokenizers`` library. It adds no special tokens.
 
-    Only the submitting machine needs the file. Set ``by_word`` for a tokenizer that splits at white space and drops
-    it: each distinct word is then encoded once, which gives the same ids several times faster.
+    Only the submitting machine needs the file. Set ``by_word`` for a tokenizer that lower-cases, drops white space and
+    parts letters from punctuation: each distinct word is then encoded once, which gives the same ids several times
+    faster. A tokenizer that behaves otherwise on a trial sentence is refused.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    trial = pa.array([_TRIAL_SENTENCE])
+    if by_word and _encode_by_word(tokenizer, {}, trial) != _encode_whole(tokenizer, trial):
+        raise ValueError(f"{path} cannot be applied word by word")
     # Each Python worker unpacks a broadcast once, so its memo lasts from task to task.
     shared = spark.sparkContext.broadcast((tokenizer, {}))
 
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        return pa.array([pack_ids(_encode(shared.value[0], text)) for text in texts.to_pylist()], pa.binary())
-
-    def encode_words(texts: pa.Array) -> pa.Array:
+    def encode(texts: pa.Array) -> pa.Array:
         library, memo = shared.value
-        trim_memo(memo, _REMEMBERED_WORDS)
-        words = split_words(texts)
-        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-        known = list(map(memo.get, distinct))
-        unseen = [word for word, ids in zip(distinct, known) if ids is None]
-        calls = (unseen[start : start + _WORDS_PER_CALL] for start in range(0, len(unseen), _WORDS_PER_CALL))
-        encoded = [ids for some in calls for ids in _encode_each(library, some)]
-        memo.update((word, ids) for word, ids in zip(unseen, encoded) if len(word) <= LONGEST_REMEMBERED)
-        fresh = iter(encoded)
-        packed = pa.array([next(fresh) if ids is None else ids for ids in known], pa.binary()).take(words.ids)
-        return pc.binary_join(pa.LargeListArray.from_arrays(np.r_[0, np.cumsum(words.counts)], packed), b"")
-
-    return encode_words if by_word else encode_texts
+        return _encode_by_word(library, memo, texts) if by_word else _encode_whole(library, texts)
+
+    return encode
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    return pa.array([pack_ids(_encode(tokenizer, text)) for text in texts.to_pylist()], pa.binary())
+
+
+def _encode_by_word(tokenizer: Tokenizer, memo: dict[str, bytes], texts: pa.Array) -> pa.Array:
+    """A word of A to Z is encoded apart from the punctuation after it, so ``Word,`` and ``word`` share the work."""
+    words = split_words(texts)
+    stems = pc.ascii_rtrim(words.vocabulary, _CLOSING_PUNCTUATION)
+    is_plain = pc.ascii_is_alpha(stems)
+    heads = pc.if_else(is_plain, pc.ascii_lower(stems), words.vocabulary)
+    tails = pc.if_else(is_plain, pc.ascii_ltrim(words.vocabulary, ascii_letters), "")
+    packed = pc.binary_join_element_wise(_recall(tokenizer, memo, heads), _recall(tokenizer, memo, tails), b"")
+    return pc.binary_join(pa.LargeListArray.from_arrays(np.r_[0, np.cumsum(words.counts)], packed.take(words.ids)), b"")
+
+
+def _recall(tokenizer: Tokenizer, memo: dict[str, bytes], words: pa.Array) -> pa.Array:
+    """The packed ids of each word, from ``memo`` where it has them."""
+    trim_memo(memo, _REMEMBERED_WORDS)
+    coded = words.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    known = list(map(memo.get, distinct))
+    fresh = _encode_unseen(tokenizer, [word for word, ids in zip(distinct, known) if ids is None])
+    memo.update((word, ids) for word, ids in fresh.items() if 0 < len(word) <= LONGEST_REMEMBERED)
+    packed = [fresh[word] if ids is None else ids for word, ids in zip(distinct, known)]
+    return pa.array(packed, pa.binary()).take(coded.indices)
+
+
+def _encode_unseen(tokenizer: Tokenizer, words: list[str]) -> dict[str, bytes]:
+    """Normalising and splitting leave a word of a to z as it is, so such words go straight to the tokenizer's model."""
+    direct = Tokenizer(tokenizer.model)
+    direct.pre_tokenizer = WhitespaceSplit()
+    plain, others, encoded = [], [], {}
+    for word in words:
+        (plain if word.isascii() and word.isalpha() else others).append(word)
+    for library, group in ((direct, plain), (tokenizer, others)):
+        for start in range(0, len(group), _WORDS_PER_CALL):
+            some = group[start : start + _WORDS_PER_CALL]
+            encoded.update(zip(some, _encode_each(library, some)))
+    return encoded
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> list[int]:

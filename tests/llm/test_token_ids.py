@@ -1,12 +1,16 @@
-"""What the encoders remember from call to call."""
+"""The encoders' shortcuts: what they remember, and that they change no id."""
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gridgap.llm.byte_bpe import bpe_encoder, read_ranks
 from gridgap.llm.queries import BYTE_VOCABULARY, WORD_VOCABULARY
 from gridgap.llm.token_ids import tokenizer_encoder, vocabulary_path
 
+FRAGMENTS = [*"aZs.,!?'~7 \n\x0b\xa0\u0301éİΣ名", "The", "ing", "<|endoftext|>", "<|ENDOFTEXT|>"]
+
 
 def word_encoder(spark):
     return tokenizer_encoder(spark, vocabulary_path(WORD_VOCABULARY), by_word=True)
@@ -24,3 +28,19 @@ def test_a_paragraph_without_spaces_is_encoded_but_not_remembered(spark, monkeyp
     first = encode(texts).to_pylist()
     assert len(first[0]) > 1000 and encode(texts).to_pylist() == first
     assert list(shared[0].value[1]) == ["short"]
+
+
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(spark):
+    by_word, whole = word_encoder(spark), tokenizer_encoder(spark, vocabulary_path(WORD_VOCABULARY))
+
+    @settings(deadline=None, max_examples=300)
+    @given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=1))
+    def compare(texts):
+        assert by_word(pa.array(texts)).to_pylist() == whole(pa.array(texts)).to_pylist()
+
+    compare()
+
+
+def test_a_tokenizer_that_keeps_case_and_spaces_is_not_applied_word_by_word(spark):
+    with pytest.raises(ValueError, match="word by word"):
+        tokenizer_encoder(spark, vocabulary_path("byte_bpe_50k.json"), by_word=True)
