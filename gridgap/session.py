@@ -1,8 +1,9 @@
 """Spark session set-up and helpers for running several Spark jobs at once."""
 
 import re
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -57,6 +58,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
     Results come back in the order of ``actions``. A failure is raised once all actions have ended.
     """
+    with started_together(spark, *actions) as futures:
+        return [future.result() for future in futures]
+
+
+@contextmanager
+def started_together(spark: SparkSession, *actions: Callable[[], T]) -> Iterator[list[Future[T]]]:
+    """Like :func:`run_together`, but the block can use one result while the other actions still run."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
