@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from gridgap.llm.corpus import map_texts
 from gridgap.llm.token_ids import ID_TYPE, LONGEST_REMEMBERED, Encoder, pack_ids, trim_memo
@@ -20,6 +22,9 @@ from gridgap.llm.token_ids import ID_TYPE, LONGEST_REMEMBERED, Encoder, pack_ids
 # The split pattern that belongs to the 50k rank files: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A character that is in no category of the rather old Unicode tables behind Arrow's patterns.
+_RECENT_CHARACTER = r"[^\p{L}\p{M}\p{N}\p{P}\p{S}\p{Z}\p{C}]"
+
 _NO_PAIR = 1 << 62
 # A worker remembers the ids of this many pieces, in about 100 MB.
 _REMEMBERED_PIECES = 600_000
@@ -78,14 +83,23 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def bpe_encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Encoder:
-    """An encoder that merges each match of ``pattern`` separately. Special tokens are ordinary text to it."""
+    """An encoder that merges each match of ``pattern`` separately. Special tokens are ordinary text to it.
+
+    The ``regex`` library knows letters that are too new for tiktoken, and would split around them differently. The few
+    texts with a recent character are therefore split by ``tokenizers``, which is slower but agrees with tiktoken.
+    """
     splitter = regex.compile(pattern)
     if splitter.groups:
         raise ValueError("The split pattern must not have capturing groups")
     # Each Python worker unpacks a broadcast once, so its memo lasts from task to task.
     shared = spark.sparkContext.broadcast((dict(ranks), {}))
 
-    def encode_text(text: str) -> bytes:
+    def split(text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return splitter.findall(text)
+        return [piece for piece, _ in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(text)]
+
+    def encode_pieces(pieces: list[str]) -> bytes:
         vocabulary, memo = shared.value
         trim_memo(memo, _REMEMBERED_PIECES)
 
@@ -95,9 +109,13 @@ def bpe_encoder(spark: SparkSession, ranks: Mapping[bytes, int], pattern: str =
                 memo[piece] = packed
             return packed
 
-        return b"".join([memo.get(piece) or merge(piece) for piece in splitter.findall(text) if piece])
+        return b"".join([memo.get(piece) or merge(piece) for piece in pieces if piece])
+
+    def encode_texts(texts: pa.Array) -> pa.Array:
+        have_recent = pc.match_substring_regex(texts, _RECENT_CHARACTER).to_pylist()
+        return pa.array([encode_pieces(pieces) for pieces in map(split, texts.to_pylist(), have_recent)], pa.binary())
 
-    return lambda texts: pa.array([encode_text(text) for text in texts.to_pylist()], pa.binary())
+    return encode_texts
 
 
 def encode(

@@ -2,6 +2,7 @@
 
 from hashlib import sha256
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -43,6 +44,14 @@ def test_odd_rows_match_tiktoken_and_decode_to_their_bytes(spark, ranks, ids_of)
     assert in_any_order(decoded) == in_any_order((doc_id, (text or "").encode()) for doc_id, text in ODD_ROWS)
 
 
+def test_old_and_recent_characters_are_split_as_tiktoken_splits_them(spark, ranks, ids_of):
+    # A contraction is a piece of its own only after a letter or a digit, so it shows the class of each character.
+    probes = [f"a{chr(point)}'s  {chr(point)}" for point in (*range(0xD800), *range(0xE000, 0x40000))]
+    texts = [" ".join(probes[start : start + 16]) for start in range(0, len(probes), 16)]
+    encoded = byte_bpe.bpe_encoder(spark, ranks)(pa.array(texts)).to_pylist()
+    assert [text for text, ids in zip(texts, encoded) if ids != pack_ids(ids_of(text))] == []
+
+
 def test_unknown_ids_decode_to_null_and_null_to_nothing(spark, ranks):
     rows = [(0, pack_ids([ranks[b"\xc3"]])), (1, pack_ids([5, 2**31])), (2, None)]
     decoded = byte_bpe.decode(frame(spark, "n int, ids binary", rows), ranks)
