@@ -20,6 +20,8 @@ _SETTINGS = {
         "API_KEY=",
         '"client_secret": "',
         "password: '",
+        "db_password: ",
+        "secret = ",
         "Authorization: Bearer ",
         "the access key is ",
         "?access_token=",
@@ -103,7 +105,8 @@ def _values(kind: str, random: Random) -> list[str]:
         case "name":
             joined = [separator.join(words) for separator in "_/-."]
             dated = f"{words[0]}-{drawn(ascii_lowercase, 4, 12)}-{drawn(digits, 1, 4)}"
-            return [*joined, dated, "".join(map(str.title, words)), f"https://{words[0]}.example/v2/{words[1]}"]
+            address, call = f"https://{words[0]}.example/v2/{words[1]}", "{}.{}_{}({})".format(*words)
+            return [*joined, dated, "".join(map(str.title, words)), address, call]
         case "word":
             return [change(drawn(ascii_lowercase, 16, 32)) for change in (str.lower, str.title, str.upper)]
         case _:

@@ -20,12 +20,15 @@ MAX_TRAINING_FINDINGS = 50_000
 SECRET_FROM = 0.5
 REDACTION = "[SECRET]"
 
+_KEY_LABEL = r"[A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
 _CANDIDATE = (
     r"(?<![\w+/-])(?:"
-    r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]++-----END [A-Z ]*PRIVATE KEY-----"
+    # A key's body may have header lines, and inside a JSON string its line breaks are escaped.
+    rf"-----BEGIN {_KEY_LABEL}(?:[\w+/=\s\\:,.()]++|-(?!-))++-----END {_KEY_LABEL}"
     r"|(?<=:)[^\s:@/\"']{6,}+(?=@)"
     r"|(?<=[\"'])(?<=[=:] ?.)[^\s\"']{8,}+(?=[\"'])"
     r"|(?<=\w=)[^\s\"'&;,]{8,}+"
+    r"|(?<=[=:] )(?<=(?i:password|passwd|pwd|secret|token|key) ?. )[^\s\"'&;,]{8,}+"
     r"|[\w+/-]{16,}+(?:(?:\.[\w-]{16,}+){2})?={0,2}"
     r")"
 )

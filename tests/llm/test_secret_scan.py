@@ -11,6 +11,7 @@ from tests.llm.corpora import ODD_ROWS, documents, given_rows, in_any_order
 from tests.support import final_plan, frame, rows_of
 
 HEX = "7c1f09be44a3d85e6b20f9a1c37d5e8402b6af93"
+KEY = "-----BEGIN {0}-----\n{1}MIIBq8ZkT3vN0wLx\n2mHc5JdF9sGa+Q==\n-----END {0}-----"
 SECRETS = [
     ('é token = "{}" and so on', HEX),
     ("curl -H 'Authorization: Bearer {}'", "q8ZkT3vN0wLx7RbY2mHc5JdF9sGa"),
@@ -18,7 +19,12 @@ SECRETS = [
     ("DB_PASSWORD={}\nDEBUG=false", "vK7q#zR2mx9T"),
     ("mysql://root:{}@db.example/shop", "pW4k9ZtQ2x"),
     ("filler " * 50_000 + "api_key: '{}'", HEX.upper()),
-    ("{}\n", "-----BEGIN {0}-----\nMIIBq8ZkT3vN0wLx\n2mHc5JdF9sGa+Q==\n-----END {0}-----".format("RSA PRIVATE KEY")),
+    ("{}\n", KEY.format("RSA PRIVATE KEY", "")),
+    ("{}\n", KEY.format("EC PRIVATE KEY", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,7C1F09BE\n\n")),
+    ("{}\n", KEY.format("PGP PRIVATE KEY BLOCK", "Version: Mailer v2.1 (Linux)\n\n")),
+    ('"private_key": "{}\\n",', KEY.format("PRIVATE KEY", "").replace("\n", "\\n")),
+    ("db:\n  password: {}\n  port: 5432", "tR4m#kW8xq2Z"),
+    ("[mail]\nPassword = {}\n", "hQ9zk3VbN7"),
 ]
 HARMLESS = [
     f"fixed in commit {HEX}",
@@ -27,6 +33,9 @@ HARMLESS = [
     "see DefaultConnectionManagerFactory in src/main/java/org/example",
     "Kraftfahrzeughaftpflichtversicherung costs 1234567812345678",
     'token = "[SECRET]"',
+    "password: required",
+    "token = session.get_token(request)",
+    "secret: ${DATABASE_SECRET}",
 ]
 
 
@@ -41,7 +50,8 @@ def test_secrets_are_located_and_harmless_candidates_are_removed(spark, forest):
     findings = rows_of(found, "doc_id", "start", "candidate", "is_secret")
     assert {doc_id for doc_id, *_ in findings} == set(range(len(texts)))
     assert all(texts[doc_id].startswith(candidate, start) for doc_id, start, candidate, _ in findings)
-    assert [(n, value) for n, _, value, is_secret in findings if is_secret] == list(enumerate(dict(SECRETS).values()))
+    planted = [(n, secret) for n, (_, secret) in enumerate(SECRETS)]
+    assert [(n, value) for n, _, value, is_secret in findings if is_secret] == planted
 
 
 def test_redaction_changes_nothing_but_secrets_and_stays_in_the_jvm(spark, forest):
