@@ -68,7 +68,7 @@ def find_overlaps(
     shift = F.col("position") - F.col("item_position")
     alignments = join_side(hits.select("row", "item", shift.alias("shift")).distinct(), max_broadcast)
 
-    suspects = texts.join(alignments, "row", "left_semi").distinct().select("row", _tokens().alias("tokens"))
+    suspects = texts.join(alignments, "row", "left_semi").distinct().select("row", _once(_tokens()).alias("tokens"))
     return _verify(suspects.join(alignments, "row"), items, rule)
 
 
@@ -107,6 +107,11 @@ def _tokens() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _once(value: Column) -> Column:
+    """Explode a single value, which Spark would otherwise compute anew for each use and for each partner in a join."""
+    return F.explode(F.array(value))
+
+
 def _seeds(rows: DataFrame, rule: OverlapRule, whole_only: bool) -> DataFrame:
     """Replace ``tokens`` by the ``seed`` of every mask at every ``position``.
 
@@ -142,8 +147,7 @@ def _verify(aligned: DataFrame, items: DataFrame, rule: OverlapRule) -> DataFram
     stretches = F.transform(F.array_prepend("differing", -1), stretch)
     long_enough = F.filter(stretches, lambda found: found["stop"] - found["start"] >= needed)
     start, stop = F.array_min("stretches.start"), F.array_max("stretches.stop")
-    # Exploding a single value keeps the optimizer from inlining it into every use.
-    compared = pairs.withColumn("differing", F.explode(F.array(differing))).withColumn("stretches", long_enough)
+    compared = pairs.withColumn("differing", _once(differing)).withColumn("stretches", long_enough)
     return compared.where(F.size("stretches") > 0).select(
         "row.*",
         "item_id",

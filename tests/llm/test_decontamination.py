@@ -50,6 +50,11 @@ def test_overlaps_are_located_and_odd_rows_are_judged_one_by_one(spark, benchmar
     assert in_any_order(rows_of(kept, "doc_id", "text")) == in_any_order(clean)
 
 
+def test_a_long_document_with_an_alignment_at_every_token_is_verified(spark):
+    items = frame(spark, "item_id bigint, text string", [(7, "0 " * 20)])
+    assert rows_of(contamination_report(documents(spark, [(1, "0 " * 30_000)]), items)) == [(1, True, 1, 7, 0, 20, 0)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         OverlapRule(masks=("111111",))
