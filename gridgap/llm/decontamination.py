@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from gridgap.llm.corpus import join_side
 from gridgap.operators.joins import MAX_BROADCAST_KEYS, lookup
+from gridgap.scratch import scratch_table
+
+# A Bloom filter of this many 64-bit words lets about one in a hundred other seeds pass when it holds ten million.
+_FILTER_WORDS = 1 << 21
 
 
 def _marked(mask: str) -> list[int]:
@@ -55,16 +59,21 @@ def find_overlaps(
     last window that meets the rule. Texts that are null or too short overlap nothing. Repeated rows count once, and
     ``text_hash`` tells apart texts that share an id or have none.
 
-    Seeds and hits are broadcast up to ``max_broadcast`` rows, and joined by a shuffle beyond that.
+    Seeds and hits are broadcast up to ``max_broadcast`` rows, and joined by a shuffle beyond that. Of the corpus, only
+    the seeds that pass :func:`possibly_among` enter that shuffle.
     """
     items = benchmark.select("item_id", "text").distinct()
     items = items.select("item_id", F.xxhash64("item_id", "text").alias("item"), _tokens().alias("item_tokens"))
     items = items.where(F.size("item_tokens") >= rule.min_item_tokens)
     item_seeds = _seeds(items.select("item", F.col("item_tokens").alias("tokens")), rule, whole_only=True)
-    item_seeds = join_side(item_seeds.withColumnRenamed("position", "item_position"), max_broadcast)
+    item_seeds = scratch_table(item_seeds.withColumnRenamed("position", "item_position"))
 
     texts = docs.select(_row_key().alias("row"), "text")
-    hits = _seeds(texts.select("row", _tokens().alias("tokens")), rule, whole_only=False).join(item_seeds, "seed")
+    seeds = _seeds(texts.select("row", _tokens().alias("tokens")), rule, whole_only=False)
+    if item_seeds.count() <= max_broadcast:
+        hits = seeds.join(F.broadcast(item_seeds), "seed")
+    else:
+        hits = possibly_among(seeds, item_seeds).join(item_seeds, "seed")
     shift = F.col("position") - F.col("item_position")
     alignments = join_side(hits.select("row", "item", shift.alias("shift")).distinct(), max_broadcast)
 
@@ -99,6 +108,17 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule =
     return docs.join(found, _row_key() == found["row"], "left_anti")
 
 
+def possibly_among(seeds: DataFrame, known: DataFrame, n_words: int = _FILTER_WORDS) -> DataFrame:
+    """All rows whose ``seed`` is ``known`` and few others, found without shuffling them.
+
+    Each known seed sets four bits in one word of a Bloom filter, so at most ``n_words`` rows are broadcast.
+    """
+    word = F.pmod("seed", F.lit(n_words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in range(40, 64, 6)))
+    words = known.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    return seeds.join(F.broadcast(words), (word == words.word) & (words.bits.bitwiseAND(bits) == bits), "left_semi")
+
+
 def _row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from gridgap.llm import queries
-from gridgap.llm.decontamination import OverlapRule, contamination_report, drop_contaminated, find_overlaps
+from gridgap.llm.decontamination import OverlapRule, contamination_report, drop_contaminated, find_overlaps, possibly_among
 from tests.llm.corpora import ODD_ROWS, documents, given_rows, in_any_order, prose
 from tests.support import frame, rows_of
 
@@ -55,6 +55,13 @@ def test_a_long_document_with_an_alignment_at_every_token_is_verified(spark):
     assert rows_of(contamination_report(documents(spark, [(1, "0 " * 30_000)]), items)) == [(1, True, 1, 7, 0, 20, 0)]
 
 
+def test_the_filter_keeps_every_known_seed_and_few_others(spark):
+    seeds = spark.range(105_000).selectExpr("id", "xxhash64(id) AS seed")
+    passed = possibly_among(seeds, seeds.where("id < 5000"), n_words=1024)
+    known, others = passed.selectExpr("count_if(id < 5000)", "count_if(id >= 5000)").first()
+    assert known == 5000 and others < 1500
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         OverlapRule(masks=("111111",))
