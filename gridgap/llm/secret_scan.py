@@ -33,6 +33,8 @@ _CANDIDATE = (
     r")"
 )
 _CONTEXT_CHARACTERS = 48
+# No candidate has fewer than six characters, so this many of them fill the context on one side.
+_CONTEXT_CANDIDATES = _CONTEXT_CHARACTERS // 6
 
 # Words that identifiers, file names and placeholders are made of, and that random strings seldom contain.
 DICTIONARY = """
@@ -117,10 +119,17 @@ def _judged(docs: DataFrame, keep: list[Column | str], forest: SecretForest, pat
     rows = docs.select(*keep, "text", (F.col(path) if path else F.lit(None)).cast("string").alias("path"), candidates)
     rows = rows.withColumn("gaps", F.when(F.size("candidates") > 0, F.split("text", _CANDIDATE)))
 
+    def text_between(first_gap: Column, last_gap: Column) -> Column:
+        gaps = F.slice("gaps", first_gap + 1, last_gap - first_gap + 1)
+        enclosed = F.slice("candidates", first_gap + 1, last_gap - first_gap)
+        return F.array_join(F.zip_with(gaps, enclosed, lambda gap, value: F.concat_ws("", gap, value)), "")
+
     def in_context(candidate: Column, number: Column) -> Column:
-        gap, width = F.get("gaps", number), F.lit(_CONTEXT_CHARACTERS)
-        before, after = F.right(gap, width).alias("before"), F.left(F.get("gaps", number + 1), width).alias("after")
-        return F.struct(before, candidate.alias("candidate"), after, F.length(gap).alias("gap"))
+        width = F.lit(_CONTEXT_CHARACTERS)
+        before = F.right(text_between(F.greatest(number - _CONTEXT_CANDIDATES, F.lit(0)), number), width)
+        after = F.left(text_between(number + 1, number + 1 + _CONTEXT_CANDIDATES), width)
+        gap = F.length(F.get("gaps", number))
+        return F.struct(before.alias("before"), candidate.alias("candidate"), after.alias("after"), gap.alias("gap"))
 
     def described(finding: Column) -> Column:
         return _features(F.col("path"), finding["before"], finding["candidate"], finding["after"])

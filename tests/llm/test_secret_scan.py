@@ -97,3 +97,24 @@ def test_exactly_the_tokens_in_the_given_documents_are_secrets(spark, sample_dir
     ]
     found = queries.secret_findings(spark, sample_dir).where("is_secret")
     assert expected and rows_of(found, "doc_id", "start", "length") == expected
+
+
+def test_secrets_under_names_that_are_candidates_themselves_are_redacted(spark, forest):
+    settings = [
+        ('GITHUB_ACCESS_TOKEN = "{}"', HEX),
+        ("DATABASE_PASSWORD={}", HEX[:32]),
+        ("payment_service_api_key: {}", "3f2b8c1e-9d47-4a65-b0e3-7c5a1d9f4e28"),
+        ("AWS_ACCESS_KEY_ID={}", "AKIA" + "Q7X2M9ZK4TB6W1RD"),
+    ]
+    harmless = [f'LATEST_RELEASE_COMMIT = "{HEX}"', f"DOWNLOAD_FILE_CHECKSUM={HEX}"]
+    docs = documents(spark, list(enumerate([setting.format(secret) for setting, secret in settings] + harmless)))
+    expected = [setting.format("#") for setting, _ in settings] + harmless
+    assert rows_of(redact_secrets(docs, forest, mask="#"), "doc_id", "text") == list(enumerate(expected))
+
+
+def test_the_context_reaches_across_neighbouring_candidates(spark, forest):
+    text = f"DATABASE_PASSWORD={HEX} é\U0001f30d " + "".join(f":pw{n:04}@" for n in range(20)) + f" {HEX}"
+    found = rows_of(find_secrets(documents(spark, [(1, text)]), forest), "start", "candidate", "before", "after")
+    assert len(found) == 23
+    for start, candidate, before, after in found:
+        assert (before, after) == (text[:start][-48:], text[start + len(candidate) :][:48])
