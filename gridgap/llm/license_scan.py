@@ -1,9 +1,13 @@
 """Telling the licence of every file, with Spark's own functions alone.
 
-Passages that speak of licensing are compared with templates by the cosine of their sparse TF-IDF vectors over words
+Passages with a key term of the templates are compared with them by the cosine of their sparse TF-IDF vectors over words
 and word pairs. A file without a notice of its own inherits from the nearest directory that has a licence file.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +21,17 @@ MIN_SIMILARITY = 0.55
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][a-z0-9.-]+)?(\.(txt|md|rst|lesser))?$"
-# A text is searched if it has one of the first words. Its lines and sentences with any of these words are its header.
-_MENTION = r"(?i)(?=[lcrp])(licen[cs]e|copyright|rights reserved|redistribut|permission|public domain)"
-_HEADER_WORD = _MENTION + "|warrant|software|distribut|conditions|contributors|endorse|version"
 _SEGMENT_END = r"\n|(?<=[.!?])\s+(?=\p{Lu})"
 
 
+class _Index(NamedTuple):
+    """How many templates there are, how many of them have each term, and the weighted terms of each."""
+
+    n_templates: int
+    frequencies: DataFrame
+    postings: DataFrame
+
+
 def scan_licenses(
     files: DataFrame, templates: DataFrame | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -38,8 +47,9 @@ def scan_licenses(
     """
     templates = standard_templates(files.sparkSession) if templates is None else templates
     file = F.struct("doc_id", "path").alias("file")
-    passages = scratch_table(_passages(files.select(file, "text")))
-    matches = _best_templates(passages.select("passage", "text").distinct(), templates)
+    index = _index(templates)
+    passages = scratch_table(_passages(files.select(file, "text"), _key_terms(index, min_similarity)))
+    matches = _best_templates(passages.select("passage", "text").distinct(), index)
     matched = lookup(passages.drop("text"), matches.where(F.col("similarity") >= min_similarity), ["passage"])
 
     name = F.coalesce("license", F.when(_is_license_file(), UNRECOGNISED))
@@ -63,57 +73,91 @@ def _directory() -> Column:
     return F.array_remove(F.split(F.regexp_replace("file.path", "[^/]*$", ""), "/"), "")
 
 
-def _passages(files: DataFrame) -> DataFrame:
-    """What to compare of each file: its header, wherever in the text that stands, and each line or sentence of it.
+def _passages(files: DataFrame, key_terms: list[int]) -> DataFrame:
+    """What to compare of each file: its mentions, which are the lines and sentences with a key term, alone and pooled.
 
     A licence file is also compared whole and paragraph by paragraph.
     """
+
+    def is_mention(segment: Column) -> Column:
+        return F.exists(_with(_words(segment), _terms), lambda term: F.xxhash64(term).isin(key_terms))
+
     text = F.coalesce("text", F.lit(""))
-    segments = F.filter(F.split(text, _SEGMENT_END), lambda segment: segment.rlike(_HEADER_WORD))
-    relevant = files.where(_is_license_file() | text.rlike(_MENTION)).withColumn("segments", segments)
-    notices = F.filter("segments", lambda segment: segment.rlike(_MENTION))
+    mentions = F.filter(F.split(text, _SEGMENT_END), is_mention)
+    notices = _with(mentions, lambda found: F.array_remove(F.array_append(found, F.array_join(found, "\n")), ""))
     parts = F.when(_is_license_file(), F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
-    texts = F.array_distinct(F.concat(F.array(F.array_join("segments", "\n")), notices, parts))
-    return relevant.select("file", F.explode(texts).alias("text")).withColumn("passage", F.xxhash64("text"))
+    texts = F.array_distinct(F.concat(notices, parts))
+    return files.select("file", F.explode(texts).alias("text")).withColumn("passage", F.xxhash64("text"))
+
+
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Pass on a value that Spark would otherwise compute anew for each use."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _words(text: Column | str) -> Column:
+    """A text's words in lower case. Versions such as ``v2`` and ``2.0`` read alike."""
+    text = F.regexp_replace(F.lower(text), r"\.(?<=\d\.)0\b|v(?=\d)", " ")
+    return F.regexp_extract_all(F.replace(text, F.lit("licence"), F.lit("license")), F.lit(r"\p{L}+|\d+(\.\d+)?"), 0)
+
+
+def _terms(words: Column) -> Column:
+    """The words and word pairs, with a null for the pair that the last word would begin."""
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, two: F.concat(one, F.lit(" "), two))
+    return F.concat(words, pairs)
 
 
 def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
-    """The damped count ``tf`` of each hashed word and word pair. Versions such as ``v2`` and ``2.0`` read alike."""
-    text = F.regexp_replace(F.lower("text"), r"(?<=\d)\.0\b|v(?=\d)", " ")
-    words = F.regexp_extract_all(F.replace(text, F.lit("licence"), F.lit("license")), F.lit(r"\p{L}+|\d+(\.\d+)?"), 0)
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda one, two: F.concat(one, F.lit(" "), two))
-    terms = rows.withColumn("words", words).select(*keys, F.explode(F.concat("words", pairs)).alias("term"))
-    counted = terms.where(F.col("term").isNotNull()).groupBy(*keys, F.xxhash64("term").alias("term"))
-    return counted.agg((1 + F.log(F.count("*"))).alias("tf"))
+    """The damped count ``tf`` and the ``spelling`` of each hashed word and word pair."""
+    terms = rows.withColumn("words", _words("text")).select(*keys, F.explode(_terms(F.col("words"))).alias("spelling"))
+    counted = terms.where(F.col("spelling").isNotNull()).groupBy(*keys, F.xxhash64("spelling").alias("term"))
+    return counted.agg((1 + F.log(F.count("*"))).alias("tf"), F.min("spelling").alias("spelling"))
 
 
-def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """For each passage, the ``license`` of the nearest template, their ``similarity``, and their dot product.
+def _weighted(terms: DataFrame, key: str, n_templates: int, frequencies: DataFrame) -> DataFrame:
+    """Add each term's ``idf`` and ``weight``, and the ``norm`` of all weights with the same key.
 
     Inverse document frequencies are those among the templates. They stress what tells licences apart, and give a
     passage the same score in any corpus. A term of no template counts like one that a tenth of them have.
     """
+    idf = 1 + F.log((1 + n_templates) / (1 + F.coalesce("frequency", F.lit(n_templates / 10))))
+    joined = terms.join(frequencies, "term", "left").withColumns({"idf": idf, "weight": F.col("tf") * idf})
+    return joined.withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(key))))
+
+
+def _index(templates: DataFrame) -> _Index:
     templates = templates.select("license", "text").dropna().distinct()
     templates = scratch_table(templates.withColumn("template", F.xxhash64("license", "text")))
     n_templates = templates.count()
+    terms = scratch_table(_term_frequencies(templates, "template", "license"))
+    frequencies = join_side(terms.groupBy("term").agg(F.count("*").alias("frequency")))
+    return _Index(n_templates, frequencies, _weighted(terms, "template", n_templates, frequencies))
+
 
-    def idf(frequency: Column) -> Column:
-        return 1 + F.log((1 + n_templates) / (1 + frequency))
+def _key_terms(index: _Index, min_similarity: float) -> list[int]:
+    """Hashed terms of which a passage needs at least one to be that similar to any template.
+
+    A cosine is at most the norm of the template's shared terms, divided by that of all its terms. So each template
+    spares terms for as long as they cannot reach the threshold together, even by rounding. Any order would be safe;
+    sparing stop words first, and then short and common terms, lets the least ordinary prose through.
+    """
+    stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    has_content = F.exists(F.split("spelling", " "), lambda word: ~word.isin(stop_words))
+    plainest_first = Window.partitionBy("template").orderBy(has_content, F.col("idf") * F.length("spelling"), "term")
+    reachable = F.sqrt(F.sum(F.col("weight") ** 2).over(plainest_first)) / F.col("norm")
+    needed = index.postings.withColumn("reachable", reachable).where(F.col("reachable") >= min_similarity - 1e-6)
+    return needed.agg(F.collect_set("term")).first()[0]
 
-    def weighted(terms: DataFrame, key: str) -> DataFrame:
-        weight = F.col("tf") * idf(F.coalesce("frequency", F.lit(n_templates / 10)))
-        joined = terms.join(frequencies, "term", "left").withColumn("weight", weight)
-        return joined.withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy(key))))
 
-    template_terms = scratch_table(_term_frequencies(templates, "template", "license"))
-    frequencies = join_side(template_terms.groupBy("term").agg(F.count("*").alias("frequency")))
-    postings = weighted(template_terms, "template").select(
+def _best_templates(passages: DataFrame, index: _Index) -> DataFrame:
+    """For each passage, the ``license`` of the nearest template, their ``similarity``, and their dot product."""
+    postings = index.postings.select(
         "term", "template", "license", F.col("weight").alias("template_weight"), F.col("norm").alias("template_norm")
     )
     # All of a passage's terms are counted, weighed and multiplied within the partition that the passage is sent to.
     # That is far more work than its bytes suggest, so adaptive execution must not merge these partitions.
     spread = passages.repartition(shuffle_partitions(passages), "passage")
-    vectors = weighted(_term_frequencies(spread, "passage"), "passage")
+    vectors = _weighted(_term_frequencies(spread, "passage"), "passage", index.n_templates, index.frequencies)
     products = vectors.join(join_side(postings), "term").groupBy("passage", "template", "license")
     product = F.sum(F.col("weight") * F.col("template_weight"))
     cosine = product / (F.max("norm") * F.max("template_norm"))

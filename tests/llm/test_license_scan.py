@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridgap.llm.license_scan import UNRECOGNISED, scan_licenses
-from gridgap.llm.license_templates import ALL_RIGHTS_RESERVED, LICENSE_TEXTS
+from gridgap.llm.license_templates import ALL_RIGHTS_RESERVED, LICENSE_TEXTS, standard_templates
 from tests.llm.corpora import in_any_order, prose
 from tests.support import frame, rows_of
 
@@ -71,3 +71,16 @@ def test_the_similarity_is_the_cosine_of_tf_idf_vectors_and_the_root_is_an_ances
 
 def test_an_empty_table_gives_no_rows(spark):
     assert scan_licenses(frame(spark, FILES)).collect() == []
+
+
+def test_every_template_is_found_as_a_line_of_an_ordinary_file(spark):
+    templates = rows_of(standard_templates(spark), "license", "text")
+    files = frame(spark, FILES, [(n, "a.py", f"ba de\n# {text}\nki lo") for n, (_, text) in enumerate(templates)])
+    assert rows_of(scan_licenses(files), "doc_id", "license") == [(n, name) for n, (name, _) in enumerate(templates)]
+
+
+def test_the_search_follows_the_given_templates_and_threshold(spark):
+    templates = frame(spark, "license string, text string", [("frei", "Dieses Werk ist für alle frei nutzbar")])
+    files = frame(spark, FILES, [(1, "a.txt", "ba de\nDieses Werk ist für alle frei nutzbar"), (2, "b.txt", "ist für")])
+    scanned = scan_licenses(files, templates, min_similarity=0.48)
+    assert rows_of(scanned, "doc_id", "similarity") == [(1, 1), (2, pytest.approx((3 / 13) ** 0.5, abs=1e-6))]
