@@ -40,7 +40,8 @@ def scan_licenses(
     ``stated_in`` is the path of the file itself or of the licence file that it inherits from. ``templates`` has rows of
     ``license`` and ``text``. Of several notices in a file or licence files in a directory, the one with the most
     matching text wins, and then the first by name; a bare reservation of rights yields to any licence. A licence file
-    that matches nothing states ``NOASSERTION``, which also ends inheritance from above.
+    that matches nothing states ``NOASSERTION``, which also ends inheritance from above. ``similarity`` is that of the
+    stating file's closest passage for the winning licence.
 
     All three are null where nothing applies. A null or empty text states no licence, a null path inherits none, and
     rows with the same id and path are judged together.
@@ -48,9 +49,11 @@ def scan_licenses(
     templates = standard_templates(files.sparkSession) if templates is None else templates
     file = F.struct("doc_id", "path").alias("file")
     index = _index(templates)
-    passages = scratch_table(_passages(files.select(file, "text"), _key_terms(index, min_similarity)))
+    reach = templates.agg(F.max(F.array_size(_words("text")))).first()[0] or 0
+    passages = scratch_table(_passages(files.select(file, "text"), _key_terms(index, min_similarity), reach))
     matches = _best_templates(passages.select("passage", "text").distinct(), index)
     matched = lookup(passages.drop("text"), matches.where(F.col("similarity") >= min_similarity), ["passage"])
+    matched = matched.groupBy("file", "license").agg(*(F.max(best).alias(best) for best in ("similarity", "evidence")))
 
     name = F.coalesce("license", F.when(_is_license_file(), UNRECOGNISED))
     preference = F.struct(name == UNRECOGNISED, name == ALL_RIGHTS_RESERVED, -F.col("evidence")).alias("preference")
@@ -73,21 +76,60 @@ def _directory() -> Column:
     return F.array_remove(F.split(F.regexp_replace("file.path", "[^/]*$", ""), "/"), "")
 
 
-def _passages(files: DataFrame, key_terms: list[int]) -> DataFrame:
-    """What to compare of each file: its mentions, which are the lines and sentences with a key term, alone and pooled.
+def _passages(files: DataFrame, key_terms: list[int], reach: int) -> DataFrame:
+    """What to compare of each file: each mention, all mentions pooled, and each run of segments between two of them.
 
-    A licence file is also compared whole and paragraph by paragraph.
+    Up to ``reach`` words, those of the longest template, may lie between the two. So a notice has a passage of its own
+    however it is wrapped and whatever surrounds it. A licence file is also compared whole and paragraph by paragraph.
     """
 
-    def is_mention(segment: Column) -> Column:
-        return F.exists(_with(_words(segment), _terms), lambda term: F.xxhash64(term).isin(key_terms))
+    def stretch_from(segments: Column, number: Column) -> Column:
+        def extended(so_far: Column, segment: Column) -> Column:
+            return F.when(so_far[1] > reach, so_far).otherwise(F.array(so_far[0] + 1, so_far[1] + segment["n_words"]))
+
+        count_and_words = F.aggregate(F.slice(segments, number + 2, reach + 1), F.lit([1, 0]), extended)
+        return F.slice(segments, number + 1, count_and_words[0])
+
+    def alone(text: Column) -> Column:
+        return F.array(F.struct(text.alias("text"), F.lit(0).alias("n_words"), F.lit(True).alias("is_mention")))
+
+    def stretches(segments: Column) -> Column:
+        begun = F.transform(segments, lambda one, number: F.when(one["is_mention"], stretch_from(segments, number)))
+        pool = F.array_join(F.filter(segments, lambda segment: segment["is_mention"])["text"], "\n")
+        return F.concat(F.array_compact(begun), F.transform(F.concat(F.array_remove(F.array(pool), ""), parts), alone))
+
+    def run_to(segment: Column, number: Column) -> Column:
+        return F.when(segment["is_mention"], F.array_join(F.slice("stretch", 1, number + 1)["text"], "\n"))
 
     text = F.coalesce("text", F.lit(""))
-    mentions = F.filter(F.split(text, _SEGMENT_END), is_mention)
-    notices = _with(mentions, lambda found: F.array_remove(F.array_append(found, F.array_join(found, "\n")), ""))
     parts = F.when(_is_license_file(), F.array_append(F.split(text, r"\n\s*\n"), text)).otherwise(F.array())
-    texts = F.array_distinct(F.concat(notices, parts))
-    return files.select("file", F.explode(texts).alias("text")).withColumn("passage", F.xxhash64("text"))
+    # Runs are spelled out for one mention at a time, so that no row holds all those of a long file.
+    rows = files.select("file", F.explode(_with(_segments(text, key_terms), stretches)).alias("stretch"))
+    runs = rows.select("file", F.explode(F.array_compact(F.transform("stretch", run_to))).alias("text"))
+    return runs.withColumn("passage", F.xxhash64("text"))
+
+
+def _segments(text: Column, key_terms: list[int]) -> Column:
+    """The ``text``, ``n_words`` and ``is_mention`` of each line or sentence that has words.
+
+    A mention holds a key term, or half of one that goes on in the segment before or after it.
+    """
+
+    def marked(segments: Column) -> Column:
+        def mark(segment: Column, number: Column) -> Column:
+            before = F.try_element_at(F.get(segments, number - 1)["words"], F.lit(-1))
+            after = F.get(F.get(segments, number + 1)["words"], 0)
+            terms = _with(F.concat(F.array(before), segment["words"], F.array(after)), own_terms)
+            is_mention = F.exists(terms, lambda term: F.xxhash64(term).isin(key_terms)).alias("is_mention")
+            return F.struct(segment["text"].alias("text"), F.size(segment["words"]).alias("n_words"), is_mention)
+
+        return F.transform(segments, mark)
+
+    def own_terms(padded: Column) -> Column:
+        return F.concat(F.slice(padded, 2, F.size(padded) - 2), _pairs(padded))
+
+    cut = F.transform(F.split(text, _SEGMENT_END), lambda one: F.struct(one.alias("text"), _words(one).alias("words")))
+    return _with(F.filter(cut, lambda segment: F.size(segment["words"]) > 0), marked)
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -101,15 +143,15 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.replace(text, F.lit("licence"), F.lit("license")), F.lit(r"\p{L}+|\d+(\.\d+)?"), 0)
 
 
-def _terms(words: Column) -> Column:
-    """The words and word pairs, with a null for the pair that the last word would begin."""
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, two: F.concat(one, F.lit(" "), two))
-    return F.concat(words, pairs)
+def _pairs(words: Column) -> Column:
+    """Each word joined to the next one; null for the last."""
+    return F.zip_with(words, F.slice(words, 2, F.size(words)), lambda one, two: F.concat(one, F.lit(" "), two))
 
 
 def _term_frequencies(rows: DataFrame, *keys: str) -> DataFrame:
     """The damped count ``tf`` and the ``spelling`` of each hashed word and word pair."""
-    terms = rows.withColumn("words", _words("text")).select(*keys, F.explode(_terms(F.col("words"))).alias("spelling"))
+    spelling = F.explode(F.concat("words", _pairs(F.col("words")))).alias("spelling")
+    terms = rows.withColumn("words", _words("text")).select(*keys, spelling)
     counted = terms.where(F.col("spelling").isNotNull()).groupBy(*keys, F.xxhash64("spelling").alias("term"))
     return counted.agg((1 + F.log(F.count("*"))).alias("tf"), F.min("spelling").alias("spelling"))
 

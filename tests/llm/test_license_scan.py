@@ -84,3 +84,16 @@ def test_the_search_follows_the_given_templates_and_threshold(spark):
     files = frame(spark, FILES, [(1, "a.txt", "ba de\nDieses Werk ist für alle frei nutzbar"), (2, "b.txt", "ist für")])
     scanned = scan_licenses(files, templates, min_similarity=0.48)
     assert rows_of(scanned, "doc_id", "similarity") == [(1, 1), (2, pytest.approx((3 / 13) ** 0.5, abs=1e-6))]
+
+
+def test_a_wrapped_header_scores_the_same_whatever_else_the_file_holds(spark):
+    def chatter(seeds):
+        return "".join(f"software version {n} sets conditions on {' '.join(prose(n, 9))}\n" for n in seeds)
+
+    notices = [(name, header(name)) for name in LICENSE_TEXTS] + [("GPL-3.0", "Released under\n#\nthe GPL-3.0\n")]
+    rows = [(n, "short.py", text) for n, (_, text) in enumerate(notices)]
+    rows += [(n, "long.py", chatter(range(60)) + text + chatter(range(60, 120))) for n, _, text in rows]
+    scanned = rows_of(scan_licenses(frame(spark, FILES, rows)), "path", "doc_id", "license", "similarity")
+    long, short = ([row[2:] for row in scanned if row[0] == path] for path in ("long.py", "short.py"))
+    assert long == short
+    assert [name for name, _ in long] == [name for name, _ in notices]
