@@ -20,9 +20,8 @@ def csv_path(csv_dir: str, name: str) -> str:
 def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
     """Read a CSV file, or a folder of them, without altering any value. Empty fields become null.
 
-    Each record may end in LF or CRLF. A wrong header or a value that does not fit its type fails the job. A file whose
-    quoted fields may hold ``line_breaks`` cannot be split between tasks, so a large table of that kind should come as
-    many files.
+    Each record may end in LF or CRLF. A wrong header or a value that does not fit its type fails the job. Files whose
+    quoted fields may hold ``line_breaks`` are read twice and shuffled, to join the lines of each record.
     """
     if not line_breaks:
         return spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST", **_DIALECT)
@@ -54,13 +53,26 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's multi-line parser takes one line ending for a whole file or table, and may rewrite it inside quotes. So
     lines are joined here instead: a line begins a record if the file has an even number of quotes before it.
+    Quotes and records are counted within each split of a file, and only the splits' totals are summed along the file.
     """
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    lines = spark.read.text(path, lineSep="\n").select("value", F.col("_metadata.file_path").alias("file"), place)
-    so_far = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    quotes = F.regexp_count("value", F.lit('"'))
-    marked = lines.withColumn("begins", (F.sum(quotes).over(so_far) - quotes) % 2 == 0)
-    numbered = marked.withColumn("number", F.count_if("begins").over(so_far))
-    joined = F.array_join(F.sort_array(F.collect_list(F.struct("place", "value")))["value"], "\n")
+    file, block = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block")
+    place, quotes = F.monotonically_increasing_id().alias("place"), F.regexp_count("value", F.lit('"')).alias("quotes")
+    lines = spark.read.text(path, lineSep="\n").select("value", file, block, place, quotes)
+    so_far = Window.partitionBy("file", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    marked = lines.withColumn("is_even", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 0)
+
+    # The even lines of a split begin its records, unless the split itself begins inside quotes.
+    counts = {"even": F.count_if("is_even"), "odd": F.count_if(~F.col("is_even"))}
+    begun = F.when(F.col("in_quotes"), F.col("odd")).otherwise(F.col("even"))
+    totals = [F.sum("quotes").alias("quotes"), *(count.alias(name) for name, count in counts.items())]
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = marked.groupBy("file", "block").agg(*totals)
+    splits = splits.withColumn("in_quotes", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1)
+    offset = F.coalesce(F.sum(begun).over(earlier), F.lit(0)).alias("offset")
+
+    counted = marked.withColumns({name: count.over(so_far) for name, count in counts.items()})
+    placed = counted.join(F.broadcast(splits.select("file", "block", "in_quotes", offset)), ["file", "block"])
+    numbered = placed.withColumn("number", F.col("offset") + begun)
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "place", "value")))["value"], "\n")
     text = F.regexp_replace(joined, r"\r\z", "").alias("text")
     return numbered.groupBy("file", "number").agg(text).where(F.length("text") > 0)

@@ -202,6 +202,17 @@ def test_a_file_with_one_line_per_row_is_split_between_tasks(spark, tmp_path, co
     assert rows_of(rows) == [("k", n) for n in range(500)]
 
 
+def test_one_csv_file_with_quoted_line_breaks_is_spread_over_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(n, 'a "b"\r\n\n' * (200 if n == 7 else n % 3) + "c") for n in range(300)]
+    records = "".join('{},"{}"\r\n'.format(n, text.replace('"', '""')) for n, text in rows)
+    (tmp_path / "notes.csv").write_bytes(f"n,text\n{records}".encode())
+    read = read_csv(spark, str(tmp_path / "notes.csv"), "n int, text string")
+    found = rows_of(read.selectExpr("n", "text", "spark_partition_id() AS task"))
+    assert [row[:2] for row in found] == rows
+    assert len({task for *_, task in found}) > 1
+
+
 # These files are broken on purpose.
 @pytest.mark.parametrize(
     "content",
