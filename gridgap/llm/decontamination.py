@@ -18,6 +18,14 @@ from gridgap.scratch import scratch_table
 # A Bloom filter of this many 64-bit words lets about one in a hundred other seeds pass when it holds ten million.
 _FILTER_WORDS = 1 << 21
 
+# Scripts that put no spaces between words, and the long-vowel marks that the two kana scripts share.
+_UNSPACED_SCRIPTS = """
+    Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Javanese Balinese
+""".split()
+_UNSPACED = "".join(rf"\p{{Is{script}}}" for script in _UNSPACED_SCRIPTS) + r"ーｰ"
+# Looking up a character's script is slow, so plain letters and digits are tried first.
+_TOKEN = rf"(?:[a-z0-9]++|[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]])++|[\p{{L}}\p{{M}}\p{{N}}]\p{{M}}*+"
+
 
 def _marked(mask: str) -> list[int]:
     return [offset for offset, mark in enumerate(mask) if mark == "1"]
@@ -27,18 +35,18 @@ def _marked(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is ``window`` aligned tokens of which at most ``substitutions`` differ.
 
-    An item shorter than the window must occur whole and unchanged, and one shorter than ``min_item_tokens`` is too
-    common a phrase to count. The masks are checked to hit every such overlap, wherever its substitutions fall.
+    An item shorter than the window must occur whole and unchanged. Raise ``min_item_tokens`` to ignore items that are
+    too common a phrase to count. The masks are checked to hit every overlap, wherever its substitutions fall.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1110111", "111010011")
-    min_item_tokens: int = 8
+    min_item_tokens: int = 1
 
     def __post_init__(self) -> None:
-        if not min(map(len, self.masks)) <= self.min_item_tokens <= self.window:
-            raise ValueError("min_item_tokens must lie between the shortest mask and the window")
+        if not 1 <= self.min_item_tokens <= self.window:
+            raise ValueError("min_item_tokens must lie between 1 and the window")
         placed = [
             {start + offset for offset in _marked(mask)}
             for mask in self.masks
@@ -54,22 +62,25 @@ def find_overlaps(
 ) -> DataFrame:
     """Where documents overlap the items (``item_id``, ``text``) of a benchmark: one row for each alignment.
 
-    Tokens are runs of letters and digits in lower case, counted from 0. A row has ``doc_id``, ``text_hash``,
-    ``item_id``, ``doc_start``, ``item_start``, ``n_tokens`` and ``n_substituted``, and reaches from the first to the
-    last window that meets the rule. Texts that are null or too short overlap nothing. Repeated rows count once, and
-    ``text_hash`` tells apart texts that share an id or have none.
+    Tokens are runs of letters and digits in lower case, or single characters in scripts without spaces, counted from
+    0. A row has ``doc_id``, ``text_hash``, ``item_id``, ``doc_start``, ``item_start``, ``n_tokens`` and
+    ``n_substituted``, and reaches from the first to the last window that meets the rule. Texts that are null or have
+    no tokens overlap nothing. Repeated rows count once, and ``text_hash`` tells apart texts that share an id or have
+    none.
 
     Seeds and hits are broadcast up to ``max_broadcast`` rows, and joined by a shuffle beyond that. Of the corpus, only
     the seeds that pass :func:`possibly_among` enter that shuffle.
     """
     items = benchmark.select("item_id", "text").distinct()
     items = items.select("item_id", F.xxhash64("item_id", "text").alias("item"), _tokens().alias("item_tokens"))
-    items = items.where(F.size("item_tokens") >= rule.min_item_tokens)
-    item_seeds = _seeds(items.select("item", F.col("item_tokens").alias("tokens")), rule, whole_only=True)
+    items = scratch_table(items.where(F.size("item_tokens") >= rule.min_item_tokens))
+    size = F.size("item_tokens")
+    short_sizes = items.where(size < min(map(len, rule.masks))).agg(F.collect_set(size)).first()[0]
+    item_seeds = _seeds(items.select("item", F.col("item_tokens").alias("tokens")), rule, short_sizes, whole_only=True)
     item_seeds = scratch_table(item_seeds.withColumnRenamed("position", "item_position"))
 
     texts = docs.select(_row_key().alias("row"), "text")
-    seeds = _seeds(texts.select("row", _tokens().alias("tokens")), rule, whole_only=False)
+    seeds = _seeds(texts.select("row", _tokens().alias("tokens")), rule, short_sizes, whole_only=False)
     if item_seeds.count() <= max_broadcast:
         hits = seeds.join(F.broadcast(item_seeds), "seed")
     else:
@@ -124,7 +135,7 @@ def _row_key() -> Column:
 
 
 def _tokens() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower("text"), F.lit(_TOKEN), 0)
 
 
 def _once(value: Column) -> Column:
@@ -132,16 +143,19 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _seeds(rows: DataFrame, rule: OverlapRule, whole_only: bool) -> DataFrame:
+def _seeds(rows: DataFrame, rule: OverlapRule, short_sizes: list[int], whole_only: bool) -> DataFrame:
     """Replace ``tokens`` by the ``seed`` of every mask at every ``position``.
 
+    An item of one of the ``short_sizes`` fits none of the rule's masks, so its seed is the hash of all its tokens.
     A mask that reaches past the last token hashes fewer tokens. Dropping those seeds on one side of the join is enough.
     """
     position, length = F.col("position"), F.size("tokens")
-    last_start = F.greatest(length - min(map(len, rule.masks)), F.lit(0))
-    seeds = [F.xxhash64(F.lit(mask), *(F.get("tokens", position + at) for at in _marked(mask))) for mask in rule.masks]
+    masks = [*rule.masks, *("1" * size for size in short_sizes)]
+    last_start = F.greatest(length - min(map(len, masks)), F.lit(0))
+    seeds = [F.xxhash64(F.lit(mask), *(F.get("tokens", position + at) for at in _marked(mask))) for mask in masks]
     if whole_only:
-        seeds = [F.when(position + len(mask) <= length, seed) for mask, seed in zip(rule.masks, seeds)]
+        fitting = [*(position + len(mask) <= length for mask in rule.masks), *(length == size for size in short_sizes)]
+        seeds = [F.when(fits, seed) for fits, seed in zip(fitting, seeds)]
     placed = rows.withColumn("position", F.explode(F.sequence(F.lit(0), last_start)))
     return placed.withColumn("seed", F.explode(F.array(*seeds))).where(F.col("seed").isNotNull()).drop("tokens")
 

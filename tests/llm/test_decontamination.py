@@ -40,11 +40,17 @@ def test_overlaps_are_located_and_odd_rows_are_judged_one_by_one(spark, benchmar
         (-4, " ".join(SHORT_ITEM + ITEM[:20])): (2, 0, 9, 20, 0),
         (None, " ".join(SHORT_ITEM)): (1, 1, 0, 9, 0),
     }
-    clean = [*ODD_ROWS, (3, " ".join(changed(SHORT_ITEM, [8]))), (4, " ".join(ITEM[:12]))]
-    docs = documents(spark, [*leaks, *clean])
+    quoting = [row for row in ODD_ROWS if row[1] == "the same row twice"]
+    clean = [row for row in ODD_ROWS if row not in quoting]
+    clean += [(3, " ".join(changed(SHORT_ITEM, [8]))), (4, " ".join(ITEM[:12]))]
+    docs = documents(spark, [*leaks, *quoting, *clean])
     assert in_any_order(rows_of(contamination_report(docs, benchmark_items))) == in_any_order(
-        [(n, True, *found) for (n, _), found in leaks.items()] + [(n, False, 0, *[None] * 4) for n, _ in clean]
+        [(n, True, *found) for (n, _), found in leaks.items()]
+        + [(-4, True, 1, 2, 0, 3, 0)] * 2
+        + [(n, False, 0, *[None] * 4) for n, _ in clean]
     )
+    lenient = drop_contaminated(docs, benchmark_items, OverlapRule(min_item_tokens=8))
+    assert in_any_order(rows_of(lenient, "doc_id", "text")) == in_any_order(quoting + clean)
     kept = drop_contaminated(docs, benchmark_items)
     assert kept.columns == docs.columns
     assert in_any_order(rows_of(kept, "doc_id", "text")) == in_any_order(clean)
@@ -81,3 +87,20 @@ def test_exactly_the_given_documents_that_quote_an_item_are_flagged(spark, sampl
     texts = sorted(given_rows(sample_dir, "documents", "doc_id", "text"))
     expected = [(doc_id, not quoted.isdisjoint(windows(text))) for doc_id, text in texts]
     assert rows_of(queries.benchmark_contamination(spark, sample_dir), "doc_id", "contaminated") == expected
+
+
+def test_items_of_every_short_size_are_found_whole_up_to_the_end_of_a_text(spark):
+    words = {size: [f"w{size}x{place}" for place in range(size)] for size in range(1, 13)}
+    items = frame(spark, "item_id bigint, text string", [(size, " ".join(item)) for size, item in words.items()])
+    copies = [(size, " ".join(["pad", *item])) for size, item in words.items()]
+    others = [(-size, " ".join(changed(item, [size // 2]) + item[:-1])) for size, item in words.items()]
+    found = find_overlaps(documents(spark, copies + others), items)
+    assert rows_of(found, "doc_id", "item_id", "doc_start", "n_tokens") == [(size, size, 1, size) for size in words]
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    chinese, thai = "小明有五个苹果他吃了两个还剩下几个苹果", "ประเทศไทยมีจังหวัดทั้งหมดกี่จังหวัด"
+    items = frame(spark, "item_id bigint, text string", [(1, chinese), (2, thai)])
+    rows = [(1, f"café题目{chinese}答案"), (2, chinese.replace("五", "六")), (3, f"ถาม{thai}ครับ"), (4, chinese[:12])]
+    found = rows_of(find_overlaps(documents(spark, rows), items), "doc_id", "item_id", "doc_start", "n_substituted")
+    assert found == [(1, 1, 3, 0), (2, 1, 0, 1), (3, 2, 3, 0)]
