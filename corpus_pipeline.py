@@ -44,8 +44,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, ``n_tokens`` and packed byte-level BPE ``ids``."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks(vocabulary_path(BYTE_VOCABULARY)))
+    """Each document's ``doc_id``, ``n_tokens``, packed byte-level BPE ``ids``, and whether it ``round_trips``."""
+    return byte_bpe.encode_and_verify(docs, byte_bpe.read_ranks(vocabulary_path(BYTE_VOCABULARY)))
 
 
 STAGES = [

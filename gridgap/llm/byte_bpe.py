@@ -5,7 +5,7 @@ merged until no pair has a rank. A segment tree finds that pair, so a piece of n
 """
 
 from base64 import b64decode
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -129,7 +129,7 @@ def encode(
 
     def kernel(texts: pa.Array) -> list[pa.Array]:
         ids = encoder(texts)
-        return [pc.divide(pc.binary_length(ids).cast(pa.int64()), ID_TYPE.itemsize), ids]
+        return [_token_counts(ids), ids]
 
     return map_texts(docs, kernel, "n_tokens bigint, ids binary", keep)
 
@@ -139,13 +139,38 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
 
     The result is binary because a stretch of ids may end inside a character; cast it to get text.
     """
+    decoder, keep = _decoder(encoded.sparkSession, ranks), encoded.drop("ids").columns
+    return map_texts(encoded, lambda ids: [decoder(ids)], "decoded binary", keep, column="ids")
+
+
+def encode_and_verify(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Like :func:`encode`, with ``round_trips``: whether the ids decode to exactly the bytes of the text.
+
+    One kernel does both, so a task needs no second Python worker. A null text counts as an empty one.
+    """
+    encoder, decoder = bpe_encoder(docs.sparkSession, ranks, pattern), _decoder(docs.sparkSession, ranks)
+
+    def kernel(texts: pa.Array) -> list[pa.Array]:
+        ids = encoder(texts)
+        return [_token_counts(ids), ids, pc.equal(decoder(ids), texts.cast(pa.binary()))]
+
+    return map_texts(docs, kernel, "n_tokens bigint, ids binary, round_trips boolean", keep)
+
+
+def _token_counts(packed: pa.Array) -> pa.Array:
+    return pc.divide(pc.binary_length(packed).cast(pa.int64()), ID_TYPE.itemsize)
+
+
+def _decoder(spark: SparkSession, ranks: Mapping[bytes, int]) -> Callable[[pa.Array], pa.Array]:
     by_id = {rank: token for token, rank in ranks.items()}
     unknown = max(by_id) + 1
-    tokens = encoded.sparkSession.sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
+    tokens = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(unknown + 1)), pa.binary()))
 
-    def kernel(packed: pa.Array) -> list[pa.Array]:
+    def decode_ids(packed: pa.Array) -> pa.Array:
         ids = np.minimum(np.frombuffer(b"".join(packed.to_pylist()), ID_TYPE), unknown)
         cuts = np.r_[0, np.cumsum(pc.binary_length(packed).to_numpy())] // ID_TYPE.itemsize
-        return [pc.binary_join(pa.LargeListArray.from_arrays(cuts, tokens.value.take(ids)), b"")]
+        return pc.binary_join(pa.LargeListArray.from_arrays(cuts, tokens.value.take(ids)), b"")
 
-    return map_texts(encoded, kernel, "decoded binary", encoded.drop("ids").columns, column="ids")
+    return decode_ids

@@ -7,7 +7,7 @@ from gridgap.llm import byte_bpe
 from gridgap.llm.queries import BYTE_VOCABULARY
 from gridgap.llm.token_ids import vocabulary_path
 from gridgap.scratch import scratch_table
-from tests.llm.corpora import ODD_ROWS, in_any_order, prose
+from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose
 from tests.support import arrow_table, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, row int"
@@ -50,3 +50,11 @@ def test_each_stage_removes_its_planted_case_and_nothing_else(spark, tmp_path, m
 
 def test_empty_tables_pass_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], [])).collect() == []
+
+
+def test_the_last_stage_decodes_its_ids_and_notices_lost_text(spark):
+    encoded = corpus_pipeline.tokenize(spark, documents(spark, ODD_ROWS), "")
+    assert rows_of(encoded, "round_trips") == [(True,)] * len(ODD_ROWS)
+    ranks = byte_bpe.read_ranks(vocabulary_path(BYTE_VOCABULARY))
+    lossy = byte_bpe.encode_and_verify(documents(spark, [(1, "one"), (2, "one two")]), ranks, pattern=r"\S+")
+    assert rows_of(lossy, "doc_id", "round_trips") == [(1, True), (2, False)]
