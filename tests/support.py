@@ -1,6 +1,9 @@
 """Building small inputs and comparing results."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import json
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from math import isclose
 from pathlib import Path
 
@@ -80,6 +83,31 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def task_totals(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """After the block: the ``shuffled_rows`` and ``working_memory`` of its tasks, from an event log in a new folder."""
+    folder.mkdir()
+    jvm, context, totals = spark._jvm, spark._jsc.sc(), Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "log").open(encoding="utf-8") as events:
+        tasks = [task for event in events if (task := json.loads(event).get("Task Metrics"))]
+    assert tasks
+    totals["shuffled_rows"] = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    totals["working_memory"] = sum(task["Peak Execution Memory"] for task in tasks)
+
+
 def _agree(value, wanted, tolerance: float) -> bool:
     if isinstance(value, float) and isinstance(wanted, float):
         return isclose(value, wanted, rel_tol=1e-9, abs_tol=tolerance)
