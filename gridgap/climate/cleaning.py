@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridgap.operators.joins import lookup, prefilter
 from gridgap.operators.latest import last_per_key
-from gridgap.operators.presence import gaps
+from gridgap.operators.presence import gaps, split_off_repeats
 from gridgap.scratch import checkpoint
 from gridgap.sources.schemas import LOAD_ORDER, SITE, SITE_DAY
 from gridgap.sources.warehouse import Warehouse
@@ -17,8 +17,13 @@ MAX_DAILY_MEGAJOULES = 50
 
 
 def current_days(climate: DataFrame) -> DataFrame:
-    """The newest row of each site and date, as a whole, with the number of ``copies`` that it stands for."""
-    return last_per_key(climate.where(F.col("date").isNotNull()), SITE_DAY, LOAD_ORDER, copies=F.count("*"))
+    """The newest row of each site and date, as a whole, with the number of ``copies`` that it stands for.
+
+    Only days that may be repeated are sorted and shuffled to find their newest row.
+    """
+    alone, rivals = split_off_repeats(climate.where(F.col("date").isNotNull()), SITE, F.unix_date("date"))
+    newest = last_per_key(rivals, SITE_DAY, LOAD_ORDER, copies=F.count("*"))
+    return newest.unionByName(alone.withColumn("copies", F.lit(1).cast("bigint")))
 
 
 def repair_table(climate: DataFrame, warehouse: Warehouse) -> DataFrame:

@@ -47,3 +47,10 @@ def test_all_attempts_of_a_restarted_run_together_shuffle_less_than_the_history(
     sizes, shuffled = run("energy_run_resume")
     assert sizes.set_index("table_name").row_count["demand_forecast"] == len(CODES) * FORECAST_DAYS
     assert shuffled < WEATHER_ROWS / 2
+
+
+def test_a_repair_shuffles_the_repeated_days_and_not_the_rest(run):
+    days, shuffled = run("climate_table_deduplication")
+    assert len(days) == WEATHER_ROWS
+    assert list(days[days.copies == 2].max_temp_c) == [30] * (WEATHER_ROWS // 100)
+    assert shuffled < WEATHER_ROWS / 10

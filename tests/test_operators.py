@@ -168,3 +168,12 @@ def test_a_profile_covers_every_column_even_of_an_empty_table(spark):
         ("full", "name", 4, 1, 2, 5),
         ("none", "name", 0, 0, 0, 0),
     ]
+
+
+@pytest.mark.parametrize("max_masks", [1, 10_000])
+def test_no_repeated_position_passes_as_alone(spark, max_masks):
+    copies = {("a", -1): 2, ("a", -2): 1, ("a", 70): 3, ("b", 70): 4, (None, 5): 2, (None, 20): 1, ("b", -1): 1}
+    rows = frame(spark, "key string, at int", [row for row, count in copies.items() for _ in range(count)])
+    alone, others = presence.split_off_repeats(rows, ["key"], F.col("at"), max_masks)
+    assert {("a", -2), (None, 20)} <= set(rows_of(alone)) <= {row for row, count in copies.items() if count == 1}
+    assert_same_rows(alone.union(others), rows)
