@@ -7,6 +7,7 @@ make up the table. A reader keeps the version that it started on. A table takes
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,7 +17,7 @@ from math import ceil
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -216,7 +217,11 @@ class Warehouse:
             files = max(ceil(rows.count() / rows_per_file), 1)
             if len(rows.inputFiles()) <= files and (len(folders) == 1 or not version.keys):
                 return folders
-            return self._write(name, rows.repartition(files), version.partition_by)
+            # The rows are all of one partition, so writing straight into its folder spares Spark from sorting them.
+            folder = self._new_folder(name) + "".join(folders[0].partition("/part=")[1:])
+            writer = rows.repartition(files).write if version.keys else _writer_into(rows, files)
+            writer.parquet((self.root / folder).path, compression=COMPRESSION)
+            return [folder]
 
         before = {folder for folders in partitions for folder in folders}
         results = run_together(self.spark, *(partial(merged, folders) for folders in partitions))
@@ -225,9 +230,13 @@ class Warehouse:
             untouched = [folder for folder in version.folders if folder not in before]
             self._commit(name, version._replace(folders=[*untouched, *after]))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _new_folder(self, name: str) -> str:
         folder = f"{name}/data/{uuid4().hex}"
         self._own_writes.add(folder)
+        return folder
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+        folder = self._new_folder(name)
         target = self.root / folder
         if not partition_by:
             rows.write.parquet(target.path, compression=COMPRESSION)
@@ -329,6 +338,17 @@ def _by_partition(folders: Sequence[str]) -> dict[str, list[str]]:
     return grouped
 
 
+def _writer_into(scan: DataFrame, files: int) -> DataFrameWriter:
+    """Write a scan without a shuffle, cut into the shortest files of which there are no more than ``files``."""
+    joined = scan.coalesce(files)
+    if files == 1:
+        return joined.write
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    limits = range(1, max(sizes) + 1)
+    shortest = bisect_left(limits, True, key=lambda limit: sum(ceil(size / limit) for size in sizes) <= files)
+    return joined.write.option("maxRecordsPerFile", limits[shortest])
+
+
 def _registered(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
