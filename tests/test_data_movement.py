@@ -54,3 +54,9 @@ def test_a_repair_shuffles_the_repeated_days_and_not_the_rest(run):
     assert len(days) == WEATHER_ROWS
     assert list(days[days.copies == 2].max_temp_c) == [30] * (WEATHER_ROWS // 100)
     assert shuffled < WEATHER_ROWS / 10
+
+
+def test_a_run_and_its_dashboard_shuffle_less_than_the_history(run):
+    cards, shuffled = run("serve_stored_dashboard")
+    assert list(cards.compared_rows) == [FORECAST_DAYS] * len(CODES)
+    assert shuffled < WEATHER_ROWS / 2
