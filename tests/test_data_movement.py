@@ -60,3 +60,9 @@ def test_a_run_and_its_dashboard_shuffle_less_than_the_history(run):
     cards, shuffled = run("serve_stored_dashboard")
     assert list(cards.compared_rows) == [FORECAST_DAYS] * len(CODES)
     assert shuffled < WEATHER_ROWS / 2
+
+
+def test_a_whole_run_shuffles_months_and_not_days(run):
+    advice, shuffled = run("energy_full_run")
+    assert list(advice.forecast_rows) == [FORECAST_DAYS] * len(CODES)
+    assert shuffled < WEATHER_ROWS / 5
