@@ -66,3 +66,9 @@ def test_a_whole_run_shuffles_months_and_not_days(run):
     advice, shuffled = run("energy_full_run")
     assert list(advice.forecast_rows) == [FORECAST_DAYS] * len(CODES)
     assert shuffled < WEATHER_ROWS / 5
+
+
+def test_a_forecast_shuffles_the_days_of_a_country_as_one_row(run):
+    forecast, shuffled = run("demand_forecast")
+    assert len(forecast) == len(CODES) * FORECAST_DAYS
+    assert shuffled < 20
