@@ -9,6 +9,7 @@ from gridgap.forecasting.forecast import PREDICTION, demand_forecast
 from gridgap.forecasting.series import mean_temperature
 from gridgap.functions.mapping import mapped
 from gridgap.functions.text import fill_template, grouped, humanize, millions, or_not_available, percent
+from gridgap.operators.joins import prefilter
 from gridgap.scoring.scores import COMPONENTS, SCORE
 from gridgap.scoring.targets import RANK, TIER, URGENT_TIERS, by_priority
 
@@ -130,7 +131,7 @@ def chosen_forecasts(
     listed = targets.where(F.col("country_name").isin(*names) | F.col(TIER).isin(*tiers)).select("country_name")
     chosen = targets.join(listed.distinct(), "country_name", "left_semi")
     chosen = chosen.select("country_code", F.col("country_name").alias("chosen_name"), RANK)
-    curves = forecast.join(chosen, "country_code")
+    curves = prefilter(forecast, chosen.select("country_code")).join(chosen, "country_code")
     label = F.concat("country_name", F.when(F.col("is_historical"), " (historical)").otherwise(" (forecast)"))
     rows = curves.select("country_code", "chosen_name", RANK, "forecast_date", label.alias("series_label"), *PREDICTION)
     return rows.orderBy(RANK, "country_code", "forecast_date")

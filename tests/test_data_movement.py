@@ -72,3 +72,9 @@ def test_a_forecast_shuffles_the_days_of_a_country_as_one_row(run):
     forecast, shuffled = run("demand_forecast")
     assert len(forecast) == len(CODES) * FORECAST_DAYS
     assert shuffled < 20
+
+
+def test_only_the_chosen_forecasts_are_shuffled(run):
+    curves, shuffled = run("serve_chosen_forecasts", names=["BB"], tiers=[])
+    assert list(curves.country_code) == ["BB"] * FORECAST_DAYS
+    assert shuffled < len(CODES) * FORECAST_DAYS
