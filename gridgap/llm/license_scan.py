@@ -41,7 +41,8 @@ def scan_licenses(
     ``license`` and ``text``. Of several notices in a file or licence files in a directory, the one with the most
     matching text wins, and then the first by name; a bare reservation of rights yields to any licence. A licence file
     that matches nothing states ``NOASSERTION``, which also ends inheritance from above. ``similarity`` is that of the
-    stating file's closest passage for the winning licence.
+    stating file's closest passage for the winning licence. One word of a longer template, such as "MIT", states a
+    licence only in a licence file.
 
     All three are null where nothing applies. A null or empty text states no licence, a null path inherits none, and
     rows with the same id and path are judged together.
@@ -53,6 +54,7 @@ def scan_licenses(
     passages = scratch_table(_passages(files.select(file, "text"), _key_terms(index, min_similarity), reach))
     matches = _best_templates(passages.select("passage", "text").distinct(), index)
     matched = lookup(passages.drop("text"), matches.where(F.col("similarity") >= min_similarity), ["passage"])
+    matched = matched.where(_is_license_file() | ~F.col("is_stray_word"))
     matched = matched.groupBy("file", "license").agg(*(F.max(best).alias(best) for best in ("similarity", "evidence")))
 
     name = F.coalesce("license", F.when(_is_license_file(), UNRECOGNISED))
@@ -192,7 +194,10 @@ def _key_terms(index: _Index, min_similarity: float) -> list[int]:
 
 
 def _best_templates(passages: DataFrame, index: _Index) -> DataFrame:
-    """For each passage, the ``license`` of the nearest template, their ``similarity``, and their dot product."""
+    """For each passage, the ``license`` of the nearest template, their ``similarity``, and their dot product.
+
+    ``is_stray_word`` says that they share a single word, and that the template has more.
+    """
     postings = index.postings.select(
         "term", "template", "license", F.col("weight").alias("template_weight"), F.col("norm").alias("template_norm")
     )
@@ -203,10 +208,12 @@ def _best_templates(passages: DataFrame, index: _Index) -> DataFrame:
     products = vectors.join(join_side(postings), "term").groupBy("passage", "template", "license")
     product = F.sum(F.col("weight") * F.col("template_weight"))
     cosine = product / (F.max("norm") * F.max("template_norm"))
+    stray = ((F.count("*") == 1) & (F.max("template_weight") < F.max("template_norm"))).alias("is_stray_word")
     # Rounding keeps the order of summing from deciding a tie.
-    scored = products.agg(F.round(cosine, 6).alias("similarity"), F.round(product, 6).alias("evidence"))
-    best = F.min(F.struct(-F.col("similarity"), "license", "similarity", "evidence")).alias("best")
-    return scored.groupBy("passage").agg(best).select("passage", "best.license", "best.similarity", "best.evidence")
+    scored = products.agg(F.round(cosine, 6).alias("similarity"), F.round(product, 6).alias("evidence"), stray)
+    found = ("license", "similarity", "evidence", "is_stray_word")
+    best = F.min(F.struct(-F.col("similarity"), *found)).alias("best")
+    return scored.groupBy("passage").agg(best).select("passage", *(f"best.{name}" for name in found))
 
 
 def _inherited(files: DataFrame, governing: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ def test_files_take_their_own_notice_or_that_of_the_nearest_licence_file(spark):
         ("spdx.c", "// SPDX-License-Identifier: LGPL-2.1", "LGPL-2.1", "spdx.c"),
         ("gpl.txt", "THIS WORK IS LICENSED UNDER THE GPLv3!!", "GPL-3.0", "gpl.txt"),
         ("reserved.txt", "Ba de. All rights reserved.", ALL_RIGHTS_RESERVED, "reserved.txt"),
+        ("elsewhere/german.txt", "MIT!!\nKomm doch mit.\nMIT!!", None, None),
+        ("terse/LICENSE", "MIT", "MIT", "terse/LICENSE"),
         ("elsewhere/plain.py", "nothing here", None, None),
         (None, "Released under the MIT Licence.", "MIT", None),
         (None, None, None, None),
