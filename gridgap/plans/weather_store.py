@@ -4,18 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridgap.scratch import scratch_path
-from gridgap.session import with_settings
+from gridgap.session import UNSORTED_WRITES, with_settings
 from gridgap.sources.files import Location
 from gridgap.sources.schemas import SCHEMAS, SITE
 from gridgap.sources.warehouse import COMPRESSION, Warehouse
 
-# With a file open for each load or year, a task writes its rows as they come. It sorts only once it has met this many.
-_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
-
 
 def replay_loads(climate: DataFrame, warehouse: Warehouse) -> None:
     """Append weather to the warehouse's ``raw_climate`` as one load per month of ``ingested_at``, oldest first."""
-    by_load = with_settings(climate.withColumn("load", _load()), _UNSORTED_WRITES)
+    by_load = with_settings(climate.withColumn("load", _load()), UNSORTED_WRITES)
     spark, schema = by_load.sparkSession, SCHEMAS["raw_climate"]
     # Splitting the rows once spares each load a scan of them all.
     loads = Location(spark, scratch_path(warehouse.spark))
